@@ -1,6 +1,6 @@
 """Plain SQL statements of what the queries return, which the tests run on DuckDB.
 
-Each statement is a file in the `sql` folder beside the code that it describes. A first line such as
+Each statement is a file in the `sql` folder beside the code that it describes. A line such as
 `-- needs: people, films` names other statements that it reads as tables.
 """
 
@@ -18,8 +18,8 @@ def _statements() -> dict[str, str]:
 
 
 def _with_needs(name: str) -> list[str]:
-    first_line = _statements()[name].partition("\n")[0]
-    needs = first_line.removeprefix(_NEEDS).replace(",", " ").split() if first_line.startswith(_NEEDS) else []
+    listed = [line.removeprefix(_NEEDS) for line in _statements()[name].splitlines() if line.startswith(_NEEDS)]
+    needs = " ".join(listed).replace(",", " ").split()
     return list(dict.fromkeys([*(found for need in needs for found in _with_needs(need)), name]))
 
 

@@ -46,6 +46,12 @@ def by_value(value: Column | str, classes: Mapping[Any, Sequence[Any]], default:
     return first_match([(value.isin(*members), label) for label, members in classes.items()], default)
 
 
+def translate(value: Column | str, labels: Mapping[Any, Any], default: Any = None) -> Column:
+    """The label of a value."""
+    value = as_column(value)
+    return first_match([(value == key, label) for key, label in labels.items()], default)
+
+
 def by_keyword(text: Column | str, classes: Mapping[Any, Sequence[str]], default: Any = None) -> Column:
     """Classify text by the words that it contains."""
     return first_match([(contains_any(text, *words), label) for label, words in classes.items()], default)
@@ -59,7 +65,7 @@ class OneOf:
     values: Sequence[str]
 
     def holds(self) -> Column:
-        return F.lower(self.column).isin([value.lower() for value in self.values])
+        return F.lower(F.col(self.column).cast("string")).isin([value.lower() for value in self.values])
 
 
 @dataclass(frozen=True)

@@ -27,6 +27,7 @@ from lorehouse.ingest.landing import read_landing
 from lorehouse.ingest.records import shaped_records, table_name
 from lorehouse.operators.constants import small_result
 from lorehouse.operators.merge import deduplicate
+from lorehouse.operators.reshape import stack
 from lorehouse.session import run_concurrently
 from lorehouse.sources.scratch import materialize
 from lorehouse.sources.store import Snapshot, TableStore
@@ -95,7 +96,7 @@ def deliveries(responses: DataFrame, source: str | None = None) -> list[Delivery
 
     Records without any id are numbered by position only if no record of their table has an id.
     """
-    staged = materialize(_standing_records(responses, source), partition_by="table_name")
+    staged = materialize(_first_per_pull(responses, source), partition_by="table_name")
     has_id = F.isnotnull("id")
     # The extra null name stands for the record itself, and so counts the records.
     names = F.explode(F.array_append(F.array_remove(F.map_keys("fields"), "id"), F.lit(None).cast("string")))
@@ -166,6 +167,12 @@ def read_raw(store: TableStore, table: str, *fields: str) -> DataFrame:
     )
 
 
+def standing_records(store: TableStore) -> DataFrame:
+    """Which record stands for each id of each raw table in the store, and in how many pulls the id was seen."""
+    tables = store.tables() or ["never_loaded"]
+    return stack(read_raw(store, table).select(F.lit(table).alias("table_name"), "*") for table in tables)
+
+
 def _columns_of(snapshot: Snapshot | None) -> list[RawColumn]:
     return [RawColumn(**column) for column in snapshot.notes["columns"]] if snapshot else []
 
@@ -181,7 +188,7 @@ def _with_short_links(name: Column, text: Column) -> Column:
     return first_match([(stays, text), *cases], text)
 
 
-def _standing_records(responses: DataFrame, source: str | None) -> DataFrame:
+def _first_per_pull(responses: DataFrame, source: str | None) -> DataFrame:
     """The first record of each table, id and pull, and one copy of each record that awaits a position."""
     generated = F.isnull("id") & (F.col("api_source") == GENERATED_ID_SOURCE)
     word_code = F.when(generated, F.col("id_text"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lorehouse.functions.documents import json_field
 from lorehouse.ingest import export, ids, inspection, loader, saga
 from lorehouse.ingest.records import field, records
-from lorehouse.operators.reshape import stack
 from lorehouse.sources.scratch import materialize, scratch_folder
 from lorehouse.sources.store import scratch_store
 from lorehouse.sources.tables import read_table, table_path
@@ -17,9 +16,8 @@ from lorehouse.sources.tables import read_table, table_path
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all responses, and list which record stands for each id of each raw table."""
     store = scratch_store(spark, "raw")
-    results = loader.load_landing(spark, table_path(data_dir, "api_responses"), store.folder.path)
-    tables = [result.table for result in results] or ["nothing_loaded"]
-    return stack(loader.read_raw(store, table).select(F.lit(table).alias("table_name"), "*") for table in tables)
+    loader.load_landing(spark, table_path(data_dir, "api_responses"), store.folder.path)
+    return loader.standing_records(store)
 
 
 def load_items_evolving(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Sequence
 from dataclasses import dataclass
-from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +13,7 @@ from lorehouse.lineage.graph import is_a, store_graph
 from lorehouse.operators.reshape import stack
 from lorehouse.quality.runner import CheckResult, report, write_summary
 from lorehouse.session import run_concurrently
-from lorehouse.sources.files import Folder
+from lorehouse.sources.files import read_settings
 from lorehouse.sources.store import Snapshot, TableStore
 
 
@@ -36,15 +33,12 @@ class Exemption:
     rule: str
     column: str
     pattern: str
+    comment: str = ""
 
 
 def read_exemptions(spark: SparkSession, path: str | None = None) -> list[Exemption]:
     """Read a CSV file of rule, column and pattern; by default the one beside this module."""
-    if path is None:
-        text = files(__package__).joinpath("exceptions.csv").read_text(encoding="utf-8")
-    else:
-        text = Folder(spark, path).read_text("")
-    return [Exemption(row["rule"], row["column"], row["pattern"]) for row in csv.DictReader(io.StringIO(text))]
+    return [Exemption(**line) for line in read_settings(spark, path, "lineage/exceptions.csv")]
 
 
 def without_exempt(findings: DataFrame, exemptions: Sequence[Exemption]) -> DataFrame:

@@ -33,8 +33,15 @@ def is_type(*type_codes: str) -> Column:
     return F.col("type_code").isin(*type_codes)
 
 
-def _with_release(cards: DataFrame, packs: DataFrame) -> DataFrame:
-    return lookup(cards, packs_by_code(packs).select("pack_code", "release_date"), "pack_code")
+def with_pack(cards: DataFrame, packs: DataFrame) -> DataFrame:
+    """Add the `release_date` and `cycle_code` of each card's pack."""
+    return lookup(cards, packs_by_code(packs).select("pack_code", "release_date", "cycle_code"), "pack_code")
+
+
+def popularity() -> Column:
+    """How widely a card is played, judged by its pack: the core set most, then the older ones."""
+    by_age = by_band(F.year("release_date"), [("<=", 2014, 65), ("<=", 2016, 50), (">", 2016, 40)], 20)
+    return first_match([(F.isnull("faction_code"), 30), (F.col("pack_code") == "core", 70)], by_age)
 
 
 @table(stg_cards, stg_lookups, key=["card_id"])
@@ -77,7 +84,7 @@ def dim_factions(lookups: DataFrame, cards: DataFrame, packs: DataFrame) -> Data
     }
     per_pack = cards.groupBy("faction_code", "pack_code").agg(*[F.count_if(test).alias(n) for n, test in kinds.items()])
     per_faction = (
-        _with_release(per_pack, packs)
+        with_pack(per_pack, packs)
         .groupBy("faction_code")
         .agg(
             *[F.sum(name).alias(name) for name in kinds],
@@ -103,10 +110,8 @@ def fact_cards(cards: DataFrame, packs: DataFrame) -> DataFrame:
     is_agenda = is_type("agenda")
     gain = first_match([(is_type("ice", "program", "hardware"), F.col("strength")), (is_agenda, F.col("agenda_points"))])
     efficiency = exact_ratio(gain, F.when(is_agenda, F.col("advancement_cost")).otherwise(F.col("cost")), 2)
-    by_age = by_band(F.year("release_date"), [("<=", 2014, 65), ("<=", 2016, 50), (">", 2016, 40)], 20)
-    popularity = first_match([(F.isnull("faction_code"), 30), (F.col("pack_code") == "core", 70)], by_age)
-    value_in_tenths = 6 * popularity + 200 * or_zero(efficiency) + F.when(is_type("identity"), 300).otherwise(0)
-    return _with_release(cards, packs).select(
+    value_in_tenths = 6 * popularity() + 200 * or_zero(efficiency) + F.when(is_type("identity"), 300).otherwise(0)
+    return with_pack(cards, packs).select(
         "card_id",
         surrogate_key("card_code").alias("card_key"),
         "release_date",
@@ -114,7 +119,7 @@ def fact_cards(cards: DataFrame, packs: DataFrame) -> DataFrame:
         rounded_ratio(F.coalesce("agenda_points", "strength"), "faction_cost", 2).alias("influence_efficiency"),
         F.length("card_text").cast("bigint").alias("text_length"),
         piece_count("keywords", " - ").alias("keyword_count"),
-        popularity.alias("popularity_score"),
+        popularity().alias("popularity_score"),
         F.round(value_in_tenths / 10).try_cast("bigint").alias("card_value_index"),
     )
 

@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from lorehouse.plans import cards, conformed, craft, creature_types, creatures, saga, saga_links, wide
+from lorehouse.plans import (
+    cards,
+    conformed,
+    craft,
+    creature_types,
+    creatures,
+    game_traits,
+    labels,
+    saga,
+    saga_links,
+    saga_traits,
+    wide,
+)
 from lorehouse.plans.model import Model, with_dependencies
 from lorehouse.plans.staging import STAGING_VIEWS
 
@@ -41,7 +53,23 @@ MARTS = (
     wide.obt_all_universes,
 )
 
-MODELS = {model.name: model for model in (*STAGING_VIEWS, *with_dependencies(MARTS))}
+# Editorial classes and curated labels. They change with the label file, so they can be rebuilt alone.
+TRAITS = (
+    labels.dim_entity_labels,
+    saga_traits.fact_saga_characters,
+    saga_traits.bridge_character_roles,
+    saga_traits.bridge_planet_residents,
+    saga_traits.dim_planet_traits,
+    saga_traits.dim_species_traits,
+    saga_traits.dim_vehicle_traits,
+    saga_traits.fact_starship_profiles,
+    game_traits.fact_move_ratings,
+    game_traits.bridge_move_learning,
+    game_traits.fact_card_standing,
+    game_traits.dim_faction_profiles,
+)
+
+MODELS = {model.name: model for model in (*STAGING_VIEWS, *with_dependencies(MARTS + TRAITS))}
 
 
 def models_named(names: Iterable[str]) -> list[Model]:

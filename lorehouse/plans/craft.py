@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.arithmetic import safe_add
 from lorehouse.functions.keys import surrogate_key
-from lorehouse.functions.rules import Compare, Contains, OneOf, RuleList, by_band, by_keyword, first_match
+from lorehouse.functions.rules import Compare, Contains, OneOf, RuleList, by_band, by_keyword, first_match, translate
 from lorehouse.functions.text import readable_amount
 from lorehouse.plans.model import table, view
 from lorehouse.plans.saga_links import int_film_craft, with_films
@@ -97,10 +97,8 @@ def dim_vehicles(craft: DataFrame, film_craft: DataFrame) -> DataFrame:
         by_keyword(F.lower("craft_class"), VEHICLE_SIZES, "Medium").alias("vehicle_size"),
         by_keyword(F.lower("craft_class"), VEHICLE_PURPOSES, "Multipurpose").alias("vehicle_purpose"),
     )
-    purpose = F.col("vehicle_purpose")
-    military = first_match((F.col("vehicle_size") == size, rating) for size, rating in MILITARY_RATINGS.items())
-    rating = first_match([(purpose == "Military", military), (purpose == "Transport", 5)], 3)
-    return vehicles.withColumn("effectiveness_rating", rating)
+    ratings = {"Military": translate("vehicle_size", MILITARY_RATINGS), "Transport": 5}
+    return vehicles.withColumn("effectiveness_rating", translate("vehicle_purpose", ratings, 3))
 
 
 @table(stg_craft, int_film_craft, key=["starship_id"])

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lorehouse.ingest.raw_views import read_source
 from lorehouse.quality.runner import Check
 from lorehouse.sources.store import TableStore
-from lorehouse.sources.tables import read_table
 
 LOADED_AT = "_loaded_at"
 
@@ -76,7 +76,7 @@ class Frames:
     def __getitem__(self, source: Model | str) -> DataFrame:
         if source not in self._known:
             if isinstance(source, str):
-                self._known[source] = read_table(self.spark, self.raw_dir, source)
+                self._known[source] = read_source(self.spark, self.raw_dir, source)
             elif source.stored and self.store:
                 self._known[source] = self.store.read(source.name).drop(LOADED_AT)
             else:

@@ -7,10 +7,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lorehouse.plans import build, cards, conformed, craft, creature_types, creatures, saga, saga_links, staging, wide
+from lorehouse.ingest.loader import load_responses
+from lorehouse.plans import (
+    build,
+    cards,
+    conformed,
+    craft,
+    creature_types,
+    creatures,
+    game_traits,
+    labels,
+    saga,
+    saga_links,
+    saga_traits,
+    staging,
+    wide,
+)
 from lorehouse.plans.catalog import MARTS
-from lorehouse.plans.model import LOADED_AT, Model, from_raw
+from lorehouse.plans.model import LOADED_AT, Frames, Model, from_raw
 from lorehouse.sources.store import scratch_store
+from lorehouse.sources.tables import read_table
 
 
 def _stored(model: Model, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +42,14 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.list_tables(store, [mart.name for mart in MARTS])
 
 
+def build_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed saga responses and build the wide saga table from the loaded raw tables."""
+    raw, warehouse = scratch_store(spark, "raw"), scratch_store(spark, "warehouse")
+    load_responses(read_table(spark, data_dir, "api_responses"), raw, "saga")
+    build.build(spark, raw.folder.path, warehouse.folder.path, [wide.obt_saga])
+    return warehouse.read(wide.obt_saga.name).drop(LOADED_AT)
+
+
 def stage_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed attributes of the saga's people."""
     return from_raw(staging.stg_people, spark, data_dir).drop("url", "raw_gender")
@@ -225,3 +249,65 @@ def obt_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def obt_all_universes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, test and return the wide table of people and creatures."""
     return _stored(wide.obt_all_universes, spark, data_dir)
+
+
+def curated_entity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-curated labels of characters, pilots, craft, abilities, moves, types, factions and cards."""
+    return from_raw(labels.dim_entity_labels, spark, data_dir)
+
+
+def fact_saga_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people's species, numbers of films and craft, and tier."""
+    return from_raw(saga_traits.fact_saga_characters, spark, data_dir)
+
+
+def bridge_character_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The part that each person plays in each of their films."""
+    return from_raw(saga_traits.bridge_character_roles, spark, data_dir)
+
+
+def bridge_planet_residents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which person comes from which planet."""
+    return from_raw(saga_traits.bridge_planet_residents, spark, data_dir)
+
+
+def dim_planet_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planets' measures, main terrain and weight in the story."""
+    return from_raw(saga_traits.dim_planet_traits, spark, data_dir)
+
+
+def dim_species_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The species' kind of life, sentience and renown."""
+    return from_raw(saga_traits.dim_species_traits, spark, data_dir)
+
+
+def dim_vehicle_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles' terrain, affiliation and capacity."""
+    return from_raw(saga_traits.dim_vehicle_traits, spark, data_dir)
+
+
+def fact_starship_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The starships' role, classes and efficiency ratios."""
+    return from_raw(saga_traits.fact_starship_profiles, spark, data_dir)
+
+
+def fact_move_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves' accuracy class, competitive score and rarity."""
+    return from_raw(game_traits.fact_move_ratings, spark, data_dir)
+
+
+def bridge_move_learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How naturally each creature comes by each of its moves."""
+    return from_raw(game_traits.bridge_move_learning, spark, data_dir)
+
+
+def fact_card_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards' timing, popularity tier and rotation."""
+    return from_raw(game_traits.fact_card_standing, spark, data_dir)
+
+
+def faction_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factions' side, style of play and colours, with their number of cards and tier."""
+    frames = Frames(spark, data_dir)
+    sizes = frames[cards.dim_factions].select("faction_code", "num_cards", "faction_tier")
+    return frames[game_traits.dim_faction_profiles].join(sizes, "faction_code")

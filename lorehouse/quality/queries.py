@@ -38,6 +38,12 @@ def run_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_table(spark, suite.run_suite(Frames(spark, data_dir), scratch_folder(spark, "quality")))
 
 
+def run_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the sources' ids, names and codes, and list how each check fared."""
+    results = suite.run_suite(Frames(spark, data_dir), scratch_folder(spark, "quality"), suite.SOURCE_CHECKS)
+    return _as_table(spark, results)
+
+
 def run_operational_checks(spark: SparkSession, data_dir: str, as_of: date = date(2035, 6, 30)) -> DataFrame:
     """List the failures of the hand-written checks on people and films."""
     failures, _ = suite.run_operational(spark, data_dir, scratch_folder(spark, "quality"), as_of)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorehouse.functions.rules import first_match
+from lorehouse.functions.rules import first_match, translate
 from lorehouse.functions.text import is_blank
 from lorehouse.operators.reshape import stack
 from lorehouse.plans.catalog import MODELS
-from lorehouse.plans.model import Frames
-from lorehouse.plans.staging import stg_films, stg_people
+from lorehouse.plans.model import Frames, Model
+from lorehouse.plans.staging import CRAFT_KINDS, stg_films, stg_people
 from lorehouse.quality.rules import AcceptedValues, ForbiddenValues, Holds, InRange, NotNull, Unique
 from lorehouse.quality.runner import Check, CheckResult, report, run_checks, write_summary
 from lorehouse.sources.scratch import materialize_measured
+from lorehouse.sources.tables import SCHEMAS
+
+KEYED_RAW_TABLES = [name for name in SCHEMAS if name.startswith("raw_") and name != "raw_lookups"]
 
 STAGING_CHECKS = (
     Check("people_name", "stg_people", NotNull("name"), tags=["saga"]),
@@ -50,11 +53,35 @@ STAGING_CHECKS = (
     Check("pack_code", "stg_packs", Unique(["pack_code"]), tags=["cards"]),
 )
 
+# What every source promises about its own rows: names are filled, and codes and ranges make sense.
+SOURCE_CHECKS = (
+    Check("planet_name", "stg_planets", NotNull("planet_name"), tags=["saga"]),
+    Check("species_name", "stg_species", NotNull("species_name"), tags=["saga"]),
+    Check("craft_name", "stg_craft", NotNull("craft_name"), tags=["saga"]),
+    Check("craft_kind", "stg_craft", AcceptedValues("kind", CRAFT_KINDS), tags=["saga"]),
+    Check("film_title", "stg_films", NotNull("title"), tags=["saga"]),
+    Check("move_name", "stg_moves", NotNull("move_name"), tags=["creatures"]),
+    Check("move_effect_chance", "stg_moves", InRange("effect_chance", 0, 100), "warn", tags=["creatures"]),
+    Check("move_priority", "stg_moves", InRange("priority", -7, 5), "warn", tags=["creatures"]),
+    Check("card_type", "stg_cards", NotNull("type_code"), tags=["cards"]),
+    Check("agenda_range", "stg_cards", InRange("agenda_points", 0, 3), "warn", tags=["cards"]),
+    Check("pack_name", "stg_packs", NotNull("pack_name"), tags=["cards"]),
+    Check("pack_cycle", "stg_packs", NotNull("cycle_code"), tags=["cards"]),
+    Check("lookup_code", "stg_lookups", NotNull("code")),
+    Check("lookup_code_unique", "stg_lookups", Unique(["endpoint", "code"])),
+    *[Check(f"{name}_id_unique", name, Unique(["id"]), tags=["keys"]) for name in KEYED_RAW_TABLES],
+)
+
 OPERATIONAL_SEVERITIES = {"character_quality": "error", "height_limit": "error", "film_freshness": "warn"}
 HEIGHT_LIMIT_CM = 300
 FRESH_FOR_YEARS = 10
 
 
+def key_checks(models: Iterable[Model]) -> list[Check]:
+    """A check that each model has one row per declared key."""
+    return [Check(f"{model.name}_key_unique", model.name, Unique(model.key), tags=["keys"]) for model in models]
+
+
 def run_suite(frames: Frames, summary_dir: str, checks: Sequence[Check] = STAGING_CHECKS) -> list[CheckResult]:
     """Run checks on the models and raw tables that they name, and write the JSON summary."""
     results = run_checks(frames.spark, checks, lambda name: frames[MODELS.get(name, name)])
@@ -86,8 +113,8 @@ def operational_failures(people: DataFrame, films: DataFrame, as_of: date) -> Da
         F.when(F.col("release_date") < F.add_months(F.lit(as_of), -12 * FRESH_FOR_YEARS), "Stale").alias("film_freshness"),
     )
     failures = stack(checked.unpivot("entity_id", None, "check_name", "finding") for checked in (personal, freshness))
-    severity = first_match((F.col("check_name") == name, level) for name, level in OPERATIONAL_SEVERITIES.items())
-    return failures.filter(F.isnotnull("finding")).select("check_name", "entity_id", severity.alias("severity"), "finding")
+    severity = translate("check_name", OPERATIONAL_SEVERITIES).alias("severity")
+    return failures.filter(F.isnotnull("finding")).select("check_name", "entity_id", severity, "finding")
 
 
 def run_operational(

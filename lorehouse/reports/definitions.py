@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.functions.arithmetic import or_zero, rounded_mean
-from lorehouse.functions.rules import by_band, first_match
+from lorehouse.functions.arithmetic import or_zero, percentage, rounded_mean
+from lorehouse.functions.rules import by_band, first_match, translate
 from lorehouse.operators.ordering import top
 from lorehouse.operators.reshape import pivot, stack
 from lorehouse.plans.conformed import UNIVERSES, dim_characters, dim_locations, fact_power_ratings
@@ -14,6 +14,7 @@ from lorehouse.plans.craft import fact_starships
 from lorehouse.plans.creatures import int_creatures
 from lorehouse.plans.model import view
 from lorehouse.plans.saga_links import int_film_characters
+from lorehouse.plans.saga_traits import bridge_character_roles
 from lorehouse.plans.staging import BATTLE_STATS, stg_craft, stg_films
 from lorehouse.plans.wide import MEASURE_COLUMNS, SIZE_CLASSES, obt_all_universes
 from lorehouse.sources.tables import inline_table
@@ -22,6 +23,7 @@ from lorehouse.sources.tables import inline_table
 MAJOR_CHARACTER_IDS = (1, 2, 3, 4, 5, 10, 11, 13)
 CAST_ROLES = ("major", "notable", "minor")
 LOCATION_TYPES = ("Planet", "Region", "Megacity", "Colony")
+ERAS = {"Prequel Trilogy": "Republic Era", "Original Trilogy": "Imperial Era", "Sequel Trilogy": "New Republic Era"}
 
 
 def mean_size(measure: str) -> Column:
@@ -205,3 +207,48 @@ def universe_stats(characters: DataFrame, locations: DataFrame) -> DataFrame:
     frames = [inline_table(characters.sparkSession, zeros, "universe string, entity_type string, rows int")]
     frames += [rows.select("universe", F.lit(name), F.lit(1)).toDF(*frames[0].columns) for name, rows in entities.items()]
     return stack(frames).groupBy("universe", "entity_type").agg(F.sum("rows").alias("entity_count"))
+
+
+@view(fact_power_ratings)
+def power_ratings(ratings: DataFrame) -> DataFrame:
+    """Each universe's mean power score and how many of its characters have special abilities."""
+    special = F.col("has_special_abilities")
+    return ratings.groupBy("universe").agg(
+        F.avg("normalized_power_score").alias("avg_power_score"),
+        F.count("*").alias("character_count"),
+        F.count_if(special).alias("with_special_abilities"),
+        F.count_if(~special).alias("without_special_abilities"),
+    )
+
+
+@view(dim_locations)
+def location_types(locations: DataFrame) -> DataFrame:
+    """The number of places of each type in each universe."""
+    return locations.groupBy("universe", "location_type").agg(F.count("*").alias("location_count"))
+
+
+@view(stg_films, bridge_character_roles)
+def film_timeline(films: DataFrame, roles: DataFrame) -> DataFrame:
+    """Each film with its makers, its era, and its cast by part in the story."""
+    significance, alignment = F.col("film_significance"), F.col("alignment")
+    counters = {
+        "character_count": F.lit(True),
+        "crucial_characters": significance == "Crucial",
+        "significant_characters": significance == "Significant",
+        "important_characters": significance == "Important",
+        "heroes": alignment == "Hero",
+        "villains": alignment == "Villain",
+        "gifted": F.col("is_gifted"),
+    }
+    casts = roles.groupBy("film_id").agg(*[F.count_if(test).alias(name) for name, test in counters.items()])
+    described = films.select(
+        "film_id",
+        F.col("title").alias("film_title"),
+        "episode_id",
+        "director",
+        "producer",
+        "release_date",
+        translate("trilogy", ERAS, "Various").alias("era"),
+    )
+    counted = described.join(casts, "film_id", "left").fillna(0, list(counters))
+    return counted.withColumn("gifted_percentage", or_zero(percentage("gifted", "character_count", 1)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from lorehouse.plans import conformed, saga, wide
@@ -23,6 +25,9 @@ EXTRACTS = {
     "report_creature_type_stats": definitions.creature_type_stats,
     "report_top_creatures": definitions.top_creatures,
     "report_populated_locations": definitions.populated_locations,
+    "report_power_ratings": definitions.power_ratings,
+    "report_location_types": definitions.location_types,
+    "report_film_timeline": definitions.film_timeline,
     "universe_stats": definitions.universe_stats,
     "obt_saga": wide.obt_saga,
     "obt_creatures": wide.obt_creatures,
@@ -34,9 +39,13 @@ EXTRACTS = {
 TABLE_LIST = "warehouse_tables"
 
 
-def refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str, extract_dir: str) -> TableStore:
-    """Replace each extract as a whole from the stored marts, building the marts that are missing."""
-    marts = [mart for model in EXTRACTS.values() for mart in ([model] if model.stored else model.stored_inputs())]
+def refresh(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, extract_dir: str, names: Sequence[str] = ()
+) -> TableStore:
+    """Replace the named extracts, or all, each as a whole. Marts that they need are built if missing."""
+    names = names or [TABLE_LIST, *EXTRACTS]
+    models = [EXTRACTS[name] for name in names if name != TABLE_LIST]
+    marts = [mart for model in models for mart in ([model] if model.stored else model.stored_inputs())]
     build_missing(spark, raw_dir, warehouse_dir, marts)
     warehouse, extracts = TableStore(spark, warehouse_dir), TableStore(spark, extract_dir)
     frames = Frames(spark, raw_dir, warehouse)
@@ -44,5 +53,5 @@ def refresh(spark: SparkSession, raw_dir: str, warehouse_dir: str, extract_dir:
     def write(name: str) -> None:
         extracts.write(name, list_tables(warehouse) if name == TABLE_LIST else frames[EXTRACTS[name]])
 
-    run_concurrently(spark, write, [TABLE_LIST, *EXTRACTS])
+    run_concurrently(spark, write, names)
     return extracts

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lorehouse.functions.arithmetic import rounded_mean
+from lorehouse.operators.ordering import top
 from lorehouse.sources.store import TableStore
 
 
@@ -22,3 +24,31 @@ def overview(extracts: TableStore) -> DataFrame:
             "total_locations": total("Locations"),
         }
     )
+
+
+def height_against_mass(extracts: TableStore) -> DataFrame:
+    """The points of the scatter plot: each person with a known height and mass, once however many films they are in."""
+    points = extracts.read("obt_saga").select("people_id", "character_name", "height_cm", "mass_kg", "planet_name")
+    return points.dropna(subset=["height_cm", "mass_kg"]).distinct()
+
+
+def type_averages(extracts: TableStore) -> DataFrame:
+    """Rounded stats per primary type. Each creature counts once, however many abilities it has."""
+    creatures = extracts.read("obt_creatures").select("creature_id", "primary_type", "base_stat_hp", "total_base_stats")
+    return (
+        creatures.distinct()
+        .groupBy("primary_type")
+        .agg(
+            F.count("*").alias("creature_count"),
+            rounded_mean("base_stat_hp", places=0).alias("avg_hp"),
+            rounded_mean("total_base_stats", places=0).alias("avg_total_stats"),
+            F.min("total_base_stats").alias("min_total_stats"),
+            F.max("total_base_stats").alias("max_total_stats"),
+        )
+    )
+
+
+def character_index(extracts: TableStore, count: int = 50) -> DataFrame:
+    """The first page of the alphabetical index of characters."""
+    entries = extracts.read("character_list").select("universe", "character_name", "character_source_id").distinct()
+    return top(entries, count, "universe", F.asc_nulls_last("character_name"), "character_source_id")

@@ -10,12 +10,17 @@ from lorehouse.reports import definitions, pages
 from lorehouse.reports.extracts import refresh
 from lorehouse.reports.landing_report import load_and_report
 from lorehouse.sources.scratch import scratch_folder
+from lorehouse.sources.store import TableStore
 from lorehouse.sources.tables import table_path
 
 
+def _refreshed(spark: SparkSession, data_dir: str, *names: str) -> TableStore:
+    return refresh(spark, data_dir, scratch_folder(spark, "warehouse"), scratch_folder(spark, "extracts"), names)
+
+
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every extract, then compute the overview page from them."""
-    return pages.overview(refresh(spark, data_dir, scratch_folder(spark, "warehouse"), scratch_folder(spark, "extracts")))
+    return pages.overview(_refreshed(spark, data_dir))
 
 
 def load_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +81,33 @@ def report_top_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_populated_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen most populated places."""
     return from_raw(definitions.populated_locations, spark, data_dir)
+
+
+def report_power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean power and special abilities per universe."""
+    return from_raw(definitions.power_ratings, spark, data_dir)
+
+
+def report_location_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of places per universe and type."""
+    return from_raw(definitions.location_types, spark, data_dir)
+
+
+def report_film_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films with their era and their cast by part in the story."""
+    return from_raw(definitions.film_timeline, spark, data_dir)
+
+
+def page_height_against_mass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the wide saga extract and take the points of its scatter plot."""
+    return pages.height_against_mass(_refreshed(spark, data_dir, "obt_saga"))
+
+
+def page_type_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the wide creature extract and average it per primary type."""
+    return pages.type_averages(_refreshed(spark, data_dir, "obt_creatures"))
+
+
+def page_character_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the character list and take the first fifty entries of its index."""
+    return pages.character_index(_refreshed(spark, data_dir, "character_list"))

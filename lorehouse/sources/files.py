@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import uuid
+from importlib import resources
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -53,3 +56,12 @@ class Folder:
 
     def _at(self, name: str):
         return self._location(self.path_of(name))
+
+
+def read_settings(spark: SparkSession, path: str | None, packaged: str) -> list[dict[str, str]]:
+    """The lines of a hand-kept CSV file: the one at `path` or, without one, the library's own."""
+    if path:
+        text = Folder(spark, path).read_text("")
+    else:
+        text = resources.files("lorehouse").joinpath(packaged).read_text(encoding="utf-8")
+    return list(csv.DictReader(io.StringIO(text)))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lorehouse.functions.rules import first_match
 from lorehouse.functions.values import utc_hour, whole_number
+from lorehouse.ingest.loader import load_responses, standing_records
 from lorehouse.ingest.records import latest, records, versions
 from lorehouse.ingest.saga import person_fields
 from lorehouse.operators.joins import lookup
@@ -60,6 +61,18 @@ def _around(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
     return stored.filter(F.col(time).between(*bounds))
 
 
+class RawLoad(LandingJob):
+    """The batch loader, run on each batch. It rewrites every table that a batch touches, so use large batches."""
+
+    name = "raw_load"
+
+    def take(self, responses: DataFrame) -> None:
+        load_responses(responses, self.store)
+
+    def result(self) -> DataFrame:
+        return standing_records(self.store)
+
+
 class PeopleUpsert(LandingJob):
     """The latest record of each person. A late record of an older pull never replaces a newer one."""
 
