@@ -11,8 +11,8 @@ from lorehouse.functions.values import as_column
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate a costly `value` once, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    """Evaluate a costly `value` once, however often `use` mentions it, as the seed of an empty fold."""
+    return F.aggregate(F.array(), value, lambda seed, _: seed, use)
 
 
 def first_where(items: Column | str, test: Callable[[Column], Column]) -> Column:

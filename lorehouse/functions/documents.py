@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lorehouse.functions.arrays import bind
-from lorehouse.functions.values import whole_number
+from lorehouse.functions.values import quoted, whole_number
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "rejected"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'odd')"
 
 
-def read_json(text: Column | str, schema: str) -> Column:
+def read_json(column: str, schema: str) -> Column:
     """Parse one JSON value; malformed text, or a value of another outer shape, gives null.
 
     Declare leaves as `string` to get a string's content or the spelling of any other value, and
@@ -20,25 +19,27 @@ def read_json(text: Column | str, schema: str) -> Column:
     On its own, `from_json` ignores text after the value, takes an object for a list of one, and
     gives up a whole list over one odd element. Framing the text exposes the first two. The few
     documents that it rejects are read again as variants, which are cast element by element (and
-    spell fractions without trailing zeros).
+    spell fractions without trailing zeros). Seeding an empty fold makes each parse happen once.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    frame = f"struct<values:array<{schema}>,complete:boolean,rejected:string>"
-    reread = F.try_variant_get(F.try_parse_json(framed), "$", frame)
-    parsed = bind(
-        F.from_json(framed, frame, _STRICT), lambda first: F.when(first["rejected"].isNull(), first).otherwise(reread)
-    )
-    return bind(parsed, lambda doc: F.when(doc["complete"] & (F.size(doc["values"]) == 1), F.get(doc["values"], 0)))
+    framed = f"""concat('{{"values":[', {quoted(column)}, '],"complete":true}}')"""
+    frame = f"struct<values:array<{schema}>,complete:boolean,odd:string>"
+    only_value = "IF(doc.complete AND size(doc.values) = 1, get(doc.values, 0), NULL)"
 
+    def with_doc(parse: str, use: str) -> str:
+        return f"aggregate(array(), {parse}, (doc, _) -> doc, doc -> {use})"
 
-def read_list(text: Column | str, element: str = "string") -> Column:
+    reread = with_doc(f"try_variant_get(try_parse_json({framed}), '$', '{frame}')", only_value)
+    return F.expr(with_doc(f"from_json({framed}, '{frame}', {_STRICT})", f"IF(doc.odd IS NULL, {only_value}, {reread})"))
+
+
+def read_list(column: str, element: str = "string") -> Column:
     """A JSON array of `element`; empty if the text is null, malformed or no array."""
-    return F.coalesce(read_json(text, f"array<{element}>"), F.array())
+    return F.coalesce(read_json(column, f"array<{element}>"), F.array())
 
 
-def string_elements(text: Column | str) -> Column:
+def string_elements(column: str) -> Column:
     """The elements of a JSON array that are strings, in order."""
-    strings = F.filter(read_list(text, "variant"), lambda element: F.schema_of_variant(element) == "STRING")
+    strings = F.filter(read_list(column, "variant"), lambda element: F.schema_of_variant(element) == "STRING")
     return strings.cast("array<string>")
 
 
@@ -52,15 +53,9 @@ def json_flag(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
-def json_field(text: Column | str, *path: str) -> Column:
-    """The text of the field at `path` in a JSON object, or null."""
-    schema = "string"
-    for name in reversed(path):
-        schema = f"struct<`{name}`:{schema}>"
-    value = read_json(text, schema)
-    for name in path:
-        value = value[name]
-    return value
+def json_field(column: str, name: str) -> Column:
+    """The text of one field of a JSON object, or null."""
+    return read_json(column, "map<string,string>")[name]
 
 
 def json_string(text: Column) -> Column:

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Per source, a link with its id as group 1. {any} is one character and {part} one that is no
-# slash. A saga link that ends in a slash names no record; a creature link usually ends in one.
-_LINKS = {
-    "saga": r"https://saga\.example/api/(?:{any}*/)?({part}+)",
-    "creatures": r"(?=https://creatures\.example/api/){any}*/({part}+)/*",
-}
-LINKED_SOURCES = tuple(_LINKS)
+API_ROOTS = {"saga": "https://saga.example/api/", "creatures": "https://creatures.example/api/"}
+
+# The sources whose links may end in slashes. Elsewhere such a link names no record.
+SLASH_ENDED = ("creatures",)
 
 
-def shorten_link(text: Column | str, source: str) -> Column:
+def shorten_link(text: Column, source: str) -> Column:
     """The last path segment of a link into the API of `source`; other text stays."""
-    link = _LINKS[source].format(any=".", part="[^/]")
-    return F.regexp_replace(text, rf"(?s)\A{link}\z", "$1")
+    path = F.rtrim(text, F.lit("/")) if source in SLASH_ENDED else text
+    is_link = text.startswith(API_ROOTS[source]) & ~path.endswith("/")
+    return F.when(is_link, F.substring_index(path, "/", -1)).otherwise(text)
 
 
-def shorten_listed_links(json_text: Column | str, source: str) -> Column:
+def shorten_listed_links(json_text: Column, source: str) -> Column:
     """Compact JSON text with every array element that is a link shortened."""
-    link = _LINKS[source].format(any=r'[^"\\]', part=r'[^"\\/]')
-    return F.regexp_replace(json_text, rf'(?<=[\[,])"{link}"(?=[\],])', '"$1"')
+    ending = "/*" if source in SLASH_ENDED else ""
+    link = rf'"(?={re.escape(API_ROOTS[source])})[^"\\]*/([^"\\/]+){ending}"'
+    return F.regexp_replace(json_text, rf"(?<=[\[,]){link}(?=[\],])", '"$1"')

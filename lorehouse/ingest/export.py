@@ -40,7 +40,8 @@ def export_source(responses: DataFrame, source: str, export_dir: str) -> str:
 
     def write(delivery: Delivery) -> tuple[str, dict[str, str]]:
         names = {column.field: column.name for column in delivery.columns}
-        rows = latest(delivery.keyed_records(), *ROW_KEY).select("id", *[field(f).alias(n) for f, n in names.items()])
+        texts = [field(column.field).alias(column.name) for column in delivery.columns]
+        rows = latest(delivery.keyed_records(), *ROW_KEY).select("id", *texts, "_id_origin")
         rows.write.options(**CSV_OPTIONS).csv(_folder(exports, version, delivery.table))
         return delivery.table, names
 
@@ -50,7 +51,7 @@ def export_source(responses: DataFrame, source: str, export_dir: str) -> str:
 
 
 def read_export(spark: SparkSession, export_dir: str, source: str, endpoint: str, *fields: str) -> DataFrame:
-    """The id and the given fields from the latest export of an endpoint. Empty text reads as null."""
+    """The given fields of an endpoint's exported records that have an id from the source. Empty text is null."""
     exports = Versions(Folder(spark, export_dir), source)
     manifest = exports.latest_manifest()
     if manifest is None:
@@ -60,8 +61,9 @@ def read_export(spark: SparkSession, export_dir: str, source: str, endpoint: str
     if names is None:
         rows, names = spark.range(0), {}
     else:
-        schema = StructType([StructField("id", LongType()), *[StructField(n, StringType()) for n in names.values()]])
-        rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(_folder(exports, manifest["version"], table))
+        text_fields = [StructField(name, StringType()) for name in (*names.values(), "_id_origin")]
+        reader = spark.read.schema(StructType([StructField("id", LongType()), *text_fields])).options(**CSV_OPTIONS)
+        rows = reader.csv(_folder(exports, manifest["version"], table)).filter(F.isnull("_id_origin"))
     texts = [F.nullif(named(names[name]), F.lit("")) if name in names else F.lit(None) for name in fields]
     return rows.select("id", *[text.cast("string").alias(name) for text, name in zip(texts, fields, strict=True)])
 

@@ -12,6 +12,7 @@ from lorehouse.functions.values import whole_number
 from lorehouse.ingest.records import answered, envelope_entries, records, shaped_records, table_name
 from lorehouse.operators.reshape import unnest
 from lorehouse.sources.store import TableStore
+from lorehouse.sources.tables import spread
 
 ACCEPTED_OUTCOMES = ("ok", "listing")
 
@@ -76,7 +77,7 @@ def missing_details(responses: DataFrame) -> DataFrame:
     listed = unnest(answered(responses, "listing"), uids, "uid", *origin).select(
         *origin, whole_number("uid").alias("id"), F.lit(False).alias("fetched")
     )
-    fetched = records(responses).select(*origin, "id", F.lit(True).alias("fetched"))
+    fetched = records(spread(responses)).select(*origin, "id", F.lit(True).alias("fetched"))
     # Both sets hold pull numbers, so they stay small however often an id was fetched.
     pulls = (
         listed.unionByName(fetched)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lorehouse.functions.arrays import bind, first_of_each
 from lorehouse.functions.documents import json_string, read_json
 from lorehouse.functions.keys import code_id
-from lorehouse.functions.links import LINKED_SOURCES, shorten_link, shorten_listed_links
+from lorehouse.functions.links import API_ROOTS, shorten_link, shorten_listed_links
 from lorehouse.functions.rules import first_match
 from lorehouse.functions.values import named
 from lorehouse.ingest.ids import with_position_ids
@@ -30,10 +30,13 @@ from lorehouse.operators.merge import deduplicate
 from lorehouse.operators.reshape import stack
 from lorehouse.session import run_concurrently
 from lorehouse.sources.scratch import materialize
-from lorehouse.sources.store import Snapshot, TableStore
+from lorehouse.sources.store import Snapshot, TableStore, Versions
+from lorehouse.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
+LOAD_LOG = "_loads"
+
 # The source whose records get generated ids when they lack a numeric one.
 GENERATED_ID_SOURCE = "cards"
 
@@ -84,10 +87,12 @@ def load_landing(spark: SparkSession, landing_dir: str, warehouse_dir: str, layo
 
 
 def load_responses(responses: DataFrame, store: TableStore, source: str | None = None) -> list[LoadResult]:
-    """Upsert the responses' records. Each table changes wholly or not at all."""
+    """Upsert the responses' records and log how many. Each table changes wholly or not at all."""
     results = run_concurrently(store.spark, lambda delivery: _load(delivery, store), deliveries(responses, source))
     for result in results:
         log.info("loaded %d records into %s, now %d rows", result.records_loaded, result.table, result.row_count)
+    loads = Versions(store.folder, LOAD_LOG)
+    loads.finish(loads.unused(), {"tables": list(map(asdict, results))})
     return results
 
 
@@ -141,10 +146,11 @@ def grown(stored: Iterable[RawColumn], delivered: Iterable[RawColumn], reserved:
     return list(columns.values())
 
 
-def read_raw(store: TableStore, table: str, *fields: str) -> DataFrame:
+def read_raw(store: TableStore, table: str, *fields: str, documents: Sequence[str] = ()) -> DataFrame:
     """A raw table's rows with ids from the source: the given fields as text, and their provenance.
 
-    A field that never came is null, and a table that was never loaded is empty.
+    The `documents` keep their stored JSON spelling, for further parsing. A field that never came is
+    null, and a table that was never loaded is empty.
     """
     snapshot = store.current(table)
     if snapshot is None:
@@ -152,15 +158,18 @@ def read_raw(store: TableStore, table: str, *fields: str) -> DataFrame:
         rows = store.spark.range(0).withColumn("_pulls", F.lit(None).cast(history))
     else:
         rows = store.read(snapshot).filter(F.isnull("_id_origin"))
-    texts = {
-        column.field: read_json(named(column.name), "string") if column.is_json else named(column.name)
-        for column in _columns_of(snapshot)
-        if column.field in fields
-    }
+    stored = {column.field: column for column in _columns_of(snapshot)}
+
+    def text(field: str) -> Column:
+        if field not in stored:
+            return F.lit(None).cast("string")
+        column = stored[field]
+        return read_json(column.name, "string") if column.is_json and field not in documents else named(column.name)
+
     standing = F.element_at("_pulls", -1)
     return rows.select(
         "id",
-        *[texts.get(name, F.lit(None).cast("string")).alias(name) for name in fields],
+        *[text(field).alias(field) for field in (*fields, *documents)],
         standing["pull_no"].alias("pull_no"),
         standing["response_id"].alias("response_id"),
         F.size("_pulls").cast("bigint").alias("pulls_seen"),
@@ -183,7 +192,7 @@ def _with_short_links(name: Column, text: Column) -> Column:
     nested = F.array_contains("nested", name)
     cases = [
         (source == linked, F.when(nested, shorten_listed_links(text, linked)).otherwise(shorten_link(text, linked)))
-        for linked in LINKED_SOURCES
+        for linked in API_ROOTS
     ]
     return first_match([(stays, text), *cases], text)
 
@@ -193,7 +202,7 @@ def _first_per_pull(responses: DataFrame, source: str | None) -> DataFrame:
     generated = F.isnull("id") & (F.col("api_source") == GENERATED_ID_SOURCE)
     word_code = F.when(generated, F.col("id_text"))
     keyed = (
-        shaped_records(responses, source)
+        shaped_records(spread(responses), source)
         .filter(F.isnotnull("id") | generated)
         .select(
             table_name(),

@@ -26,7 +26,7 @@ def load_items_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "api_responses").filter(F.col("endpoint") == "items")
     loader.load_responses(items, store, "creatures")
     texts = ["name", "cost", "fling_power", "rarity", "shop"]
-    return loader.read_raw(store, "creatures_items", *texts, "category").select(
+    return loader.read_raw(store, "creatures_items", *texts, documents=["category"]).select(
         "id", *texts, json_field("category", "name").alias("category_name"), F.col("pull_no").alias("last_pull")
     )
 

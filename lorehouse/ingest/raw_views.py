@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorehouse.ingest.loader import read_raw
+from lorehouse.ingest.loader import LOAD_LOG, read_raw
 from lorehouse.operators.reshape import stack
 from lorehouse.sources.store import TableStore
 from lorehouse.sources.tables import read_table, text_columns
@@ -47,7 +47,6 @@ def loaded_table(store: TableStore, name: str) -> DataFrame:
 def read_source(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """A raw table from a folder that holds either `<name>.parquet` or the loader's tables."""
     store = TableStore(spark, raw_dir)
-    if name in ORIGINS and not store.folder.exists(f"{name}.parquet"):
-        if any(store.current(table) for origins in ORIGINS.values() for table in origins):
-            return loaded_table(store, name)
+    if name in ORIGINS and store.folder.exists(LOAD_LOG) and not store.folder.exists(f"{name}.parquet"):
+        return loaded_table(store, name)
     return read_table(spark, raw_dir, name)

@@ -8,17 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lorehouse.functions.arrays import bind
 from lorehouse.functions.documents import read_json
-from lorehouse.functions.rules import first_match
+from lorehouse.functions.rules import contains_any, translate
 from lorehouse.functions.values import whole_number
 from lorehouse.operators.merge import deduplicate
 
 _FIELDS = "map<string,string>"
 
-# Once parsed, the string "[1]" and the array [1] are the same text. To tell them apart, strings
-# that start with a bracket are tagged with a Unicode noncharacter while the body is parsed.
+# Once parsed, the string "[1]" and the array [1] are the same text. To tell them apart, string
+# values that start with a bracket are tagged with a Unicode noncharacter while the body is parsed.
 _TAG = chr(0xFDD0)
-_BRACKET_STRING = r'"(?=[\[{]|\\u00[57][bB])'
+_BRACKET_STARTS = ('"[', '"{', r'"\u00')
+_BRACKET_STRING = r'"(?=[\[{]|\\u00[57][bB])(?!(?:[^"\\]++|\\.)*+"\s*:)'
 _TAGGED = rf'(?<=\A|"){_TAG}(?=[\[{{])'
 
 
@@ -26,19 +28,21 @@ def _record(id_text: Column, fields: Column) -> Column:
     return F.struct(id_text.alias("id_text"), fields.alias("fields"))
 
 
-def _saga_records(body: Column) -> Column:
+def _saga_records() -> Column:
     entry = f"struct<uid:string,properties:{_FIELDS}>"
-    many = F.when(body.rlike(r'"result"\s*:\s*\['), read_json(body, f"struct<result:array<{entry}>>")["result"])
-    one = F.array(read_json(body, f"struct<result:{entry}>")["result"])
-    return F.transform(F.coalesce(many, one), lambda entry: _record(entry["uid"], entry["properties"]))
+    body = F.col("body")
+    may_be_list = body.contains("[") & body.rlike(r'"result"\s*:\s*\[')
+    many = F.when(may_be_list, read_json("body", f"struct<result:array<{entry}>>")["result"])
+    one = F.array(read_json("body", f"struct<result:{entry}>")["result"])
+    return F.coalesce(many, one).cast(f"array<struct<id_text:string,fields:{_FIELDS}>>")
 
 
-def _creature_records(body: Column) -> Column:
-    return F.transform(F.array(read_json(body, _FIELDS)), lambda fields: _record(fields["id"], fields))
+def _creature_records() -> Column:
+    return F.array(bind(read_json("body", _FIELDS), lambda fields: _record(fields["id"], fields)))
 
 
-def _card_records(body: Column) -> Column:
-    data = read_json(body, f"struct<data:array<{_FIELDS}>>")["data"]
+def _card_records() -> Column:
+    data = read_json("body", f"struct<data:array<{_FIELDS}>>")["data"]
     return F.transform(data, lambda fields: _record(F.coalesce(fields["id"], fields["code"]), fields))
 
 
@@ -47,10 +51,9 @@ _ENVELOPES = {"saga": _saga_records, "creatures": _creature_records, "cards": _c
 
 def envelope_entries(source: str | None = None) -> Column:
     """The `id_text` and `fields` of each entry of `body`; `fields` is null if it is no record."""
-    body = F.col("body")
     if source:
-        return _ENVELOPES[source](body)
-    return first_match([(F.col("api_source") == name, unwrap(body)) for name, unwrap in _ENVELOPES.items()])
+        return _ENVELOPES[source]()
+    return translate("api_source", {name: unwrap() for name, unwrap in _ENVELOPES.items()})
 
 
 def answered(responses: DataFrame, kind: str = "data") -> DataFrame:
@@ -77,12 +80,14 @@ def records(responses: DataFrame, source: str | None = None, endpoint: str | Non
 
 def shaped_records(responses: DataFrame, source: str | None = None, endpoint: str | None = None) -> DataFrame:
     """`records`, with the names of the fields that hold an array or an object as `nested`."""
-    tagged = responses.withColumn("body", F.regexp_replace("body", _BRACKET_STRING, f'"{_TAG}'))
-    bracketed = F.map_filter("fields", lambda _, text: text.startswith("[") | text.startswith("{"))
-    untagged = F.transform_values(
-        "fields", lambda _, text: F.when(text.contains(_TAG), F.regexp_replace(text, _TAGGED, "")).otherwise(text)
+    needs_tags = F.col("_needs_tags")
+    tagged = responses.withColumn("_needs_tags", contains_any("body", *_BRACKET_STARTS)).withColumn(
+        "body", F.when(needs_tags, F.regexp_replace("body", _BRACKET_STRING, f'"{_TAG}')).otherwise(F.col("body"))
     )
-    return records(tagged, source, endpoint).withColumns({"nested": F.map_keys(bracketed), "fields": untagged})
+    bracketed = F.map_filter("fields", lambda _, text: text.startswith("[") | text.startswith("{"))
+    untagged = F.transform_values("fields", lambda _, text: F.regexp_replace(text, _TAGGED, ""))
+    shapes = {"nested": F.map_keys(bracketed), "fields": F.when(needs_tags, untagged).otherwise(F.col("fields"))}
+    return records(tagged, source, endpoint).withColumns(shapes).drop("_needs_tags")
 
 
 def field(name: str) -> Column:

@@ -26,27 +26,24 @@ def person_fields() -> list[Column]:
 
 def load_film_table(responses: DataFrame, store: TableStore, table: str = "films") -> DataFrame:
     """Store the latest record of each film, with its lists of links turned into lists of ids."""
-
-    def ids(name: str) -> Column:
-        links = string_elements(F.when(F.array_contains("nested", name), field(name)))
-        return F.transform(links, lambda link: shorten_link(link, "saga")).alias(name)
-
     films = latest(versions(shaped_records(responses, "saga", "films"), "fields", "nested"), "id")
-    return store.save(table, films.select("id", *map(field, FILM_TEXTS), *map(ids, FILM_LISTS)))
+    lists = {name: F.when(F.array_contains("nested", name), field(name)) for name in FILM_LISTS}
+    ids = {name: F.transform(string_elements(name), lambda link: shorten_link(link, "saga")) for name in FILM_LISTS}
+    parsed = films.withColumns(lists).withColumns(ids)
+    return store.save(table, parsed.select("id", *map(field, FILM_TEXTS), *FILM_LISTS))
 
 
 def merge_people(stored: DataFrame, responses: DataFrame, store: TableStore, table: str = "raw_people") -> DataFrame:
     """Store `stored` with the latest landed record of each person merged in, and each row's `action`."""
     stored = stored.drop("action")
-    landed = deliveries(responses.filter(F.col("endpoint") == "people"), "saga")
-    if not landed:
-        return store.save(table, stored.withColumn("action", F.lit("kept")))
-    (delivery,) = landed
-    known = [RawColumn(name, name, False, []) for name in dict.fromkeys([*stored.columns, *PERSON_FIELDS])]
-    delivered = [
-        field(column.field).alias(column.name)
-        for column in grown(known, delivery.columns, reserved=["action"])
-        if column.pulls or column.field in PERSON_FIELDS
-    ]
-    source = latest(delivery.records, "id").select("id", *delivered)
-    return store.save(table, upsert(stored, source, "id", compared=PERSON_FIELDS))
+    before = store.current(table)
+    fields = {name: name for name in stored.columns} | (before.notes["fields"] if before else {})
+    merged = stored.withColumn("action", F.lit("kept"))
+    for delivery in deliveries(responses.filter(F.col("endpoint") == "people"), "saga"):
+        known = [RawColumn(source, name, False, []) for name, source in fields.items()]
+        columns = grown(known, delivery.columns, reserved=["action"])
+        written = [column for column in columns if column.pulls or column.field in PERSON_FIELDS]
+        people = latest(delivery.records, "id").select("id", *[field(c.field).alias(c.name) for c in written])
+        merged = upsert(stored, people, "id", compared=PERSON_FIELDS)
+        fields = {column.name: column.field for column in columns}
+    return store.read(store.write(table, merged, fields=fields))

@@ -13,7 +13,7 @@ from lorehouse.operators.joins import lookup
 from lorehouse.operators.reshape import stack
 from lorehouse.sources.scratch import materialize, materialize_measured
 
-LEVELS_PER_PASS = 6
+LEVELS_PER_PASS = 8
 
 
 def _joined_end_to_start(heads: DataFrame, tails: DataFrame) -> DataFrame:
@@ -93,33 +93,33 @@ def marked_ancestors(edges: DataFrame, starts: Column, marked: Column, max_dista
 
 
 def build_levels(edges: DataFrame) -> DataFrame:
-    """The `level` of each `node_id` that has parents: the most edges on any path that ends there.
+    """The `level` of each `node_id` on an edge: the most edges on any path that ends there.
 
-    The level is null for a node on or behind a cycle. A wave starts on all nodes and moves one
-    edge at a time; a node's level is the last step at which the wave is still on it. The wave only
-    shrinks, and once it stops shrinking, what it still covers is fed by a cycle.
+    The level is null for a node on or behind a cycle. A wave starts on all nodes and moves one edge
+    at a time; a node's level is the last step at which the wave is still on it. The wave only
+    shrinks, so each pass goes on with the edges inside it. Once it stops shrinking, what it still
+    covers is fed by a cycle.
     """
-    edges = materialize(edges.select("parent_id", "child_id"))
+    # A loop of length 0 on every node lets one join both keep a level and pass it on.
+    nodes = edges.select(F.explode(F.array("parent_id", "child_id")).alias("parent_id")).distinct()
+    loops = nodes.select("parent_id", F.col("parent_id").alias("child_id"), F.lit(0).alias("length"))
+    links = edges.select("parent_id", "child_id", F.lit(1).alias("length")).unionByName(loops)
     settled: list[DataFrame] = []
     depth = 0
     while True:
-        levels = edges.groupBy("child_id").agg(F.lit(depth + 1).alias("level"))
-        for _ in range(LEVELS_PER_PASS - 1):
-            reached = lookup(edges, levels.withColumnRenamed("child_id", "parent_id"), "parent_id")
-            levels = reached.groupBy("child_id").agg((F.coalesce(F.max("level"), F.lit(depth)) + 1).alias("level"))
+        links = materialize(links)
+        reached = links.withColumn("level", F.lit(depth))
+        for _ in range(LEVELS_PER_PASS):
+            longest = F.max(F.col("level") + F.col("length")).alias("level")
+            levels = reached.groupBy(F.col("child_id").alias("parent_id")).agg(longest)
+            reached = lookup(links, levels, "parent_id", how="inner")
         depth += LEVELS_PER_PASS
         in_wave = F.col("level") == depth
         levels, seen = materialize_measured(
             levels, in_wave=F.count_if(in_wave), just_left=F.count_if(F.col("level") == depth - 1)
         )
-        if not seen["in_wave"] or not seen["just_left"]:
-            settled.append(levels.withColumn("blocked", in_wave))
-            break
-        settled.append(levels.withColumn("blocked", F.lit(False)))
-        wave = levels.filter(in_wave).select(F.col("child_id").alias("parent_id"))
-        edges = materialize(edges.join(wave, "parent_id", "left_semi"))
-    return (
-        stack(settled)
-        .groupBy(F.col("child_id").alias("node_id"))
-        .agg(F.when(~F.bool_or("blocked"), F.max("level")).alias("level"))
-    )
+        settled.append(levels.filter(~in_wave))
+        wave = levels.filter(in_wave).select("parent_id")
+        if not (seen["in_wave"] and seen["just_left"]):
+            return stack([*settled, wave]).withColumnRenamed("parent_id", "node_id")
+        links = links.join(wave, "parent_id", "left_semi")

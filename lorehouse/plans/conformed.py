@@ -10,7 +10,7 @@ from lorehouse.functions.values import text_flag
 from lorehouse.operators.reshape import stack
 from lorehouse.plans.cards import is_type
 from lorehouse.plans.model import table, view
-from lorehouse.plans.staging import stg_cards, stg_creatures, stg_people, stg_planets
+from lorehouse.plans.staging import stg_cards, stg_people, stg_planets
 from lorehouse.sources.tables import inline_table
 
 UNIVERSES = ("saga", "creatures", "cards")
@@ -31,7 +31,7 @@ POWER_SCORE = 3
 POWER_TIER = "C-Tier"
 
 
-@view(stg_people, stg_creatures, stg_cards)
+@view(stg_people, "raw_creatures", stg_cards)
 def all_characters(people: DataFrame, creatures: DataFrame, cards: DataFrame) -> DataFrame:
     """People, creatures and identity cards, keyed once so that every fact joins to the dimension."""
 
@@ -49,7 +49,7 @@ def all_characters(people: DataFrame, creatures: DataFrame, cards: DataFrame) ->
     return stack(
         [
             part(people, "saga", "people_id", "people_id", "name", F.lit(False)),
-            part(creatures, "creatures", "creature_id", "creature_id", "creature_name", F.lit(True)),
+            part(creatures, "creatures", "id", "id", "name", F.lit(True)),
             part(identities, "cards", "card_id", "card_code", "card_name", text_flag("uniqueness")),
         ]
     )

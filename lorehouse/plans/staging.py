@@ -14,6 +14,7 @@ from lorehouse.functions.text import lower_or_unknown
 from lorehouse.functions.values import decimal_number, exact_decimal, instant, is_true, iso_date, text_flag, whole_number
 from lorehouse.operators.merge import deduplicate
 from lorehouse.plans.model import view
+from lorehouse.sources.tables import spread
 
 TRILOGIES = {"Prequel Trilogy": (1, 2, 3), "Original Trilogy": (4, 5, 6), "Sequel Trilogy": (7, 8, 9)}
 
@@ -189,7 +190,7 @@ def stg_creatures(raw: DataFrame) -> DataFrame:
         read_list("stats", f"struct<base_stat:string,stat:{name}>"),
         lambda entry: F.struct(entry["stat"]["name"].alias("name"), whole_number(entry["base_stat"]).alias("value")),
     )
-    parsed = raw.withColumns(
+    parsed = spread(raw).withColumns(
         {
             "types": read_list("types", f"struct<slot:string,type:{name}>"),
             "stats": F.filter(stats, lambda stat: stat["value"].isNotNull()),

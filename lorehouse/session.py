@@ -25,6 +25,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type carries the statistics that let readers skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A build compiles several hundred stages. Keep them, and spare each a lookup of session-scoped classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression triples the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

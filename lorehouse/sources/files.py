@@ -33,6 +33,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file."""
+        return self._files.getFileStatus(self._at(name)).getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

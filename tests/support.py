@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,3 +62,23 @@ def write_tables(data_dir: Path, tables: Mapping[str, Iterable[dict]]) -> str:
         table = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(StructType.fromDDL(schema)))
         pq.write_table(table, table_path(str(data_dir), name))
     return str(data_dir)
+
+
+def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame; `schema` is a declared table's name or a list of columns."""
+    columns = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    records = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def values_of(spark: SparkSession, expression: Callable[[str], Column], inputs: Iterable, kind: str = "string") -> list:
+    """What an expression over one column gives for each input."""
+    rows = frame(spark, enumerate(inputs), f"at int, value {kind}")
+    return [row[1] for row in rows.select("at", expression("value")).orderBy("at").collect()]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
