@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lorehouse.functions.values import as_column
-
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly `value` once, however often `use` mentions it, as the seed of an empty fold."""
@@ -35,13 +33,3 @@ def first_of_each(items: Column | str, key: Callable[[Column], Column]) -> Colum
 def sorted_set(items: Column | str) -> Column:
     """The distinct non-null elements in order; empty rather than null."""
     return F.sort_array(F.array_distinct(F.array_compact(F.coalesce(items, F.array()))))
-
-
-def ordered_list(text: Column | str, *order: Column | str, separator: str = ", ") -> Column:
-    """Aggregate: a group's non-null texts joined by `order`, then by text; null if it has none.
-
-    The result is one cell as large as the group, so this is for outputs that are such a list.
-    """
-    text = as_column(text)
-    entries = F.collect_list(F.when(text.isNotNull(), F.struct(*order, text.alias("_text"))))
-    return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries)["_text"], separator))

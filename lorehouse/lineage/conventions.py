@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.functions.arithmetic import percentage, rounded_ratio
-from lorehouse.functions.arrays import ordered_list
 from lorehouse.functions.values import is_true
 from lorehouse.lineage.dependencies import MAX_DISTANCE
 from lorehouse.lineage.graph import has_text, is_a
 from lorehouse.operators.graph import marked_ancestors
+from lorehouse.operators.ordering import ordered_lists
 from lorehouse.operators.reshape import findings, union_tables
 from lorehouse.sources.scratch import materialize, materialize_measured
 
@@ -24,11 +24,10 @@ COVERAGE_MEASURES = ("test_coverage_pct", "documentation_coverage_pct")
 def duplicate_sources(nodes: DataFrame) -> DataFrame:
     """The database tables that more than one source declares."""
     located = nodes.filter(is_a("source") & F.isnotnull("schema_name") & F.isnotnull("table_identifier"))
-    return (
-        located.groupBy(F.concat_ws(".", "database_name", "schema_name", "table_identifier").alias("source_location"))
-        .agg(F.count("*").alias("source_count"), ordered_list("unique_id").alias("source_ids"))
-        .filter(F.col("source_count") > 1)
-    )
+    location = F.concat_ws(".", "database_name", "schema_name", "table_identifier").alias("source_location")
+    declared = located.select(location, "unique_id")
+    tables = ordered_lists(declared, "source_location", "unique_id", name="source_ids", size="source_count")
+    return tables.filter(F.col("source_count") > 1)
 
 
 def tested_models(nodes: DataFrame) -> DataFrame:

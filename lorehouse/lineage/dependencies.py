@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.functions.arrays import ordered_list
+from lorehouse.functions.arithmetic import or_zero
 from lorehouse.functions.values import is_true
-from lorehouse.lineage.graph import STORED, UNSTORED, is_a
+from lorehouse.lineage.graph import STORED, UNSTORED, is_a, numbered_graph
 from lorehouse.operators.graph import build_levels, shortest_distances, simple_paths
 from lorehouse.operators.joins import lookup
+from lorehouse.operators.ordering import ordered_lists
 from lorehouse.operators.reshape import findings, stack
+from lorehouse.sources.scratch import materialize
 
 MAX_DISTANCE = 8
 
@@ -43,22 +45,21 @@ def view_chains(nodes: DataFrame, edges: DataFrame, threshold: int = 5, max_dist
 
 def build_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The wave in which each node can be built; none for those that a dependency loop blocks."""
-    levels = build_levels(edges).select(F.col("node_id").alias("unique_id"), "level", F.isnull("level").alias("blocked"))
-    blocked = is_true("blocked")
-    return (
-        nodes.filter(~is_a("test"))
-        .join(levels, "unique_id", "left")
-        .select("unique_id", F.when(~blocked, F.coalesce("level", F.lit(0))).alias("build_level"), blocked.alias("is_blocked"))
-    )
+    levels = build_levels(edges).toDF("unique_id", "level").withColumn("is_blocked", F.isnull("level"))
+    placed = nodes.filter(~is_a("test")).join(levels, "unique_id", "left").fillna({"is_blocked": False})
+    return placed.select("unique_id", F.when(~F.col("is_blocked"), or_zero("level")).alias("build_level"), "is_blocked")
+
 
+def impact(nodes: DataFrame) -> DataFrame:
+    """How many nodes, models and exposures lie downstream of each source and model, and how far.
 
-def impact(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """How many nodes, models and exposures lie downstream of each source and model, and how far."""
-    types = nodes.select(F.col("unique_id").alias("child_id"), "resource_type")
+    There are far more pairs than nodes, so the walk runs on node numbers instead of the long ids.
+    """
+    numbered, edges = numbered_graph(nodes)
+    types = numbered.select(F.col("node_no").alias("child_id"), "resource_type")
     downstream = (
-        shortest_distances(edges)
-        .join(types, "child_id")
-        .groupBy(F.col("parent_id").alias("unique_id"))
+        lookup(shortest_distances(edges), types, "child_id", how="inner")
+        .groupBy(F.col("parent_id").alias("node_no"))
         .agg(
             F.count("*").alias("descendant_count"),
             F.count_if(is_a("model")).alias("model_count"),
@@ -66,18 +67,17 @@ def impact(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.max("distance").alias("farthest"),
         )
     )
-    return nodes.filter(is_a("source", "model")).select("unique_id").join(downstream, "unique_id", "left").fillna(0)
+    origins = numbered.filter(is_a("source", "model")).select("unique_id", "node_no")
+    return origins.join(downstream, "node_no", "left").drop("node_no").fillna(0)
 
 
 def leaf_fanout(edges: DataFrame, threshold: int = 3) -> DataFrame:
     """The nodes that feed at least `threshold` models which nothing reads, and those models."""
     parents = edges.select(F.col("parent_id").alias("child_id")).distinct()
-    return (
-        lookup(edges.filter(F.col("child_type") == "model"), parents, "child_id", how="left_anti")
-        .groupBy("parent_id")
-        .agg(F.count("*").alias("leaf_count"), ordered_list("child_id").alias("leaf_children"))
-        .filter(F.col("leaf_count") >= threshold)
-    )
+    leaves = lookup(edges.filter(F.col("child_type") == "model"), parents, "child_id", how="left_anti")
+    to_leaves = materialize(leaves.select("parent_id", "child_id"))
+    fanouts = ordered_lists(to_leaves, "parent_id", "child_id", name="leaf_children", size="leaf_count")
+    return fanouts.filter(F.col("leaf_count") >= threshold)
 
 
 def rejoins(edges: DataFrame) -> DataFrame:

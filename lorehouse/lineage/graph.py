@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,17 @@ from lorehouse.functions.keys import surrogate_key
 from lorehouse.functions.rules import first_match
 from lorehouse.functions.values import is_true
 from lorehouse.operators.reshape import unnest
+from lorehouse.sources.scratch import materialize
 from lorehouse.sources.store import TableStore
 
-LAYER_PREFIXES = {"base_": "base", "stg_": "staging", "int_": "intermediate", "fct_": "marts", "dim_": "marts", "rpt_": "other"}
+LAYER_PREFIXES = {
+    "base_": "base",
+    "stg_": "staging",
+    "int_": "intermediate",
+    "fct_": "marts",
+    "dim_": "marts",
+    "rpt_": "other",
+}
 LAYER_FOLDERS = ("base", "staging", "intermediate", "marts")
 UNSTORED = ("view", "ephemeral")
 STORED = ("table", "incremental")
@@ -62,22 +72,36 @@ def active_nodes(resources: DataFrame) -> DataFrame:
     return placed.withColumn("layer", F.when(is_a("model"), F.coalesce("prefix_layer", "folder_layer", F.lit("other"))))
 
 
-def direct_edges(nodes: DataFrame) -> DataFrame:
+def direct_edges(nodes: DataFrame, end_columns: Mapping[str, str] = END_COLUMNS) -> DataFrame:
     """One row per parent and child among the nodes other than tests."""
 
     def as_end(end: str) -> list[Column]:
-        return [F.col(column).alias(f"{end}_{suffix}") for column, suffix in END_COLUMNS.items()]
+        return [F.col(column).alias(f"{end}_{suffix}") for column, suffix in end_columns.items()]
 
     buildable = nodes.filter(~is_a("test"))
     declared = unnest(buildable, F.array_distinct("depends_on"), "parent_id", *as_end("child"))
-    return declared.filter(F.col("parent_id") != F.col("child_id")).join(buildable.select(as_end("parent")), "parent_id")
+    others = declared.filter(F.col("parent_id") != F.col("child_id"))
+    return others.join(buildable.select(as_end("parent")), "parent_id")
+
+
+def numbered_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes other than tests, each with a `node_no`, and their edges as pairs of such numbers.
+
+    The numbers are stored before they are used, as computing them again could give other ones.
+    """
+    buildable = nodes.filter(~is_a("test")).select("unique_id", "resource_type", "depends_on")
+    numbered = materialize(buildable.withColumn("node_no", F.monotonically_increasing_id()))
+    edges = direct_edges(numbered, {"unique_id": "id", "node_no": "no"})
+    return numbered, edges.select(F.col("parent_no").alias("parent_id"), F.col("child_no").alias("child_id"))
 
 
 def with_neighbour_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add each node's numbers of parents and children, in all and of the types that audits ask for."""
 
     def seen_from(end: str, other: str) -> Column:
-        return F.struct(F.col(f"{end}_id").alias("unique_id"), F.lit(other).alias("role"), F.col(f"{other}_type").alias("type"))
+        return F.struct(
+            F.col(f"{end}_id").alias("unique_id"), F.lit(other).alias("role"), F.col(f"{other}_type").alias("type")
+        )
 
     parent, child, kind = F.col("role") == "parent", F.col("role") == "child", F.col("type")
     counters = {

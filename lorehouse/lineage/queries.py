@@ -50,7 +50,7 @@ def lineage_build_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much lies downstream of each source and model."""
-    return dependencies.impact(*read_graph(spark, data_dir))
+    return dependencies.impact(read_nodes(spark, data_dir))
 
 
 def lineage_fanout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,15 @@ and a lost executor costs one pass at most. Cycles are allowed everywhere.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.operators.joins import lookup
 from lorehouse.operators.reshape import stack
+from lorehouse.session import rows_per_task
 from lorehouse.sources.scratch import materialize, materialize_measured
 
-LEVELS_PER_PASS = 8
-
 
 def _joined_end_to_start(heads: DataFrame, tails: DataFrame) -> DataFrame:
     """Each `head` walk with each `tail` walk that starts where it ends."""
@@ -63,7 +63,8 @@ def shortest_distances(edges: DataFrame, max_distance: int | None = None) -> Dat
     pairs and not the number of paths. The distance covered doubles with each pass.
     """
     farthest = F.max("distance")
-    pairs, seen = materialize_measured(edges.select("parent_id", "child_id", F.lit(1).alias("distance")), reach=farthest)
+    direct = edges.select("parent_id", "child_id", F.lit(1).alias("distance"))
+    pairs, seen = materialize_measured(direct, reach=farthest)
     covered = 1
     while seen["reach"] == covered and (max_distance is None or covered < max_distance):
         tails = pairs if max_distance is None else pairs.filter(F.col("distance") <= max_distance - covered)
@@ -84,7 +85,8 @@ def marked_ancestors(edges: DataFrame, starts: Column, marked: Column, max_dista
     Both conditions are over the edges: `starts` about the child, `marked` about the parent. The walk
     goes up from the picked nodes only, and carries along the marked nodes that it has found.
     """
-    steps = edges.select(F.col("child_id").alias("parent_id"), F.struct("parent_id", marked.alias("marked")).alias("next"))
+    upward = F.struct("parent_id", marked.alias("marked")).alias("next")
+    steps = edges.select(F.col("child_id").alias("parent_id"), upward)
     reached = edges.filter(starts).select("child_id", "parent_id", marked.alias("marked"))
     for _ in range(max_distance - 1):
         onward = F.array_compact(F.array(F.when(F.col("marked"), F.struct("parent_id", "marked")), "next"))
@@ -93,33 +95,22 @@ def marked_ancestors(edges: DataFrame, starts: Column, marked: Column, max_dista
 
 
 def build_levels(edges: DataFrame) -> DataFrame:
-    """The `level` of each `node_id` on an edge: the most edges on any path that ends there.
+    """The `level` of each `child_id`: the most edges on any path that ends there.
 
-    The level is null for a node on or behind a cycle. A wave starts on all nodes and moves one edge
-    at a time; a node's level is the last step at which the wave is still on it. The wave only
-    shrinks, so each pass goes on with the edges inside it. Once it stops shrinking, what it still
-    covers is fed by a cycle.
+    Each pass peels off the edges whose parent has no edge left coming in, so the work shrinks with
+    every level. A node's level is the last pass that it enters with an edge. Edges that no pass can
+    remove lie on or behind a cycle, and their children's level is null.
     """
-    # A loop of length 0 on every node lets one join both keep a level and pass it on.
-    nodes = edges.select(F.explode(F.array("parent_id", "child_id")).alias("parent_id")).distinct()
-    loops = nodes.select("parent_id", F.col("parent_id").alias("child_id"), F.lit(0).alias("length"))
-    links = edges.select("parent_id", "child_id", F.lit(1).alias("length")).unionByName(loops)
-    settled: list[DataFrame] = []
-    depth = 0
-    while True:
-        links = materialize(links)
-        reached = links.withColumn("level", F.lit(depth))
-        for _ in range(LEVELS_PER_PASS):
-            longest = F.max(F.col("level") + F.col("length")).alias("level")
-            levels = reached.groupBy(F.col("child_id").alias("parent_id")).agg(longest)
-            reached = lookup(links, levels, "parent_id", how="inner")
-        depth += LEVELS_PER_PASS
-        in_wave = F.col("level") == depth
-        levels, seen = materialize_measured(
-            levels, in_wave=F.count_if(in_wave), just_left=F.count_if(F.col("level") == depth - 1)
-        )
-        settled.append(levels.filter(~in_wave))
-        wave = levels.filter(in_wave).select("parent_id")
-        if not (seen["in_wave"] and seen["just_left"]):
-            return stack([*settled, wave]).withColumnRenamed("parent_id", "node_id")
-        links = links.join(wave, "parent_id", "left_semi")
+    remaining, seen = materialize_measured(edges.select("parent_id", "child_id"), edges=F.count("*"))
+    passes: list[DataFrame] = []
+    edges_before = None
+    while seen["edges"] not in (0, edges_before):
+        edges_before = seen["edges"]
+        passes.append(remaining.select("child_id", F.lit(len(passes) + 1).alias("level")))
+        waiting = remaining.select(F.col("child_id").alias("parent_id"))
+        tasks = math.ceil(edges_before / rows_per_task(edges.sparkSession))
+        peeled = remaining.join(waiting, "parent_id", "left_semi").coalesce(tasks)
+        remaining, seen = materialize_measured(peeled, edges=F.count("*"))
+    blocked = remaining.select("child_id", F.lit(None).cast("int").alias("level"))
+    last_pass = F.when(F.every(F.isnotnull("level")), F.max("level"))
+    return stack([*passes, blocked]).groupBy("child_id").agg(last_pass.alias("level"))

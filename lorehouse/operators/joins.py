@@ -17,11 +17,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, *key: str, how: str = "left")
 
     Adaptive execution broadcasts the dimension if it measures it to be small, and otherwise splits
     the partitions of hot keys. It splits only a join that is fed by two shuffles, and a dimension
-    that was just grouped by `key` would skip its shuffle. Joining on a derived copy of the key
-    prevents that.
+    that was just grouped by `key` would skip its shuffle. So the join is on a copy of the key,
+    made in a way that the planner does not see through.
     """
     copies = {f"_{name}_copy": name for name in key}
-    keyed = dimension.withColumns({copy: F.when(F.isnotnull(name), F.col(name)) for copy, name in copies.items()})
+    keyed = dimension.withColumns({copy: F.greatest(name, name) for copy, name in copies.items()})
     matches = [F.col(name) == F.col(copy) for copy, name in copies.items()]
     return facts.join(keyed.drop(*key), matches, how).drop(*copies)
 
@@ -37,10 +37,10 @@ def join_through(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     sizes = left.groupBy(key).agg(F.ceil(F.count("*") / block).alias("_blocks"))
     large = F.broadcast(sizes.filter(F.col("_blocks") > 1).orderBy(F.desc("_blocks"), key).limit(MAX_SALTED_KEYS))
     blocks = F.coalesce("_blocks", F.lit(1))
-    salted = left.join(large, key, "left").select(*left.columns, F.pmod(F.xxhash64(*left.columns), blocks).alias("_salt"))
-    copied = right.join(large, key, "left").select(
-        *right.columns, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_salt")
-    )
+    own_block = F.pmod(F.xxhash64(*left.columns), blocks)
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    salted = left.join(large, key, "left").select(*left.columns, own_block.alias("_salt"))
+    copied = right.join(large, key, "left").select(*right.columns, every_block.alias("_salt"))
     return salted.join(copied, [key, "_salt"]).drop("_salt")
 
 

@@ -1,10 +1,8 @@
-"""Row numbers, running totals, neighbours and percent ranks for groups of any size.
+"""Row numbers, running totals, neighbours, ordered lists and percent ranks for groups of any size.
 
-A Spark window puts each group, or the whole table, into one task. Here a table with more than
-`rows_per_task` rows is first cut into slices of its sort order, at keys drawn from a bounded
-sample. The window runs per group and slice. Only a group that holds a cut spans several slices,
-so what must be carried from slice to slice is at most two rows per cut, which is broadcast.
-The sample only balances the work; any cuts give the same, exact result.
+Groups that fit into a task take a plain window or aggregate. Larger ones, which includes a large
+table taken as a whole, are cut into slices (see `slices`) and worked on slice by slice. What must be
+carried from one slice to the next is one row per slice, and is broadcast.
 
 Orders are ascending with nulls first; see `nulls_last`. Equal sort keys share a slice, so end an
 order with a column that tells rows apart.
@@ -12,24 +10,18 @@ order with a column that tells rows apart.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from lorehouse.functions.arithmetic import or_zero
 from lorehouse.functions.values import as_column
 from lorehouse.operators.joins import lookup
-from lorehouse.session import rows_per_task
+from lorehouse.operators.slices import Order, sort_key, split_large_groups
 from lorehouse.sources.scratch import materialize
 
-MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 20
-
-Order = Sequence[Column | str]
+LIST_SEPARATOR = ", "
 
 
 def nulls_last(value: Column | str) -> list[Column]:
@@ -43,55 +35,8 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def _record(values: Order) -> Column:
-    return F.struct(*[as_column(value).alias(f"c{at}") for at, value in enumerate(values or [F.lit(0)])])
-
-
-@dataclass(frozen=True)
-class _Slices:
-    """A table's sort order cut into pieces."""
-
-    key: Column
-    cuts: Column
-    cut_count: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, row_count: int, by: Sequence[str], order: Order) -> _Slices | None:
-        """Choose the cuts; none are needed if one task can take all rows."""
-        slices = min(math.ceil(row_count / rows_per_task(rows.sparkSession)), MAX_SLICES)
-        if slices <= 1:
-            return None
-        key = F.struct(_record(by).alias("group"), _record(order).alias("order"))
-        step = min(SAMPLES_PER_SLICE, row_count // slices)
-        sample = rows.select(key.alias("key")).sample(slices * step / row_count, seed=0)
-        chosen = F.filter(F.sort_array(F.collect_list("key")), lambda _, at: at % step == step - 1)
-        cuts, cut_count = sample.agg(F.to_json(chosen), F.size(chosen)).first()
-        key_type = sample.schema["key"].dataType
-        return cls(key, F.sort_array(F.from_json(F.lit(cuts), ArrayType(key_type))), cut_count)
-
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add each row's `_group` and `_slice`, found by binary search among the cuts."""
-        strides = F.array(*[F.lit(1 << bit) for bit in range(self.cut_count.bit_length(), -1, -1)])
-        number = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda at, stride: F.when(F.get(self.cuts, at + stride - 1) <= F.col("_key"), at + stride).otherwise(at),
-        )
-        keyed = rows.withColumn("_key", self.key)
-        return keyed.withColumns({"_group": F.col("_key.group"), "_slice": number}).drop("_key")
-
-    def borders(self, rows: DataFrame, summary: Column) -> DataFrame:
-        """A `_summary` per slice of each group that holds a cut."""
-        cut_groups = [F.get(self.cuts, F.col("_slice") - back)["group"] for back in (0, 1)]
-        touching = self.mark(rows).filter(F.col("_group").isin(*cut_groups))
-        return touching.groupBy("_group", "_slice").agg(summary.alias("_summary"))
-
-    def attach(self, rows: DataFrame, borders: DataFrame) -> DataFrame:
-        return self.mark(rows).join(F.broadcast(borders), ["_group", "_slice"], "left")
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _sum_before(weight: Column | str, window: WindowSpec) -> Column:
+    return or_zero(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def totals_before(
@@ -101,28 +46,25 @@ def totals_before(
 
     With `total`, a column of that name holds the sum over the whole group.
     """
-    row_count = rows.count()
-    result = rows
+    small, large = split_large_groups(rows, by, {f"_{name}_slice": order for name, order in orders.items()})
+    group = Window.partitionBy(*by)
+    result = small.withColumns({name: _sum_before(weight, group.orderBy(*order)) for name, order in orders.items()})
+    if total:
+        result = result.withColumn(total, F.sum(weight).over(group))
+    if large is None:
+        return result
+
+    summed, all_slices = large, Window.partitionBy("_group")
     for name, order in orders.items():
-        kept = result.columns
-        slices = _Slices.of(rows, row_count, by, order)
-        if slices is None:
-            piece, carried, group_total = Window.partitionBy(*by), F.lit(None), F.lit(None)
-        else:
-            group = Window.partitionBy("_group")
-            borders = slices.borders(rows, F.sum(weight)).select(
-                "_group",
-                "_slice",
-                F.sum("_summary").over(_earlier(group.orderBy("_slice"))).alias("_carried"),
-                F.sum("_summary").over(group).alias("_group_total"),
-            )
-            result = slices.attach(result, borders)
-            piece, carried, group_total = Window.partitionBy(*by, "_slice"), F.col("_carried"), F.col("_group_total")
-        added = [(or_zero(carried) + or_zero(F.sum(weight).over(_earlier(piece.orderBy(*order))))).alias(name)]
-        if total and total not in kept:
-            added.append(F.coalesce(group_total, F.sum(weight).over(piece)).alias(total))
-        result = result.select(*kept, *added)
-    return result
+        piece = ["_group", f"_{name}_slice"]
+        offsets = large.groupBy(*piece).agg(
+            _sum_before(F.sum(weight), all_slices.orderBy(*piece)).alias("_offset"),
+            F.sum(F.sum(weight)).over(all_slices).alias("_total"),
+        )
+        within = _sum_before(weight, Window.partitionBy(*piece).orderBy(*order))
+        summed = summed.drop("_offset", "_total").join(F.broadcast(offsets), piece, "left")
+        summed = summed.withColumn(name, F.col("_offset") + within)
+    return result.unionByName(summed.select(*rows.columns, *orders, *[F.col("_total").alias(total)] if total else []))
 
 
 def row_numbers(
@@ -140,17 +82,39 @@ def with_neighbour(
     rows: DataFrame, name: str, value: Column | str, order: Order, by: Sequence[str] = (), following: bool = False
 ) -> DataFrame:
     """Add `value` of the previous (or following) row of the group; null where there is none."""
-    shift, edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
-    slices = _Slices.of(rows, rows.count(), by, order)
-    if slices is None:
-        return rows.withColumn(name, shift(value).over(Window.partitionBy(*by).orderBy(*order)))
+    shift, at_edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    small, large = split_large_groups(rows, by, {"_slice": order})
+    result = small.withColumn(name, shift(value).over(Window.partitionBy(*by).orderBy(*order)))
+    if large is None:
+        return result
+
     # The box tells a neighbour whose value is null from a missing neighbour.
-    boxed = F.struct(as_column(value).alias("value"))
-    borders = slices.borders(rows, edge(boxed, _record(order))).select(
-        "_group", "_slice", shift("_summary").over(Window.partitionBy("_group").orderBy("_slice")).alias("_carried")
-    )
-    within = shift(boxed).over(Window.partitionBy(*by, "_slice").orderBy(*order))
-    return slices.attach(rows, borders).select(*rows.columns, F.coalesce(within, "_carried")["value"].alias(name))
+    boxed, piece = F.struct(as_column(value).alias("value")), ["_group", "_slice"]
+    across = shift(at_edge(boxed, sort_key(order))).over(Window.partitionBy("_group").orderBy("_slice"))
+    within = shift(boxed).over(Window.partitionBy(*piece).orderBy(*order))
+    bordered = large.join(F.broadcast(large.groupBy(*piece).agg(across.alias("_across"))), piece, "left")
+    return result.unionByName(bordered.select(*rows.columns, F.coalesce(within, "_across")["value"].alias(name)))
+
+
+def _joined(text: str, order: Order) -> Column:
+    """Aggregate: the non-null texts joined in order; null if there are none."""
+    entries = F.collect_list(F.when(F.isnotnull(text), F.struct(*order, F.col(text).alias("_text"))))
+    return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries)["_text"], LIST_SEPARATOR))
+
+
+def ordered_lists(rows: DataFrame, by: str, text: str, name: str, size: str, order: Order = ()) -> DataFrame:
+    """One row per group: its number of rows as `size` and its non-null texts as one list, `name`.
+
+    Texts are listed by `order`, then by themselves. A large group is sorted and joined slice by
+    slice, so the task that writes its cell only strings the finished pieces together.
+    """
+    small, large = split_large_groups(rows, [by], {"_slice": [*order, text]})
+    summary = [F.count("*").alias(size), _joined(text, order).alias(name)]
+    lists = small.groupBy(by).agg(*summary)
+    if large is None:
+        return lists
+    pieces = large.groupBy(by, "_slice").agg(*summary)
+    return lists.unionByName(pieces.groupBy(by).agg(F.sum(size).alias(size), _joined(name, ["_slice"]).alias(name)))
 
 
 def percent_ranks(rows: DataFrame, ranked: Mapping[str, str]) -> DataFrame:

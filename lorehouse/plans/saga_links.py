@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.functions.arithmetic import or_zero, percentage
-from lorehouse.functions.arrays import ordered_list
 from lorehouse.functions.keys import surrogate_key
 from lorehouse.functions.rules import Contains, RuleList
 from lorehouse.operators.constants import row_total
 from lorehouse.operators.joins import join_through, lookup
-from lorehouse.operators.ordering import nulls_last, row_numbers
+from lorehouse.operators.ordering import nulls_last, ordered_lists, row_numbers
 from lorehouse.operators.reshape import stack, unnest
 from lorehouse.plans.model import table, view
 from lorehouse.plans.staging import CRAFT_KINDS, stg_craft, stg_films, stg_people, stg_planets, stg_species
@@ -42,12 +41,16 @@ SCENE_TYPES = RuleList(
 )
 
 
+def with_film_count(entities: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    """Add each entity's `film_count`, its number of links."""
+    counts = links.groupBy(key).agg(F.count("*").alias("film_count"))
+    return entities.join(counts, key, "left").fillna({"film_count": 0})
+
+
 def with_films(entities: DataFrame, links: DataFrame, key: str) -> DataFrame:
     """Add each entity's `film_count` and its `film_appearances`, the titles in story order."""
-    films = links.groupBy(key).agg(
-        F.count("*").alias("film_count"),
-        ordered_list("title", *nulls_last("episode_id"), "film_id").alias("film_appearances"),
-    )
+    story_order = [*nulls_last("episode_id"), "film_id"]
+    films = ordered_lists(links, key, "title", name="film_appearances", size="film_count", order=story_order)
     return entities.join(films, key, "left").fillna({"film_count": 0, "film_appearances": "None"})
 
 
@@ -60,13 +63,15 @@ def with_homeworld(people: DataFrame, planets: DataFrame) -> DataFrame:
 @view(stg_films)
 def listed_cast(films: DataFrame) -> DataFrame:
     """Each id in a film's cast list. Joining from the people drops those that name nobody."""
-    return unnest(films, "character_ids", "people_id", *FILM_FACTS, "director")
+    keyed = films.withColumn("film_key", surrogate_key("film_id"))
+    return unnest(keyed, "character_ids", "people_id", *FILM_FACTS, "film_key", "director")
 
 
 @table(listed_cast, stg_people, key=["film_id", "people_id"])
 def int_film_characters(cast: DataFrame, people: DataFrame) -> DataFrame:
     """Each film with each existing person in its cast."""
-    return cast.drop("director").join(people.select("people_id", "name", "gender", "birth_year"), "people_id")
+    persons = people.select("people_id", "name", "gender", "birth_year")
+    return cast.select("people_id", *FILM_FACTS).join(persons, "people_id")
 
 
 @table(stg_films, stg_craft, key=["film_id", "craft_id"])
@@ -209,13 +214,15 @@ def _ranked_appearances(links: DataFrame, entity_id: str) -> DataFrame:
         "chronological_number": [F.coalesce("episode_id", F.lit(UNNUMBERED_EPISODE)), "film_id"],
         "release_number": [*nulls_last("release_date"), "film_id"],
     }
-    return row_numbers(links.drop("title"), orders, by=[entity_id], size="film_count")
+    appearances = links.select(entity_id, "film_id", "episode_id", "release_date")
+    return row_numbers(appearances, orders, by=[entity_id], size="film_count")
 
 
-@table(int_film_characters, stg_films, key=["character_id", "film_id"])
-def bridge_character_films(cast: DataFrame, films: DataFrame) -> DataFrame:
+@table(listed_cast, stg_people, stg_films, key=["character_id", "film_id"])
+def bridge_character_films(cast: DataFrame, people: DataFrame, films: DataFrame) -> DataFrame:
     """One row per appearance of a person, ranked in story and release order."""
-    return _ranked_appearances(cast, "people_id").select(
+    ranked = _ranked_appearances(cast, "people_id")
+    return ranked.join(people, "people_id", "left_semi").select(
         F.col("people_id").alias("character_id"),
         "film_id",
         surrogate_key("people_id", "film_id").alias("character_film_key"),

@@ -43,9 +43,8 @@ def obt_saga(people: DataFrame, planets: DataFrame, cast: DataFrame) -> DataFram
     )
     persons = lookup(people.withColumn("character_key", surrogate_key("people_id")), homeworlds, "homeworld_id")
     # A left join cannot split the films of a much-used person over tasks, but an inner join can.
-    in_films = persons.join(cast, "people_id")
-    in_none = persons.join(cast.select("people_id").distinct(), "people_id", "left_anti")
-    return stack([in_films, in_none]).select(
+    uncast = people.select("people_id").join(cast.select("people_id").distinct(), "people_id", "left_anti")
+    return lookup(stack([cast, uncast]), persons, "people_id", how="inner").select(
         "people_id",
         "film_id",
         "character_key",
@@ -56,7 +55,7 @@ def obt_saga(people: DataFrame, planets: DataFrame, cast: DataFrame) -> DataFram
         "hair_color",
         "eye_color",
         *homeworlds.columns[1:],
-        F.when(F.isnotnull("film_id"), surrogate_key("film_id")).alias("film_key"),
+        "film_key",
         F.col("title").alias("film_title"),
         "episode_id",
         "director",

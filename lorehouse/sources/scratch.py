@@ -12,7 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path under `spark.checkpoint.dir`.
+    """A fresh path in the application's own folder under `spark.checkpoint.dir`.
 
     Only a local session may leave that setting out, and then gets a temporary folder.
     """
@@ -23,15 +23,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lorehouse-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/lorehouse-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute rows once and continue from the written table.
+def materialize(rows: DataFrame, partition_by: str | None = None, session: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and continue from the written table, by default in the same session.
 
     Besides cutting the lineage, this gives the planner the table's true size.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from json import dumps
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from lorehouse.sources.files import Folder
-
 ROW_GROUP_BYTES = 128 * 2**20
 LEAST_BYTES_PER_TASK = 256 * 2**10
 
@@ -82,20 +79,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that a plan reads. Spark knows it from the file listing, so no job runs."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(at).computeStats().sizeInBytes()) for at in range(inputs.size()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that would leave most cores idle, ahead of costly work on each row.
 
     A Parquet row group is read by one task. A table with enough files or bytes to fill the cluster
     is returned as it is, so this never shuffles a large one.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if 2 * len(files) > cores:
+    size = input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // LEAST_BYTES_PER_TASK)
+    if tasks < 2 * max(size / ROW_GROUP_BYTES, 1) or tasks < 2 * len(rows.inputFiles()):
         return rows
-    size = sum(Folder(spark, unquote(file)).size("") for file in files)
-    tasks = min(cores, size // LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks >= 2 * max(len(files), size / ROW_GROUP_BYTES, 1) else rows
+    return rows.repartition(tasks)
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

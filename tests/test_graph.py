@@ -21,7 +21,7 @@ def tangle(seed: int) -> list[tuple[int, int]]:
 
 GRAPHS = {
     "tangle": tangle(3),
-    "chain_as_long_as_two_passes": list(pairwise(range(2 * graph.LEVELS_PER_PASS + 1))),
+    "long_chain": list(pairwise(range(17))),
     "long_cycle_behind_a_chain": [*pairwise(range(22)), (20, 9)],
 }
 
@@ -71,7 +71,7 @@ def test_levels_and_nodes_blocked_by_cycles(edges, links):
     on_cycle = {path[0] for path in paths if (path[-1], path[0]) in edges}
     blocked = {path[-1] for path in paths if path[0] in on_cycle}
     expected = [
-        (node, None if node in blocked else max((len(path) - 1 for path in paths if path[-1] == node), default=0))
-        for node in sorted({node for edge in edges for node in edge})
+        (node, None if node in blocked else max(len(path) - 1 for path in paths if path[-1] == node))
+        for node in sorted({child for _, child in edges})
     ]
     assert rows_of(graph.build_levels(links)) == expected

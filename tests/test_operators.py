@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lorehouse.operators import calendars, constants, joins, merge, ordering, reshape
+from lorehouse.operators import calendars, constants, joins, merge, ordering, reshape, slices
 from tests.support import frame, plan_of, rows_of, values_of
 
 
@@ -52,6 +52,27 @@ def test_percent_ranks_equal_a_window(skewed, any_task_size):
     assert rows_of(ordering.percent_ranks(scored.orderBy("id").limit(1), {"rank": "points"}), "rank") == [(0.0,)]
 
 
+def test_ordered_lists_equal_sorting_each_group(skewed, any_task_size):
+    named = skewed.withColumn("name", F.when(F.col("id") % 9 > 0, F.format_string("n%d", F.col("id") % 50)))
+    groups = defaultdict(list)
+    for team, *_, name in rows_of(named, "team", "points", "id", "name"):
+        groups[team].append(name)
+    expected = {(team, len(names), ", ".join(filter(None, names)) or None) for team, names in groups.items()}
+    listed = rows_of(ordering.ordered_lists(named, "team", "name", name="names", size="size", order=["points", "id"]))
+    assert len(listed) == len(expected)
+    assert set(listed) == expected
+
+
+@pytest.mark.parametrize("any_task_size", [20], indirect=True)
+def test_only_large_groups_are_sliced_and_slices_rise_with_the_order(skewed, any_task_size):
+    small, large = slices.split_large_groups(skewed, ["team"], {"slice": ["id"]})
+    assert rows_of(small.groupBy("team").count().select("count").distinct()) == [(1,)]
+    assert rows_of(large.select("team").distinct()) == [(None,), ("hot",), ("é",)]
+    numbers = [number for _, number in rows_of(large.filter("team = 'hot'"), "id", "slice")]
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) <= any_task_size
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(1_600_000).select("id", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("team"))
     numbered = ordering.row_numbers(rows, {"number": ["id"]}, by=["team"]).withColumn("task", F.spark_partition_id())
