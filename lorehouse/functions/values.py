@@ -91,9 +91,3 @@ def utc_clock(timestamp: Column | str) -> Column:
     """The UTC wall-clock time of an instant, whatever the session's time zone."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), epoch)
-
-
-def utc_hour(timestamp: Column | str) -> Column:
-    """The instant at which the UTC hour of `timestamp` starts."""
-    micros = F.unix_micros(timestamp)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lorehouse.functions.values import named
-from lorehouse.ingest.loader import ROW_KEY, Delivery, deliveries
-from lorehouse.ingest.records import field, latest
+from lorehouse.ingest.deliveries import ROW_KEY, Delivery, deliveries
+from lorehouse.ingest.records import latest
 from lorehouse.session import run_concurrently
 from lorehouse.sources.files import Folder
 from lorehouse.sources.store import Versions
@@ -40,12 +40,13 @@ def export_source(responses: DataFrame, source: str, export_dir: str) -> str:
 
     def write(delivery: Delivery) -> tuple[str, dict[str, str]]:
         names = {column.field: column.name for column in delivery.columns}
-        texts = [field(column.field).alias(column.name) for column in delivery.columns]
-        rows = latest(delivery.keyed_records(), *ROW_KEY).select("id", *texts, "_id_origin")
+        # Positions start anew in every pull, so such ids repeat until the latest is chosen.
+        records = delivery.records if delivery.has_ids else latest(delivery.keyed_records(), *ROW_KEY)
+        rows = records.select("id", *map(delivery.text, delivery.columns), "_id_origin")
         rows.write.options(**CSV_OPTIONS).csv(_folder(exports, version, delivery.table))
         return delivery.table, names
 
-    tables = dict(run_concurrently(spark, write, deliveries(responses, source)))
+    tables = dict(run_concurrently(spark, write, deliveries(responses, source, per_pull=False)))
     exports.finish(version, {"version": version, "tables": tables})
     return exports.path(version)
 

@@ -9,7 +9,7 @@ from lorehouse.functions.arrays import bind, first_of_each
 from lorehouse.functions.documents import read_json
 from lorehouse.functions.rules import first_match
 from lorehouse.functions.values import whole_number
-from lorehouse.ingest.records import answered, envelope_entries, records, shaped_records, table_name
+from lorehouse.ingest.records import answered, envelope_entries, is_nested, records, shaped_records, table_name
 from lorehouse.operators.reshape import unnest
 from lorehouse.sources.store import TableStore
 from lorehouse.sources.tables import spread
@@ -53,10 +53,22 @@ def triage(responses: DataFrame, store: TableStore, table: str = "responses") ->
 
 
 def field_history(responses: DataFrame) -> DataFrame:
-    """Per raw table and field: its storage type, the pulls it spans, and whether its shape drifted."""
-    entries = first_of_each(F.map_entries("fields"), lambda entry: entry["key"])
-    fields = shaped_records(responses.distinct()).select(table_name(), "pull_no", "nested", F.inline(entries))
-    first_nested = F.min(F.when(F.array_contains("nested", F.col("key")), F.col("pull_no")))
+    """Per raw table and field: its storage type, the pulls it spans, and whether its shape drifted.
+
+    Each record is reduced to its outline, the names and shapes of its fields. Outlines are what is
+    shuffled, and since few of them differ, fields are listed only after they have been counted.
+    """
+    outline = F.to_json(F.transform_values("fields", lambda _, value: is_nested(value)))
+    outlines = (
+        shaped_records(spread(responses))
+        .select("response_id", "place", table_name(), "pull_no", outline.alias("outline"))
+        .distinct()
+        .groupBy("table_name", "pull_no", "outline")
+        .agg(F.count("*").alias("records"))
+    )
+    entries = first_of_each(F.map_entries(F.from_json("outline", "map<string,boolean>")), lambda entry: entry["key"])
+    fields = outlines.select("*", F.inline(entries).alias("key", "nested"))
+    first_nested = F.min(F.when(F.col("nested"), F.col("pull_no")))
     return (
         fields.filter(F.col("key") != "id")
         .groupBy("table_name", F.col("key").alias("column_name"))
@@ -65,7 +77,7 @@ def field_history(responses: DataFrame) -> DataFrame:
             F.min("pull_no").alias("first_pull"),
             F.max("pull_no").alias("last_pull"),
             F.coalesce(first_nested > F.min("pull_no"), F.lit(False)).alias("drifted"),
-            F.count("value").alias("filled_count"),
+            F.sum(F.when(F.isnotnull("nested"), F.col("records")).otherwise(0)).alias("filled_count"),
         )
     )
 

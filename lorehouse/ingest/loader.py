@@ -11,65 +11,24 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorehouse.functions.arrays import bind, first_of_each
-from lorehouse.functions.documents import json_string, read_json
-from lorehouse.functions.keys import code_id
-from lorehouse.functions.links import API_ROOTS, shorten_link, shorten_listed_links
-from lorehouse.functions.rules import first_match
+from lorehouse.functions.documents import read_json
 from lorehouse.functions.values import named
-from lorehouse.ingest.ids import with_position_ids
+from lorehouse.ingest.deliveries import ROW_KEY, Delivery, RawColumn, deliveries, grown
 from lorehouse.ingest.landing import read_landing
-from lorehouse.ingest.records import shaped_records, table_name
-from lorehouse.operators.constants import small_result
-from lorehouse.operators.merge import deduplicate
 from lorehouse.operators.reshape import stack
 from lorehouse.session import run_concurrently
-from lorehouse.sources.scratch import materialize
 from lorehouse.sources.store import Snapshot, TableStore, Versions
-from lorehouse.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
 LOAD_LOG = "_loads"
 
-# The source whose records get generated ids when they lack a numeric one.
-GENERATED_ID_SOURCE = "cards"
-
-# `_id_origin` is null for an id that the source gave. A generated id keeps what it was made from,
-# so that it cannot displace a real id and two colliding codes both stay.
-ROW_KEY = ("id", "_id_origin")
-
-
-@dataclass(frozen=True)
-class RawColumn:
-    """A column of a raw table, the record field that fills it, and the pulls that had the field."""
-
-    field: str
-    name: str
-    is_json: bool
-    pulls: list[int]
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """What one load holds for one table: the standing record of each id and pull."""
-
-    table: str
-    records: DataFrame
-    record_count: int
-    columns: list[RawColumn]
-    has_ids: bool
-
-    def keyed_records(self) -> DataFrame:
-        if self.has_ids:
-            return self.records
-        return with_position_ids(self.records).withColumn("_id_origin", F.lit("position"))
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -81,7 +40,9 @@ class LoadResult:
     added_columns: list[str]
 
 
-def load_landing(spark: SparkSession, landing_dir: str, warehouse_dir: str, layout: str = "parquet") -> list[LoadResult]:
+def load_landing(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str, layout: str = "parquet"
+) -> list[LoadResult]:
     """Load everything in the landing folder into the raw tables of the warehouse."""
     return load_responses(read_landing(spark, landing_dir, layout), TableStore(spark, warehouse_dir))
 
@@ -96,56 +57,6 @@ def load_responses(responses: DataFrame, store: TableStore, source: str | None =
     return results
 
 
-def deliveries(responses: DataFrame, source: str | None = None) -> list[Delivery]:
-    """Parse the responses once and split their records by table. Endpoints without records give none.
-
-    Records without any id are numbered by position only if no record of their table has an id.
-    """
-    staged = materialize(_first_per_pull(responses, source), partition_by="table_name")
-    has_id = F.isnotnull("id")
-    # The extra null name stands for the record itself, and so counts the records.
-    names = F.explode(F.array_append(F.array_remove(F.map_keys("fields"), "id"), F.lit(None).cast("string")))
-    profile = (
-        staged.select("table_name", "pull_no", "nested", has_id.alias("has_ids"), names.alias("field"))
-        .groupBy("table_name", "has_ids", "field", "pull_no")
-        .agg(F.bool_or(F.array_contains("nested", F.col("field"))).alias("nested"), F.count("*").alias("records"))
-    )
-    seen = defaultdict(lambda: defaultdict(list))
-    for row in sorted(small_result(profile, most_rows=1_000_000), key=lambda row: row.pull_no):
-        seen[row.table_name, row.has_ids][row.field].append(row)
-
-    found = []
-    for (table, has_ids), fields in sorted(seen.items()):
-        if has_ids or (table, True) not in seen:
-            count = sum(row.records for row in fields.pop(None))
-            columns = [
-                RawColumn(name, name, rows[0].nested, [row.pull_no for row in rows])
-                for name, rows in sorted(fields.items())
-            ]
-            own = staged.filter((F.col("table_name") == table) & (has_id == has_ids))
-            found.append(Delivery(table, own, count, grown([], columns), has_ids))
-    return found
-
-
-def grown(stored: Iterable[RawColumn], delivered: Iterable[RawColumn], reserved: Iterable[str] = ()) -> list[RawColumn]:
-    """The stored columns with their new pulls, followed by the new columns.
-
-    Spark's column names ignore case, so a field that would clash gets trailing underscores.
-    """
-    columns = {column.field: column for column in stored}
-    taken = {"", *ROW_KEY, "_pulls", *reserved, *(column.name.lower() for column in columns.values())}
-    for column in delivered:
-        if known := columns.get(column.field):
-            columns[column.field] = replace(known, pulls=sorted({*known.pulls, *column.pulls}))
-            continue
-        name = column.field
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        columns[column.field] = replace(column, name=name)
-    return list(columns.values())
-
-
 def read_raw(store: TableStore, table: str, *fields: str, documents: Sequence[str] = ()) -> DataFrame:
     """A raw table's rows with ids from the source: the given fields as text, and their provenance.
 
@@ -186,46 +97,13 @@ def _columns_of(snapshot: Snapshot | None) -> list[RawColumn]:
     return [RawColumn(**column) for column in snapshot.notes["columns"]] if snapshot else []
 
 
-def _with_short_links(name: Column, text: Column) -> Column:
-    source = F.col("api_source")
-    stays = ~text.contains("https://") | ((source == "saga") & (name == "url"))
-    nested = F.array_contains("nested", name)
-    cases = [
-        (source == linked, F.when(nested, shorten_listed_links(text, linked)).otherwise(shorten_link(text, linked)))
-        for linked in API_ROOTS
-    ]
-    return first_match([(stays, text), *cases], text)
-
-
-def _first_per_pull(responses: DataFrame, source: str | None) -> DataFrame:
-    """The first record of each table, id and pull, and one copy of each record that awaits a position."""
-    generated = F.isnull("id") & (F.col("api_source") == GENERATED_ID_SOURCE)
-    word_code = F.when(generated, F.col("id_text"))
-    keyed = (
-        shaped_records(spread(responses), source)
-        .filter(F.isnotnull("id") | generated)
-        .select(
-            table_name(),
-            F.when(word_code.isNotNull(), code_id(word_code)).otherwise(F.col("id")).alias("id"),
-            F.concat(F.lit("code:"), word_code).alias("_id_origin"),
-            "pull_no",
-            "response_id",
-            "place",
-            F.transform_values("fields", _with_short_links).alias("fields"),
-            "nested",
-        )
-    )
-    position = [F.when(F.isnull("id"), F.col(part)) for part in ("response_id", "place")]
-    return deduplicate(keyed, ["table_name", *ROW_KEY, "pull_no", *position], ["response_id", "place"])
-
-
 def _load(delivery: Delivery, store: TableStore) -> LoadResult:
     before = store.current(delivery.table)
     if before and before.notes["has_ids"] and not delivery.has_ids:
         return LoadResult(delivery.table, 0, before.row_count, [])
     known = _columns_of(before)
     columns = grown(known, delivery.columns)
-    candidates = _delivered_rows(delivery.keyed_records(), columns)
+    candidates = _delivered_rows(delivery, columns)
     if before:
         stored = _stored_rows(store.read(before), known, columns)
         candidates = candidates.unionByName(stored, allowMissingColumns=True)
@@ -235,15 +113,10 @@ def _load(delivery: Delivery, store: TableStore) -> LoadResult:
     return LoadResult(delivery.table, delivery.record_count, after.row_count, [c.name for c in columns[len(known) :]])
 
 
-def _delivered_rows(records: DataFrame, columns: list[RawColumn]) -> DataFrame:
-    def value(column: RawColumn) -> Column:
-        text = F.col("fields")[column.field]
-        if column.is_json:
-            text = F.when(F.array_contains("nested", column.field), text).otherwise(json_string(text))
-        return text.alias(column.name)
-
+def _delivered_rows(delivery: Delivery, columns: list[RawColumn]) -> DataFrame:
+    """The delivery's records in the shape of the stored table."""
     history = F.array(F.struct("pull_no", "response_id", "place"))
-    return records.select(*ROW_KEY, *map(value, columns), history.alias("_pulls"))
+    return delivery.keyed_records().select(*ROW_KEY, *map(delivery.stored_value, columns), history.alias("_pulls"))
 
 
 def _last_writer(pulls: Iterable[int]) -> Column:

@@ -16,8 +16,8 @@ from lorehouse.operators.merge import deduplicate
 
 _FIELDS = "map<string,string>"
 
-# Once parsed, the string "[1]" and the array [1] are the same text. To tell them apart, string
-# values that start with a bracket are tagged with a Unicode noncharacter while the body is parsed.
+# Once parsed, the string "[1]" and the array [1] are the same text. Where the two must be told apart,
+# string values that start with a bracket get a Unicode noncharacter in front before the body is parsed.
 _TAG = chr(0xFDD0)
 _BRACKET_STARTS = ('"[', '"{', r'"\u00')
 _BRACKET_STRING = r'"(?=[\[{]|\\u00[57][bB])(?!(?:[^"\\]++|\\.)*+"\s*:)'
@@ -78,23 +78,28 @@ def records(responses: DataFrame, source: str | None = None, endpoint: str | Non
     )
 
 
-def shaped_records(responses: DataFrame, source: str | None = None, endpoint: str | None = None) -> DataFrame:
-    """`records`, with the names of the fields that hold an array or an object as `nested`."""
-    needs_tags = F.col("_needs_tags")
-    tagged = responses.withColumn("_needs_tags", contains_any("body", *_BRACKET_STARTS)).withColumn(
-        "body", F.when(needs_tags, F.regexp_replace("body", _BRACKET_STRING, f'"{_TAG}')).otherwise(F.col("body"))
-    )
-    bracketed = F.map_filter("fields", lambda _, text: text.startswith("[") | text.startswith("{"))
-    untagged = F.transform_values("fields", lambda _, text: F.regexp_replace(text, _TAGGED, ""))
-    shapes = {"nested": F.map_keys(bracketed), "fields": F.when(needs_tags, untagged).otherwise(F.col("fields"))}
-    return records(tagged, source, endpoint).withColumns(shapes).drop("_needs_tags")
-
-
 def field(name: str) -> Column:
     """A record's field as text."""
     return F.col("fields")[name].alias(name)
 
 
+def shaped_records(responses: DataFrame, source: str | None = None, endpoint: str | None = None) -> DataFrame:
+    """`records` whose values still tell their shape. Read them with `is_nested` and `plain_text`."""
+    body = F.col("body")
+    tagged = F.when(contains_any(body, *_BRACKET_STARTS), F.regexp_replace(body, _BRACKET_STRING, f'"{_TAG}'))
+    return records(responses.withColumn("body", tagged.otherwise(body)), source, endpoint)
+
+
+def is_nested(value: Column) -> Column:
+    """Whether a value of `shaped_records` is an array or an object; null for JSON null."""
+    return value.startswith("[") | value.startswith("{")
+
+
+def plain_text(value: Column) -> Column:
+    """A value of `shaped_records` as the text that the source sent."""
+    return F.when(value.contains(_TAG), F.regexp_replace(value, _TAGGED, "")).otherwise(value)
+
+
 def table_name() -> Column:
     """The raw table that a record belongs to."""
     return F.concat_ws("_", "api_source", "endpoint").alias("table_name")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.documents import string_elements
 from lorehouse.functions.links import shorten_link
-from lorehouse.ingest.loader import RawColumn, deliveries, grown
-from lorehouse.ingest.records import field, latest, shaped_records, versions
+from lorehouse.ingest.deliveries import RawColumn, deliveries, grown
+from lorehouse.ingest.records import field, is_nested, latest, plain_text, shaped_records, versions
 from lorehouse.operators.merge import upsert
 from lorehouse.sources.store import TableStore
 
@@ -21,16 +21,17 @@ PERSON_FIELDS = ("name", "height", "mass", "gender", "homeworld")
 
 def person_fields() -> list[Column]:
     """The `PERSON_FIELDS` of a record as text, with the link to the homeworld shortened."""
-    return [shorten_link(field(name), "saga").alias(name) if name == "homeworld" else field(name) for name in PERSON_FIELDS]
+    homeworld = shorten_link(field("homeworld"), "saga").alias("homeworld")
+    return [homeworld if name == "homeworld" else field(name) for name in PERSON_FIELDS]
 
 
 def load_film_table(responses: DataFrame, store: TableStore, table: str = "films") -> DataFrame:
     """Store the latest record of each film, with its lists of links turned into lists of ids."""
-    films = latest(versions(shaped_records(responses, "saga", "films"), "fields", "nested"), "id")
-    lists = {name: F.when(F.array_contains("nested", name), field(name)) for name in FILM_LISTS}
+    films = latest(versions(shaped_records(responses, "saga", "films"), "fields"), "id")
+    texts = {name: plain_text(field(name)) for name in FILM_TEXTS}
+    lists = {name: F.when(is_nested(field(name)), plain_text(field(name))) for name in FILM_LISTS}
     ids = {name: F.transform(string_elements(name), lambda link: shorten_link(link, "saga")) for name in FILM_LISTS}
-    parsed = films.withColumns(lists).withColumns(ids)
-    return store.save(table, parsed.select("id", *map(field, FILM_TEXTS), *FILM_LISTS))
+    return store.save(table, films.withColumns(texts | lists).withColumns(ids).select("id", *texts, *ids))
 
 
 def merge_people(stored: DataFrame, responses: DataFrame, store: TableStore, table: str = "raw_people") -> DataFrame:
@@ -39,11 +40,11 @@ def merge_people(stored: DataFrame, responses: DataFrame, store: TableStore, tab
     before = store.current(table)
     fields = {name: name for name in stored.columns} | (before.notes["fields"] if before else {})
     merged = stored.withColumn("action", F.lit("kept"))
-    for delivery in deliveries(responses.filter(F.col("endpoint") == "people"), "saga"):
+    for delivery in deliveries(responses.filter(F.col("endpoint") == "people"), "saga", per_pull=False):
         known = [RawColumn(source, name, False, []) for name, source in fields.items()]
         columns = grown(known, delivery.columns, reserved=["action"])
         written = [column for column in columns if column.pulls or column.field in PERSON_FIELDS]
-        people = latest(delivery.records, "id").select("id", *[field(c.field).alias(c.name) for c in written])
+        people = delivery.records.select("id", *map(delivery.text, written))
         merged = upsert(stored, people, "id", compared=PERSON_FIELDS)
         fields = {column.name: column.field for column in columns}
     return store.read(store.write(table, merged, fields=fields))

@@ -1,8 +1,8 @@
--- needs: stream_upsert_people
+-- needs: latest_people
 WITH persons AS (
     SELECT try_cast(regexp_extract(height, '^\d{1,18}$') AS BIGINT) AS height,
            try_cast(regexp_extract(homeworld, '^\d{1,18}$') AS BIGINT) AS id
-    FROM stream_upsert_people
+    FROM latest_people
 ), worlds AS (SELECT id, record ->> 'name' AS origin FROM latest_records WHERE table_name = 'saga_planets')
 SELECT CASE WHEN height > 200 THEN 'Tall' WHEN height >= 100 THEN 'Medium' WHEN height < 100 THEN 'Short' ELSE 'Unknown' END
            AS height_category,

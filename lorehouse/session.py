@@ -14,7 +14,7 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 ROWS_PER_TASK = "spark.lorehouse.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 100_000
+DEFAULT_ROWS_PER_TASK = 50_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +23,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next operator then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams remember every response id, so their state lives on disk and is saved by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the default INT96, this type carries the statistics that let readers skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A build compiles several hundred stages. Keep them, and spare each a lookup of session-scoped classes.

@@ -1,8 +1,8 @@
 """Keeping tables current from the landing stream.
 
-A response may come twice or days late, so no watermark could ever close a window or forget an id.
-The jobs therefore keep their memory in stored tables instead of the state store, and make every
-batch idempotent: a replay after a crash, like a repeated delivery, changes nothing.
+A response may come twice or days late, and must count exactly once whenever it comes. So the jobs
+set no watermark: those that drop copies keep one key per response in Spark's state store, which the
+session puts on disk (RocksDB). A batch that is replayed after a crash changes no table.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lorehouse.functions.rules import first_match
-from lorehouse.functions.values import utc_hour, whole_number
+from lorehouse.functions.values import whole_number
 from lorehouse.ingest.loader import load_responses, standing_records
 from lorehouse.ingest.records import latest, records, versions
 from lorehouse.ingest.saga import person_fields
 from lorehouse.operators.joins import lookup
 from lorehouse.operators.reshape import stack
 from lorehouse.quality.suite import character_faults
+from lorehouse.sources.scratch import materialize
 from lorehouse.sources.store import TableStore
 from lorehouse.streaming.rolling import RollingTable
 
@@ -28,37 +29,40 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 
 
 class LandingJob(ABC):
-    """A job that takes the landed responses batch by batch. Its progress is saved beside its tables."""
+    """A streaming query from the landed responses into stored tables. Its progress is saved beside them."""
 
     name: str
+    output_mode = "append"
 
     def __init__(self, store: TableStore):
         self.store = store
 
+    def transform(self, responses: DataFrame) -> DataFrame:
+        """The streaming part of the job."""
+        return responses
+
     @abstractmethod
-    def take(self, responses: DataFrame) -> None:
-        """Bring the stored tables up to date with one batch."""
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to date with one batch of transformed rows."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the batches so far add up to."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, responses: DataFrame, **trigger) -> StreamingQuery:
         """Follow the stream from the saved progress, with any Spark trigger."""
-        progress = self.store.folder.path_of(f"_progress/{self.name}")
-        writer = stream.writeStream.foreachBatch(lambda batch, _: self.take(batch))
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        return (
+            self.transform(responses)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self.write_batch)
+            .option("checkpointLocation", self.store.folder.path_of(f"_progress/{self.name}"))
+            .trigger(**trigger)
+            .start()
+        )
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, responses: DataFrame) -> None:
         """Take all files that have landed since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
-
-
-def _around(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
-    """The stored rows within the batch's span of `time`. Files outside of it are skipped unread."""
-    first, last = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    bounds = [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last)]
-    return stored.filter(F.col(time).between(*bounds))
+        self.start(responses, availableNow=True).awaitTermination()
 
 
 class RawLoad(LandingJob):
@@ -66,15 +70,18 @@ class RawLoad(LandingJob):
 
     name = "raw_load"
 
-    def take(self, responses: DataFrame) -> None:
-        load_responses(responses, self.store)
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        load_responses(rows, self.store)
 
     def result(self) -> DataFrame:
         return standing_records(self.store)
 
 
 class PeopleUpsert(LandingJob):
-    """The latest record of each person. A late record of an older pull never replaces a newer one."""
+    """The latest record of each person. A late record of an older pull never replaces a newer one.
+
+    Choosing the latest record gives the same however often a record is seen, so this job needs no state.
+    """
 
     name = "people_upsert"
 
@@ -82,54 +89,54 @@ class PeopleUpsert(LandingJob):
         super().__init__(store)
         self.people = RollingTable(store, "streamed_people", lambda rows: latest(rows, "id"))
 
-    def take(self, responses: DataFrame) -> None:
-        self.people.add(versions(records(responses, "saga", "people"), *person_fields()))
+    def transform(self, responses: DataFrame) -> DataFrame:
+        return versions(records(responses, "saga", "people"), *person_fields())
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.people.add(rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.people.read().drop("place")
 
 
 class LandingMonitor(LandingJob):
-    """Responses, failures and late deliveries per hour and endpoint.
+    """Responses, failures and late deliveries per UTC hour and endpoint.
 
-    Each batch recounts the hours that it touches from a ledger of distinct responses. Counts only
-    ever grow, so of several stored for one hour the greatest is the current one.
+    Each batch stores the hours that it changed. Counts only ever grow, so of several stored for one
+    hour the greatest is the current one.
     """
 
     name = "landing_monitor"
+    output_mode = "update"
     KEY = ("hour_start", "api_source", "endpoint")
+    MEASURES = ("responses", "failed", "late", "last_landed_at")
 
     def __init__(self, store: TableStore):
         super().__init__(store)
-        self.ledger = RollingTable(store, "seen_responses", lambda rows: rows.distinct())
         self.counts = RollingTable(store, "hourly_landings", self._greatest_counts)
 
-    def take(self, responses: DataFrame) -> None:
-        arrivals = responses.select(
-            "response_id",
-            utc_hour("fetched_at").alias("hour_start"),
-            "api_source",
-            "endpoint",
-            (~F.col("http_status").eqNullSafe(200)).alias("failed"),
-            (F.col("landed_at") > F.col("fetched_at") + F.expr(LATE_AFTER)).alias("late"),
-            "landed_at",
-        )
-        self.ledger.add(arrivals)
-        touched = _around(self.ledger.read(), arrivals, "hour_start").groupBy(*self.KEY)
-        self.counts.add(
-            touched.agg(
+    def transform(self, responses: DataFrame) -> DataFrame:
+        hourly = (
+            responses.drop("body", "url")
+            .dropDuplicates(["response_id"])
+            .groupBy(F.window("fetched_at", "1 hour"), "api_source", "endpoint")
+            .agg(
                 F.count("*").alias("responses"),
-                F.count_if("failed").alias("failed"),
-                F.count_if("late").alias("late"),
+                F.count_if(~F.col("http_status").eqNullSafe(200)).alias("failed"),
+                F.count_if(F.col("landed_at") > F.col("fetched_at") + F.expr(LATE_AFTER)).alias("late"),
                 F.max("landed_at").alias("last_landed_at"),
             )
         )
+        return hourly.withColumn("hour_start", F.col("window.start")).select(*self.KEY, *self.MEASURES)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.counts.add(rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
     def _greatest_counts(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.KEY).agg(*[F.max(name).alias(name) for name in rows.columns if name not in self.KEY])
+        return rows.groupBy(*self.KEY).agg(*[F.max(name).alias(name) for name in self.MEASURES])
 
 
 class CharacterChecks(LandingJob):
@@ -143,29 +150,28 @@ class CharacterChecks(LandingJob):
         self.valid = RollingTable(store, "valid_characters")
         self.quarantine = RollingTable(store, "quarantined_characters")
 
-    def take(self, responses: DataFrame) -> None:
-        arrived = (
+    def transform(self, responses: DataFrame) -> DataFrame:
+        return (
             records(responses, "saga", "people")
             .select("response_id", "place", "pull_no", "fetched_at", "id", *person_fields())
             .withColumns({name: whole_number(name) for name in ("height", "mass", "homeworld")})
-            .distinct()
+            .dropDuplicates(["response_id", "place"])
         )
-        if tables := [table.read() for table in (self.valid, self.quarantine) if table.exists()]:
-            arrived = arrived.join(_around(stack(tables), responses, "fetched_at"), ["response_id", "place"], "left_anti")
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # A stateful stream runs without adaptive execution, which the join needs to split a hot homeworld.
+        # So the batch is stored and read back in the store's own session.
+        arrived = materialize(rows, session=self.store.spark)
         unknown_homeworld = F.isnotnull("homeworld") & F.isnull("homeworld_exists")
         faults = [(F.isnull("id"), "Missing id"), *character_faults(), (unknown_homeworld, "Unknown homeworld")]
         checked = (
             lookup(arrived, self.homeworlds, "homeworld")
             .withColumn("validation_status", first_match(faults, "Valid"))
             .drop("homeworld_exists")
-            .persist()
         )
-        try:
-            is_valid = F.col("validation_status") == "Valid"
-            self.valid.add(checked.filter(is_valid))
-            self.quarantine.add(checked.filter(~is_valid))
-        finally:
-            checked.unpersist()
+        is_valid = F.col("validation_status") == "Valid"
+        self.valid.add(checked.filter(is_valid), batch_id)
+        self.quarantine.add(checked.filter(~is_valid), batch_id)
 
     def result(self) -> DataFrame:
         checked = stack([self.valid.read(), self.quarantine.read()])

@@ -23,22 +23,24 @@ class RollingTable:
     name: str
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def exists(self) -> bool:
-        return self.store.current(self.name) is not None
-
     def read(self) -> DataFrame:
+        """The table's current rows."""
         return self.combine(self.store.read(self.name))
 
-    def add(self, rows: DataFrame) -> None:
-        """Add a batch, wholly or not at all."""
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch, wholly or not at all, unless it was added before."""
         before = self.store.current(self.name)
+        if before and before.notes["batch_id"] == batch_id:
+            # A stream commits its state only for a batch that has been read to its end.
+            rows.write.format("noop").mode("append").save()
+            return
         parts = before.parts if before else {}
         folded = _newest_of_similar_size(parts)
         if folded:
             rows = rows.unionByName(self.store.read(replace(before, parts=folded)))
         draft = self.store.draft(self.name, self.combine(rows))
         kept = {part: size for part, size in parts.items() if part not in folded}
-        self.store.publish(replace(draft, parts=kept | draft.parts))
+        self.store.publish(replace(draft, parts=kept | draft.parts), batch_id=batch_id)
 
 
 def _newest_of_similar_size(parts: dict[str, int]) -> dict[str, int]:

@@ -19,9 +19,9 @@ from tests.awkward_rows import TABLES
 from tests.support import assert_matches_sql, frame, rows_of
 
 JOBS = {
-    "stream_upsert_people": lambda store, planets: jobs.PeopleUpsert(store),
-    "stream_landing_monitor": lambda store, planets: jobs.LandingMonitor(store),
-    "stream_character_checks": jobs.CharacterChecks,
+    "latest_people": lambda store, planets: jobs.PeopleUpsert(store),
+    "hourly_landings": lambda store, planets: jobs.LandingMonitor(store),
+    "character_verdicts": jobs.CharacterChecks,
     "load_raw_tables": lambda store, planets: jobs.RawLoad(store),
 }
 
@@ -60,19 +60,21 @@ def test_shuffled_and_repeated_files_with_a_crash_between(spark, store, awkward_
     assert_matches_sql(run().result(), expected_sql(name), awkward_dir)
 
 
-def test_valid_and_bad_characters_go_to_different_tables(spark, store, small_dir):
+def test_valid_and_bad_characters_go_to_different_tables(spark, store, small_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    read_table(spark, small_dir, "api_responses").write.parquet(landing)
     job = jobs.CharacterChecks(store, read_table(spark, small_dir, "raw_planets"))
-    job.take(read_table(spark, small_dir, "api_responses"))
+    job.catch_up(stream_landing(spark, landing, files_per_batch=1))
     assert {row.validation_status for row in job.valid.read().collect()} == {"Valid"}
     assert "Valid" not in {row.validation_status for row in job.quarantine.read().collect()}
-    assert_matches_sql(job.result(), expected_sql("stream_character_checks"), small_dir)
+    assert_matches_sql(job.result(), expected_sql("character_verdicts"), small_dir)
 
 
 def test_a_rolling_table_stays_in_few_parts_and_leaves_large_ones_alone(spark, store):
     table = RollingTable(store, "numbers")
-    table.add(spark.range(0, 1000, 1, 1))
-    for start in range(1000, 1012):
-        table.add(spark.range(start, start + 1, 1, 1))
+    table.add(spark.range(0, 1000, 1, 1), batch_id=0)
+    for start in [*range(1000, 1012), 1011]:
+        table.add(spark.range(start, start + 1, 1, 1), batch_id=start)
     parts = store.current("numbers").parts
     assert parts["v00000001"] == 1000
     assert len(parts) <= 5
