@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.ingest.loader import LOAD_LOG, read_raw
 from lorehouse.operators.reshape import stack
+from lorehouse.sources.files import Folder
 from lorehouse.sources.store import TableStore
 from lorehouse.sources.tables import read_table, text_columns
 
@@ -19,6 +20,7 @@ ORIGINS = {
     "raw_craft": {"saga_starships": {"kind": "starship"}, "saga_vehicles": {"kind": "vehicle"}},
     "raw_creatures": {"creatures_creatures": {}},
     "raw_moves": {"creatures_moves": {}},
+    "raw_items": {"creatures_items": {}},
     "raw_cards": {"cards_cards": {}},
     "raw_packs": {"cards_packs": {}},
     "raw_lookups": {
@@ -44,6 +46,12 @@ def loaded_table(store: TableStore, name: str) -> DataFrame:
     return stack(part(table, tags) for table, tags in ORIGINS[name].items())
 
 
+def has_source(spark: SparkSession, raw_dir: str, name: str) -> bool:
+    """Whether `read_source` can find a raw table in the folder."""
+    folder = Folder(spark, raw_dir)
+    return folder.exists(f"{name}.parquet") or (name in ORIGINS and folder.exists(LOAD_LOG))
+
+
 def read_source(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """A raw table from a folder that holds either `<name>.parquet` or the loader's tables."""
     store = TableStore(spark, raw_dir)

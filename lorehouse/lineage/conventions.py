@@ -13,7 +13,7 @@ from lorehouse.lineage.dependencies import MAX_DISTANCE
 from lorehouse.lineage.graph import has_text, is_a
 from lorehouse.operators.graph import marked_ancestors
 from lorehouse.operators.ordering import ordered_lists
-from lorehouse.operators.reshape import findings, union_tables
+from lorehouse.operators.reshape import findings, stack, union_tables, unnest
 from lorehouse.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -21,11 +21,16 @@ log = logging.getLogger(__name__)
 COVERAGE_MEASURES = ("test_coverage_pct", "documentation_coverage_pct")
 
 
+def source_locations(nodes: DataFrame) -> DataFrame:
+    """The database table that each source declares, for those that name a schema and a table."""
+    located = nodes.filter(is_a("source") & F.isnotnull("schema_name") & F.isnotnull("table_identifier"))
+    location = F.concat_ws(".", "database_name", "schema_name", "table_identifier")
+    return located.select(location.alias("source_location"), "unique_id")
+
+
 def duplicate_sources(nodes: DataFrame) -> DataFrame:
     """The database tables that more than one source declares."""
-    located = nodes.filter(is_a("source") & F.isnotnull("schema_name") & F.isnotnull("table_identifier"))
-    location = F.concat_ws(".", "database_name", "schema_name", "table_identifier").alias("source_location")
-    declared = located.select(location, "unique_id")
+    declared = source_locations(nodes)
     tables = ordered_lists(declared, "source_location", "unique_id", name="source_ids", size="source_count")
     return tables.filter(F.col("source_count") > 1)
 
@@ -79,6 +84,27 @@ def checked_coverage(nodes: DataFrame, target_pct: float = 100) -> DataFrame:
     return rows
 
 
+def column_coverage(nodes: DataFrame) -> DataFrame:
+    """Each column of a model that is documented or tested, and whether it is both."""
+    models = nodes.filter(is_a("model"))
+    documented = unnest(models, "column_docs", "doc", "unique_id").select(
+        "unique_id", F.col("doc.name").alias("column_name"), has_text("doc.description").alias("is_described")
+    )
+    tested = nodes.filter(is_a("test")).select(F.col("subject_id").alias("unique_id"), "column_name", "test_kind")
+    is_test, kind = F.isnull("is_described"), F.col("test_kind")
+    return (
+        stack([documented, tested])
+        .filter(has_text("column_name"))
+        .groupBy("unique_id", "column_name")
+        .agg(
+            is_true(F.bool_or("is_described")).alias("is_described"),
+            F.count_if(is_test).alias("test_count"),
+            is_true(F.bool_or(kind == "unique") & F.bool_or(kind == "not_null")).alias("is_tested_key"),
+        )
+        .join(models, "unique_id", "left_semi")
+    )
+
+
 def model_gaps(nodes: DataFrame) -> DataFrame:
     """The models that lack a key test, a layer prefix, or what a public model owes its users."""
     public = F.col("access_level") == "public"

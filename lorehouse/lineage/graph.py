@@ -84,6 +84,11 @@ def direct_edges(nodes: DataFrame, end_columns: Mapping[str, str] = END_COLUMNS)
     return others.join(buildable.select(as_end("parent")), "parent_id")
 
 
+def keyed_edges(nodes: DataFrame) -> DataFrame:
+    """`direct_edges`, each with its `edge_key`."""
+    return direct_edges(nodes).withColumn("edge_key", surrogate_key("parent_id", "child_id"))
+
+
 def numbered_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes other than tests, each with a `node_no`, and their edges as pairs of such numbers.
 
@@ -118,5 +123,5 @@ def with_neighbour_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def store_graph(nodes: DataFrame, store: TableStore) -> DataFrame:
     """Write the tables `edges` and `nodes`, and return the stored nodes with their neighbour counts."""
-    edges = store.save("edges", direct_edges(nodes).withColumn("edge_key", surrogate_key("parent_id", "child_id")))
+    edges = store.save("edges", keyed_edges(nodes))
     return store.save("nodes", with_neighbour_counts(nodes.drop("raw_code", "column_docs", "depends_on"), edges))

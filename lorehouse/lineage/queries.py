@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lorehouse.lineage import audit, code, conventions, dependencies
-from lorehouse.lineage.graph import active_nodes, direct_edges, store_graph
+from lorehouse.lineage import audit, code, conventions, dependencies, scorecard
+from lorehouse.lineage.graph import active_nodes, direct_edges, keyed_edges, store_graph
 from lorehouse.sources.store import scratch_store
 from lorehouse.sources.tables import read_table
 
@@ -96,3 +96,20 @@ def lineage_code_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_hard_coded_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that models name directly."""
     return code.hard_coded_references(read_nodes(spark, data_dir))
+
+
+def lineage_direct_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's direct parents, with a key per link and the type and layer of both ends."""
+    ends = [f"{end}_{fact}" for end in ("parent", "child") for fact in ("id", "type", "layer")]
+    return keyed_edges(read_nodes(spark, data_dir)).select("edge_key", *ends)
+
+
+def lineage_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the models are described, and which are tested."""
+    return conventions.column_coverage(read_nodes(spark, data_dir))
+
+
+def lineage_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every rule, and count the nodes that break each one per package."""
+    nodes, store = read_nodes(spark, data_dir), scratch_store(spark, "audit")
+    return scorecard.by_package(scorecard.all_findings(nodes, store, audit.read_exemptions(spark)))

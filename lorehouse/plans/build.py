@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lorehouse.ingest.raw_views import has_source
 from lorehouse.operators.reshape import stack
 from lorehouse.plans.catalog import MARTS, models_named
 from lorehouse.plans.model import LOADED_AT, Frames, Model, with_dependencies
@@ -74,7 +75,9 @@ def build(spark: SparkSession, raw_dir: str, warehouse_dir: str, models: Iterabl
     return _run(TableStore(spark, warehouse_dir), str(raw_dir), models, keep_from=None)
 
 
-def build_missing(spark: SparkSession, raw_dir: str, warehouse_dir: str, models: Iterable[Model] = MARTS) -> list[Outcome]:
+def build_missing(
+    spark: SparkSession, raw_dir: str, warehouse_dir: str, models: Iterable[Model] = MARTS
+) -> list[Outcome]:
     """Like `build`, but every table that exists is kept, however old."""
     return _run(TableStore(spark, warehouse_dir), str(raw_dir), models, keep_from=0)
 
@@ -136,20 +139,24 @@ def _run(store: TableStore, raw_dir: str, wanted: Iterable[Model], keep_from: in
 def list_tables(store: TableStore, names: Iterable[str] | None = None) -> DataFrame:
     """The stored tables, by default all, with their kind and the rows counted in their files."""
     names = store.tables() if names is None else list(names)
-    listed = inline_table(store.spark, [(name, 0) for name in names], "table_name string, rows int")
-    stored = [store.read(name).select(F.lit(name).alias("table_name"), F.lit(1).alias("rows")) for name in names]
-    return (
+    listed = inline_table(store.spark, enumerate(names), "table_no int, table_name string")
+    stored = [store.read(name).select(F.lit(number).alias("table_no")) for number, name in enumerate(names)]
+    # The listed rows keep empty tables in the result, and are not counted.
+    counted = (
         stack([listed, *stored])
-        .groupBy("table_name", F.substring_index("table_name", "_", 1).alias("table_kind"))
-        .agg(F.sum("rows").alias("row_count"))
+        .groupBy("table_no")
+        .agg(F.count_if(F.isnull("table_name")).alias("row_count"))
+        .join(listed, "table_no")
     )
+    return counted.select("table_name", F.substring_index("table_name", "_", 1).alias("table_kind"), "row_count")
 
 
 def register_views(spark: SparkSession, raw_dir: str, warehouse_dir: str) -> None:
-    """Make the staging views and all stored tables available to Spark SQL under their names."""
+    """Make the staging view of each raw table that exists, and all stored tables, available to Spark SQL."""
     store = TableStore(spark, warehouse_dir)
     frames = Frames(spark, raw_dir)
     for model in STAGING_VIEWS:
-        frames[model].createOrReplaceTempView(model.name)
+        if all(has_source(spark, raw_dir, name) for name in model.inputs):
+            frames[model].createOrReplaceTempView(model.name)
     for name in store.tables():
         store.read(name).createOrReplaceTempView(f"`{name}`")

@@ -13,6 +13,9 @@ from lorehouse.operators.joins import lookup
 from lorehouse.plans.model import table
 from lorehouse.plans.staging import code_table, packs_by_code, stg_cards, stg_lookups, stg_packs
 
+CORE_PACK = "core"
+KEYWORD_SEPARATOR = " - "
+
 # "gain" or "take" somewhere before "credit". Only the first of them is tried, to stay linear.
 EARNS_CREDITS = r"(?s)\A(?>.*?(?:gain|take)).*?credit"
 
@@ -41,7 +44,7 @@ def with_pack(cards: DataFrame, packs: DataFrame) -> DataFrame:
 def popularity() -> Column:
     """How widely a card is played, judged by its pack: the core set most, then the older ones."""
     by_age = by_band(F.year("release_date"), [("<=", 2014, 65), ("<=", 2016, 50), (">", 2016, 40)], 20)
-    return first_match([(F.isnull("faction_code"), 30), (F.col("pack_code") == "core", 70)], by_age)
+    return first_match([(F.isnull("faction_code"), 30), (F.col("pack_code") == CORE_PACK, 70)], by_age)
 
 
 @table(stg_cards, stg_lookups, key=["card_id"])
@@ -107,8 +110,8 @@ def dim_factions(lookups: DataFrame, cards: DataFrame, packs: DataFrame) -> Data
 @table(stg_cards, stg_packs, key=["card_id"])
 def fact_cards(cards: DataFrame, packs: DataFrame) -> DataFrame:
     """One row per card, with what it gives for its cost, its popularity and an index of both."""
-    is_agenda = is_type("agenda")
-    gain = first_match([(is_type("ice", "program", "hardware"), F.col("strength")), (is_agenda, F.col("agenda_points"))])
+    is_agenda, has_strength = is_type("agenda"), is_type("ice", "program", "hardware")
+    gain = first_match([(has_strength, F.col("strength")), (is_agenda, F.col("agenda_points"))])
     efficiency = exact_ratio(gain, F.when(is_agenda, F.col("advancement_cost")).otherwise(F.col("cost")), 2)
     value_in_tenths = 6 * popularity() + 200 * or_zero(efficiency) + F.when(is_type("identity"), 300).otherwise(0)
     return with_pack(cards, packs).select(
@@ -118,7 +121,7 @@ def fact_cards(cards: DataFrame, packs: DataFrame) -> DataFrame:
         efficiency.cast("double").alias("cost_efficiency"),
         rounded_ratio(F.coalesce("agenda_points", "strength"), "faction_cost", 2).alias("influence_efficiency"),
         F.length("card_text").cast("bigint").alias("text_length"),
-        piece_count("keywords", " - ").alias("keyword_count"),
+        piece_count("keywords", KEYWORD_SEPARATOR).alias("keyword_count"),
         popularity().alias("popularity_score"),
         F.round(value_in_tenths / 10).try_cast("bigint").alias("card_value_index"),
     )

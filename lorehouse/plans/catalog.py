@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from lorehouse.plans import (
+    card_sets,
     cards,
     conformed,
     craft,
@@ -20,6 +21,7 @@ from lorehouse.plans import (
 from lorehouse.plans.model import Model, with_dependencies
 from lorehouse.plans.staging import STAGING_VIEWS
 
+# The star schemas and wide tables that every build includes.
 MARTS = (
     saga_links.bridge_film_links,
     saga_links.bridge_character_species,
@@ -53,20 +55,29 @@ MARTS = (
     wide.obt_all_universes,
 )
 
-# Editorial classes and curated labels. They change with the label file, so they can be rebuilt alone.
+# Companions of the marts: editorial classes, curated labels and the card game's smaller dimensions.
 TRAITS = (
     labels.dim_entity_labels,
     saga_traits.fact_saga_characters,
     saga_traits.bridge_character_roles,
+    saga_traits.bridge_pilot_profiles,
     saga_traits.bridge_planet_residents,
+    saga_traits.dim_film_traits,
     saga_traits.dim_planet_traits,
     saga_traits.dim_species_traits,
     saga_traits.dim_vehicle_traits,
     saga_traits.fact_starship_profiles,
     game_traits.fact_move_ratings,
     game_traits.bridge_move_learning,
+    game_traits.dim_ability_traits,
+    game_traits.dim_type_traits,
+    game_traits.fact_type_coverage,
     game_traits.fact_card_standing,
     game_traits.dim_faction_profiles,
+    card_sets.dim_card_packs,
+    card_sets.dim_card_cycles,
+    card_sets.dim_card_types,
+    card_sets.dim_card_subtypes,
 )
 
 MODELS = {model.name: model for model in (*STAGING_VIEWS, *with_dependencies(MARTS + TRAITS))}

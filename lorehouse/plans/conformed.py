@@ -69,11 +69,16 @@ def fact_power_ratings(characters: DataFrame) -> DataFrame:
     )
 
 
+def planet_source_id() -> Column:
+    """A planet's `source_id` among the locations."""
+    return F.concat(F.lit("pl_"), F.col("planet_id").cast("string")).alias("source_id")
+
+
 @table(stg_planets, key=["source_id"])
 def dim_locations(planets: DataFrame) -> DataFrame:
     """One row per planet and per hand-kept place."""
     worlds = planets.select(
-        F.concat(F.lit("pl_"), F.col("planet_id").cast("string")).alias("source_id"),
+        planet_source_id(),
         F.lit("saga").alias("universe"),
         F.col("planet_name").alias("location_name"),
         F.lit("Planet").alias("location_type"),

@@ -12,7 +12,7 @@ from lorehouse.functions.keys import surrogate_key
 from lorehouse.functions.rules import Compare, Contains, OneOf, RuleList, by_band, by_keyword, first_match, translate
 from lorehouse.functions.text import readable_amount
 from lorehouse.plans.model import table, view
-from lorehouse.plans.saga_links import int_film_craft, with_films
+from lorehouse.plans.saga_links import int_film_craft, with_film_count, with_films
 from lorehouse.plans.staging import CRAFT_KINDS, stg_craft
 
 PURPOSES = {
@@ -101,10 +101,8 @@ def dim_vehicles(craft: DataFrame, film_craft: DataFrame) -> DataFrame:
     return vehicles.withColumn("effectiveness_rating", translate("vehicle_purpose", ratings, 3))
 
 
-@table(stg_craft, int_film_craft, key=["starship_id"])
-def fact_starships(craft: DataFrame, film_craft: DataFrame) -> DataFrame:
-    """One row per starship, with its measures and its films."""
-    return with_films(of_kind(craft, "starship"), of_kind(film_craft, "starship"), "craft_id").select(
+def _starship_measures() -> list[Column | str]:
+    return [
         F.col("craft_id").alias("starship_id"),
         surrogate_key("craft_id").alias("starship_key"),
         F.col("craft_name").alias("starship_name"),
@@ -116,8 +114,21 @@ def fact_starships(craft: DataFrame, film_craft: DataFrame) -> DataFrame:
         "mglt",
         "max_speed",
         "film_count",
-        "film_appearances",
-    )
+    ]
+
+
+@table(stg_craft, int_film_craft, key=["starship_id"])
+def fact_starships(craft: DataFrame, film_craft: DataFrame) -> DataFrame:
+    """One row per starship, with its measures and its films."""
+    starships = with_films(of_kind(craft, "starship"), of_kind(film_craft, "starship"), "craft_id")
+    return starships.select(*_starship_measures(), "film_appearances")
+
+
+@view(stg_craft, int_film_craft)
+def starship_measures(craft: DataFrame, film_craft: DataFrame) -> DataFrame:
+    """The part of `fact_starships` that needs no lists of titles."""
+    starships = with_film_count(of_kind(craft, "starship"), of_kind(film_craft, "starship"), "craft_id")
+    return starships.select(*_starship_measures())
 
 
 @view(stg_craft)

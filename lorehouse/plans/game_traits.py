@@ -9,8 +9,11 @@ from lorehouse.functions.arithmetic import or_zero
 from lorehouse.functions.keys import surrogate_key
 from lorehouse.functions.rules import Compare, OneOf, RuleList, by_band, by_value, first_match, translate
 from lorehouse.functions.values import is_true
+from lorehouse.operators.joins import lookup
+from lorehouse.operators.reshape import unnest
 from lorehouse.plans.cards import is_type, popularity, with_pack
-from lorehouse.plans.creatures import bridge_creature_moves
+from lorehouse.plans.creature_types import dim_creature_types, fact_type_matchups
+from lorehouse.plans.creatures import bridge_creature_abilities, bridge_creature_moves, int_creatures
 from lorehouse.plans.labels import curated
 from lorehouse.plans.model import table
 from lorehouse.plans.staging import code_table, stg_cards, stg_lookups, stg_moves, stg_packs
@@ -45,6 +48,15 @@ LEARN_METHODS = {
     "form-change": "Form Change",
 }
 
+# The count that the type traits give for each list of the type dimension.
+LIST_COUNTS = {
+    "weaknesses": "weakness_count",
+    "resistances": "resistance_count",
+    "immunities": "immunity_count",
+    "super_effective": "super_effective_count",
+}
+RELEVANCE_BY_MULTIPLIER = {2.0: "Moderate", 0.0: "Situational"}
+
 POPULARITY_TIERS = [(">=", 80, "Meta Defining"), (">=", 60, "Staple"), (">=", 40, "Playable")]
 DECK_IMPACTS = [(">=", 75, "High Impact"), (">=", 50, "Medium Impact")]
 CARD_TIMINGS = {
@@ -85,6 +97,50 @@ def bridge_move_learning(learned: DataFrame) -> DataFrame:
     )
 
 
+@table(bridge_creature_abilities, key=["ability_name"])
+def dim_ability_traits(holders: DataFrame) -> DataFrame:
+    """One row per ability, whatever its case: when it first appeared, whether it is mostly hidden, and its tier."""
+    abilities = holders.groupBy(F.lower("ability_name").alias("ability_name")).agg(
+        F.min("generation_number").alias("first_generation"),
+        F.count_if("is_hidden").alias("hidden_count"),
+        (2 * F.count_if("is_hidden") > F.count("*")).alias("is_mostly_hidden"),
+    )
+    return curated(abilities, "ability", "tier", "effect_type", "battle_style")
+
+
+@table(dim_creature_types, key=["type_name"])
+def dim_type_traits(types: DataFrame) -> DataFrame:
+    """One row per creature type, with its numbers of strengths and weaknesses and its categories."""
+    return curated(types.withColumn("code", F.col("type_name")), "creature_type", "category", "damage_category").select(
+        "type_name",
+        *[F.size(listed).alias(count) for listed, count in LIST_COUNTS.items()],
+        "category",
+        "damage_category",
+    )
+
+
+@table(fact_type_matchups, int_creatures, key=["attacker_type", "defender_type"])
+def fact_type_coverage(matchups: DataFrame, creatures: DataFrame) -> DataFrame:
+    """One row per matchup, with the creatures on each side and what the attack is worth against them.
+
+    Here a creature counts for its secondary type too, and once if both of its types are the same.
+    """
+    own_types = F.array_distinct(F.array("primary_type", "secondary_type"))
+    holders = unnest(creatures, own_types, "type_name").groupBy("type_name").count()
+    for side in ("attacker", "defender"):
+        matchups = lookup(matchups, holders.toDF(f"{side}_type", f"{side}_creatures"), f"{side}_type")
+    multiplier = F.col("effectiveness")
+    return matchups.fillna(0, ["attacker_creatures", "defender_creatures"]).select(
+        "attacker_type",
+        "defender_type",
+        "effectiveness",
+        "attacker_creatures",
+        "defender_creatures",
+        F.when(multiplier >= 2, multiplier * F.col("defender_creatures")).otherwise(0).alias("coverage_value"),
+        translate(multiplier, RELEVANCE_BY_MULTIPLIER, "Low").alias("competitive_relevance"),
+    )
+
+
 @table(stg_cards, stg_packs, key=["card_id"])
 def fact_card_standing(cards: DataFrame, packs: DataFrame) -> DataFrame:
     """One row per card, with the keys of its dimensions, its standing among players and its rotation."""

@@ -44,6 +44,7 @@ class Curation:
 
     @classmethod
     def from_lines(cls, lines: Iterable[Mapping[str, str]]) -> Curation:
+        """Gather the lines of a label file into rule lists, keeping their order."""
         rules: dict[tuple[str, str], list[tuple]] = {}
         defaults = {}
         for line in lines:
@@ -60,7 +61,8 @@ class Curation:
     @classmethod
     def of(cls, spark: SparkSession) -> Curation:
         """The file that the session names in `spark.lorehouse.curatedLabels`, or the packaged one."""
-        return cls.from_lines(read_settings(spark, spark.conf.get(LABEL_FILE_SETTING, None), "plans/curated_labels.csv"))
+        own_file = spark.conf.get(LABEL_FILE_SETTING, None)
+        return cls.from_lines(read_settings(spark, own_file, "plans/curated_labels.csv"))
 
     def label(self, entity: str, name: str) -> Column:
         """One label as a column; null if the file does not know it."""
@@ -89,6 +91,11 @@ class Curation:
         )
 
 
+def is_warship() -> Column:
+    """Whether a craft's class is one that only trained pilots fly."""
+    return OneOf("craft_class", WARSHIP_CLASSES).holds()
+
+
 def curated(rows: DataFrame, entity: str, *labels: str) -> DataFrame:
     """Add the session's curated labels of one kind of entity as columns."""
     curation = Curation.of(rows.sparkSession)
@@ -115,7 +122,7 @@ def dim_entity_labels(
     lookups: DataFrame,
 ) -> DataFrame:
     """Every label of every character, pilot, craft, ability, move, creature type, faction and card."""
-    flights = unnest(craft, "pilot_ids", "people_id", OneOf("craft_class", WARSHIP_CLASSES).holds().alias("warship"))
+    flights = unnest(craft, "pilot_ids", "people_id", is_warship().alias("warship"))
     pilots = people.join(flights.groupBy("people_id").agg(F.bool_or("warship").alias("flies_warship")), "people_id")
     abilities = unnest(creatures, "abilities.ability_name", "name").select(F.lower("name").alias("ability_name"))
     cycles = packs_by_code(packs).select("pack_code", "cycle_code")

@@ -6,10 +6,12 @@ What these jobs store goes to the checkpoint folder; `lorehouse.plans.build` fil
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lorehouse.ingest.loader import load_responses
 from lorehouse.plans import (
     build,
+    card_sets,
     cards,
     conformed,
     craft,
@@ -76,6 +78,39 @@ def stage_craft(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.select("craft_id", "kind", "craft_name", *staging.CRAFT_MEASURES, *derived)
 
 
+def stage_species(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The species' typed measures and the ids of their members."""
+    species = from_raw(staging.stg_species, spark, data_dir).drop("created_at", "edited_at", "url")
+    return species.withColumn("member_ids", F.sort_array("member_ids"))
+
+
+def stage_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The creatures' typed measures, types and stats."""
+    return from_raw(staging.stg_creatures, spark, data_dir).drop("abilities", "moves")
+
+
+def stage_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves' typed numbers, without defaults, and the names from their JSON."""
+    return from_raw(staging.stg_moves, spark, data_dir)
+
+
+def stage_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed items, which have no raw table of their own yet, and type them."""
+    raw = scratch_store(spark, "raw")
+    load_responses(read_table(spark, data_dir, "api_responses").filter(F.col("endpoint") == "items"), raw, "creatures")
+    return from_raw(staging.stg_items, spark, raw.folder.path)
+
+
+def stage_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that have a code, with their thirteen numbers typed."""
+    return from_raw(staging.stg_cards, spark, data_dir)
+
+
+def stage_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packs' typed position, size and release date."""
+    return from_raw(staging.stg_packs, spark, data_dir)
+
+
 def classify_craft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starships and vehicles, classified by purpose and size."""
     return from_raw(craft.craft_classes, spark, data_dir)
@@ -311,3 +346,48 @@ def faction_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = Frames(spark, data_dir)
     sizes = frames[cards.dim_factions].select("faction_code", "num_cards", "faction_tier")
     return frames[game_traits.dim_faction_profiles].join(sizes, "faction_code")
+
+
+def bridge_pilot_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skill and side of each craft's pilots."""
+    return from_raw(saga_traits.bridge_pilot_profiles, spark, data_dir)
+
+
+def dim_film_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films' makers, era and importance."""
+    return from_raw(saga_traits.dim_film_traits, spark, data_dir)
+
+
+def dim_ability_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The abilities' first generation, hiddenness and curated tier."""
+    return from_raw(game_traits.dim_ability_traits, spark, data_dir)
+
+
+def dim_type_traits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The creature types' counts of strengths and weaknesses, and their categories."""
+    return from_raw(game_traits.dim_type_traits, spark, data_dir)
+
+
+def fact_type_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each matchup is worth, by the creatures that have its types in either slot."""
+    return from_raw(game_traits.fact_type_coverage, spark, data_dir)
+
+
+def dim_card_packs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packs with their cards per side."""
+    return from_raw(card_sets.dim_card_packs, spark, data_dir)
+
+
+def dim_card_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cycles with their packs, cards and release span."""
+    return from_raw(card_sets.dim_card_cycles, spark, data_dir)
+
+
+def dim_card_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card types with their cards per side."""
+    return from_raw(card_sets.dim_card_types, spark, data_dir)
+
+
+def dim_card_subtypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards' keywords with their cards per side."""
+    return from_raw(card_sets.dim_card_subtypes, spark, data_dir)

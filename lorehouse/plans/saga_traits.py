@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from lorehouse.functions.arithmetic import or_zero, safe_add, safe_divide
 from lorehouse.functions.keys import surrogate_key
 from lorehouse.functions.rules import Contains, RuleList, by_band, by_keyword, by_value, translate
+from lorehouse.functions.values import decimal_number
 from lorehouse.operators.joins import lookup
 from lorehouse.operators.reshape import pivot, unnest
 from lorehouse.plans.craft import of_kind
-from lorehouse.plans.labels import curated
+from lorehouse.plans.labels import curated, is_warship
 from lorehouse.plans.model import table
 from lorehouse.plans.saga import IMPORTANCE_BY_FILMS
-from lorehouse.plans.saga_links import bridge_character_species, int_film_characters, listed_cast
+from lorehouse.plans.saga_links import bridge_character_species, int_film_characters, listed_cast, with_film_count
 from lorehouse.plans.staging import (
     CRAFT_KINDS,
     PLANET_MEASURES,
@@ -34,6 +35,17 @@ LEAD_ROLE = "Protagonist/Antagonist"
 NARRATIVE_ROLES = {LEAD_ROLE: "Key Character", "Major": "Major Character"}
 SIGNIFICANCE = {LEAD_ROLE: "Crucial", "Major": "Significant", "Supporting": "Important"}
 
+ERAS = {"Prequel Trilogy": "Republic Era", "Original Trilogy": "Imperial Era", "Sequel Trilogy": "New Republic Era"}
+FILM_IMPORTANCE = {"Foundational": ["Original Trilogy"], "Main Saga": ["Prequel Trilogy", "Sequel Trilogy"]}
+
+# What a pilot uses a craft for, by its class in lower case.
+CRAFT_DUTIES = {
+    "Combat": ["starfighter", "interceptor", "bomber", "assault ship"],
+    "Transport": ["freighter", "light freighter", "transport"],
+    "Personal": ["yacht", "patrol craft", "sail barge", "speeder"],
+    "Capital Ship": ["battlecruiser", "cruiser", "dreadnought"],
+}
+
 TERRAINS = {
     "Mountainous": ["mountain"],
     "Jungle": ["jungle"],
@@ -102,17 +114,12 @@ STARSHIP_SIZES = [
 ]
 
 
-def _with_film_count(entities: DataFrame, links: DataFrame, key: str) -> DataFrame:
-    counts = links.groupBy(key).agg(F.count("*").alias("film_count"))
-    return entities.join(counts, key, "left").fillna({"film_count": 0})
-
-
 @table(stg_people, listed_cast, stg_craft, bridge_character_species, key=["people_id"])
 def fact_saga_characters(people: DataFrame, cast: DataFrame, craft: DataFrame, membership: DataFrame) -> DataFrame:
     """One row per person, with their first species, their numbers of films and craft, and a tier."""
     flown = pivot(unnest(craft, "pilot_ids", "people_id", "kind"), ["people_id"], "kind", CRAFT_KINDS, suffix="_count")
     species = membership.groupBy(F.col("character_id").alias("people_id")).agg(F.min("species_id").alias("species_id"))
-    persons = _with_film_count(people, cast, "people_id").join(flown, "people_id", "left")
+    persons = with_film_count(people, cast, "people_id").join(flown, "people_id", "left")
     tier = F.when(F.col("role") == LEAD_ROLE, "S").otherwise(by_band("film_count", TIERS_BY_FILMS, "C"))
     return curated(persons.join(species, "people_id", "left"), "character", "role", "affiliation", "gift").select(
         "people_id",
@@ -149,6 +156,46 @@ def bridge_character_roles(cast: DataFrame) -> DataFrame:
     )
 
 
+@table(stg_craft, stg_people, key=["craft_id", "pilot_id"])
+def bridge_pilot_profiles(craft: DataFrame, people: DataFrame) -> DataFrame:
+    """One row per craft and pilot, with the pilot's skill and side and what the craft is flown for."""
+    flown = unnest(craft, "pilot_ids", "people_id", "craft_id", "craft_name", "craft_class")
+    pairs = flown.join(people.select("people_id", "name", "birth_year"), "people_id").withColumns(
+        {"flies_warship": is_warship(), "pilot_and_craft": F.concat_ws("-", "people_id", "craft_id")}
+    )
+    pairs = curated(pairs, "pilot", "pilot_skill", "pilot_experience")
+    pairs = curated(pairs, "character", "affiliation", "gift")
+    return curated(pairs, "pairing", "renown").select(
+        "craft_id",
+        F.col("people_id").alias("pilot_id"),
+        "craft_name",
+        F.col("name").alias("pilot_name"),
+        decimal_number(F.regexp_replace("birth_year", r"[A-Za-z]+\z", "")).alias("pilot_age"),
+        "pilot_skill",
+        "pilot_experience",
+        "affiliation",
+        (F.col("gift") != "None").alias("is_gifted"),
+        by_value(F.lower("craft_class"), CRAFT_DUTIES, "Utility").alias("craft_duty"),
+        (F.col("renown") == "Iconic").alias("is_iconic_pairing"),
+    )
+
+
+@table(stg_films, key=["film_id"])
+def dim_film_traits(films: DataFrame) -> DataFrame:
+    """One row per film, with its makers, its opening text and its place in the saga."""
+    return films.select(
+        "film_id",
+        F.col("title").alias("film_title"),
+        "episode_id",
+        "director",
+        "producer",
+        "release_date",
+        translate("trilogy", ERAS, "Various").alias("era"),
+        by_value("trilogy", FILM_IMPORTANCE, "Extended Universe").alias("film_importance"),
+        "opening_crawl",
+    )
+
+
 @table(stg_planets, stg_people, key=["people_id"])
 def bridge_planet_residents(planets: DataFrame, people: DataFrame) -> DataFrame:
     """One row per person whose homeworld exists."""
@@ -165,7 +212,7 @@ def bridge_planet_residents(planets: DataFrame, people: DataFrame) -> DataFrame:
 @table(stg_planets, stg_films, key=["planet_id"])
 def dim_planet_traits(planets: DataFrame, films: DataFrame) -> DataFrame:
     """One row per planet, with its measures, its main terrain and its weight in the story."""
-    counted = _with_film_count(planets, unnest(films, "planet_ids", "planet_id"), "planet_id")
+    counted = with_film_count(planets, unnest(films, "planet_ids", "planet_id"), "planet_id")
     notable = (F.col("setting") == "Major Setting") | (F.col("film_count") >= NOTABLE_FILM_COUNT)
     return curated(counted, "planet", "region", "setting").select(
         "planet_id",
@@ -185,7 +232,7 @@ def dim_planet_traits(planets: DataFrame, films: DataFrame) -> DataFrame:
 @table(stg_species, stg_films, key=["species_id"])
 def dim_species_traits(species: DataFrame, films: DataFrame) -> DataFrame:
     """One row per species, with its kind of life, its sentience and its renown."""
-    counted = _with_film_count(species, unnest(films, "species_ids", "species_id"), "species_id")
+    counted = with_film_count(species, unnest(films, "species_ids", "species_id"), "species_id")
     return curated(counted, "species", "renown", "gift_prevalence").select(
         "species_id",
         "species_name",

@@ -1,17 +1,28 @@
 -- needs: fact_cards
-SELECT card_id, md5(coalesce(faction_code, '_surrogate_key_null_')) AS faction_key,
-       md5(coalesce(pack_code, '_surrogate_key_null_')) AS pack_key,
-       md5(coalesce(side_code, '_surrogate_key_null_') || '-' || coalesce(type_code, '_surrogate_key_null_'))
-           AS card_type_key,
-       cycle_code,
-       CASE WHEN type_code IN ('event', 'operation') THEN 'One-time'
-            WHEN type_code IN ('asset', 'resource', 'hardware', 'program', 'upgrade') THEN 'Permanent'
-            WHEN type_code = 'ice' THEN 'Defensive' WHEN type_code = 'agenda' THEN 'Objective'
-            ELSE 'Other' END AS card_timing,
-       if(type_code = 'identity', 'High', 'Standard') AS power_level,
-       ['Niche', 'Playable', 'Staple', 'Meta Defining'][popularity_score // 20] AS popularity_tier,
-       ['Low', 'Low', 'Medium', 'High'][popularity_score // 25 + 1] || ' Impact' AS deck_impact,
-       CASE WHEN lower(cycle_code) IN ('baxbel-arc', 'belelm-arc') THEN 'First Rotation'
-            WHEN lower(cycle_code) IN ('bruhal-arc', 'cavkov-arc') THEN 'Second Rotation' ELSE 'Current' END AS rotation,
-       if(rotation = 'Current', if(cycle_code IS NULL, 'Unknown', 'Standard'), 'Rotated') AS pool_status
-FROM typed_cards JOIN fact_cards USING (card_id) LEFT JOIN linked_packs USING (pack_code)
+SELECT
+    card_id,
+    md5(coalesce(faction_code, '_surrogate_key_null_')) AS faction_key,
+    md5(coalesce(pack_code, '_surrogate_key_null_')) AS pack_key,
+    md5(
+        coalesce(side_code, '_surrogate_key_null_') || '-' || coalesce(type_code, '_surrogate_key_null_')
+    ) AS card_type_key,
+    cycle_code,
+    CASE
+        WHEN type_code IN ('event', 'operation') THEN 'One-time'
+        WHEN type_code IN ('asset', 'resource', 'hardware', 'program', 'upgrade') THEN 'Permanent'
+        WHEN type_code = 'ice' THEN 'Defensive'
+        WHEN type_code = 'agenda' THEN 'Objective'
+        ELSE 'Other'
+    END AS card_timing,
+    if(type_code = 'identity', 'High', 'Standard') AS power_level,
+    ['Niche', 'Playable', 'Staple', 'Meta Defining'][popularity_score // 20] AS popularity_tier,
+    ['Low', 'Low', 'Medium', 'High'][popularity_score // 25 + 1] || ' Impact' AS deck_impact,
+    CASE
+        WHEN lower(cycle_code) IN ('baxbel-arc', 'belelm-arc') THEN 'First Rotation'
+        WHEN lower(cycle_code) IN ('bruhal-arc', 'cavkov-arc') THEN 'Second Rotation'
+        ELSE 'Current'
+    END AS rotation,
+    if(rotation = 'Current', if(cycle_code IS NULL, 'Unknown', 'Standard'), 'Rotated') AS pool_status
+FROM typed_cards
+JOIN fact_cards USING (card_id)
+LEFT JOIN linked_packs USING (pack_code)

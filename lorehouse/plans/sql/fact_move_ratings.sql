@@ -1,19 +1,42 @@
 WITH typed AS (
-    SELECT id, name, lower(try_cast(damage_class AS JSON) ->> 'name') = 'status' AS is_status,
-           try_cast(regexp_extract(COLUMNS(['power', 'accuracy', 'pp', 'effect_chance']), '^\d{1,18}$') AS BIGINT)
+    SELECT
+        id,
+        name,
+        lower(try_cast(damage_class AS JSON) ->> 'name') = 'status' AS is_status,
+        try_cast(regexp_extract(COLUMNS(['power', 'accuracy', 'pp', 'effect_chance']), '^\d{1,18}$') AS BIGINT)
     FROM raw_moves
 )
-SELECT id AS move_id, md5(id::VARCHAR) AS move_key, name AS move_name, coalesce(pp, 0) AS pp,
-       coalesce(effect_chance, 0) AS effect_chance,
-       ['Always Hits', 'Very Inaccurate', 'Inaccurate', 'Moderate', 'Accurate', 'Very Accurate', 'Perfect', 'Unknown']
-           [1 + len([b FOR b IN [0, 50, 70, 85, 95, 100, 101] IF accuracy >= b])] AS accuracy_class,
-       10 - list_position([power > 100 AND accuracy >= 90, power >= 80 AND accuracy >= 85, power >= 70 AND accuracy >= 80,
-                           power >= 60 AND accuracy >= 90, is_status, power < 60 AND accuracy > 90,
-                           power > 0 AND accuracy < 80, power < 40, true], true) AS competitive_score,
-       CASE WHEN lower(name) IN ('baxbel-spiral', 'belelm-spiral') THEN 'Signature'
-            WHEN lower(name) IN ('baxbel-bloom', 'belelm-bloom') THEN 'Very Rare'
-            WHEN lower(name) IN ('baxbel-veil', 'bruhal-veil') THEN 'Rare'
-            WHEN lower(name) IN ('baxbel-hum', 'belelm-hum') THEN 'Uncommon'
-            WHEN lower(name) IN ('baxbel-jab', 'baxbel-lash', 'belelm-lash') THEN 'Common'
-            WHEN is_status THEN 'Status' ELSE 'Standard' END AS rarity
+SELECT
+    id AS move_id,
+    md5(id::VARCHAR) AS move_key,
+    name AS move_name,
+    coalesce(pp, 0) AS pp,
+    coalesce(effect_chance, 0) AS effect_chance,
+    [
+        'Always Hits', 'Very Inaccurate', 'Inaccurate', 'Moderate', 'Accurate', 'Very Accurate', 'Perfect',
+        'Unknown'
+    ] [1 + len([b FOR b IN [0, 50, 70, 85, 95, 100, 101] IF accuracy >= b])] AS accuracy_class,
+    10 - list_position(
+        [
+            power > 100 AND accuracy >= 90,
+            power >= 80 AND accuracy >= 85,
+            power >= 70 AND accuracy >= 80,
+            power >= 60 AND accuracy >= 90,
+            is_status,
+            power < 60 AND accuracy > 90,
+            power > 0 AND accuracy < 80,
+            power < 40,
+            true
+        ],
+        true
+    ) AS competitive_score,
+    CASE
+        WHEN lower(name) IN ('baxbel-spiral', 'belelm-spiral') THEN 'Signature'
+        WHEN lower(name) IN ('baxbel-bloom', 'belelm-bloom') THEN 'Very Rare'
+        WHEN lower(name) IN ('baxbel-veil', 'bruhal-veil') THEN 'Rare'
+        WHEN lower(name) IN ('baxbel-hum', 'belelm-hum') THEN 'Uncommon'
+        WHEN lower(name) IN ('baxbel-jab', 'baxbel-lash', 'belelm-lash') THEN 'Common'
+        WHEN is_status THEN 'Status'
+        ELSE 'Standard'
+    END AS rarity
 FROM typed

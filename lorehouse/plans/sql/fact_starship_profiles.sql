@@ -1,19 +1,32 @@
 -- needs: labelled_craft
-SELECT craft_id AS starship_id, model,
-       CASE WHEN regexp_matches(class, 'fighter|interceptor') THEN 'Combat - Fighter'
-            WHEN regexp_matches(class, 'destroyer|cruiser|battleship|dreadnought') THEN 'Combat - Capital Ship'
-            WHEN contains(class, 'bomber') THEN 'Combat - Bomber' WHEN contains(class, 'transport') THEN 'Transport'
-            WHEN regexp_matches(class, 'shuttle|yacht|pleasure craft') THEN 'Personal/Diplomatic'
-            WHEN contains(class, 'freighter') THEN 'Cargo' WHEN contains(class, 'station') THEN 'Battle Station'
-            ELSE 'Multi-purpose' END AS starship_role,
-       ['Unknown', 'Tiny', 'Small', 'Medium', 'Large', 'Very Large', 'Huge (Capital Ship)', 'Massive (Station)']
-           [1 + len([b FOR b IN [-1, 20, 50, 100, 500, 1000, 10000] IF length_m > b])] AS size_class,
-       ['Unknown', 'Ultra Fast', 'Very Fast', 'Fast', 'Average', 'Slow', 'Very Slow']
-           [1 + len([b FOR b IN [-1, 0.5, 1, 2, 3, 4] IF hyperdrive_rating > b])] AS drive_class,
-       ['Unknown', 'Affordable', 'Moderate', 'Expensive', 'Very Expensive', 'Military Grade', 'Capital Investment']
-           [1 + len([b FOR b IN [0, 1e5, 1e6, 1e7, 1e8, 1e9] IF cost_in_credits >= b])] AS cost_class,
-       coalesce(crew, 0) + coalesce(passengers, 0) AS seats,
-       coalesce(passengers / nullif(crew, 0), 0) AS passengers_per_crew,
-       coalesce(cargo_capacity / nullif(length_m, 0), 0) AS cargo_per_metre,
-       coalesce(100 / nullif(hyperdrive_rating, 0), 0) AS drive_performance, affiliation, is_iconic
-FROM labelled_craft WHERE kind = 'starship'
+SELECT
+    craft_id AS starship_id,
+    model,
+    CASE
+        WHEN regexp_matches(class, 'fighter|interceptor') THEN 'Combat - Fighter'
+        WHEN regexp_matches(class, 'destroyer|cruiser|battleship|dreadnought') THEN 'Combat - Capital Ship'
+        WHEN contains(class, 'bomber') THEN 'Combat - Bomber'
+        WHEN contains(class, 'transport') THEN 'Transport'
+        WHEN regexp_matches(class, 'shuttle|yacht|pleasure craft') THEN 'Personal/Diplomatic'
+        WHEN contains(class, 'freighter') THEN 'Cargo'
+        WHEN contains(class, 'station') THEN 'Battle Station'
+        ELSE 'Multi-purpose'
+    END AS starship_role,
+    [
+        'Unknown', 'Tiny', 'Small', 'Medium', 'Large', 'Very Large', 'Huge (Capital Ship)', 'Massive (Station)'
+    ] [1 + len([b FOR b IN [-1, 20, 50, 100, 500, 1000, 10000] IF length_m > b])] AS size_class,
+    [
+        'Unknown', 'Ultra Fast', 'Very Fast', 'Fast', 'Average', 'Slow', 'Very Slow'
+    ] [1 + len([b FOR b IN [-1, 0.5, 1, 2, 3, 4] IF hyperdrive_rating > b])] AS drive_class,
+    [
+        'Unknown', 'Affordable', 'Moderate', 'Expensive', 'Very Expensive', 'Military Grade',
+        'Capital Investment'
+    ] [1 + len([b FOR b IN [0, 1e5, 1e6, 1e7, 1e8, 1e9] IF cost_in_credits >= b])] AS cost_class,
+    coalesce(crew, 0) + coalesce(passengers, 0) AS seats,
+    coalesce(passengers / nullif(crew, 0), 0) AS passengers_per_crew,
+    coalesce(cargo_capacity / nullif(length_m, 0), 0) AS cargo_per_metre,
+    coalesce(100 / nullif(hyperdrive_rating, 0), 0) AS drive_performance,
+    affiliation,
+    is_iconic
+FROM labelled_craft
+WHERE kind = 'starship'

@@ -1,14 +1,26 @@
 -- needs: dim_factions
 WITH styles(faction_code, style, tier) AS (
-    VALUES ('orvex-combine', 'Trap Corp', 2), ('halcrest', 'Economy Corp', 1), ('myrlux', 'Tag Corp', 1),
-           ('tevrix-holdings', 'Damage Corp', 2), ('sparkrats', 'Disruption Runner', 1),
-           ('veilers', 'Economy Runner', 2), ('tinkerfolk', 'Rig-Builder Runner', 2)
+    VALUES
+        ('orvex-combine', 'Trap Corp', 2),
+        ('halcrest', 'Economy Corp', 1),
+        ('myrlux', 'Tag Corp', 1),
+        ('tevrix-holdings', 'Damage Corp', 2),
+        ('sparkrats', 'Disruption Runner', 1),
+        ('veilers', 'Economy Runner', 2),
+        ('tinkerfolk', 'Rig-Builder Runner', 2)
 )
-SELECT faction_code, name AS faction_name,
-       CASE side_code WHEN 'corp' THEN 'Corp' WHEN 'runner' THEN 'Runner' ELSE 'Unknown' END AS side_name,
-       coalesce(is_mini, '') IN ('true', 't', '1') AS is_mini, coalesce(style, 'Specialized') AS play_style,
-       'Tier ' || coalesce(tier, 3) AS meta_position,
-       '#' || regexp_replace(coalesce(color, '000000'), '^#', '') AS color_hex,
-       'faction-' || code AS css_class, name[:1] AS abbreviation, num_cards, faction_tier
-FROM dim_factions JOIN linked_lookups ON endpoint = 'factions' AND code = faction_code
+SELECT
+    faction_code,
+    name AS faction_name,
+    CASE side_code WHEN 'corp' THEN 'Corp' WHEN 'runner' THEN 'Runner' ELSE 'Unknown' END AS side_name,
+    coalesce(is_mini, '') IN ('true', 't', '1') AS is_mini,
+    coalesce(style, 'Specialized') AS play_style,
+    'Tier ' || coalesce(tier, 3) AS meta_position,
+    '#' || regexp_replace(coalesce(color, '000000'), '^#', '') AS color_hex,
+    'faction-' || code AS css_class,
+    name[:1] AS abbreviation,
+    num_cards,
+    faction_tier
+FROM dim_factions
+JOIN linked_lookups ON endpoint = 'factions' AND code = faction_code
 LEFT JOIN styles USING (faction_code)

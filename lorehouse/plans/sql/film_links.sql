@@ -1,20 +1,46 @@
 -- needs: typed_films, typed_craft
 WITH mentions AS (
-    SELECT film_id::VARCHAR AS film, 'character' AS link_type, unnest(characters) ->> '$' AS entity FROM typed_films
-    UNION ALL SELECT film_id::VARCHAR, 'planet', unnest(planets) ->> '$' FROM typed_films
-    UNION ALL SELECT film_id::VARCHAR, 'species', unnest(species) ->> '$' FROM typed_films
-    UNION ALL SELECT film_id::VARCHAR, 'starship', unnest(starships) ->> '$' FROM typed_films
-    UNION ALL SELECT film_id::VARCHAR, 'vehicle', unnest(vehicles) ->> '$' FROM typed_films
-    UNION ALL SELECT unnest(films) ->> '$', kind, craft_id::VARCHAR FROM typed_craft WHERE kind IN ('starship', 'vehicle')
-), pairs AS (
-    SELECT DISTINCT try_cast(regexp_extract(film, '^\d{1,18}$') AS BIGINT) AS film_id, link_type,
-           try_cast(regexp_extract(entity, '^\d{1,18}$') AS BIGINT) AS entity_id
+    SELECT film_id::VARCHAR AS film, 'character' AS link_type, unnest(characters) ->> '$' AS entity
+    FROM typed_films
+    UNION ALL
+    SELECT film_id::VARCHAR, 'planet', unnest(planets) ->> '$'
+    FROM typed_films
+    UNION ALL
+    SELECT film_id::VARCHAR, 'species', unnest(species) ->> '$'
+    FROM typed_films
+    UNION ALL
+    SELECT film_id::VARCHAR, 'starship', unnest(starships) ->> '$'
+    FROM typed_films
+    UNION ALL
+    SELECT film_id::VARCHAR, 'vehicle', unnest(vehicles) ->> '$'
+    FROM typed_films
+    UNION ALL
+    SELECT unnest(films) ->> '$', kind, craft_id::VARCHAR
+    FROM typed_craft
+    WHERE kind IN ('starship', 'vehicle')
+),
+pairs AS (
+    SELECT DISTINCT
+        try_cast(regexp_extract(film, '^\d{1,18}$') AS BIGINT) AS film_id,
+        link_type,
+        try_cast(regexp_extract(entity, '^\d{1,18}$') AS BIGINT) AS entity_id
     FROM mentions
-), entities AS (
-    SELECT 'character' AS link_type, id AS entity_id, name AS entity_name FROM raw_people
-    UNION ALL SELECT 'planet', id, name FROM raw_planets
-    UNION ALL SELECT 'species', id, name FROM raw_species
-    UNION ALL SELECT kind, id, name FROM raw_craft WHERE kind IN ('starship', 'vehicle')
+),
+entities AS (
+    SELECT 'character' AS link_type, id AS entity_id, name AS entity_name
+    FROM raw_people
+    UNION ALL
+    SELECT 'planet', id, name
+    FROM raw_planets
+    UNION ALL
+    SELECT 'species', id, name
+    FROM raw_species
+    UNION ALL
+    SELECT kind, id, name
+    FROM raw_craft
+    WHERE kind IN ('starship', 'vehicle')
 )
 SELECT film_id, link_type, entity_id, entity_name, title, episode_id, release_date, director
-FROM pairs JOIN entities USING (link_type, entity_id) JOIN typed_films USING (film_id)
+FROM pairs
+JOIN entities USING (link_type, entity_id)
+JOIN typed_films USING (film_id)

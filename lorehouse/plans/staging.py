@@ -11,7 +11,15 @@ from lorehouse.functions.documents import json_field, json_flag, linked_ids, rea
 from lorehouse.functions.links import shorten_link
 from lorehouse.functions.rules import by_value, contains_any
 from lorehouse.functions.text import lower_or_unknown
-from lorehouse.functions.values import decimal_number, exact_decimal, instant, is_true, iso_date, text_flag, whole_number
+from lorehouse.functions.values import (
+    decimal_number,
+    exact_decimal,
+    instant,
+    is_true,
+    iso_date,
+    text_flag,
+    whole_number,
+)
 from lorehouse.operators.merge import deduplicate
 from lorehouse.plans.model import view
 from lorehouse.sources.tables import spread
@@ -241,6 +249,20 @@ def stg_moves(raw: DataFrame) -> DataFrame:
     )
 
 
+@view("raw_items")
+def stg_items(raw: DataFrame) -> DataFrame:
+    """The creature game's items, with the names of their category and attributes."""
+    return raw.select(
+        F.col("id").alias("item_id"),
+        F.col("name").alias("item_name"),
+        *_numbers("cost", "fling_power"),
+        "rarity",
+        whole_number("shop").alias("shop_id"),
+        json_field("category", "name").alias("category_name"),
+        sorted_set(read_list("attributes", "struct<name:string>")["name"]).alias("attribute_names"),
+    )
+
+
 @view("raw_cards")
 def stg_cards(raw: DataFrame) -> DataFrame:
     """The cards that have a code."""
@@ -308,6 +330,7 @@ STAGING_VIEWS = (
     stg_craft,
     stg_creatures,
     stg_moves,
+    stg_items,
     stg_cards,
     stg_packs,
     stg_lookups,

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from lorehouse.functions.values import exact_decimal, whole_number
 from lorehouse.ingest.records import field, latest, records, versions
 from lorehouse.operators.reshape import union_tables, unnest
+from lorehouse.plans.build import build
+from lorehouse.plans.catalog import MODELS
 from lorehouse.plans.model import Frames
 from lorehouse.plans.staging import packs_by_code, stg_cards, stg_films, stg_packs, stg_people
 from lorehouse.quality import findings, rules, suite
 from lorehouse.quality.runner import CheckResult, broken_groups, broken_rows, report, write_summary
 from lorehouse.sources.scratch import materialize, materialize_measured, scratch_folder
+from lorehouse.sources.store import scratch_store
 from lorehouse.sources.tables import inline_table, read_table
 
 
@@ -44,6 +47,15 @@ def run_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_table(spark, results)
 
 
+def run_mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts that have checks, test that they fit together, and list how each check fared."""
+    store = scratch_store(spark, "warehouse")
+    tested = [MODELS[name] for check in suite.MART_CHECKS for name in check.tables() if name in MODELS]
+    build(spark, data_dir, store.folder.path, tested)
+    results = suite.run_suite(Frames(spark, data_dir, store), scratch_folder(spark, "quality"), suite.MART_CHECKS)
+    return _as_table(spark, results)
+
+
 def run_operational_checks(spark: SparkSession, data_dir: str, as_of: date = date(2035, 6, 30)) -> DataFrame:
     """List the failures of the hand-written checks on people and films."""
     failures, _ = suite.run_operational(spark, data_dir, scratch_folder(spark, "quality"), as_of)
@@ -151,12 +163,13 @@ def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps and repeats in the people's ids and in each pack's card positions."""
     columns = ["row_id", "group_value", "current_value"]
-    people = read_table(spark, data_dir, "raw_people").select("id", F.lit(None).cast("string"), "id").toDF(*columns)
-    cards = read_table(spark, data_dir, "raw_cards").select("id", "pack_code", whole_number("pack_position")).toDF(*columns)
-    return _by_check(
-        people_id=findings.sequence_breaks(people, "current_value", row_key=["row_id"]),
-        pack_position=findings.sequence_breaks(cards, "current_value", by=["group_value"], row_key=["row_id"]),
-    )
+    people = read_table(spark, data_dir, "raw_people").select("id", F.lit(None).cast("string"), "id")
+    cards = read_table(spark, data_dir, "raw_cards").select("id", "pack_code", whole_number("pack_position"))
+
+    def breaks(rows: DataFrame, *by: str) -> DataFrame:
+        return findings.sequence_breaks(rows.toDF(*columns), "current_value", by, row_key=["row_id"])
+
+    return _by_check(people_id=breaks(people), pack_position=breaks(cards, "group_value"))
 
 
 def check_recency(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 3, 31, tzinfo=UTC)) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -15,10 +16,11 @@ from lorehouse.quality import findings
 
 Tables = Callable[[str], DataFrame]
 
+# Every rule class by the `kind` that it declares, for checks that are read from JSON.
 RULE_TYPES: dict[str, type[Rule]] = {}
 
 
-class Rule:
+class Rule(ABC):
     """A property that a table should have. `tables` looks up any other table that a rule names."""
 
     kind: ClassVar[str]
@@ -28,8 +30,13 @@ class Rule:
             cls.kind = kind
             RULE_TYPES[kind] = cls
 
+    @abstractmethod
     def failures(self, rows: DataFrame, tables: Tables) -> DataFrame:
-        raise NotImplementedError
+        """What is wrong with the rows; empty if they meet the rule."""
+
+    def other_tables(self) -> list[str]:
+        """The tables that the rule reads besides the one that it is applied to."""
+        return []
 
     def score(self) -> Column:
         """The aggregate over the failures that is reported as their number."""
@@ -41,8 +48,9 @@ class RowRule(Rule):
 
     column: str | None
 
+    @abstractmethod
     def broken(self) -> Column:
-        raise NotImplementedError
+        """True for a row that fails."""
 
     def failures(self, rows: DataFrame, tables: Tables) -> DataFrame:
         return rows.filter(self.broken())
@@ -50,6 +58,8 @@ class RowRule(Rule):
 
 @dataclass(frozen=True)
 class NotNull(RowRule, kind="not_null"):
+    """The column is filled."""
+
     column: str
 
     def broken(self) -> Column:
@@ -58,6 +68,8 @@ class NotNull(RowRule, kind="not_null"):
 
 @dataclass(frozen=True)
 class NotEmpty(RowRule, kind="not_empty"):
+    """The text is not empty and, with `trim`, not only spaces."""
+
     column: str
     trim: bool = True
 
@@ -67,6 +79,8 @@ class NotEmpty(RowRule, kind="not_empty"):
 
 @dataclass(frozen=True)
 class AcceptedValues(RowRule, kind="accepted_values"):
+    """The column holds only the given values."""
+
     column: str
     values: Sequence[Any]
 
@@ -76,6 +90,8 @@ class AcceptedValues(RowRule, kind="accepted_values"):
 
 @dataclass(frozen=True)
 class ForbiddenValues(RowRule, kind="not_accepted_values"):
+    """The column holds none of the given values."""
+
     column: str
     values: Sequence[Any]
 
@@ -85,6 +101,8 @@ class ForbiddenValues(RowRule, kind="not_accepted_values"):
 
 @dataclass(frozen=True)
 class InRange(RowRule, kind="accepted_range"):
+    """The value lies within the bounds that are given."""
+
     column: str
     lowest: Any = None
     highest: Any = None
@@ -125,17 +143,21 @@ class GroupRule(Rule):
     column: str
     by: Sequence[str] = ()
 
+    @abstractmethod
     def observed(self) -> Column:
-        raise NotImplementedError
+        """The aggregate that the rule looks at."""
 
+    @abstractmethod
     def broken(self, observed: Column) -> Column:
-        raise NotImplementedError
+        """True for a group that fails."""
 
     def failures(self, rows: DataFrame, tables: Tables) -> DataFrame:
         return rows.groupBy(*self.by).agg(self.observed().alias("observed")).filter(self.broken(F.col("observed")))
 
 
 class AtLeastOne(GroupRule, kind="at_least_one"):
+    """Each group has a value in the column."""
+
     def observed(self) -> Column:
         return F.count(self.column)
 
@@ -144,6 +166,8 @@ class AtLeastOne(GroupRule, kind="at_least_one"):
 
 
 class NotConstant(GroupRule, kind="not_constant"):
+    """No group has exactly one distinct value in the column."""
+
     def observed(self) -> Column:
         """The number of distinct values, capped at 2; the extremes tell without a distinct count."""
         lowest, highest = F.min(self.column), F.max(self.column)
@@ -155,6 +179,8 @@ class NotConstant(GroupRule, kind="not_constant"):
 
 @dataclass(frozen=True)
 class FilledShare(GroupRule, kind="not_null_proportion"):
+    """The share of a group's rows that have a value lies within the bounds."""
+
     at_least: float = 0.0
     at_most: float = 1.0
 
@@ -167,6 +193,8 @@ class FilledShare(GroupRule, kind="not_null_proportion"):
 
 @dataclass(frozen=True)
 class Unique(Rule, kind="unique"):
+    """No two rows agree in all of the columns. Each repeated value is one failure."""
+
     columns: Sequence[str]
 
     def failures(self, rows: DataFrame, tables: Tables) -> DataFrame:
@@ -175,6 +203,8 @@ class Unique(Rule, kind="unique"):
 
 @dataclass(frozen=True)
 class Relationship(Rule, kind="relationships"):
+    """Every value is found among the rows of the parent table that meet `parent_where`."""
+
     column: str
     parent: str
     parent_column: str
@@ -183,9 +213,23 @@ class Relationship(Rule, kind="relationships"):
     def failures(self, rows: DataFrame, tables: Tables) -> DataFrame:
         return findings.orphans(rows, self.column, tables(self.parent).filter(self.parent_where), self.parent_column)
 
+    def other_tables(self) -> list[str]:
+        return [self.parent]
+
+
+class Comparison(Rule):
+    """A rule that compares a table with an `other` one."""
+
+    other: str
+
+    def other_tables(self) -> list[str]:
+        return [self.other]
+
 
 @dataclass(frozen=True)
-class EqualRowCount(Rule, kind="equal_row_count"):
+class EqualRowCount(Comparison, kind="equal_row_count"):
+    """Both tables have equally many rows, in all or per group. The score sums the differences."""
+
     other: str
     by: Sequence[str] = ()
     measure: ClassVar[str] = "diff_count"
@@ -198,11 +242,15 @@ class EqualRowCount(Rule, kind="equal_row_count"):
 
 
 class FewerRowsThan(EqualRowCount, kind="fewer_rows_than"):
+    """The table has fewer rows than the other, in all or per group."""
+
     measure = "row_count_delta"
 
 
 @dataclass(frozen=True)
-class SameCardinality(Rule, kind="cardinality_equality"):
+class SameCardinality(Comparison, kind="cardinality_equality"):
+    """Each value occurs in both tables equally often."""
+
     column: str
     other: str
     other_column: str
@@ -213,7 +261,9 @@ class SameCardinality(Rule, kind="cardinality_equality"):
 
 
 @dataclass(frozen=True)
-class SameRows(Rule, kind="equality"):
+class SameRows(Comparison, kind="equality"):
+    """Both tables hold the same distinct rows, with fractions compared to `places`."""
+
     other: str
     columns: Sequence[str] = ()
     exclude: Sequence[str] = ()
@@ -229,6 +279,8 @@ class SameRows(Rule, kind="equality"):
 
 @dataclass(frozen=True)
 class ExclusiveRanges(Rule, kind="exclusive_ranges"):
+    """The ranges of a group do not overlap; `gaps` between them are allowed, not allowed or required."""
+
     lower: str
     upper: str
     by: Sequence[str] = ()
@@ -241,6 +293,8 @@ class ExclusiveRanges(Rule, kind="exclusive_ranges"):
 
 @dataclass(frozen=True)
 class Sequential(Rule, kind="sequential_values"):
+    """The values of a group rise by exactly `step`, which with a `unit` is a step in time."""
+
     column: str
     by: Sequence[str] = ()
     step: int = 1

@@ -51,7 +51,12 @@ class Check:
         """The failing rows, for a closer look."""
         return self.rule.failures(tables(self.table).filter(self.where), tables)
 
+    def tables(self) -> list[str]:
+        """The names of all tables that the check reads."""
+        return [self.table, *self.rule.other_tables()]
+
     def result(self, failures: int) -> CheckResult:
+        """The check's outcome for a number of failures."""
         return CheckResult.of(self.name, self.severity, failures, self.tolerated)
 
 
@@ -67,6 +72,7 @@ class CheckResult:
 
     @classmethod
     def of(cls, name: str, severity: str, failures: int, tolerated: int = 0) -> CheckResult:
+        """The result of a check that ran: it passes, warns within its tolerance, or takes its severity."""
         if failures == 0:
             return cls(name, severity, failures, "pass")
         return cls(name, severity, failures, severity if failures > tolerated else "warn")
@@ -163,7 +169,8 @@ def broken_groups(rows: DataFrame, rules: Mapping[str, GroupRule], by: Sequence[
 
     def finding(name: str, rule: GroupRule) -> Column:
         observed = rule.observed()
-        return F.when(rule.broken(observed), F.struct(F.lit(name).alias("name"), observed.cast("double").alias("value")))
+        shown = F.struct(F.lit(name).alias("name"), observed.cast("double").alias("value"))
+        return F.when(rule.broken(observed), shown)
 
     groups = rows.groupBy(*by).agg(
         F.count("*").alias("row_count"), F.array(*[finding(name, rule) for name, rule in rules.items()]).alias("_all")

@@ -1,4 +1,4 @@
-"""The checks declared on the staged tables, and the scheduled hand-written ones."""
+"""The checks declared on the staged tables and the marts, and the scheduled hand-written ones."""
 
 from __future__ import annotations
 
@@ -14,12 +14,31 @@ from lorehouse.operators.reshape import stack
 from lorehouse.plans.catalog import MODELS
 from lorehouse.plans.model import Frames, Model
 from lorehouse.plans.staging import CRAFT_KINDS, stg_films, stg_people
-from lorehouse.quality.rules import AcceptedValues, ForbiddenValues, Holds, InRange, NotNull, Unique
+from lorehouse.quality.rules import (
+    AcceptedValues,
+    EqualRowCount,
+    ForbiddenValues,
+    Holds,
+    InRange,
+    NotNull,
+    Relationship,
+    SameCardinality,
+    Unique,
+)
 from lorehouse.quality.runner import Check, CheckResult, report, run_checks, write_summary
 from lorehouse.sources.scratch import materialize_measured
-from lorehouse.sources.tables import SCHEMAS
 
-KEYED_RAW_TABLES = [name for name in SCHEMAS if name.startswith("raw_") and name != "raw_lookups"]
+KEYED_RAW_TABLES = (
+    "raw_people",
+    "raw_planets",
+    "raw_species",
+    "raw_films",
+    "raw_craft",
+    "raw_creatures",
+    "raw_moves",
+    "raw_cards",
+    "raw_packs",
+)
 
 STAGING_CHECKS = (
     Check("people_name", "stg_people", NotNull("name"), tags=["saga"]),
@@ -72,6 +91,29 @@ SOURCE_CHECKS = (
     *[Check(f"{name}_id_unique", name, Unique(["id"]), tags=["keys"]) for name in KEYED_RAW_TABLES],
 )
 
+# That the marts fit together: facts find their dimensions, no row is lost, and counts add up.
+MART_CHECKS = (
+    Check("character_key", "dim_characters", Unique(["character_key"]), "warn"),
+    Check("character_name", "dim_characters", NotNull("character_name"), "warn"),
+    Check("rated_character", "fact_power_ratings", Relationship("character_key", "dim_characters", "character_key")),
+    Check("ratings_per_universe", "fact_power_ratings", SameCardinality("universe", "dim_characters", "universe")),
+    Check("all_films_listed", "dim_films", EqualRowCount("raw_films"), tags=["saga"]),
+    Check("film_year", "dim_films", NotNull("release_year"), "warn", tags=["saga"]),
+    Check("linked_film", "bridge_film_links", Relationship("film_id", "dim_films", "film_id"), tags=["saga"]),
+    Check(
+        "known_primary_type",
+        "fact_creatures",
+        Relationship("primary_type_key", "dim_creature_types", "type_key"),
+        where="primary_type IS NOT NULL",
+        tags=["creatures"],
+    ),
+    Check("known_pack", "dim_cards", Relationship("pack_code", "dim_card_packs", "pack_code"), "warn", tags=["cards"]),
+    Check("pack_has_cards", "dim_card_packs", Holds("card_count > 0"), "warn", tags=["cards"]),
+    Check("cycle_has_cards", "dim_card_cycles", Holds("card_count > 0"), "warn", tags=["cards"]),
+    Check("type_side", "dim_card_types", AcceptedValues("side_code", ["corp", "runner"]), "warn", tags=["cards"]),
+    Check("subtype_sum", "dim_card_subtypes", Holds("card_count = corp_count + runner_count"), "warn", tags=["cards"]),
+)
+
 OPERATIONAL_SEVERITIES = {"character_quality": "error", "height_limit": "error", "film_freshness": "warn"}
 HEIGHT_LIMIT_CM = 300
 FRESH_FOR_YEARS = 10
@@ -108,10 +150,8 @@ def operational_failures(people: DataFrame, films: DataFrame, as_of: date) -> Da
         F.when(F.col("height") > HEIGHT_LIMIT_CM, "Too tall").alias("height_limit"),
     )
     newest = films.select("film_id", "release_date").orderBy(F.desc_nulls_last("release_date"), "film_id").limit(1)
-    freshness = newest.select(
-        F.col("film_id").alias("entity_id"),
-        F.when(F.col("release_date") < F.add_months(F.lit(as_of), -12 * FRESH_FOR_YEARS), "Stale").alias("film_freshness"),
-    )
+    is_stale = F.col("release_date") < F.add_months(F.lit(as_of), -12 * FRESH_FOR_YEARS)
+    freshness = newest.select(F.col("film_id").alias("entity_id"), F.when(is_stale, "Stale").alias("film_freshness"))
     failures = stack(checked.unpivot("entity_id", None, "check_name", "finding") for checked in (personal, freshness))
     severity = translate("check_name", OPERATIONAL_SEVERITIES).alias("severity")
     return failures.filter(F.isnotnull("finding")).select("check_name", "entity_id", severity, "finding")

@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.functions.arithmetic import or_zero, percentage, rounded_mean
-from lorehouse.functions.rules import by_band, first_match, translate
+from lorehouse.functions.rules import by_band, first_match
 from lorehouse.operators.ordering import top
 from lorehouse.operators.reshape import pivot, stack
-from lorehouse.plans.conformed import UNIVERSES, dim_characters, dim_locations, fact_power_ratings
+from lorehouse.plans.conformed import UNIVERSES, dim_characters, dim_locations, fact_power_ratings, planet_source_id
 from lorehouse.plans.craft import fact_starships
 from lorehouse.plans.creatures import int_creatures
 from lorehouse.plans.model import view
 from lorehouse.plans.saga_links import int_film_characters
-from lorehouse.plans.saga_traits import bridge_character_roles
-from lorehouse.plans.staging import BATTLE_STATS, stg_craft, stg_films
+from lorehouse.plans.saga_traits import bridge_character_roles, dim_film_traits
+from lorehouse.plans.staging import BATTLE_STATS, stg_craft, stg_films, stg_planets
 from lorehouse.plans.wide import MEASURE_COLUMNS, SIZE_CLASSES, obt_all_universes
 from lorehouse.sources.tables import inline_table
 
@@ -23,7 +23,6 @@ from lorehouse.sources.tables import inline_table
 MAJOR_CHARACTER_IDS = (1, 2, 3, 4, 5, 10, 11, 13)
 CAST_ROLES = ("major", "notable", "minor")
 LOCATION_TYPES = ("Planet", "Region", "Megacity", "Colony")
-ERAS = {"Prequel Trilogy": "Republic Era", "Original Trilogy": "Imperial Era", "Sequel Trilogy": "New Republic Era"}
 
 
 def mean_size(measure: str) -> Column:
@@ -205,10 +204,18 @@ def universe_stats(characters: DataFrame, locations: DataFrame) -> DataFrame:
     entities = {"Characters": characters, "Locations": locations}
     zeros = [(universe, entity_type, 0) for universe in UNIVERSES for entity_type in entities]
     frames = [inline_table(characters.sparkSession, zeros, "universe string, entity_type string, rows int")]
-    frames += [rows.select("universe", F.lit(name), F.lit(1)).toDF(*frames[0].columns) for name, rows in entities.items()]
+    for entity_type, rows in entities.items():
+        frames.append(rows.select("universe", F.lit(entity_type).alias("entity_type"), F.lit(1).alias("rows")))
     return stack(frames).groupBy("universe", "entity_type").agg(F.sum("rows").alias("entity_count"))
 
 
+@view(universe_stats)
+def universe_summary(stats: DataFrame) -> DataFrame:
+    """One row per universe, with its characters, its locations and their sum."""
+    counts = pivot(stats, ["universe"], "entity_type", ["Characters", "Locations"], then=F.col("entity_count"))
+    return counts.withColumn("total_entities", F.col("characters") + F.col("locations"))
+
+
 @view(fact_power_ratings)
 def power_ratings(ratings: DataFrame) -> DataFrame:
     """Each universe's mean power score and how many of its characters have special abilities."""
@@ -227,7 +234,14 @@ def location_types(locations: DataFrame) -> DataFrame:
     return locations.groupBy("universe", "location_type").agg(F.count("*").alias("location_count"))
 
 
-@view(stg_films, bridge_character_roles)
+@view(dim_locations, stg_planets)
+def location_details(locations: DataFrame, planets: DataFrame) -> DataFrame:
+    """Every place with its gravity, its periods and its water, which only planets have."""
+    physical = planets.select(planet_source_id(), "gravity", "rotation_period", "orbital_period", "surface_water")
+    return locations.join(physical, "source_id", "left")
+
+
+@view(dim_film_traits, bridge_character_roles)
 def film_timeline(films: DataFrame, roles: DataFrame) -> DataFrame:
     """Each film with its makers, its era, and its cast by part in the story."""
     significance, alignment = F.col("film_significance"), F.col("alignment")
@@ -241,14 +255,5 @@ def film_timeline(films: DataFrame, roles: DataFrame) -> DataFrame:
         "gifted": F.col("is_gifted"),
     }
     casts = roles.groupBy("film_id").agg(*[F.count_if(test).alias(name) for name, test in counters.items()])
-    described = films.select(
-        "film_id",
-        F.col("title").alias("film_title"),
-        "episode_id",
-        "director",
-        "producer",
-        "release_date",
-        translate("trilogy", ERAS, "Various").alias("era"),
-    )
-    counted = described.join(casts, "film_id", "left").fillna(0, list(counters))
+    counted = films.drop("film_importance", "opening_crawl").join(casts, "film_id", "left").fillna(0, list(counters))
     return counted.withColumn("gifted_percentage", or_zero(percentage("gifted", "character_count", 1)))

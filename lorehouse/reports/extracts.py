@@ -28,6 +28,8 @@ EXTRACTS = {
     "report_power_ratings": definitions.power_ratings,
     "report_location_types": definitions.location_types,
     "report_film_timeline": definitions.film_timeline,
+    "report_universe_summary": definitions.universe_summary,
+    "report_location_details": definitions.location_details,
     "universe_stats": definitions.universe_stats,
     "obt_saga": wide.obt_saga,
     "obt_creatures": wide.obt_creatures,

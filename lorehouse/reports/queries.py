@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lorehouse.plans.craft import starship_measures
 from lorehouse.plans.model import from_raw
 from lorehouse.plans.wide import entity_profiles, entity_sizes
 from lorehouse.reports import definitions, pages
@@ -45,12 +46,12 @@ def report_characters_per_film(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_notable_ships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty starships seen in the most films."""
-    return from_raw(definitions.notable_ships, spark, data_dir)
+    return definitions.notable_ships(from_raw(starship_measures, spark, data_dir))
 
 
 def report_starship_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Starships by class and by manufacturer."""
-    return from_raw(definitions.starship_groups, spark, data_dir)
+    return definitions.starship_groups(from_raw(starship_measures, spark, data_dir))
 
 
 def report_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +99,16 @@ def report_film_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_raw(definitions.film_timeline, spark, data_dir)
 
 
+def report_universe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each universe's characters and locations side by side."""
+    return from_raw(definitions.universe_summary, spark, data_dir)
+
+
+def report_location_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place, with the physical measures that planets have."""
+    return from_raw(definitions.location_details, spark, data_dir)
+
+
 def page_height_against_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the wide saga extract and take the points of its scatter plot."""
     return pages.height_against_mass(_refreshed(spark, data_dir, "obt_saga"))

@@ -1,11 +1,20 @@
 -- needs: bridge_character_roles
-SELECT film_id, title AS film_title, episode_id, director, producer, release_date,
-       coalesce(['Republic Era', 'Imperial Era', 'New Republic Era'][(episode_id + 2) // 3], 'Various') AS era,
-       count(character_id) AS character_count, count(*) FILTER (film_significance = 'Crucial') AS crucial_characters,
-       count(*) FILTER (film_significance = 'Significant') AS significant_characters,
-       count(*) FILTER (film_significance = 'Important') AS important_characters,
-       count(*) FILTER (alignment = 'Hero') AS heroes, count(*) FILTER (alignment = 'Villain') AS villains,
-       count(*) FILTER (is_gifted) AS gifted,
-       coalesce((2000 * gifted + character_count) // nullif(2 * character_count, 0) / 10, 0) AS gifted_percentage
-FROM typed_films LEFT JOIN bridge_character_roles USING (film_id)
+SELECT
+    film_id,
+    title AS film_title,
+    episode_id,
+    director,
+    producer,
+    release_date,
+    coalesce(['Republic Era', 'Imperial Era', 'New Republic Era'][(episode_id + 2) // 3], 'Various') AS era,
+    count(character_id) AS character_count,
+    count(*) FILTER (film_significance = 'Crucial') AS crucial_characters,
+    count(*) FILTER (film_significance = 'Significant') AS significant_characters,
+    count(*) FILTER (film_significance = 'Important') AS important_characters,
+    count(*) FILTER (alignment = 'Hero') AS heroes,
+    count(*) FILTER (alignment = 'Villain') AS villains,
+    count(*) FILTER (is_gifted) AS gifted,
+    coalesce((2000 * gifted + character_count) // nullif(2 * character_count, 0) / 10, 0) AS gifted_percentage
+FROM typed_films
+LEFT JOIN bridge_character_roles USING (film_id)
 GROUP BY film_id, title, episode_id, director, producer, release_date

@@ -46,6 +46,7 @@ SCHEMAS = {
         "name is_default height weight base_experience sort_order types stats abilities moves species"
     ),
     "raw_moves": _raw("name power pp accuracy priority effect_chance move_type damage_class generation effect_entries"),
+    "raw_items": _raw("name cost fling_power rarity shop category attributes sprites"),
     "raw_cards": _raw(
         "code title type_code faction_code pack_code side_code keywords card_text flavor uniqueness "
         "cost strength advancement_cost agenda_points memory_cost trash_cost faction_cost pack_position "
