@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lorehouse.ingest import export, inspection, loader
 from lorehouse.ingest.landing import LAYOUTS, read_landing, stream_landing
 from lorehouse.ingest.raw_views import read_source
-from lorehouse.lineage import audit
-from lorehouse.lineage.queries import read_nodes
+from lorehouse.lineage import audit, scorecard
+from lorehouse.lineage.graph import read_nodes
 from lorehouse.plans import build
 from lorehouse.plans.catalog import MARTS, TRAITS, models_named
 from lorehouse.plans.model import Frames
@@ -23,7 +25,7 @@ from lorehouse.quality import suite
 from lorehouse.quality.runner import Check, ChecksFailed, raise_on_error, select_checks
 from lorehouse.reports import extracts
 from lorehouse.session import get_session
-from lorehouse.sources.files import Folder
+from lorehouse.sources.files import read_text
 from lorehouse.sources.store import TableStore
 from lorehouse.streaming import jobs
 
@@ -32,10 +34,23 @@ log = logging.getLogger(__name__)
 FOLDERS = {
     "landing": "folder of landed API responses",
     "raw": "folder of raw tables: the loader's, or one <name>.parquet each",
+    "tables": "folder with one <name>.parquet per input table",
     "warehouse": "folder of stored models",
     "output": "folder to write to",
 }
 STREAMS = {job.name: job for job in (jobs.RawLoad, jobs.PeopleUpsert, jobs.LandingMonitor, jobs.CharacterChecks)}
+QUERY_PACKAGES = ("ingest", "plans", "reports", "quality", "operators", "lineage", "profiling")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of each package's `queries` module, which take a session and a folder of tables."""
+    modules = [importlib.import_module(f"lorehouse.{package}.queries") for package in QUERY_PACKAGES]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def _print(results: Iterable) -> None:
@@ -74,10 +89,9 @@ def run_test(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run declared checks and write their JSON summary."""
     store = TableStore(spark, args.warehouse) if args.warehouse else None
     if args.checks:
-        checks = [Check.from_dict(declared) for declared in Folder(spark, args.checks).read_json("")]
+        checks = [Check.from_dict(declared) for declared in json.loads(read_text(spark, args.checks))]
     else:
-        built = [model for model in MARTS + TRAITS if store and store.current(model.name)]
-        checks = [*suite.STAGING_CHECKS, *suite.SOURCE_CHECKS, *suite.key_checks(built)]
+        checks = [*suite.STAGING_CHECKS, *suite.SOURCE_CHECKS, *suite.checks_on(store.tables() if store else [])]
     chosen = select_checks(checks, args.type, args.tag, args.table)
     results = suite.run_suite(Frames(spark, args.raw, store), args.output, chosen)
     _print(results)
@@ -100,7 +114,8 @@ def run_audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit the model graph in the raw folder's lineage_nodes table."""
     thresholds = audit.Thresholds(too_many_joins=args.too_many_joins)
     exemptions = audit.read_exemptions(spark, args.exceptions)
-    found = audit.run_audit(read_nodes(spark, args.raw), TableStore(spark, args.output), exemptions, thresholds)
+    apply_rules = scorecard.all_findings if args.all_rules else audit.run_audit
+    found = apply_rules(read_nodes(spark, args.raw), TableStore(spark, args.output), exemptions, thresholds)
     found.groupBy("rule_name").count().show(truncate=False)
 
 
@@ -115,6 +130,15 @@ def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job.catch_up(stream)
 
 
+def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one named query and store its result as a table of that name."""
+    queries = named_queries()
+    if args.name not in queries:
+        raise LookupError(f"unknown query {args.name!r}; choose from {', '.join(sorted(queries))}")
+    stored = TableStore(spark, args.output).write(args.name, queries[args.name](spark, args.tables))
+    print(json.dumps({"table": stored.table, "row_count": stored.row_count}))
+
+
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the result of a query over the staging views and stored tables."""
     build.register_views(spark, args.raw, args.warehouse)
@@ -122,6 +146,7 @@ def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
+    """The arguments of every job."""
     root = argparse.ArgumentParser(prog="lorehouse", description=__doc__)
     root.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
     commands = root.add_subparsers(required=True, metavar="job")
@@ -159,6 +184,7 @@ def parser() -> argparse.ArgumentParser:
 
     options = command(run_audit, "raw", "output")
     options.add_argument("--exceptions", help="CSV file of rule, column and pattern")
+    options.add_argument("--all-rules", action="store_true", help="also check edges, paths, tests, folders and code")
     options.add_argument("--too-many-joins", type=int, default=audit.Thresholds.too_many_joins)
 
     options = command(run_stream, "landing", "output")
@@ -167,6 +193,8 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--files-per-batch", type=int, default=1000)
     options.add_argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
 
+    command(run_query, "tables", "output").add_argument("name", help="a query, such as lineage_impact")
+
     options = command(run_sql, "raw", "warehouse")
     options.add_argument("query")
     options.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -174,6 +202,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return its exit code."""
     options = parser()
     args = options.parse_args(arguments)
     if args.run is run_stream and args.job == jobs.CharacterChecks.name and not args.raw:

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.values import quoted, whole_number
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'odd')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+
+
+def _with_parsed(parse: str, result: str) -> str:
+    """SQL for `result`, in which `parsed` is the outcome of one evaluation of `parse`. See `arrays.bind`."""
+    return f"aggregate(array(), {parse}, (parsed, _) -> parsed, parsed -> {result})"
 
 
 def read_json(column: str, schema: str) -> Column:
@@ -15,21 +20,17 @@ def read_json(column: str, schema: str) -> Column:
 
     Declare leaves as `string` to get a string's content or the spelling of any other value, and
     flags as `variant` for `json_flag`. A part of the wrong shape is null and spares its neighbours.
-
-    On its own, `from_json` ignores text after the value, takes an object for a list of one, and
-    gives up a whole list over one odd element. Framing the text exposes the first two. The few
-    documents that it rejects are read again as variants, which are cast element by element (and
-    spell fractions without trailing zeros). Seeding an empty fold makes each parse happen once.
     """
+    # `from_json` ignores text after the value and takes an object for a list of one. In a frame, both show.
     framed = f"""concat('{{"values":[', {quoted(column)}, '],"complete":true}}')"""
-    frame = f"struct<values:array<{schema}>,complete:boolean,odd:string>"
-    only_value = "IF(doc.complete AND size(doc.values) = 1, get(doc.values, 0), NULL)"
-
-    def with_doc(parse: str, use: str) -> str:
-        return f"aggregate(array(), {parse}, (doc, _) -> doc, doc -> {use})"
-
-    reread = with_doc(f"try_variant_get(try_parse_json({framed}), '$', '{frame}')", only_value)
-    return F.expr(with_doc(f"from_json({framed}, '{frame}', {_STRICT})", f"IF(doc.odd IS NULL, {only_value}, {reread})"))
+    frame = f"struct<values:array<{schema}>,complete:boolean,misfit:string>"
+    only_value = "IF(parsed.complete AND size(parsed.values) = 1, get(parsed.values, 0), NULL)"
+
+    # It also gives up a whole list over one element of the wrong shape. Those few documents are read again
+    # as variants, which are cast element by element, but spell fractions without trailing zeros.
+    as_variant = _with_parsed(f"try_variant_get(try_parse_json({framed}), '$', '{frame}')", only_value)
+    value = f"IF(parsed.misfit IS NULL, {only_value}, {as_variant})"
+    return F.expr(_with_parsed(f"from_json({framed}, '{frame}', {_STRICT})", value))
 
 
 def read_list(column: str, element: str = "string") -> Column:

@@ -99,5 +99,6 @@ class RuleList:
     default: Any = None
 
     def classify(self) -> Column:
+        """The label of the first rule that a row meets, or the default."""
         cases = [(reduce(operator.and_, [test.holds() for test in tests]), label) for label, *tests in self.rules]
         return first_match(cases, self.default)

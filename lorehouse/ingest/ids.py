@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lorehouse.functions.keys import code_id
 from lorehouse.functions.values import whole_number
 from lorehouse.operators.ordering import totals_before
+from lorehouse.sources.scratch import materialize
 
 
 def with_position_ids(distinct_records: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def code_ids(distinct_records: DataFrame) -> DataFrame:
 
     The codes are their own ids if all of them are numbers; otherwise all are hashed.
     """
-    codes = distinct_records.filter(F.isnotnull("code")).groupBy("code").agg(F.count("*").alias("record_count"))
+    counted = materialize(distinct_records.groupBy("code").agg(F.count("*").alias("record_count")))
+    codes = counted.filter(F.isnotnull("code"))
     all_numeric = codes.agg(F.every(whole_number("code").isNotNull())).scalar()
     numbered = codes.select(
         "code", F.when(all_numeric, whole_number("code")).otherwise(code_id("code")).alias("id"), "record_count"

@@ -57,11 +57,14 @@ def load_responses(responses: DataFrame, store: TableStore, source: str | None =
     return results
 
 
-def read_raw(store: TableStore, table: str, *fields: str, documents: Sequence[str] = ()) -> DataFrame:
+def read_raw(
+    store: TableStore, table: str, *fields: str, documents: Sequence[str] = (), keep_retired: bool = True
+) -> DataFrame:
     """A raw table's rows with ids from the source: the given fields as text, and their provenance.
 
-    The `documents` keep their stored JSON spelling, for further parsing. A field that never came is
-    null, and a table that was never loaded is empty.
+    The `documents` keep their stored JSON spelling, for further parsing. Without `keep_retired`, a
+    value from before the row's latest pull is null. So is a field that never came, and a table that
+    was never loaded is empty.
     """
     snapshot = store.current(table)
     if snapshot is None:
@@ -70,14 +73,15 @@ def read_raw(store: TableStore, table: str, *fields: str, documents: Sequence[st
     else:
         rows = store.read(snapshot).filter(F.isnull("_id_origin"))
     stored = {column.field: column for column in _columns_of(snapshot)}
+    standing = F.element_at("_pulls", -1)
 
     def text(field: str) -> Column:
         if field not in stored:
             return F.lit(None).cast("string")
         column = stored[field]
-        return read_json(column.name, "string") if column.is_json and field not in documents else named(column.name)
+        value = read_json(column.name, "string") if column.is_json and field not in documents else named(column.name)
+        return value if keep_retired else F.when(standing["pull_no"].isin(column.pulls), value)
 
-    standing = F.element_at("_pulls", -1)
     return rows.select(
         "id",
         *[text(field).alias(field) for field in (*fields, *documents)],

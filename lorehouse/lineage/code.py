@@ -63,4 +63,5 @@ def hard_coded_references(nodes: DataFrame) -> DataFrame:
         return F.when(F.size(names) > 0, F.struct(count, F.array_join(names, ", ").alias("hard_coded_references")))
 
     names = sorted_set(F.regexp_extract_all(_without_comments(), F.lit(DIRECT_READ), 1))
-    return unnest(nodes.filter(is_a("model")), F.array(bind(names, summary)), "found", "unique_id").select("unique_id", "found.*")
+    offenders = unnest(nodes.filter(is_a("model")), F.array(bind(names, summary)), "found", "unique_id")
+    return offenders.select("unique_id", "found.*")

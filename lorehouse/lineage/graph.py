@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorehouse.functions.keys import surrogate_key
@@ -13,6 +13,7 @@ from lorehouse.functions.values import is_true
 from lorehouse.operators.reshape import unnest
 from lorehouse.sources.scratch import materialize
 from lorehouse.sources.store import TableStore
+from lorehouse.sources.tables import read_table
 
 LAYER_PREFIXES = {
     "base_": "base",
@@ -84,6 +85,17 @@ def direct_edges(nodes: DataFrame, end_columns: Mapping[str, str] = END_COLUMNS)
     return others.join(buildable.select(as_end("parent")), "parent_id")
 
 
+def read_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active nodes of the folder's `lineage_nodes` table."""
+    return active_nodes(read_table(spark, data_dir, "lineage_nodes"))
+
+
+def read_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The active nodes and their edges."""
+    nodes = read_nodes(spark, data_dir)
+    return nodes, direct_edges(nodes)
+
+
 def keyed_edges(nodes: DataFrame) -> DataFrame:
     """`direct_edges`, each with its `edge_key`."""
     return direct_edges(nodes).withColumn("edge_key", surrogate_key("parent_id", "child_id"))

@@ -5,20 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lorehouse.lineage import audit, code, conventions, dependencies, scorecard
-from lorehouse.lineage.graph import active_nodes, direct_edges, keyed_edges, store_graph
+from lorehouse.lineage.graph import direct_edges, keyed_edges, read_graph, read_nodes, store_graph
 from lorehouse.sources.store import scratch_store
-from lorehouse.sources.tables import read_table
-
-
-def read_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active nodes."""
-    return active_nodes(read_table(spark, data_dir, "lineage_nodes"))
-
-
-def read_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The active nodes and their edges."""
-    nodes = read_nodes(spark, data_dir)
-    return nodes, direct_edges(nodes)
 
 
 def audit_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.values import utc_clock, wall_clock
 
-# The shortest length that each step can have.
-_STEPS = {
+_FIXED_STEPS = {
     "minute": timedelta(minutes=1),
     "hour": timedelta(hours=1),
     "day": timedelta(days=1),
     "week": timedelta(weeks=1),
-    "month": timedelta(days=28),
-    "quarter": timedelta(days=89),
-    "year": timedelta(days=365),
 }
 
+# The shortest length that each step can have.
+_STEPS = _FIXED_STEPS | {"month": timedelta(days=28), "quarter": timedelta(days=89), "year": timedelta(days=365)}
+
+_MICROSECOND = timedelta(microseconds=1)
+_EPOCH = datetime(1970, 1, 1)
+
 
 def number_series(spark: SparkSession, count: int, name: str = "generated_number") -> DataFrame:
     """The numbers from 1 to `count`."""
@@ -51,11 +53,16 @@ class Calendar:
 
     def period_of(self, timestamp: Column | str) -> Column:
         """The number of the period that holds an instant; null outside the calendar."""
-        moment = utc_clock(timestamp)
-        number = F.timestamp_diff(self.step, wall_clock(self.start), moment) + 1
-        # After a start on the 31st, a period begins on the 28th, before a full month has passed.
-        number += (self._start_of(number + 1) <= moment).cast("int")
-        return F.when((moment >= wall_clock(self.start)) & (moment < wall_clock(self.end)), number)
+        micros = F.unix_micros(timestamp)
+        first, end = ((bound - _EPOCH) // _MICROSECOND for bound in (self.start, self.end))
+        if self.step in _FIXED_STEPS:
+            number = F.call_function("div", micros - first, F.lit(_FIXED_STEPS[self.step] // _MICROSECOND)) + 1
+        else:
+            moment = utc_clock(timestamp)
+            number = F.timestamp_diff(self.step, wall_clock(self.start), moment) + 1
+            # After a start on the 31st, a period begins on the 28th, before a full month has passed.
+            number += (self._start_of(number + 1) <= moment).cast("int")
+        return F.when((micros >= first) & (micros < end), number)
 
     def fill(self, counts: DataFrame, by: Sequence[str]) -> DataFrame:
         """Give each group in `counts` a row for every `period_number`, with 0 where it has none."""

@@ -35,7 +35,8 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest response for each URL."""
-    newest = deduplicate(read_table(spark, data_dir, "api_responses"), ["url"], [F.desc("fetched_at"), F.desc("response_id")])
+    responses = read_table(spark, data_dir, "api_responses")
+    newest = deduplicate(responses, ["url"], [F.desc("fetched_at"), F.desc("response_id")])
     return newest.select("url", "response_id", "pull_no", "fetched_at", "http_status", "body")
 
 

@@ -42,6 +42,7 @@ class Outcome:
 
     @property
     def usable(self) -> bool:
+        """Whether dependents can read the model's table."""
         return self.status in ("built", "kept")
 
 

@@ -49,7 +49,13 @@ EFFECT_WORDS = {
     "Critical Hit": ["critical"],
     "Priority": ["priority"],
 }
-POWER_CLASSES = [("=", 0, "Status"), ("<", 40, "Weak"), ("<", 70, "Medium"), ("<", 90, "Strong"), ("<", 110, "Very Strong")]
+POWER_CLASSES = [
+    ("=", 0, "Status"),
+    ("<", 40, "Weak"),
+    ("<", 70, "Medium"),
+    ("<", 90, "Strong"),
+    ("<", 110, "Very Strong"),
+]
 
 
 def is_fabled() -> Column:
@@ -127,8 +133,8 @@ def creature_stat_percentiles(creatures: DataFrame) -> DataFrame:
     """Each creature that has stats, ranked against all others by hit points and by total."""
     by_total = by_band("total_base_stats", EVOLUTION_LEVELS, TOP_EVOLUTION_LEVEL)
     level = F.when(is_fabled(), TOP_EVOLUTION_LEVEL).otherwise(by_total)
-    sums = materialize(creatures.select("creature_id", "base_stat_hp", "total_base_stats", level.alias("evolution_level")))
     ranks = {"hp_percentile": "base_stat_hp", "total_percentile": "total_base_stats"}
+    sums = materialize(creatures.select("creature_id", *ranks.values(), level.alias("evolution_level")))
     ranked = percent_ranks(sums.filter(F.isnotnull("total_base_stats")), ranks)
     return ranked.select("creature_id", *ranks.values(), *ranks, "evolution_level")
 
@@ -174,7 +180,11 @@ def dim_moves(moves: DataFrame) -> DataFrame:
     """One row per move, with defaults for what is missing and classes of effect and power."""
     filled = moves.fillna({"damage_class": "physical", "power": 0, "accuracy": 0, "priority": 0, "generation_id": 1})
     is_status = F.col("damage_class") == "status"
-    unworded = [(F.col("priority") > 0, "Priority"), (is_status, "Status Effect"), (F.col("power") > 0, "Direct Damage")]
+    unworded = [
+        (F.col("priority") > 0, "Priority"),
+        (is_status, "Status Effect"),
+        (F.col("power") > 0, "Direct Damage"),
+    ]
     return filled.select(
         "move_id",
         "move_type",
@@ -194,7 +204,8 @@ def bridge_creature_moves(creatures: DataFrame, moves: DataFrame) -> DataFrame:
     """One row per creature and move, with how it is learned and whether it matches the creature's type."""
     own_types = ["primary_type", "secondary_type"]
     distinct_moves = first_of_each("moves", lambda move: move["move_name"])
-    learned = unnest(creatures, distinct_moves, "move", "creature_id", "creature_name", *own_types).select("*", "move.*")
+    entries = unnest(creatures, distinct_moves, "move", "creature_id", "creature_name", *own_types)
+    key = surrogate_key("creature_id", "move_name", "learn_method", or_zero("level_learned_at"))
     bonus = is_true(F.col("move_type").isin(*map(F.col, own_types)))
     priorities = [
         (F.contains("move_name", "creature_name"), "Signature"),
@@ -203,10 +214,10 @@ def bridge_creature_moves(creatures: DataFrame, moves: DataFrame) -> DataFrame:
         (F.col("learn_method") == "machine", "TM/HM"),
         (F.col("learn_method") == "tutor", "Tutor"),
     ]
-    return lookup(learned, moves.select("move_id", "move_type"), "move_id").select(
+    return lookup(entries.select("*", "move.*"), moves.select("move_id", "move_type"), "move_id").select(
         "creature_id",
         "move_name",
-        surrogate_key("creature_id", "move_name", "learn_method", or_zero("level_learned_at")).alias("creature_move_key"),
+        key.alias("creature_move_key"),
         "learn_method",
         "level_learned_at",
         "move_type",

@@ -106,8 +106,9 @@ def bridge_film_links(
 
     def listed(kind: str, entities: DataFrame) -> DataFrame:
         entity_id, entity_name = f"{kind}_id", f"{kind}_name"
-        pairs = unnest(films, f"{kind}_ids", entity_id, *FILM_FACTS)
-        return links(pairs.join(entities.select(entity_id, entity_name), entity_id), F.lit(kind), entity_id, entity_name)
+        names = entities.select(entity_id, entity_name)
+        pairs = unnest(films, f"{kind}_ids", entity_id, *FILM_FACTS).join(names, entity_id)
+        return links(pairs, F.lit(kind), entity_id, entity_name)
 
     return stack(
         [

@@ -14,11 +14,20 @@ SELECT
         50,
         least(
             100,
-            50 + CASE WHEN mglt > 0 THEN least(mglt / 5, 20) WHEN max_speed > 1000 THEN 10 ELSE 0 END + CASE WHEN hyperdrive_rating = 0 THEN 0 WHEN hyperdrive_rating <= 1 THEN 20 WHEN hyperdrive_rating <= 2 THEN 10 ELSE 0 END + CASE
+            50
+            + CASE WHEN mglt > 0 THEN least(mglt / 5, 20) WHEN max_speed > 1000 THEN 10 ELSE 0 END
+            + CASE
+                WHEN hyperdrive_rating = 0 THEN 0
+                WHEN hyperdrive_rating <= 1 THEN 20
+                WHEN hyperdrive_rating <= 2 THEN 10
+                ELSE 0
+            END
+            + CASE
                 WHEN length_m > 1000 AND craft_class IN ('Dreadnought', 'Battlecruiser') THEN 20
                 WHEN length_m > 500 THEN 10
                 ELSE 0
-            END + if(cargo_capacity > 1000000, 10, 0)
+            END
+            + if(cargo_capacity > 1000000, 10, 0)
         )
     ) AS effectiveness_score,
     CASE

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.functions.arithmetic import clamp, or_zero, safe_divide
@@ -23,39 +23,48 @@ def with_split(entities: DataFrame) -> DataFrame:
     )
 
 
+def _moments(split: DataFrame) -> DataFrame:
+    """Per universe, a struct `train` and a struct `test` with the means of x, y and their products.
+
+    x is the log height and y the log weight. The sums are fixed-point, so that the order in which
+    tasks finish cannot change them. Equal pairs of height and weight are counted first.
+    """
+    x, y = (F.ln(measure).cast("decimal(9,7)") for measure in ("height_cm", "weight_kg"))
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    rows = F.col("count").cast("decimal(15,0)")
+    means = [(F.sum(term * rows).cast("double") / F.sum("count")).alias(name) for name, term in terms.items()]
+    return (
+        split.filter(F.col("split_name") != "missing")
+        .groupBy("universe", "split_name", "height_cm", "weight_kg")
+        .count()
+        .groupBy("universe", "split_name")
+        .agg(F.struct(F.sum("count").alias("rows"), (F.min(x) < F.max(x)).alias("x_varies"), *means).alias("moments"))
+        .groupBy("universe")
+        .agg(*[F.max(F.when(F.col("split_name") == part, F.col("moments"))).alias(part) for part in ("train", "test")])
+    )
+
+
 def fit(split: DataFrame) -> DataFrame:
     """Per universe, the least-squares line of log weight on log height, and its error on the test rows.
 
-    Both follow from sums taken in one pass. The sums are fixed-point, so that the order in which
-    tasks finish cannot change the model.
+    Both follow from the moments, so the entities are read once.
     """
-    x, y = (F.ln(measure).cast("decimal(10,7)") for measure in ("height_cm", "weight_kg"))
-    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
-
-    def within(part: str, value: Column) -> Column:
-        return F.when(F.col("split_name") == part, value)
-
-    def sums(part: str) -> Column:
-        totals = [F.sum(within(part, term)).cast("double").alias(name) for name, term in terms.items()]
-        return F.struct(*totals).alias(part)
-
-    def mean(part: str, term: str) -> Column:
-        return F.col(part)[term] / F.col(part)["n"]
-
-    heights_differ = F.min(within("train", x)) < F.max(within("train", x))
-    totals = split.groupBy("universe").agg(sums("train"), sums("test"), heights_differ.alias("heights_differ"))
-    mean_x, mean_y = mean("train", "x"), mean("train", "y")
-    gradient = safe_divide(mean("train", "xy") - mean_x * mean_y, mean("train", "xx") - mean_x * mean_x)
-    lines = totals.withColumn("slope", or_zero(F.when(F.col("heights_differ"), gradient)))
-    a, b = mean_y - F.col("slope") * mean_x, F.col("slope")
-    tested = {term: mean("test", term) for term in terms}
-    squared_error = tested["yy"] + a * a + b * b * tested["xx"] + 2 * (a * b * tested["x"] - a * tested["y"] - b * tested["xy"])
-    return lines.filter(F.isnotnull("train.n")).select(
+    train, test = F.col("train"), F.col("test")
+    gradient = safe_divide(train["xy"] - train["x"] * train["y"], train["xx"] - train["x"] ** 2)
+    slope = or_zero(F.when(train["x_varies"], gradient))
+    intercept = train["y"] - slope * train["x"]
+
+    # The mean of (intercept + slope * x - y) squared, multiplied out.
+    squares = intercept**2 + slope**2 * test["xx"] + test["yy"]
+    products = intercept * slope * test["x"] - intercept * test["y"] - slope * test["xy"]
+    trained = _moments(split).filter(train.isNotNull())
+    return trained.select(
         "universe",
-        a.alias("intercept"),
-        "slope",
-        *[or_zero(f"{part}.n").cast("bigint").alias(f"{part}_rows") for part in ("train", "test")],
-        F.sqrt(F.abs(squared_error)).alias("test_log_error"),
+        intercept.alias("intercept"),
+        slope.alias("slope"),
+        train["rows"].alias("train_rows"),
+        or_zero(test["rows"]).alias("test_rows"),
+        F.sqrt(F.abs(squares + 2 * products)).alias("test_log_error"),
     )
 
 

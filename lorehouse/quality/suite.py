@@ -124,6 +124,12 @@ def key_checks(models: Iterable[Model]) -> list[Check]:
     return [Check(f"{model.name}_key_unique", model.name, Unique(model.key), tags=["keys"]) for model in models]
 
 
+def checks_on(stored: Sequence[str]) -> list[Check]:
+    """The key checks of the stored models, and the mart checks that need no other model."""
+    runnable = [check for check in MART_CHECKS if all(name in stored or name not in MODELS for name in check.tables())]
+    return [*key_checks(MODELS[name] for name in stored if name in MODELS), *runnable]
+
+
 def run_suite(frames: Frames, summary_dir: str, checks: Sequence[Check] = STAGING_CHECKS) -> list[CheckResult]:
     """Run checks on the models and raw tables that they name, and write the JSON summary."""
     results = run_checks(frames.spark, checks, lambda name: frames[MODELS.get(name, name)])

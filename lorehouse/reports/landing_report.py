@@ -28,9 +28,9 @@ KEY_CHECKS = (
 
 
 def landed_characters(store: TableStore) -> DataFrame:
-    """The character dimension over the raw tables that the loader keeps."""
-    people = stg_people(read_raw(store, "saga_people", *text_columns("raw_people")))
-    planets = stg_planets(read_raw(store, "saga_planets", *text_columns("raw_planets")))
+    """The character dimension over the latest records in the raw tables that the loader keeps."""
+    people = stg_people(read_raw(store, "saga_people", *text_columns("raw_people"), keep_retired=False))
+    planets = stg_planets(read_raw(store, "saga_planets", *text_columns("raw_planets"), keep_retired=False))
     return with_homeworld(people, planets).select(
         "people_id",
         surrogate_key("people_id").alias("character_key"),

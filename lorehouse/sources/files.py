@@ -22,9 +22,11 @@ class Folder:
         self._files = self._location(self.path or "/").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path_of(self, name: str) -> str:
+        """The full path of an entry."""
         return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._files.exists(self._at(name))
 
     def names(self, subfolder: str = "") -> list[str]:
@@ -33,11 +35,8 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
 
-    def size(self, name: str) -> int:
-        """The bytes of a file."""
-        return self._files.getFileStatus(self._at(name)).getLen()
-
     def read_text(self, name: str) -> str:
+        """The content of a UTF-8 file."""
         stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
@@ -45,6 +44,7 @@ class Folder:
             stream.close()
 
     def read_json(self, name: str) -> Any:
+        """The parsed content of a JSON file."""
         return json.loads(self.read_text(name))
 
     def create_json(self, name: str, content: Any) -> None:
@@ -62,10 +62,16 @@ class Folder:
         return self._location(self.path_of(name))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    parent, slash, name = str(path).rpartition("/")
+    return Folder(spark, parent if slash else ".").read_text(name)
+
+
 def read_settings(spark: SparkSession, path: str | None, packaged: str) -> list[dict[str, str]]:
     """The lines of a hand-kept CSV file: the one at `path` or, without one, the library's own."""
     if path:
-        text = Folder(spark, path).read_text("")
+        text = read_text(spark, path)
     else:
         text = resources.files("lorehouse").joinpath(packaged).read_text(encoding="utf-8")
     return list(csv.DictReader(io.StringIO(text)))

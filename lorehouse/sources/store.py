@@ -35,15 +35,19 @@ class Versions:
         return [entry for entry in self._parent.names(self._name) if re.fullmatch(r"v\d{8}", entry)]
 
     def unused(self) -> str:
+        """The next version to write."""
         return f"v{max((int(entry[1:]) for entry in self.all()), default=0) + 1:08d}"
 
     def path(self, version: str) -> str:
+        """The folder of a version."""
         return self._parent.path_of(f"{self._name}/{version}")
 
     def finish(self, version: str, manifest: Mapping[str, Any]) -> None:
+        """Mark a version as complete by giving it its manifest."""
         self._parent.create_json(f"{self._name}/{version}/{MANIFEST}", manifest)
 
     def latest_manifest(self) -> dict[str, Any] | None:
+        """The manifest of the newest complete version, if there is one."""
         for version in reversed(self.all()):
             if self._parent.exists(manifest := f"{self._name}/{version}/{MANIFEST}"):
                 return self._parent.read_json(manifest)
@@ -61,6 +65,7 @@ class Snapshot:
 
     @property
     def row_count(self) -> int:
+        """The rows that were written to all parts."""
         return sum(self.parts.values())
 
 

@@ -1,8 +1,8 @@
 """Keeping tables current from the landing stream.
 
 A response may come twice or days late, and must count exactly once whenever it comes. So the jobs
-set no watermark: those that drop copies keep one key per response in Spark's state store, which the
-session puts on disk (RocksDB). A batch that is replayed after a crash changes no table.
+set no watermark: those that drop copies keep one narrow row per response in Spark's state store,
+which the session puts on disk (RocksDB). A batch that is replayed after a crash changes no table.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from lorehouse.operators.reshape import stack
 from lorehouse.quality.suite import character_faults
 from lorehouse.sources.scratch import materialize
 from lorehouse.sources.store import TableStore
+from lorehouse.streaming.copies import first_sightings
 from lorehouse.streaming.rolling import RollingTable
 
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -32,7 +33,6 @@ class LandingJob(ABC):
     """A streaming query from the landed responses into stored tables. Its progress is saved beside them."""
 
     name: str
-    output_mode = "append"
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -53,7 +53,7 @@ class LandingJob(ABC):
         """Follow the stream from the saved progress, with any Spark trigger."""
         return (
             self.transform(responses)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", self.store.folder.path_of(f"_progress/{self.name}"))
             .trigger(**trigger)
@@ -100,34 +100,25 @@ class PeopleUpsert(LandingJob):
 
 
 class LandingMonitor(LandingJob):
-    """Responses, failures and late deliveries per UTC hour and endpoint.
-
-    Each batch stores the hours that it changed. Counts only ever grow, so of several stored for one
-    hour the greatest is the current one.
-    """
+    """Responses, failures and late deliveries per UTC hour and endpoint. Each batch adds its new responses."""
 
     name = "landing_monitor"
-    output_mode = "update"
-    KEY = ("hour_start", "api_source", "endpoint")
-    MEASURES = ("responses", "failed", "late", "last_landed_at")
 
     def __init__(self, store: TableStore):
         super().__init__(store)
-        self.counts = RollingTable(store, "hourly_landings", self._greatest_counts)
+        self.counts = RollingTable(store, "hourly_landings", self._hourly_sums)
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        hourly = (
-            responses.drop("body", "url")
-            .dropDuplicates(["response_id"])
-            .groupBy(F.window("fetched_at", "1 hour"), "api_source", "endpoint")
-            .agg(
-                F.count("*").alias("responses"),
-                F.count_if(~F.col("http_status").eqNullSafe(200)).alias("failed"),
-                F.count_if(F.col("landed_at") > F.col("fetched_at") + F.expr(LATE_AFTER)).alias("late"),
-                F.max("landed_at").alias("last_landed_at"),
-            )
+        facts = ["response_id", "api_source", "endpoint", "http_status", "fetched_at", "landed_at"]
+        return first_sightings(responses.select(*facts)).select(
+            F.window("fetched_at", "1 hour")["start"].alias("hour_start"),
+            "api_source",
+            "endpoint",
+            F.lit(1).alias("responses"),
+            (~F.col("http_status").eqNullSafe(200)).cast("int").alias("failed"),
+            (F.col("landed_at") > F.col("fetched_at") + F.expr(LATE_AFTER)).cast("int").alias("late"),
+            F.col("landed_at").alias("last_landed_at"),
         )
-        return hourly.withColumn("hour_start", F.col("window.start")).select(*self.KEY, *self.MEASURES)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.counts.add(rows, batch_id)
@@ -135,8 +126,12 @@ class LandingMonitor(LandingJob):
     def result(self) -> DataFrame:
         return self.counts.read()
 
-    def _greatest_counts(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.KEY).agg(*[F.max(name).alias(name) for name in self.MEASURES])
+    @staticmethod
+    def _hourly_sums(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start", "api_source", "endpoint").agg(
+            *[F.sum(name).alias(name) for name in ("responses", "failed", "late")],
+            F.max("last_landed_at").alias("last_landed_at"),
+        )
 
 
 class CharacterChecks(LandingJob):
@@ -151,11 +146,10 @@ class CharacterChecks(LandingJob):
         self.quarantine = RollingTable(store, "quarantined_characters")
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        return (
+        return first_sightings(
             records(responses, "saga", "people")
             .select("response_id", "place", "pull_no", "fetched_at", "id", *person_fields())
             .withColumns({name: whole_number(name) for name in ("height", "mass", "homeworld")})
-            .dropDuplicates(["response_id", "place"])
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import UTC, datetime, timedelta
-from itertools import cycle
+from itertools import cycle, islice
 
 from lorehouse.functions.links import API_ROOTS
 
@@ -26,7 +26,7 @@ ID_LISTS += ['{"0": "1"}', "['1']", '["1"] x', json.dumps(list(map(str, IDS))),
 
 def table(**columns: list) -> list[dict]:
     """One row per id. Each column cycles through its values, and starts further in than the one before."""
-    values = [cycle(listed[at % len(listed) :] + listed[: at % len(listed)]) for at, listed in enumerate(columns.values())]
+    values = [islice(cycle(listed), at, None) for at, listed in enumerate(columns.values())]
     return [dict(zip(["id", *columns], row, strict=True)) for row in zip(IDS, *values, strict=False)]
 
 
@@ -105,7 +105,9 @@ _RESPONSES = [
         response(10 + at, "saga_people", body, 6)
         for at, body in enumerate([None, "", "[]", "{", '{"result": 5}', "{} {}", "{'result': 1}", " {} "])
     ],
-    response(20, "saga_people", {"results": [{"uid": "1"}, {"uid": 3}, {"uid": "77"}, {"uid": "x"}, 4]}, 6, kind="listing"),
+    response(
+        20, "saga_people", {"results": [{"uid": "1"}, {"uid": 3}, {"uid": "77"}, {"uid": "x"}, 4]}, 6, kind="listing"
+    ),
     response(21, "saga_planets", {"result": [saga_entry("1", name="Ada", surface_water="0.5"), 7, {"uid": "3"}]}),
     response(22, "saga_planets", {"result": saga_entry("2", name=None, population="007", surface_water="1,0.49")}),
     response(23, "saga_films", {"result": [saga_entry("1", title="A", characters=_FILM_LINKS, planets='["1"]')] * 2}),
@@ -134,7 +136,9 @@ _NODES = [
     node("source.p.a", source_name="shop", file_path="models/staging/x.yml", schema_name="s", table_identifier="t"),
     node("source.q.a", source_name="crm", file_path="x.yml", schema_name="s", table_identifier="t", has_freshness=True),
     node("source.q.b", database_name="d", schema_name="s", table_identifier="t", description="d"),
-    node("model.p.stg_a", "source.p.a", "source.q.a", "source.p.a", None, "gone", file_path="models/staging/shop/a.sql"),
+    node(
+        "model.p.stg_a", "source.p.a", "source.q.a", "source.p.a", None, "gone", file_path="models/staging/shop/a.sql"
+    ),
     node("model.p.stg_b", _CHAIN[6], "model.p.stg_b", file_path="m/marts/staging/marts/b.sql", raw_code=_CODE[0]),
     node("model.p.stg_c", _CHAIN[5], "model.p.stg_b", file_path="m/marts/c.sql", model_version="2", raw_code=_CODE[1]),
     *[node(child, parent) for parent, child in zip(["model.p.stg_a", *_CHAIN], _CHAIN, strict=False)],
@@ -172,7 +176,9 @@ TABLES = {
         diameter=["0", "5000", "15001", None, "9" * 18],
         population=NUMBERS,
     ),
-    "raw_species": table(people=ID_LISTS, name=NAMES, homeworld=NUMBERS, average_height=NUMBERS, average_lifespan=NUMBERS),
+    "raw_species": table(
+        people=ID_LISTS, name=NAMES, homeworld=NUMBERS, average_height=NUMBERS, average_lifespan=NUMBERS
+    ),
     "raw_films": table(
         title=NAMES,
         episode_id=["1", "4", "4", None, "1000", "9", "0"],
@@ -230,7 +236,10 @@ TABLES = {
         damage_class=documents({"name": "status"}),
         generation=documents({"url": "generation/2/generation/3/"}, {"url": "generation/4"}),
         effect_entries=documents(
-            [{"effect": "burn", "language": {"name": "de"}}, {"effect": "may heal or trap", "language": {"name": "en"}}],
+            [
+                {"effect": "burn", "language": {"name": "de"}},
+                {"effect": "may heal or trap", "language": {"name": "en"}},
+            ],
             [{"language": {"name": "en"}}, {"effect": "burn", "language": {"name": "en"}}],
         ),
         **dict.fromkeys(["power", "pp", "accuracy", "priority"], NUMBERS),
@@ -249,7 +258,9 @@ TABLES = {
         pack_position=["1", "2", "2", "02", "3", None, "7"],
         memory_cost=["1", "01", None],
     ),
-    "raw_packs": table(code=["core", "p", "q", None, "r", "s"], cycle_code=["c", "c", "c", None, "c"], date_release=DATES),
+    "raw_packs": table(
+        code=["core", "p", "q", None, "r", "s"], cycle_code=["c", "c", "c", None, "c"], date_release=DATES
+    ),
     "raw_lookups": [
         {"endpoint": "factions", "id": 2, "code": "a", "name": "Old A"},
         {"endpoint": "factions", "id": 1, "code": "a", "name": "A", "color": "abc"},
@@ -259,7 +270,12 @@ TABLES = {
         {"endpoint": "card_types", "id": 2, "code": "b", "name": "Not a faction"},
         {"endpoint": "creature_types", "id": 1, "code": "tide", "damage_relations": _damage(double=["moss", None] * 2)},
         {"endpoint": "creature_types", "id": 2, "code": "tide", "damage_relations": _damage(no=["moss"])},
-        {"endpoint": "creature_types", "id": 3, "code": "moss", "damage_relations": _damage(no=["tide"], half=["tide"])},
+        {
+            "endpoint": "creature_types",
+            "id": 3,
+            "code": "moss",
+            "damage_relations": _damage(no=["tide"], half=["tide"]),
+        },
         {"endpoint": "creature_types", "id": 4, "code": "void"},
     ],
     "lineage_nodes": _NODES,

@@ -13,7 +13,10 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone that is half an hour off, to show that no result depends on it."""
+    """A local session that retries a failed task once, as a cluster would.
+
+    Its time zone is half an hour off, to show that no result depends on it.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -22,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -24,7 +24,9 @@ def test_load_build_test_report_and_query(run, awkward_dir, tmp_path):
     assert '"status": "built"' in run("build", raw, warehouse, "--model", "dim_characters")[1]
     assert '"status": "kept"' in run("resume", warehouse)[1]
     code, printed = run("test", raw, tmp_path / "checks", "--warehouse", warehouse, "--table", "dim_characters")
-    assert (code, json.loads(printed)["status"]) == (0, "pass")
+    statuses = {result["check_name"]: result["status"] for result in map(json.loads, printed.splitlines())}
+    assert code == 0
+    assert statuses == {"dim_characters_key_unique": "pass", "character_key": "pass", "character_name": "warn"}
     extract = "report_name_lengths"
     assert run("reports", raw, warehouse, tmp_path / "extracts", "--extract", extract) == (0, f"{extract}\n")
     query = "SELECT character_name FROM dim_characters JOIN stg_people ON raw_id = people_id WHERE height = 201"
@@ -51,3 +53,9 @@ def test_triage_export_audit_and_stream(run, awkward_dir, tmp_path):
     assert "root_model" not in run("audit", awkward_dir, tmp_path / "audit")[1]
     assert run("stream", landing, tmp_path / "live", "character_checks", "--raw", awkward_dir)[0] == 0
     assert (tmp_path / "live" / "quarantined_characters").is_dir()
+
+
+def test_a_named_query_is_stored_as_a_table(run, awkward_dir, tmp_path):
+    code, printed = run("query", awkward_dir, tmp_path, "url_parts")
+    assert (code, json.loads(printed)) == (0, {"table": "url_parts", "row_count": 6})
+    assert run("query", awkward_dir, tmp_path, "no_such_query")[0] == 1

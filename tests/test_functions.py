@@ -101,7 +101,8 @@ def test_arithmetic_with_nulls_and_zeros(spark):
 
 
 def test_buckets_include_their_lower_bound(spark):
-    buckets = values_of(spark, lambda c: arithmetic.width_bucket(c, 50, 250, 8), [49, 50, 74, 75, 249, 250, None], "int")
+    heights = [49, 50, 74, 75, 249, 250, None]
+    buckets = values_of(spark, lambda c: arithmetic.width_bucket(c, 50, 250, 8), heights, "int")
     assert buckets == [0, 1, 1, 2, 8, 9, None]
     with pytest.raises(ValueError, match="rising range"):
         arithmetic.width_bucket("value", 5, 5, 2)
@@ -117,9 +118,15 @@ def test_keys_tell_null_from_empty_text_unless_told_not_to(spark):
 
 
 def test_distances(spark):
-    points = [(0, 48.86, 2.35, 52.38, 4.9), (1, 10.0, 20.0, 10.0, 20.0), (2, 8.0, 0.0, -8.0, 180.0), (3, None, 0.0, 0.0, 0.0)]
+    points = [
+        (0, 48.86, 2.35, 52.38, 4.9),
+        (1, 10.0, 20.0, 10.0, 20.0),
+        (2, 8.0, 0.0, -8.0, 180.0),
+        (3, None, 0.0, 0.0, 0.0),
+    ]
     rows = frame(spark, points, "at int, a double, b double, c double, d double")
-    measured = rows_of(rows.select("at", geo.haversine_distance(*"abcd", unit="km"), geo.haversine_distance(*"cdab", "km")))
+    both_ways = [geo.haversine_distance(*columns, unit="km") for columns in ("abcd", "cdab")]
+    measured = rows_of(rows.select("at", *both_ways))
     there, back = [row[1] for row in measured], [row[2] for row in measured]
     assert there == back == [pytest.approx(431, abs=1), 0, pytest.approx(math.pi * 3961 * 1.60934), None]
     with pytest.raises(ValueError, match="unit"):

@@ -51,7 +51,9 @@ def apply_in_order(rows: list[dict]) -> list[tuple]:
 ARRIVALS = {
     "at_once": lambda rows: [rows],
     "twice": lambda rows: [rows, rows],
-    "newest_pulls_first": lambda rows: [[row for row in rows if row["pull_no"] in pulls] for pulls in ((4,), (2, 3), (1,))],
+    "newest_pulls_first": lambda rows: [
+        [row for row in rows if row["pull_no"] in pulls] for pulls in ((4,), (2, 3), (1,))
+    ],
     "rare_field_late": lambda rows: [[row for row in rows if "rare" not in row["body"] or row["pull_no"] == 1], rows],
     "pulls_split_across_loads": lambda rows: [rows[0::3], rows[2::3], rows[1::3]],
 }
@@ -78,9 +80,18 @@ def test_columns_are_added_but_never_dropped_or_retyped(spark, store):
     ]
 
 
+def test_a_retired_value_stays_stored_but_can_be_left_out(spark, store):
+    rows = [person(1, "1", name="Ada", height="170"), person(2, "2", height="90"), person(3, "1", 2, name="Ada")]
+    loader.load_responses(landed(spark, rows), store)
+    assert rows_of(loader.read_raw(store, "saga_people", "height"), "id", "height") == [(1, "170"), (2, "90")]
+    current = loader.read_raw(store, "saga_people", "height", keep_retired=False)
+    assert rows_of(current, "id", "height") == [(1, None), (2, "90")]
+
+
 def test_card_endpoints_without_numeric_ids_get_generated_ones(spark, store):
     results = loader.load_responses(landed(spark, TABLES["api_responses"]), store, "cards")
-    assert {result.table: result.row_count for result in results} == {"cards_cards": 8, "cards_cycles": 2, "cards_rulings": 3}
+    row_counts = {result.table: result.row_count for result in results}
+    assert row_counts == {"cards_cards": 8, "cards_cycles": 2, "cards_rulings": 3}
     assert rows_of(store.read("cards_rulings"), "id", "title") == [(0, None), (1, "same"), (2, "same")]
 
     without_id = response(99, "cards_cards", {"data": [{"title": "stray"}]}, 3)
@@ -124,13 +135,15 @@ def test_films_load_from_landed_json_files(spark, store, tmp_path, layout):
 def test_triage_writes_each_response_once_to_one_of_two_folders(spark, store):
     sorted_out = inspection.triage(landed(spark, TABLES["api_responses"]), store)
     assert {Path(file).parent.name for file in sorted_out.inputFiles()} == {"verdict=accepted", "verdict=quarantine"}
-    assert rows_of(sorted_out, "response_id", "body") == sorted({(r["response_id"], r["body"]) for r in TABLES["api_responses"]})
+    distinct_responses = {(row["response_id"], row["body"]) for row in TABLES["api_responses"]}
+    assert rows_of(sorted_out, "response_id", "body") == sorted(distinct_responses)
     assert rows_of(sorted_out.filter("verdict = 'accepted'").select("outcome").distinct()) == [("listing",), ("ok",)]
 
 
 def test_exported_text_survives_any_reader(spark, tmp_path):
     chance = random.Random(5)
-    texts = ["".join(chance.choices(' \t\r\n",\\#\'a0é🚀[{', k=chance.randrange(1, 9))) for _ in range(300)] + ["x" * 100_000]
+    texts = ["".join(chance.choices(' \t\r\n",\\#\'a0é🚀[{', k=chance.randrange(1, 9))) for _ in range(300)]
+    texts.append("x" * 100_000)
     cards = response(1, "cards_cards", {"data": [{"id": at, "text": text} for at, text in enumerate(texts)]})
     version = export.export_source(landed(spark, [cards]), "cards", str(tmp_path))
     assert rows_of(export.read_export(spark, str(tmp_path), "cards", "cards", "text")) == list(enumerate(texts))
@@ -146,7 +159,8 @@ def test_a_second_export_replaces_the_first_as_a_whole(spark, tmp_path):
     assert sorted(path.name for path in Path(first).glob("cards_*")) == ["cards_cards", "cards_cycles", "cards_rulings"]
     review = response(1, "cards_reviews", {"data": [{"id": 5, "comments": [{"comment": "a"}]}]})
     export.export_source(landed(spark, [review]), "cards", str(tmp_path))
-    assert rows_of(export.read_export(spark, str(tmp_path), "cards", "reviews", "comments")) == [(5, '[{"comment":"a"}]')]
+    reviews = export.read_export(spark, str(tmp_path), "cards", "reviews", "comments")
+    assert rows_of(reviews) == [(5, '[{"comment":"a"}]')]
     assert rows_of(export.read_export(spark, str(tmp_path), "cards", "cards", "title")) == []
 
 

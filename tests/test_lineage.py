@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from lorehouse.lineage import audit, code, conventions
-from lorehouse.lineage.graph import active_nodes
-from lorehouse.lineage.queries import read_nodes
+from lorehouse.lineage import audit, code, conventions, scorecard
+from lorehouse.lineage.graph import active_nodes, read_nodes
 from tests.awkward_rows import node
 from tests.support import frame, rows_of
 
@@ -15,13 +14,25 @@ def test_thresholds_and_exceptions_shape_the_stored_findings(spark, awkward_dir,
     exemptions = audit.read_exemptions(spark, str(file))
     audit.run_audit(read_nodes(spark, awkward_dir), store, exemptions, audit.Thresholds(too_many_joins=10))
 
-    assert store.tables() == sorted(["edges", "nodes", *[f"findings_{rule}" for rule in audit.node_rules(audit.Thresholds())]])
+    rules = audit.node_rules(audit.Thresholds())
+    assert store.tables() == sorted(["edges", "nodes", *[f"findings_{rule}" for rule in rules]])
     assert rows_of(store.read("findings_too_many_joins")) == rows_of(store.read("findings_undocumented")) == []
     assert rows_of(store.read("findings_source_without_freshness"), "unique_id") == [("source.q.b",)]
     assert "root_model" in caplog.text
     assert "undocumented" not in caplog.text
 
 
+def test_exceptions_apply_to_rules_about_edges_and_code_too(spark, awkward_dir, store):
+    exemptions = [
+        audit.Exemption("hard_coded_reference", "file_path", "%/b.sql"),
+        audit.Exemption("staging_on_staging", "package_name", "p"),
+    ]
+    found = rows_of(scorecard.all_findings(read_nodes(spark, awkward_dir), store, exemptions), "rule_name", "unique_id")
+    assert [node_id for rule, node_id in found if rule == "hard_coded_reference"] == ["model.p.stg_c"]
+    assert ("staging_on_staging", "model.p.stg_c") not in found
+    assert ("staging_on_downstream", "model.p.stg_c") in found
+
+
 def test_coverage_warns_only_below_its_target(spark, awkward_dir, caplog):
     conventions.checked_coverage(read_nodes(spark, awkward_dir), target_pct=1)
     assert "coverage" not in caplog.text

@@ -85,7 +85,9 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark):
 def test_many_to_many_joins_equal_brute_force(spark, any_task_size):
     chance = random.Random(2)
     teams = sorted({(chance.randrange(20), chance.choice([0, chance.randrange(9)])) for _ in range(90)})
-    members = sorted({(chance.randrange(9), chance.choice([-1, 63, 64, 2**40, chance.randrange(200)])) for _ in range(150)})
+    members = sorted(
+        {(chance.randrange(9), chance.choice([-1, 63, 64, 2**40, chance.randrange(200)])) for _ in range(150)}
+    )
     pairs = sorted((film, team, member) for team, film in teams for other, member in members if film == other)
     met = defaultdict(set)
     for _, team, member in pairs:
@@ -112,7 +114,8 @@ def test_a_lookup_in_a_grouped_table_splits_a_hot_key(spark):
 
 
 def test_deduplicate_keeps_whole_rows_and_reduces_before_the_shuffle(spark):
-    rows = frame(spark, [("a", 1, "x"), ("a", 2, None), ("a", 2, None), (None, 1, "y")], "key string, at int, note string")
+    notes = [("a", 1, "x"), ("a", 2, None), ("a", 2, None), (None, 1, "y")]
+    rows = frame(spark, notes, "key string, at int, note string")
     kept = merge.deduplicate(rows, ["key"], [F.desc("at")])
     assert "row_number(), 1, Partial" in plan_of(kept)
     assert rows_of(kept) == rows_of(merge.deduplicate(kept, ["key"], ["at"])) == [(None, 1, "y"), ("a", 2, None)]
@@ -142,7 +145,8 @@ def test_union_matches_by_name_and_takes_overrides(spark):
 
 
 def test_pivot_and_unpivot(spark):
-    rows = frame(spark, [("S", "dark red", 3, True), ("S", "dark red", 4, None), ("M", None, 5, False)], "size string, colour string, price int, new boolean")
+    shirts = [("S", "dark red", 3, True), ("S", "dark red", 4, None), ("M", None, 5, False)]
+    rows = frame(spark, shirts, "size string, colour string, price int, new boolean")
     dearest = reshape.pivot(rows, ["size"], "colour", ["dark red", "blue"], F.max, then=F.col("price"), prefix="top_")
     assert dearest.columns == ["size", "top_dark_red", "top_blue"]
     assert rows_of(dearest) == [("M", 0, 0), ("S", 4, 0)]

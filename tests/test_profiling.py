@@ -43,7 +43,8 @@ def test_cut_points_are_within_one_percent_of_their_rank(spark, data_dir):
             if entity[column] is not None:
                 sizes[entity["universe"], measure].append(entity[column])
     cuts = rows_of(queries.approx_size_quantiles(spark, data_dir))
-    assert [cut[:3] for cut in cuts] == [(*group, percent) for group in sorted(sizes) for percent in queries.CLASS_PERCENTS]
+    keys = [(*group, percent) for group in sorted(sizes) for percent in queries.CLASS_PERCENTS]
+    assert [cut[:3] for cut in cuts] == keys
     for universe, measure, percent, count, cut in cuts:
         values = sizes[universe, measure]
         assert count == len(values)
@@ -72,10 +73,8 @@ def test_weights_are_as_good_on_held_out_rows_as_least_squares(spark, medium_dir
 
 def test_the_model_ignores_test_rows_and_row_order(spark):
     rows = [("law", n, float(n), 3.0 * n**2 * (math.e if n % 5 == 0 else 1)) for n in range(1, 200)]
-    models = [
-        rows_of(weights.fit(weights.with_split(frame(spark, random.Random(tasks).sample(rows, 199), ENTITIES).repartition(tasks))))
-        for tasks in (1, 7)
-    ]
+    shuffled = [frame(spark, random.Random(tasks).sample(rows, 199), ENTITIES).repartition(tasks) for tasks in (1, 7)]
+    models = [rows_of(weights.fit(weights.with_split(entities))) for entities in shuffled]
     assert models[0] == models[1]
     assert models[0][0][1:] == pytest.approx((math.log(3), 2, 160, 39, 1), abs=1e-5)
 

@@ -43,7 +43,16 @@ EXPECTED = [
     ({"type": "unique", "columns": ["name"]}, 0),
     ({"type": "unique", "columns": ["id", "low"]}, 0),
     ({"type": "relationships", "column": "id", "parent": "other", "parent_column": "id"}, 2),
-    ({"type": "relationships", "column": "id", "parent": "other", "parent_column": "high", "parent_where": "low = 1"}, 2),
+    (
+        {
+            "type": "relationships",
+            "column": "id",
+            "parent": "other",
+            "parent_column": "high",
+            "parent_where": "low = 1",
+        },
+        2,
+    ),
     ({"type": "equal_row_count", "other": "other"}, 2),
     ({"type": "fewer_rows_than", "other": "other", "by": ["team"]}, 3),
     ({"type": "cardinality_equality", "column": "team", "other": "other", "other_column": "team"}, 1),
@@ -67,7 +76,8 @@ def tables(spark):
 def test_each_kind_of_rule_counts_its_failures(spark, tables):
     assert {rule["type"] for rule, _ in EXPECTED} == set(rules.RULE_TYPES)
     checks = [Check.from_dict({"name": json.dumps(rule), "table": "rows", "rule": rule}) for rule, _ in EXPECTED]
-    counted = [(result.check_name, result.reason or result.failures) for result in runner.run_checks(spark, checks, tables)]
+    results = runner.run_checks(spark, checks, tables)
+    counted = [(result.check_name, result.reason or result.failures) for result in results]
     assert counted == [(json.dumps(rule), failures) for rule, failures in EXPECTED]
 
 
@@ -80,7 +90,8 @@ def test_statuses_and_the_summary_survive_a_check_that_cannot_run(spark, tables,
         Check("filtered", "rows", rules.NotNull("name"), where="id = 1"),
     ]
     results = runner.run_checks(spark, checks, tables)
-    assert [(r.status, r.failures) for r in results] == [("error", None), ("error", 2), ("warn", 2), ("warn", 2), ("pass", 0)]
+    outcomes = [(result.status, result.failures) for result in results]
+    assert outcomes == [("error", None), ("error", 2), ("warn", 2), ("warn", 2), ("pass", 0)]
     summary = json.loads(Path(runner.write_summary(spark, results, str(tmp_path))).read_text())
     assert (summary["status"], summary["totals"]) == ("error", {"error": 2, "warn": 2, "pass": 1})
     runner.raise_on_error(results[2:])

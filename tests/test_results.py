@@ -7,20 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from lorehouse.cli import named_queries
 from lorehouse.expected import expected_sql
-from lorehouse.ingest import queries as ingest
-from lorehouse.lineage import queries as lineage
-from lorehouse.operators import queries as operators
-from lorehouse.plans import queries as plans
-from lorehouse.quality import queries as quality
-from lorehouse.reports import queries as reports
 from tests.support import assert_matches_sql, plan_of
 
 QUERIES = {
     name: query
-    for module in (ingest, plans, reports, quality, operators, lineage)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and (Path(module.__file__).parent / "sql" / f"{name}.sql").exists()
+    for name, query in named_queries().items()
+    if (Path(inspect.getfile(query)).parent / "sql" / f"{name}.sql").exists()
 }
 
 # Operators that would compare all pairs of rows, or send rows through Python.
@@ -36,7 +30,11 @@ ORDERED_OR_SALTED = [
     "creature_stat_percentiles",
     "dim_abilities",
     "dim_creature_types",
+    "dim_planets",
+    "dim_saga_characters",
     "dim_species",
+    "fact_starships",
+    "lineage_fanout",
 ]
 WITH_STEPS_THAT_LOOK_AT_THE_DATA = [
     "check_row_counts",
@@ -46,11 +44,14 @@ WITH_STEPS_THAT_LOOK_AT_THE_DATA = [
     "lineage_build_order",
     "lineage_coverage",
     "lineage_impact",
+    "lineage_scorecard",
     "load_build_report",
     "load_raw_tables",
     "merge_people_into_raw",
     "report_headline_counts",
+    "run_mart_checks",
     "run_operational_checks",
+    "stage_items",
 ]
 
 

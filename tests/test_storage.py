@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -24,8 +25,9 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, store):
 
 def test_failed_and_unpublished_writes_are_invisible(spark, store):
     store.write("numbers", spark.range(1))
+    fails_at_the_end = F.when(F.col("id") < 8, 1).otherwise(F.raise_error("stop"))
     with pytest.raises(SparkRuntimeException):
-        store.write("numbers", spark.range(9).select(F.when(F.col("id") < 8, 1).otherwise(F.raise_error("stop")).alias("id")))
+        store.write("numbers", spark.range(9).select(fails_at_the_end.alias("id")))
     store.draft("numbers", spark.range(7))
     store.draft("other", spark.range(7))
     assert store.tables() == ["numbers"]
@@ -34,6 +36,17 @@ def test_failed_and_unpublished_writes_are_invisible(spark, store):
         store.read("other")
 
 
+def test_tasks_that_are_run_again_leave_no_rows_twice(spark, store):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    snapshot = store.write("numbers", spark.range(0, 30_000, 1, 2).mapInArrow(lose_first_attempt, "id bigint"))
+    assert snapshot.row_count == 30_000
+    assert rows_of(store.read(snapshot)) == [(number,) for number in range(30_000)]
+
+
 def test_a_table_name_from_the_data_cannot_leave_the_store(spark, store, tmp_path):
     name = "../odd name*"
     assert rows_of(store.save(name, spark.range(1))) == [(0,)]

@@ -69,14 +69,19 @@ def test_a_failure_skips_only_the_dependents_and_is_recorded(spark, awkward_dir,
     dependent = replace(wide.obt_all_universes, inputs=[broken, wide.obt_all_universes.inputs[1]])
     with pytest.raises(build.BuildFailed) as failure:
         build.build(spark, awkward_dir, store.folder.path, [dependent, cards.dim_cards])
-    expected = {"dim_saga_characters": "failed", "int_creatures": "built", "obt_all_universes": "skipped", "dim_cards": "built"}
+    expected = {
+        "dim_saga_characters": "failed",
+        "int_creatures": "built",
+        "obt_all_universes": "skipped",
+        "dim_cards": "built",
+    }
     assert statuses(failure.value.outcomes) == expected
     assert store.tables() == ["dim_cards", "int_creatures"]
     (log,) = Path(store.folder.path).glob("_runs/*/outcomes.json")
     assert {entry["model"]: entry["status"] for entry in json.loads(log.read_text())} == expected
 
 
-def test_resuming_keeps_what_the_stopped_build_finished_and_replaces_what_is_older(spark, awkward_dir, small_dir, store):
+def test_resuming_keeps_the_finished_tables_and_replaces_older_ones(spark, awkward_dir, small_dir, store):
     finished, stopped = cards.dim_cards, conformed.dim_locations
     build.build(spark, awkward_dir, store.folder.path, [finished, stopped])
     old_rows = rows_of(store.read(stopped.name))
@@ -147,7 +152,9 @@ def test_the_packaged_labels_name_entities_of_every_kind(spark, small_dir):
 
 def test_editors_can_supply_their_own_label_file(spark, awkward_dir, tmp_path):
     file = tmp_path / "labels.csv"
-    file.write_text("entity,label,value,column,test,terms\nfaction,mood,Keen,name,is,a|b\nfaction,mood,Sly,code,contains,A|id\n")
+    file.write_text(
+        "entity,label,value,column,test,terms\nfaction,mood,Keen,name,is,a|b\nfaction,mood,Sly,code,contains,A|id\n"
+    )
     session = spark.newSession()
     session.conf.set(labels.LABEL_FILE_SETTING, str(file))
     assert rows_of(queries.curated_entity_labels(session, awkward_dir)) == [
