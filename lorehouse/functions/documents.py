@@ -9,6 +9,9 @@ from lorehouse.functions.values import quoted, whole_number
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
+# JSON text up to the end of its next fraction that is outside of a string and has no exponent.
+_UP_TO_FRACTION = r'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.\d++[eE])*+\.\d++'
+
 
 def _with_parsed(parse: str, result: str) -> str:
     """SQL for `result`, in which `parsed` is the outcome of one evaluation of `parse`. See `arrays.bind`."""
@@ -26,9 +29,10 @@ def read_json(column: str, schema: str) -> Column:
     frame = f"struct<values:array<{schema}>,complete:boolean,misfit:string>"
     only_value = "IF(parsed.complete AND size(parsed.values) = 1, get(parsed.values, 0), NULL)"
 
-    # It also gives up a whole list over one element of the wrong shape. Those few documents are read again
-    # as variants, which are cast element by element, but spell fractions without trailing zeros.
-    as_variant = _with_parsed(f"try_variant_get(try_parse_json({framed}), '$', '{frame}')", only_value)
+    # It also gives up a whole list over one element of the wrong shape. Those few documents are read again as
+    # variants, which are cast element by element. An exponent keeps a variant from spelling 3.0 as 3.
+    variant = f"try_parse_json(regexp_replace({framed}, r'{_UP_TO_FRACTION}', '$0e0'))"
+    as_variant = _with_parsed(f"try_variant_get({variant}, '$', '{frame}')", only_value)
     value = f"IF(parsed.misfit IS NULL, {only_value}, {as_variant})"
     return F.expr(_with_parsed(f"from_json({framed}, '{frame}', {_STRICT})", value))
 

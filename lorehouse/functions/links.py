@@ -15,9 +15,10 @@ SLASH_ENDED = ("creatures",)
 
 def shorten_link(text: Column, source: str) -> Column:
     """The last path segment of a link into the API of `source`; other text stays."""
-    path = F.rtrim(text, F.lit("/")) if source in SLASH_ENDED else text
-    is_link = text.startswith(API_ROOTS[source]) & ~path.endswith("/")
-    return F.when(is_link, F.substring_index(path, "/", -1)).otherwise(text)
+    is_link = text.startswith(API_ROOTS[source])
+    if source in SLASH_ENDED:
+        return F.when(is_link, F.substring_index(F.rtrim(text, F.lit("/")), "/", -1)).otherwise(text)
+    return F.when(is_link & ~text.endswith("/"), F.substring_index(text, "/", -1)).otherwise(text)
 
 
 def shorten_listed_links(json_text: Column, source: str) -> Column:

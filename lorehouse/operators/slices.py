@@ -56,6 +56,7 @@ def split_large_groups(
         chosen = F.filter(F.sort_array(F.collect_list(key)), lambda _, at: at % step == step - 1)
         return F.transform(chosen, lambda cut: F.to_json(cut))
 
+    # One cut per slice comes back, so about `MAX_SLICES` keys at most.
     large_groups = sorted(
         rows.sample(step / slice_rows, seed=0)
         .groupBy(group_hash.alias("group_hash"))

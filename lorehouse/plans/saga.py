@@ -16,6 +16,7 @@ from lorehouse.plans.saga_links import (
     bridge_film_links,
     int_film_characters,
     int_film_craft,
+    int_film_lists,
     listed_cast,
     with_films,
     with_homeworld,
@@ -104,7 +105,7 @@ def fact_films(films: DataFrame, cast: DataFrame, film_craft: DataFrame) -> Data
     )
 
 
-@table(stg_planets, stg_people, stg_films, key=["planet_id"])
+@table(stg_planets, stg_people, int_film_lists, key=["planet_id"])
 def dim_planets(planets: DataFrame, people: DataFrame, films: DataFrame) -> DataFrame:
     """One row per planet, with its residents, its films, and classes of size and climate."""
     residents = people.groupBy(F.col("homeworld_id").alias("planet_id")).agg(F.count("*").alias("character_count"))
@@ -130,7 +131,7 @@ def dim_planets(planets: DataFrame, people: DataFrame, films: DataFrame) -> Data
     )
 
 
-@table(stg_species, stg_people, stg_films, int_film_characters, key=["species_id"])
+@table(stg_species, stg_people, int_film_lists, int_film_characters, key=["species_id"])
 def dim_species(species: DataFrame, people: DataFrame, films: DataFrame, cast: DataFrame) -> DataFrame:
     """One row per species, with its members, its films and the people it meets in them."""
     members = unnest(species, "member_ids", "people_id", "species_id").join(people, "people_id", "left_semi")

@@ -13,7 +13,7 @@ from lorehouse.operators.joins import join_through, lookup
 from lorehouse.operators.ordering import nulls_last, ordered_lists, row_numbers
 from lorehouse.operators.reshape import stack, unnest
 from lorehouse.plans.model import table, view
-from lorehouse.plans.staging import CRAFT_KINDS, stg_craft, stg_films, stg_people, stg_planets, stg_species
+from lorehouse.plans.staging import CRAFT_KINDS, FILM_LISTS, stg_craft, stg_films, stg_people, stg_planets, stg_species
 from lorehouse.sources.scratch import materialize
 from lorehouse.sources.tables import inline_table
 
@@ -60,11 +60,17 @@ def with_homeworld(people: DataFrame, planets: DataFrame) -> DataFrame:
     return lookup(people, names, "homeworld_id")
 
 
-@view(stg_films)
+@table(stg_films, key=["film_id"])
+def int_film_lists(films: DataFrame) -> DataFrame:
+    """Each film's id lists and the facts that its links repeat, stored so that the JSON is parsed once."""
+    lists = [f"{kind}_ids" for kind in FILM_LISTS]
+    return films.select(*FILM_FACTS, surrogate_key("film_id").alias("film_key"), "director", *lists)
+
+
+@view(int_film_lists)
 def listed_cast(films: DataFrame) -> DataFrame:
     """Each id in a film's cast list. Joining from the people drops those that name nobody."""
-    keyed = films.withColumn("film_key", surrogate_key("film_id"))
-    return unnest(keyed, "character_ids", "people_id", *FILM_FACTS, "film_key", "director")
+    return unnest(films, "character_ids", "people_id", *FILM_FACTS, "film_key", "director")
 
 
 @table(listed_cast, stg_people, key=["film_id", "people_id"])
@@ -74,7 +80,7 @@ def int_film_characters(cast: DataFrame, people: DataFrame) -> DataFrame:
     return cast.select("people_id", *FILM_FACTS).join(persons, "people_id")
 
 
-@table(stg_films, stg_craft, key=["film_id", "craft_id"])
+@table(int_film_lists, stg_craft, key=["film_id", "craft_id"])
 def int_film_craft(films: DataFrame, craft: DataFrame) -> DataFrame:
     """Each film with each craft that it lists under the right kind, or that lists the film."""
     craft = craft.filter(F.col("kind").isin(*CRAFT_KINDS))
@@ -86,7 +92,12 @@ def int_film_craft(films: DataFrame, craft: DataFrame) -> DataFrame:
 
 
 @table(
-    stg_films, stg_planets, stg_species, int_film_characters, int_film_craft, key=["film_id", "link_type", "entity_id"]
+    int_film_lists,
+    stg_planets,
+    stg_species,
+    int_film_characters,
+    int_film_craft,
+    key=["film_id", "link_type", "entity_id"],
 )
 def bridge_film_links(
     films: DataFrame, planets: DataFrame, species: DataFrame, cast: DataFrame, film_craft: DataFrame
@@ -236,7 +247,7 @@ def bridge_character_films(cast: DataFrame, people: DataFrame, films: DataFrame)
     )
 
 
-@table(stg_films, stg_planets, key=["film_id", "planet_id"])
+@table(int_film_lists, stg_planets, key=["film_id", "planet_id"])
 def bridge_film_planets(films: DataFrame, planets: DataFrame) -> DataFrame:
     """One row per appearance of a planet, ranked, with the kind of scene that it offers."""
     ranked = _ranked_appearances(unnest(films, "planet_ids", "planet_id", *FILM_FACTS), "planet_id")

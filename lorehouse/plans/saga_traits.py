@@ -15,7 +15,13 @@ from lorehouse.plans.craft import of_kind
 from lorehouse.plans.labels import curated, is_warship
 from lorehouse.plans.model import table
 from lorehouse.plans.saga import IMPORTANCE_BY_FILMS
-from lorehouse.plans.saga_links import bridge_character_species, int_film_characters, listed_cast, with_film_count
+from lorehouse.plans.saga_links import (
+    bridge_character_species,
+    int_film_characters,
+    int_film_lists,
+    listed_cast,
+    with_film_count,
+)
 from lorehouse.plans.staging import (
     CRAFT_KINDS,
     PLANET_MEASURES,
@@ -209,7 +215,7 @@ def bridge_planet_residents(planets: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-@table(stg_planets, stg_films, key=["planet_id"])
+@table(stg_planets, int_film_lists, key=["planet_id"])
 def dim_planet_traits(planets: DataFrame, films: DataFrame) -> DataFrame:
     """One row per planet, with its measures, its main terrain and its weight in the story."""
     counted = with_film_count(planets, unnest(films, "planet_ids", "planet_id"), "planet_id")
@@ -229,7 +235,7 @@ def dim_planet_traits(planets: DataFrame, films: DataFrame) -> DataFrame:
     )
 
 
-@table(stg_species, stg_films, key=["species_id"])
+@table(stg_species, int_film_lists, key=["species_id"])
 def dim_species_traits(species: DataFrame, films: DataFrame) -> DataFrame:
     """One row per species, with its kind of life, its sentience and its renown."""
     counted = with_film_count(species, unnest(films, "species_ids", "species_id"), "species_id")

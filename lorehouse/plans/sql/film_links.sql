@@ -1,30 +1,26 @@
 -- needs: typed_films, typed_craft
-WITH mentions AS (
-    SELECT film_id::VARCHAR AS film, 'character' AS link_type, unnest(characters) ->> '$' AS entity
-    FROM typed_films
+WITH listed_by_films AS (
+    SELECT film_id, 'character' AS link_type, unnest(characters) ->> '$' AS entity FROM typed_films
     UNION ALL
-    SELECT film_id::VARCHAR, 'planet', unnest(planets) ->> '$'
-    FROM typed_films
+    SELECT film_id, 'planet', unnest(planets) ->> '$' FROM typed_films
     UNION ALL
-    SELECT film_id::VARCHAR, 'species', unnest(species) ->> '$'
-    FROM typed_films
+    SELECT film_id, 'species', unnest(species) ->> '$' FROM typed_films
     UNION ALL
-    SELECT film_id::VARCHAR, 'starship', unnest(starships) ->> '$'
-    FROM typed_films
+    SELECT film_id, 'starship', unnest(starships) ->> '$' FROM typed_films
     UNION ALL
-    SELECT film_id::VARCHAR, 'vehicle', unnest(vehicles) ->> '$'
-    FROM typed_films
-    UNION ALL
-    SELECT unnest(films) ->> '$', kind, craft_id::VARCHAR
+    SELECT film_id, 'vehicle', unnest(vehicles) ->> '$' FROM typed_films
+),
+listed_by_craft AS (
+    SELECT unnest(films) ->> '$' AS film, kind, craft_id
     FROM typed_craft
     WHERE kind IN ('starship', 'vehicle')
 ),
 pairs AS (
-    SELECT DISTINCT
-        try_cast(regexp_extract(film, '^\d{1,18}$') AS BIGINT) AS film_id,
-        link_type,
-        try_cast(regexp_extract(entity, '^\d{1,18}$') AS BIGINT) AS entity_id
-    FROM mentions
+    SELECT film_id, link_type, try_cast(regexp_extract(entity, '^\d{1,18}$') AS BIGINT) AS entity_id
+    FROM listed_by_films
+    UNION
+    SELECT try_cast(regexp_extract(film, '^\d{1,18}$') AS BIGINT), kind, craft_id
+    FROM listed_by_craft
 ),
 entities AS (
     SELECT 'character' AS link_type, id AS entity_id, name AS entity_name

@@ -10,7 +10,7 @@ from lorehouse.functions.links import API_ROOTS
 
 SAGA, CREATURES = API_ROOTS["saga"], API_ROOTS["creatures"]
 LARGE_ID = 5_000_000_000
-IDS = [1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12, 13, 14, 17, 18, 19, 20, 21, 22, 23, LARGE_ID]
+IDS = [1, 2, 3, 4, 5, 7, 8, 9, 10, 11, 12, 13, 14, 17, 18, 19, 20, 21, 22, 23, LARGE_ID, -6]
 
 NUMBERS = ["0", "1", "007", "50", "100", "200", "201", "250", "301", "3", "8", None, "", " 12", "12\n", "-3", "3.0"]
 NUMBERS += ["1,240", "NaN", "٣", "9" * 15, "9" * 19, "2"]

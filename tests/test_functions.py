@@ -60,6 +60,10 @@ CASES = {
         lambda c: documents.read_list(c, "struct<a:struct<b:string>>")["a"]["b"],
         {'[7, {"a": {"b": 1}}, {"a": []}, {"a": {"b": "c"}}]': [None, "1", None, "c"], '{"a": {"b": 1}}': []},
     ),
+    "json_fractions_beside_an_odd_element": (
+        lambda c: documents.read_list(c, "struct<a:string>")["a"],
+        {r'[7, {"a": 3.0}, {"a": "\"1.0"}, {"a": 1.5e1}, {"a": 2.5}]': [None, "3.0", '"1.0', "15.0", "2.5"]},
+    ),
     "json_flag": (
         lambda c: documents.json_flag(documents.read_json(c, "struct<a:variant>")["a"]),
         {'{"a": true}': True, '{"a": false}': False, '{"a": "true"}': None, '{"a": 1}': None, "{}": None},

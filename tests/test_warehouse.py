@@ -70,13 +70,14 @@ def test_a_failure_skips_only_the_dependents_and_is_recorded(spark, awkward_dir,
     with pytest.raises(build.BuildFailed) as failure:
         build.build(spark, awkward_dir, store.folder.path, [dependent, cards.dim_cards])
     expected = {
+        "int_film_lists": "built",
         "dim_saga_characters": "failed",
         "int_creatures": "built",
         "obt_all_universes": "skipped",
         "dim_cards": "built",
     }
     assert statuses(failure.value.outcomes) == expected
-    assert store.tables() == ["dim_cards", "int_creatures"]
+    assert store.tables() == ["dim_cards", "int_creatures", "int_film_lists"]
     (log,) = Path(store.folder.path).glob("_runs/*/outcomes.json")
     assert {entry["model"]: entry["status"] for entry in json.loads(log.read_text())} == expected
 
