@@ -19,7 +19,7 @@ from lorehouse.ingest.raw_views import read_source
 from lorehouse.lineage import audit, scorecard
 from lorehouse.lineage.graph import read_nodes
 from lorehouse.plans import build
-from lorehouse.plans.catalog import MARTS, TRAITS, models_named
+from lorehouse.plans.catalog import MARTS, MODELS, TRAITS, models_named
 from lorehouse.plans.model import Frames
 from lorehouse.quality import suite
 from lorehouse.quality.runner import Check, ChecksFailed, raise_on_error, select_checks
@@ -80,6 +80,14 @@ def run_build(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(start(spark, args.raw, args.warehouse, models_named(args.model) or MARTS + TRAITS))
 
 
+def run_models(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Describe every model, with its key, its inputs and the rows that the warehouse holds for it."""
+    store = TableStore(spark, args.warehouse)
+    for model in MODELS.values():
+        snapshot = store.current(model.name)
+        print(json.dumps(model.description() | {"row_count": snapshot and snapshot.row_count}))
+
+
 def run_resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Finish the warehouse's last build."""
     _print(build.resume(spark, args.warehouse))
@@ -171,6 +179,7 @@ def parser() -> argparse.ArgumentParser:
     repeatable(options, "--model", "a model to build")
     options.add_argument("--only-missing", action="store_true", help="keep the tables that exist")
     command(run_resume, "warehouse")
+    command(run_models, "warehouse")
 
     options = command(run_test, "raw", "output")
     options.add_argument("--warehouse", help="also test the keys of the models stored here")

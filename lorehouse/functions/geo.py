@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.values import as_column
 
+# The radius and the conversion factor that the published distances use.
 EARTH_RADIUS_MILES = 3961
 UNITS_PER_MILE = {"mi": 1.0, "km": 1.60934}
 

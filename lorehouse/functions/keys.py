@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.values import as_column
 
+# What stands for null in the text of a key.
 NULL_MARKER = "_surrogate_key_null_"
+
+# Ids that are made from word codes lie below this.
 CODE_ID_RANGE = 1_000_000_000
 
 

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What the links of each source that has any start with.
 API_ROOTS = {"saga": "https://saga.example/api/", "creatures": "https://creatures.example/api/"}
 
 # The sources whose links may end in slashes. Elsewhere such a link names no record.

@@ -15,6 +15,7 @@ PLACEHOLDERS = ("", "none", "unknown")
 # The replacements that turn lower-case text into a slug, in order.
 _SLUG_STEPS = ((r"[ -]+", "_"), (r"[^a-z0-9_]+", ""), (r"\A(?=[0-9])", "_"))
 
+# The powers of ten that have a name, largest first.
 _AMOUNT_UNITS = ((9, "billion"), (6, "million"), (3, "thousand"))
 
 

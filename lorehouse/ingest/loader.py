@@ -27,6 +27,7 @@ from lorehouse.sources.store import Snapshot, TableStore, Versions
 
 log = logging.getLogger(__name__)
 
+# The folder, beside the tables, in which every load leaves its results.
 LOAD_LOG = "_loads"
 
 
@@ -102,18 +103,21 @@ def _columns_of(snapshot: Snapshot | None) -> list[RawColumn]:
 
 
 def _load(delivery: Delivery, store: TableStore) -> LoadResult:
+    """Upsert one delivery. Records without ids are dropped if the table is keyed by the source's ids."""
     before = store.current(delivery.table)
     if before and before.notes["has_ids"] and not delivery.has_ids:
         return LoadResult(delivery.table, 0, before.row_count, [])
     known = _columns_of(before)
     columns = grown(known, delivery.columns)
-    candidates = _delivered_rows(delivery, columns)
-    if before:
-        stored = _stored_rows(store.read(before), known, columns)
-        candidates = candidates.unionByName(stored, allowMissingColumns=True)
-    after = store.write(
-        delivery.table, _merged(candidates, columns), columns=list(map(asdict, columns)), has_ids=delivery.has_ids
-    )
+    delivered = _delivered_rows(delivery, columns)
+    if before is None:
+        rows = _merged(delivered, columns)
+    else:
+        # Only the stored rows that the delivery names are merged, so a small load shuffles little.
+        stored, ids = _stored_rows(store.read(before), known, columns), delivered.select("id")
+        touched, untouched = (stored.join(ids, "id", how) for how in ("left_semi", "left_anti"))
+        rows = stack([_merged(stack([delivered, touched]), columns), untouched])
+    after = store.write(delivery.table, rows, columns=list(map(asdict, columns)), has_ids=delivery.has_ids)
     return LoadResult(delivery.table, delivery.record_count, after.row_count, [c.name for c in columns[len(known) :]])
 
 

@@ -9,7 +9,7 @@ from lorehouse.ingest.loader import LOAD_LOG, read_raw
 from lorehouse.operators.reshape import stack
 from lorehouse.sources.files import Folder
 from lorehouse.sources.store import TableStore
-from lorehouse.sources.tables import read_table, text_columns
+from lorehouse.sources.tables import JSON_COLUMNS, read_table, text_columns
 
 # The loaded tables that make up each raw table, with the columns that tell them apart.
 ORIGINS = {
@@ -38,9 +38,11 @@ def loaded_table(store: TableStore, name: str) -> DataFrame:
     """One raw table from what the loader stored. Endpoints that were never loaded add no rows."""
     columns = text_columns(name)
     fields = [FIELD_NAMES.get(column, column) for column in columns]
+    documents = JSON_COLUMNS.get(name, ())
+    texts = [field for field in fields if field not in documents]
 
     def part(table: str, tags: dict[str, str]) -> DataFrame:
-        rows = read_raw(store, table, *fields).select("id", *fields).toDF("id", *columns)
+        rows = read_raw(store, table, *texts, documents=documents).select("id", *fields).toDF("id", *columns)
         return rows.withColumns({column: F.lit(tag) for column, tag in tags.items()})
 
     return stack(part(table, tags) for table, tags in ORIGINS[name].items())

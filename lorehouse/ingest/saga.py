@@ -12,6 +12,7 @@ from lorehouse.ingest.records import field, is_nested, latest, plain_text, shape
 from lorehouse.operators.merge import upsert
 from lorehouse.sources.store import TableStore
 
+# The fields of a film that are stored as text, and those that are lists of links.
 FILM_TEXTS = ("title", "episode_id", "release_date", "url")
 FILM_LISTS = ("characters", "planets", "starships", "vehicles", "species")
 

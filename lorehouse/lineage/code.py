@@ -22,6 +22,7 @@ KEYWORDS_BY_WEIGHT = {
     3: ["flatten", "unnest", "pivot", "qualify", "partition by"],
 }
 
+# The parts of a direct reference: dotted or quoted names, or a template variable.
 _WORD = r"[\p{L}\p{N}_]"
 _NAME = rf"{_WORD}++(?:-{_WORD}++)?"
 _OPENING, _CLOSING = r"""['"`\[]""", r"""['"`\]]"""

@@ -14,6 +14,7 @@ from lorehouse.operators.ordering import ordered_lists
 from lorehouse.operators.reshape import findings, stack
 from lorehouse.sources.scratch import materialize
 
+# Paths are followed for this many edges, which is nine nodes.
 MAX_DISTANCE = 8
 
 

@@ -15,6 +15,7 @@ from lorehouse.sources.scratch import materialize
 from lorehouse.sources.store import TableStore
 from lorehouse.sources.tables import read_table
 
+# The layer that each start of a model's name stands for, and the folders that name a layer.
 LAYER_PREFIXES = {
     "base_": "base",
     "stg_": "staging",
@@ -24,6 +25,8 @@ LAYER_PREFIXES = {
     "rpt_": "other",
 }
 LAYER_FOLDERS = ("base", "staging", "intermediate", "marts")
+
+# The materializations that are computed on every read, and those that are kept as tables.
 UNSTORED = ("view", "ephemeral")
 STORED = ("table", "incremental")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.rules import first_match
 from lorehouse.functions.values import named
+from lorehouse.operators.reshape import stack
 
 
 def deduplicate(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
@@ -44,4 +45,6 @@ def upsert(target: DataFrame, source: DataFrame, key: str, compared: Sequence[st
     changes = [(~before(name).eqNullSafe(after(name)), "updated") for name in compared or incoming]
     action = first_match([(F.isnull("_old"), "inserted"), (F.isnull("_new"), "kept"), *changes], "unchanged")
     columns = [after(name).alias(name) for name in dict.fromkeys(stored + incoming)]
-    return old.join(new, key, "full").select(key, *columns, action.alias("action"))
+    # Unlike a full outer join, this leaves the target's rows where they are if the source is small.
+    paired = stack([old.join(new, key, "left"), new.join(old, key, "left_anti")])
+    return paired.select(key, *columns, action.alias("action"))

@@ -27,8 +27,12 @@ from lorehouse.sources.tables import inline_table
 
 log = logging.getLogger(__name__)
 
+# The folder, beside the tables, in which every run leaves its plan and its outcomes.
 RUN_LOG = "_runs"
 
+# Runs are numbered from 1, so keeping the tables from this run on keeps every table.
+KEEP_ALL = 0
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -80,13 +84,17 @@ def build_missing(
     spark: SparkSession, raw_dir: str, warehouse_dir: str, models: Iterable[Model] = MARTS
 ) -> list[Outcome]:
     """Like `build`, but every table that exists is kept, however old."""
-    return _run(TableStore(spark, warehouse_dir), str(raw_dir), models, keep_from=0)
+    return _run(TableStore(spark, warehouse_dir), str(raw_dir), models, keep_from=KEEP_ALL)
 
 
 def resume(spark: SparkSession, warehouse_dir: str) -> list[Outcome]:
-    """Finish the warehouse's last build. Tables that it completed are kept; older ones are not."""
+    """Finish the warehouse's last `build`. Tables that it completed are kept; older ones are not.
+
+    Runs of `build_missing` are passed over, since those are finished by simply running them again.
+    """
     store = TableStore(spark, warehouse_dir)
-    last = Versions(store.folder, RUN_LOG).latest_manifest()
+    runs = Versions(store.folder, RUN_LOG).manifests()
+    last = next((run for run in runs if run["keep_from"] != KEEP_ALL), None)
     if last is None:
         raise LookupError(f"no build was started in {warehouse_dir}")
     return _run(store, last["raw_dir"], models_named(last["models"]), last["keep_from"])

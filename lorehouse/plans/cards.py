@@ -19,6 +19,7 @@ KEYWORD_SEPARATOR = " - "
 # "gain" or "take" somewhere before "credit". Only the first of them is tried, to stay linear.
 EARNS_CREDITS = r"(?s)\A(?>.*?(?:gain|take)).*?credit"
 
+# Classes of a faction by its number of cards, and by the share of them that earn credits.
 FACTION_TIERS = [(">", 120, "Major"), (">", 70, "Standard"), (">", 20, "Minor")]
 ECONOMY_SHARES = [
     (">=", 0.2, "Strong Economy"),

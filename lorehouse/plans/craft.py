@@ -15,6 +15,7 @@ from lorehouse.plans.model import table, view
 from lorehouse.plans.saga_links import int_film_craft, with_film_count, with_films
 from lorehouse.plans.staging import CRAFT_KINDS, stg_craft
 
+# What each kind of craft is for, by its class and name.
 PURPOSES = {
     "starship": RuleList(
         [
@@ -39,6 +40,8 @@ PURPOSES = {
         default="Multipurpose",
     ),
 }
+
+# Size classes by length in metres. Starships have none.
 SIZES_BY_LENGTH = {
     "vehicle": RuleList(
         [
@@ -60,6 +63,7 @@ VEHICLE_PURPOSES = {
 }
 MILITARY_RATINGS = {"Very Large": 8, "Large": 7, "Medium": 6, "Small": 5}
 
+# A starship's score before bonuses, its cap, and the classes that earn the large size bonus.
 BASE_SCORE = 50.0
 TOP_SCORE = 100.0
 CAPITAL_SHIP_CLASSES = ("Dreadnought", "Battlecruiser")

@@ -31,9 +31,14 @@ NORMAL_DAMAGE = (1.0, "Normal effectiveness")
 
 # What a defender calls the attackers that have it on each list.
 DEFENCES = {"weaknesses": "double_damage_to", "resistances": "half_damage_to", "immunities": "no_damage_to"}
+
+# What each entry of a type's lists adds to its composite score.
 POINTS_PER_ENTRY = {"resistances": 5, "immunities": 10, "weaknesses": -5, "super_effective": 3}
 
+# Classes of a matchup by the creatures that it concerns.
 IMPORTANCE_BY_DEFENDERS = [(">", 60, "High"), (">", 30, "Medium")]
+
+# The name of each product of two multipliers, other than 1.
 COMBO_PRODUCTS = {"immune": 0, "double_resistant": 0.25, "resistant": 0.5, "weak": 2, "double_weak": 4}
 
 

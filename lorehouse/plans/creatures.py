@@ -17,6 +17,7 @@ from lorehouse.plans.model import table, view
 from lorehouse.plans.staging import BATTLE_STATS, stg_creatures, stg_moves
 from lorehouse.sources.scratch import materialize
 
+# Classes and evolution levels by a creature's stat total.
 STAT_CLASSES = [(">=", 580, "Elite"), (">=", 500, "Strong"), (">=", 420, "Average")]
 EVOLUTION_LEVELS = [("<", 350, 1), ("<", 470, 2)]
 TOP_EVOLUTION_LEVEL = 3
@@ -33,6 +34,7 @@ RARITIES = [
     (">=", 0.2, "Common"),
 ]
 
+# Classes of a move by the words in its effect text, and by its power.
 EFFECT_WORDS = {
     "Stat Boost": ["boost", "raise", "increase"],
     "Stat Reduction": ["lower", "decrease", "reduce"],

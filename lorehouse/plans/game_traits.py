@@ -18,6 +18,7 @@ from lorehouse.plans.labels import curated
 from lorehouse.plans.model import table
 from lorehouse.plans.staging import code_table, stg_cards, stg_lookups, stg_moves, stg_packs
 
+# Classes of a move by its accuracy in percent.
 ACCURACY_CLASSES = [
     ("<", 50, "Very Inaccurate"),
     ("<", 70, "Inaccurate"),
@@ -26,6 +27,8 @@ ACCURACY_CLASSES = [
     ("<", 100, "Very Accurate"),
     ("=", 100, "Perfect"),
 ]
+
+# A move's worth from 1 to 9, by its power and accuracy.
 COMPETITIVE_SCORES = RuleList(
     [
         (9, Compare("power", ">", 100), Compare("accuracy", ">=", 90)),
@@ -39,6 +42,8 @@ COMPETITIVE_SCORES = RuleList(
     ],
     default=1,
 )
+
+# How dashboards name the ways of learning a move.
 LEARN_METHODS = {
     "level-up": "Level Up",
     "machine": "TM/HM",
@@ -57,6 +62,7 @@ LIST_COUNTS = {
 }
 RELEVANCE_BY_MULTIPLIER = {2.0: "Moderate", 0.0: "Situational"}
 
+# Classes of a card by its popularity score, and by its type.
 POPULARITY_TIERS = [(">=", 80, "Meta Defining"), (">=", 60, "Staple"), (">=", 40, "Playable")]
 DECK_IMPACTS = [(">=", 75, "High Impact"), (">=", 50, "Medium Impact")]
 CARD_TIMINGS = {

@@ -31,6 +31,8 @@ from lorehouse.plans.staging import (
 from lorehouse.sources.files import read_settings
 
 LABEL_FILE_SETTING = "spark.lorehouse.curatedLabels"
+
+# The craft classes whose pilots count as trained by the military.
 WARSHIP_CLASSES = ("starfighter", "assault ship", "bomber", "interceptor", "cruiser")
 
 _TESTS = {"is": OneOf, "contains": Contains}

@@ -11,6 +11,7 @@ from lorehouse.ingest.raw_views import read_source
 from lorehouse.quality.runner import Check
 from lorehouse.sources.store import TableStore
 
+# The column in which a stored model carries its load time.
 LOADED_AT = "_loaded_at"
 
 Transform = Callable[..., DataFrame]
@@ -34,6 +35,16 @@ class Model:
     def __call__(self, *frames: DataFrame, **options) -> DataFrame:
         return self.transform(*frames, **options)
 
+    def description(self) -> dict[str, object]:
+        """What a data dictionary says about the model."""
+        return {
+            "model": self.name,
+            "stored": self.stored,
+            "key": list(self.key),
+            "inputs": [source if isinstance(source, str) else source.name for source in self.inputs],
+            "purpose": (self.transform.__doc__ or "").partition("\n")[0],
+        }
+
     def stored_inputs(self) -> list[Model]:
         """The stored models that this one reads, directly or through views."""
         found = []

@@ -24,10 +24,14 @@ from lorehouse.plans.saga_links import (
 from lorehouse.plans.staging import TRILOGIES, stg_films, stg_people, stg_planets, stg_species
 
 LINK_TYPES = ("character", "planet", "species", "starship", "vehicle")
+
+# Classes of a film by its number of characters.
 CAST_SIZES = [("<=", 10, "Small Cast"), ("<=", 25, "Medium Cast")]
 
 # The value of pi that the published densities use.
 DENSITY_PI = 3.14159
+
+# Classes of a planet by its diameter in km, and by the words in its climate.
 PLANET_SIZES = [(">", 15000, "Very Large"), (">", 10000, "Large"), (">", 5000, "Medium"), (">", 0, "Small")]
 CLIMATES = {
     "Temperate": ["temperate"],
@@ -38,6 +42,7 @@ CLIMATES = {
     "Swampy": ["murky", "swamp"],
 }
 
+# Classes of a species by its average height in cm, its lifespan in years and its number of films.
 SPECIES_SIZES = [(">", 200, "Tall"), (">=", 150, "Medium"), (">", 0, "Short")]
 LIFESPANS = [(">", 500, "Very Long-Lived"), (">", 150, "Long-Lived"), (">", 70, "Standard"), (">", 0, "Short-Lived")]
 IMPORTANCE_BY_FILMS = [(">=", 3, "Major"), ("=", 2, "Significant"), ("=", 1, "Featured")]

@@ -17,6 +17,7 @@ from lorehouse.plans.staging import CRAFT_KINDS, FILM_LISTS, stg_craft, stg_film
 from lorehouse.sources.scratch import materialize
 from lorehouse.sources.tables import inline_table
 
+# What a link repeats of its film.
 FILM_FACTS = ("film_id", "title", "episode_id", "release_date")
 
 # (character_id, species_id) pairs that the species' member lists leave out.
@@ -25,6 +26,7 @@ HAND_KEPT_SPECIES = ((1, 1), (2, 2), (3, 2), (4, 1))
 # Where a film without an episode number stands in story order.
 UNNUMBERED_EPISODE = 999
 
+# The kind of scene that a planet offers, by the words in its climate and terrain.
 SCENE_TYPES = RuleList(
     [
         ("Desert Scene", Contains("climate", ["arid", "desert"])),

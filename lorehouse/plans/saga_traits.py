@@ -37,10 +37,12 @@ from lorehouse.plans.staging import (
 NOTABLE_FILM_COUNT = 3
 TIERS_BY_FILMS = [(">", 2, "A"), (">", 1, "B")]
 
+# What the curated roles mean for the story and for a single film.
 LEAD_ROLE = "Protagonist/Antagonist"
 NARRATIVE_ROLES = {LEAD_ROLE: "Key Character", "Major": "Major Character"}
 SIGNIFICANCE = {LEAD_ROLE: "Crucial", "Major": "Significant", "Supporting": "Important"}
 
+# The era and the importance of each trilogy.
 ERAS = {"Prequel Trilogy": "Republic Era", "Original Trilogy": "Imperial Era", "Sequel Trilogy": "New Republic Era"}
 FILM_IMPORTANCE = {"Foundational": ["Original Trilogy"], "Main Saga": ["Prequel Trilogy", "Sequel Trilogy"]}
 
@@ -52,6 +54,7 @@ CRAFT_DUTIES = {
     "Capital Ship": ["battlecruiser", "cruiser", "dreadnought"],
 }
 
+# Classes by the words in a planet's terrain, and in a species' classification and designation.
 TERRAINS = {
     "Mountainous": ["mountain"],
     "Jungle": ["jungle"],
@@ -84,6 +87,7 @@ VEHICLE_TERRAINS = RuleList(
     default="Multi-terrain",
 )
 
+# A starship's role by the words in its class.
 STARSHIP_ROLES = {
     "Combat - Fighter": ["fighter", "interceptor"],
     "Combat - Capital Ship": ["destroyer", "cruiser", "battleship", "dreadnought"],
@@ -93,6 +97,8 @@ STARSHIP_ROLES = {
     "Cargo": ["freighter"],
     "Battle Station": ["station"],
 }
+
+# Classes of a starship by its drive rating, its cost in credits and its length in metres.
 DRIVE_CLASSES = [
     ("<=", 0.5, "Ultra Fast"),
     ("<=", 1, "Very Fast"),

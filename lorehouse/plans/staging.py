@@ -24,6 +24,7 @@ from lorehouse.operators.merge import deduplicate
 from lorehouse.plans.model import view
 from lorehouse.sources.tables import spread
 
+# The episodes of each trilogy.
 TRILOGIES = {"Prequel Trilogy": (1, 2, 3), "Original Trilogy": (4, 5, 6), "Sequel Trilogy": (7, 8, 9)}
 
 # What each of a film's id lists names.
@@ -35,6 +36,8 @@ FILM_LISTS = {
     "species": "species",
 }
 CRAFT_KINDS = ("starship", "vehicle")
+
+# The numeric columns of each raw table, and the lists in a creature type's damage relations.
 CRAFT_MEASURES = ("cost_in_credits", "length_m", "cargo_capacity", "passengers", "crew", "hyperdrive_rating", "mglt")
 PLANET_MEASURES = ("surface_water", "rotation_period", "orbital_period", "diameter", "population")
 BATTLE_STATS = ("hp", "attack", "defense", "special_attack", "special_defense", "speed")
@@ -238,13 +241,13 @@ def stg_moves(raw: DataFrame) -> DataFrame:
     """Moves, with their first English effect text."""
     effects = read_list("effect_entries", "struct<effect:string,language:struct<name:string>>")
     generation = F.regexp_extract(json_field("generation", "url"), r"(?s)\A.*generation/([0-9]+)/", 1)
-    return raw.select(
+    return raw.withColumn("generation", generation).select(
         F.col("id").alias("move_id"),
         F.col("name").alias("move_name"),
         *_numbers("power", "pp", "accuracy", "priority", "effect_chance"),
         json_field("move_type", "name").alias("move_type"),
         json_field("damage_class", "name").alias("damage_class"),
-        whole_number(generation).alias("generation_id"),
+        whole_number("generation").alias("generation_id"),
         first_where(effects, lambda entry: entry["language"]["name"] == "en")["effect"].alias("effect_text"),
     )
 

@@ -9,6 +9,7 @@ from lorehouse.functions.arithmetic import clamp, or_zero, safe_divide
 from lorehouse.functions.rules import first_match
 from lorehouse.operators.joins import lookup
 
+# Entities whose id is a multiple of this test the model instead of training it.
 HELD_OUT_EVERY = 5
 
 # e to this power, or to its negative, is still a positive and finite double.

@@ -40,6 +40,7 @@ KEYED_RAW_TABLES = (
     "raw_packs",
 )
 
+# What the marts rely on in the staged tables.
 STAGING_CHECKS = (
     Check("people_name", "stg_people", NotNull("name"), tags=["saga"]),
     Check("planet_water", "stg_planets", InRange("surface_water", highest=100), "warn", tags=["saga"]),
@@ -114,6 +115,7 @@ MART_CHECKS = (
     Check("subtype_sum", "dim_card_subtypes", Holds("card_count = corp_count + runner_count"), "warn", tags=["cards"]),
 )
 
+# The scheduled checks and their limits.
 OPERATIONAL_SEVERITIES = {"character_quality": "error", "height_limit": "error", "film_freshness": "warn"}
 HEIGHT_LIMIT_CM = 300
 FRESH_FOR_YEARS = 10

@@ -8,7 +8,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import quote, unquote
@@ -46,12 +46,15 @@ class Versions:
         """Mark a version as complete by giving it its manifest."""
         self._parent.create_json(f"{self._name}/{version}/{MANIFEST}", manifest)
 
-    def latest_manifest(self) -> dict[str, Any] | None:
-        """The manifest of the newest complete version, if there is one."""
+    def manifests(self) -> Iterator[dict[str, Any]]:
+        """The manifests of the complete versions, newest first."""
         for version in reversed(self.all()):
             if self._parent.exists(manifest := f"{self._name}/{version}/{MANIFEST}"):
-                return self._parent.read_json(manifest)
-        return None
+                yield self._parent.read_json(manifest)
+
+    def latest_manifest(self) -> dict[str, Any] | None:
+        """The manifest of the newest complete version, if there is one."""
+        return next(self.manifests(), None)
 
 
 @dataclass(frozen=True)

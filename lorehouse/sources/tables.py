@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+# The usual size of a Parquet row group, and the least stored size that is worth a task of its own.
 ROW_GROUP_BYTES = 128 * 2**20
 LEAST_BYTES_PER_TASK = 256 * 2**10
 
@@ -64,6 +65,17 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# The text columns of the raw tables that hold JSON.
+JSON_COLUMNS = {
+    "raw_species": ("people",),
+    "raw_films": ("characters", "planets", "starships", "vehicles", "species"),
+    "raw_craft": ("pilots", "films"),
+    "raw_creatures": ("types", "stats", "abilities", "moves", "species"),
+    "raw_moves": ("move_type", "damage_class", "generation", "effect_entries"),
+    "raw_items": ("category", "attributes", "sprites"),
+    "raw_lookups": ("damage_relations",),
+}
+
 
 def text_columns(name: str) -> list[str]:
     """The declared text columns of a table."""

@@ -23,6 +23,8 @@ def test_load_build_test_report_and_query(run, awkward_dir, tmp_path):
     assert '"table": "saga_people"' in run("load", table_path(awkward_dir, "api_responses"), raw)[1]
     assert '"status": "built"' in run("build", raw, warehouse, "--model", "dim_characters")[1]
     assert '"status": "kept"' in run("resume", warehouse)[1]
+    listed = {model["model"]: model for model in map(json.loads, run("models", warehouse)[1].splitlines())}
+    assert (listed["dim_characters"]["row_count"], listed["dim_films"]["row_count"]) == (4, None)
     code, printed = run("test", raw, tmp_path / "checks", "--warehouse", warehouse, "--table", "dim_characters")
     statuses = {result["check_name"]: result["status"] for result in map(json.loads, printed.splitlines())}
     assert code == 0

@@ -91,6 +91,7 @@ def test_resuming_keeps_the_finished_tables_and_replaces_older_ones(spark, awkwa
     assert rows_of(store.read(stopped.name)) == old_rows
 
     untouched = store.current(finished.name)
+    build.build_missing(spark, small_dir, store.folder.path, [stopped])
     assert statuses(build.resume(spark, store.folder.path)) == {finished.name: "kept", stopped.name: "built"}
     assert store.current(finished.name) == untouched
     assert_matches_sql(store.read(stopped.name).drop(LOADED_AT), expected_sql(stopped.name), small_dir)
