@@ -1,28 +1,51 @@
-"""The landing folder, where each delivered HTTP response is one row."""
+"""The landing folder, read as one row per delivered HTTP response."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lorehouse.sources.tables import SCHEMAS
 
-# Per layout of the landed files, Spark's format and its options. A `json` file holds one response
-# or an array of them and may span lines; a `jsonl` file holds one response per line.
+# Per layout of the landed files, Spark's format and its options.
 LAYOUTS = {
     "parquet": ("parquet", {}),
+    # A file holds one response or an array of them, and may span lines.
     "json": ("json", {"multiLine": "true", "mode": "FAILFAST"}),
+    # A file holds one response per line.
     "jsonl": ("json", {"mode": "FAILFAST"}),
+    # A file is just the body of a successful response: api_source=*/endpoint=*/kind=*/pull_no=*/<response_id>.json
+    "bodies": ("text", {"wholetext": "true"}),
 }
 
+_BODY_FILES = "value string, api_source string, endpoint string, kind string, pull_no int"
+
 
 def read_landing(spark: SparkSession, landing_dir: str, layout: str = "parquet") -> DataFrame:
     """All landed responses, read with their declared schema."""
-    file_format, options = LAYOUTS[layout]
-    return spark.read.load(str(landing_dir), file_format, SCHEMAS["api_responses"], **options)
+    return _load(spark.read, landing_dir, layout)
 
 
 def stream_landing(spark: SparkSession, landing_dir: str, files_per_batch: int, layout: str = "parquet") -> DataFrame:
     """The landed responses as a stream of new files."""
+    return _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), landing_dir, layout)
+
+
+def _load(reader: DataFrameReader | DataStreamReader, landing_dir: str, layout: str) -> DataFrame:
     file_format, options = LAYOUTS[layout]
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(str(landing_dir), file_format, SCHEMAS["api_responses"], **options)
+    if layout != "bodies":
+        return reader.load(str(landing_dir), file_format, SCHEMAS["api_responses"], **options)
+    file = F.col("_metadata")
+    return reader.load(str(landing_dir), file_format, _BODY_FILES, **options).select(
+        F.substring_index(file["file_name"], ".", 1).cast("bigint").alias("response_id"),
+        "api_source",
+        "endpoint",
+        "kind",
+        "pull_no",
+        file["file_path"].alias("url"),
+        file["file_modification_time"].alias("fetched_at"),
+        file["file_modification_time"].alias("landed_at"),
+        F.lit(200).alias("http_status"),
+        F.col("value").alias("body"),
+    )

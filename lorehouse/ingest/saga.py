@@ -36,8 +36,10 @@ def load_film_table(responses: DataFrame, store: TableStore, table: str = "films
 
 
 def merge_people(stored: DataFrame, responses: DataFrame, store: TableStore, table: str = "raw_people") -> DataFrame:
-    """Store `stored` with the latest landed record of each person merged in, and each row's `action`."""
-    stored = stored.drop("action")
+    """Store `stored` with the latest landed record of each person merged in.
+
+    Returns the new table with what happened to each row as `action`, which its readers do not see.
+    """
     before = store.current(table)
     fields = {name: name for name in stored.columns} | (before.notes["fields"] if before else {})
     merged = stored.withColumn("action", F.lit("kept"))
@@ -48,4 +50,6 @@ def merge_people(stored: DataFrame, responses: DataFrame, store: TableStore, tab
         people = delivery.records.select("id", *map(delivery.text, written))
         merged = upsert(stored, people, "id", compared=PERSON_FIELDS)
         fields = {column.name: column.field for column in columns}
-    return store.read(store.write(table, merged, fields=fields))
+    draft = store.draft(table, merged)
+    store.publish(draft.without("action"), fields=fields)
+    return store.read(draft)

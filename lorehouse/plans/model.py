@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +77,7 @@ class Frames:
     """The DataFrame of any raw table or model.
 
     With a store, stored models are read from it; without one, everything is computed from the raw tables.
+    Each is declared once, so all jobs of a build see the same files.
     """
 
     def __init__(self, spark: SparkSession, raw_dir: str, store: TableStore | None = None):
@@ -83,16 +85,20 @@ class Frames:
         self.raw_dir = raw_dir
         self.store = store
         self._known: dict[Model | str, DataFrame] = {}
+        self._lock = RLock()
 
     def __getitem__(self, source: Model | str) -> DataFrame:
-        if source not in self._known:
-            if isinstance(source, str):
-                self._known[source] = read_source(self.spark, self.raw_dir, source)
-            elif source.stored and self.store:
-                self._known[source] = self.store.read(source.name).drop(LOADED_AT)
-            else:
-                self._known[source] = self.compute(source)
-        return self._known[source]
+        with self._lock:
+            if source not in self._known:
+                self._known[source] = self._declare(source)
+            return self._known[source]
+
+    def _declare(self, source: Model | str) -> DataFrame:
+        if isinstance(source, str):
+            return read_source(self.spark, self.raw_dir, source)
+        if source.stored and self.store:
+            return self.store.read(source.name).drop(LOADED_AT)
+        return self.compute(source)
 
     def compute(self, model: Model) -> DataFrame:
         """Apply a model to its inputs."""

@@ -71,6 +71,11 @@ class Snapshot:
         """The rows that were written to all parts."""
         return sum(self.parts.values())
 
+    def without(self, column: str) -> Snapshot:
+        """The same files, read without one of their columns."""
+        kept = [entry for entry in StructType.fromJson(self.schema) if entry.name != column]
+        return replace(self, schema=StructType(kept).jsonValue())
+
 
 class TableStore:
     """Named tables under one root folder."""

@@ -11,9 +11,10 @@ import pytest
 
 from lorehouse.functions.keys import CODE_ID_RANGE
 from lorehouse.ingest import export, ids, inspection, loader, queries, saga
-from lorehouse.ingest.landing import read_landing
+from lorehouse.ingest.landing import read_landing, stream_landing
 from lorehouse.sources.store import TableStore
 from lorehouse.sources.tables import read_table
+from lorehouse.streaming.jobs import RawLoad
 from tests.awkward_rows import SAGA, TABLES, person, response, saga_entry
 from tests.support import frame, rows_of
 
@@ -112,7 +113,9 @@ def test_a_failed_load_leaves_the_table_as_it_was(spark, store, monkeypatch):
 def test_merging_twice_changes_no_value_and_keeps_all_columns(spark, store, awkward_dir):
     people, responses = (read_table(spark, awkward_dir, name) for name in ("raw_people", "api_responses"))
     once = saga.merge_people(people, responses, store)
-    twice = saga.merge_people(once, responses, store)
+    stored_once = store.read("raw_people")
+    twice = saga.merge_people(stored_once, responses, store)
+    assert rows_of(store.read("raw_people")) == rows_of(stored_once)
     assert {*people.columns, "guild"} <= set(once.columns)
     assert twice.columns == once.columns
     assert rows_of(twice.drop("action")) == rows_of(once.drop("action"))
@@ -132,6 +135,21 @@ def test_films_load_from_landed_json_files(spark, store, tmp_path, layout):
     assert rows_of(films) == [(7, None, "4", None, None, ["1", f"{SAGA}people/3/", "1"], [], [], [], [])]
 
 
+def test_bare_bodies_take_their_origin_from_their_path(spark, store, tmp_path):
+    for response_id, pull_no, title in ((5, 2, "New"), (9, 1, "Old")):
+        folder = tmp_path / "landing" / f"api_source=saga/endpoint=films/kind=data/pull_no={pull_no}"
+        folder.mkdir(parents=True)
+        (folder / f"{response_id}.json").write_text(json.dumps({"result": [saga_entry("7", title=title)]}, indent=2))
+    responses = read_landing(spark, str(tmp_path / "landing"), "bodies")
+    assert responses.dtypes == landed(spark, []).dtypes
+    assert rows_of(responses, "response_id", "endpoint", "pull_no") == [(5, "films", 2), (9, "films", 1)]
+    assert rows_of(saga.load_film_table(responses, store), "id", "title") == [(7, "New")]
+
+    streamed = RawLoad(TableStore(spark, str(tmp_path / "streamed")))
+    streamed.catch_up(stream_landing(spark, str(tmp_path / "landing"), files_per_batch=2, layout="bodies"))
+    assert rows_of(streamed.result()) == [("saga_films", 7, 2, 5, 2)]
+
+
 def test_triage_writes_each_response_once_to_one_of_two_folders(spark, store):
     sorted_out = inspection.triage(landed(spark, TABLES["api_responses"]), store)
     assert {Path(file).parent.name for file in sorted_out.inputFiles()} == {"verdict=accepted", "verdict=quarantine"}
