@@ -18,6 +18,7 @@ from lorehouse.ingest.landing import LAYOUTS, read_landing, stream_landing
 from lorehouse.ingest.raw_views import read_source
 from lorehouse.lineage import audit, scorecard
 from lorehouse.lineage.graph import read_nodes
+from lorehouse.lineage.settings import Layers, Thresholds
 from lorehouse.plans import build
 from lorehouse.plans.catalog import MARTS, MODELS, TRAITS, models_named
 from lorehouse.plans.model import Frames
@@ -120,10 +121,12 @@ def run_reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit the model graph in the raw folder's lineage_nodes table."""
-    thresholds = audit.Thresholds(too_many_joins=args.too_many_joins)
+    settings = json.loads(read_text(spark, args.settings)) if args.settings else {}
+    nodes = read_nodes(spark, args.raw, Layers(**settings.get("layers", {})))
+    thresholds = Thresholds(**settings.get("thresholds", {}))
     exemptions = audit.read_exemptions(spark, args.exceptions)
     apply_rules = scorecard.all_findings if args.all_rules else audit.run_audit
-    found = apply_rules(read_nodes(spark, args.raw), TableStore(spark, args.output), exemptions, thresholds)
+    found = apply_rules(nodes, TableStore(spark, args.output), exemptions, thresholds)
     found.groupBy("rule_name").count().show(truncate=False)
 
 
@@ -194,7 +197,7 @@ def parser() -> argparse.ArgumentParser:
     options = command(run_audit, "raw", "output")
     options.add_argument("--exceptions", help="CSV file of rule, column and pattern")
     options.add_argument("--all-rules", action="store_true", help="also check edges, paths, tests, folders and code")
-    options.add_argument("--too-many-joins", type=int, default=audit.Thresholds.too_many_joins)
+    options.add_argument("--settings", help="JSON file with the team's own layers and thresholds")
 
     options = command(run_stream, "landing", "output")
     options.add_argument("job", choices=STREAMS)

@@ -62,7 +62,7 @@ def slug_name(name: str) -> str:
     return result
 
 
-def readable_amount(amount: Column, currency: str) -> Column:
+def readable_amount(amount: Column, measure: str) -> Column:
     """A fixed-point amount in the largest unit it reaches, like `1,250.00 billion credits`."""
     whole = F.floor(amount).cast("decimal(20,0)")
     spelled = [
@@ -73,4 +73,4 @@ def readable_amount(amount: Column, currency: str) -> Column:
         for power, unit in _AMOUNT_UNITS
     ]
     number = F.coalesce(*spelled, F.format_number(F.round(amount, 0), 0))
-    return F.coalesce(F.concat(number, F.lit(f" {currency}")), F.lit("unknown"))
+    return F.coalesce(F.concat(number, F.lit(f" {measure}")), F.lit("unknown"))

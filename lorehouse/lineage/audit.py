@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.values import is_true
 from lorehouse.lineage.graph import is_a, store_graph
+from lorehouse.lineage.settings import Thresholds
 from lorehouse.operators.reshape import stack
 from lorehouse.quality.runner import CheckResult, report, write_summary
 from lorehouse.session import run_concurrently
@@ -17,15 +18,6 @@ from lorehouse.sources.files import read_settings
 from lorehouse.sources.store import Snapshot, TableStore
 
 
-@dataclass(frozen=True)
-class Thresholds:
-    """The least number of neighbours that makes a finding."""
-
-    source_fanout: int = 2
-    multiple_sources_joined: int = 2
-    too_many_joins: int = 7
-
-
 @dataclass(frozen=True)
 class Exemption:
     """Findings of `rule` whose `column` is LIKE `pattern` are accepted."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.arithmetic import percentage, rounded_ratio
 from lorehouse.functions.values import is_true
-from lorehouse.lineage.dependencies import MAX_DISTANCE
 from lorehouse.lineage.graph import has_text, is_a
+from lorehouse.lineage.settings import MAX_DISTANCE
 from lorehouse.operators.graph import marked_ancestors
 from lorehouse.operators.ordering import ordered_lists
 from lorehouse.operators.reshape import findings, stack, union_tables, unnest

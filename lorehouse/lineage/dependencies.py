@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from lorehouse.functions.arithmetic import or_zero
 from lorehouse.functions.values import is_true
 from lorehouse.lineage.graph import STORED, UNSTORED, is_a, numbered_graph
+from lorehouse.lineage.settings import MAX_DISTANCE, Thresholds
 from lorehouse.operators.graph import build_levels, shortest_distances, simple_paths
 from lorehouse.operators.joins import lookup
 from lorehouse.operators.ordering import ordered_lists
 from lorehouse.operators.reshape import findings, stack
 from lorehouse.sources.scratch import materialize
 
-# Paths are followed for this many edges, which is nine nodes.
-MAX_DISTANCE = 8
-
 
 def _from_unstored_parent() -> Column:
     return is_true(F.col("parent_materialization").isin(*UNSTORED))
@@ -32,7 +30,9 @@ def all_paths(nodes: DataFrame, edges: DataFrame, max_distance: int = MAX_DISTAN
     return stack([walked, nodes.filter(~is_a("test")).select(*itself, F.lit(0).alias("distance"))])
 
 
-def view_chains(nodes: DataFrame, edges: DataFrame, threshold: int = 5, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def view_chains(
+    nodes: DataFrame, edges: DataFrame, threshold: int = Thresholds.view_chain, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """The models at the end of `threshold` or more unstored nodes in a row, with where the chains start."""
     chains = simple_paths(edges.filter(_from_unstored_parent()).select("parent_id", "child_id"), max_distance)
     return (
@@ -72,7 +72,7 @@ def impact(nodes: DataFrame) -> DataFrame:
     return origins.join(downstream, "node_no", "left").drop("node_no").fillna(0)
 
 
-def leaf_fanout(edges: DataFrame, threshold: int = 3) -> DataFrame:
+def leaf_fanout(edges: DataFrame, threshold: int = Thresholds.leaf_fanout) -> DataFrame:
     """The nodes that feed at least `threshold` models which nothing reads, and those models."""
     parents = edges.select(F.col("parent_id").alias("child_id")).distinct()
     leaves = lookup(edges.filter(F.col("child_type") == "model"), parents, "child_id", how="left_anti")

@@ -10,22 +10,12 @@ from pyspark.sql import functions as F
 from lorehouse.functions.keys import surrogate_key
 from lorehouse.functions.rules import first_match
 from lorehouse.functions.values import is_true
+from lorehouse.lineage.settings import Layers
 from lorehouse.operators.reshape import unnest
 from lorehouse.sources.scratch import materialize
 from lorehouse.sources.store import TableStore
 from lorehouse.sources.tables import read_table
 
-# The layer that each start of a model's name stands for, and the folders that name a layer.
-LAYER_PREFIXES = {
-    "base_": "base",
-    "stg_": "staging",
-    "int_": "intermediate",
-    "fct_": "marts",
-    "dim_": "marts",
-    "rpt_": "other",
-}
-LAYER_FOLDERS = ("base", "staging", "intermediate", "marts")
-
 # The materializations that are computed on every read, and those that are kept as tables.
 UNSTORED = ("view", "ephemeral")
 STORED = ("table", "incremental")
@@ -50,25 +40,30 @@ def has_text(text: Column | str) -> Column:
     return is_true(F.length(text) > 0)
 
 
-def active_nodes(resources: DataFrame) -> DataFrame:
+def _folder_layer(path: Column, folders: Mapping[str, str]) -> Column:
+    """The layer of the folder that first occurs furthest right in the path."""
+    places = {folder: F.nullif(F.instr(path, f"/{folder}/"), F.lit(0)) for folder in folders}
+    deepest = F.array_max(F.array(*places.values()))
+    return first_match((places[folder] == deepest, layer) for folder, layer in folders.items()).cast("string")
+
+
+def active_nodes(resources: DataFrame, layers: Layers | None = None) -> DataFrame:
     """The resources that are not disabled, with their full name, place, layer and, for tests, subject."""
+    layers = layers or Layers()
     name, path = F.col("name"), F.col("file_path")
     full_names = [
         (is_a("source"), F.concat("source_name", F.lit("."), name)),
         (has_text("model_version"), F.concat(name, F.lit(".v"), "model_version")),
     ]
     file_name = F.substring_index(path, "/", -1)
-    prefix_layer = first_match((name.startswith(prefix), layer) for prefix, layer in LAYER_PREFIXES.items())
-    deepest = F.greatest(
-        *[F.struct(F.instr(path, f"/{layer}/").alias("at"), F.lit(layer).alias("layer")) for layer in LAYER_FOLDERS]
-    )
+    prefix_layer = first_match((name.startswith(prefix), layer) for prefix, layer in layers.prefixes.items())
     placed = resources.filter(F.coalesce("is_enabled", F.lit(True))).withColumns(
         {
             "resource_name": first_match(full_names, name),
             "directory_path": F.left(path, F.length(path) - F.length(file_name)),
             "file_name": file_name,
             "prefix_layer": F.when(is_a("model"), prefix_layer),
-            "folder_layer": F.when(is_a("model") & (deepest["at"] > 0), deepest["layer"]),
+            "folder_layer": F.when(is_a("model"), _folder_layer(path, layers.folders)),
             "is_described": has_text("description"),
             "subject_id": F.when(is_a("test"), F.try_element_at("depends_on", F.lit(-1))),
         }
@@ -88,9 +83,9 @@ def direct_edges(nodes: DataFrame, end_columns: Mapping[str, str] = END_COLUMNS)
     return others.join(buildable.select(as_end("parent")), "parent_id")
 
 
-def read_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_nodes(spark: SparkSession, data_dir: str, layers: Layers | None = None) -> DataFrame:
     """The active nodes of the folder's `lineage_nodes` table."""
-    return active_nodes(read_table(spark, data_dir, "lineage_nodes"))
+    return active_nodes(read_table(spark, data_dir, "lineage_nodes"), layers)
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

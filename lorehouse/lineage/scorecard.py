@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.lineage import code, conventions, dependencies
-from lorehouse.lineage.audit import Exemption, Thresholds, node_rules, without_exempt
+from lorehouse.lineage.audit import Exemption, node_rules, without_exempt
 from lorehouse.lineage.graph import store_graph
+from lorehouse.lineage.settings import Thresholds
 from lorehouse.operators.joins import lookup
 from lorehouse.operators.reshape import findings, stack
 from lorehouse.quality.findings import repeated_values
@@ -20,9 +21,10 @@ def all_findings(
     nodes: DataFrame, store: TableStore, exemptions: Sequence[Exemption] = (), thresholds: Thresholds | None = None
 ) -> DataFrame:
     """Store and return one row per rule and node that breaks it. A faulty dependency counts against its child."""
+    thresholds = thresholds or Thresholds()
     counted = store_graph(nodes, store)
     edges = store.read("edges")
-    conditions = {rule: broken for rule, (broken, _) in node_rules(thresholds or Thresholds()).items()}
+    conditions = {rule: broken for rule, (broken, _) in node_rules(thresholds).items()}
     sources = conventions.source_locations(nodes)
     duplicates = lookup(sources, repeated_values(sources, "source_location"), "source_location", how="left_semi")
 
@@ -36,9 +38,9 @@ def all_findings(
         dependencies.edge_violations(edges).withColumnRenamed("child_id", "unique_id"),
         breaking("duplicate_source", duplicates),
         breaking("hard_coded_reference", code.hard_coded_references(nodes)),
-        breaking("leaf_fanout", dependencies.leaf_fanout(edges), "parent_id"),
+        breaking("leaf_fanout", dependencies.leaf_fanout(edges, thresholds.leaf_fanout), "parent_id"),
         breaking("rejoined_parent", dependencies.rejoins(edges), "child_id"),
-        breaking("long_view_chain", dependencies.view_chains(counted, edges), "child_id"),
+        breaking("long_view_chain", dependencies.view_chains(counted, edges, thresholds.view_chain), "child_id"),
     ]
     flagged = stack(rows.select("rule_name", "unique_id") for rows in found).distinct()
     described = flagged.join(counted.select("unique_id", "resource_type", "package_name", "file_path"), "unique_id")

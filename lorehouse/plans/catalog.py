@@ -67,6 +67,7 @@ TRAITS = (
     saga_traits.dim_species_traits,
     saga_traits.dim_vehicle_traits,
     saga_traits.fact_starship_profiles,
+    saga_traits.dim_craft_manifests,
     game_traits.fact_move_ratings,
     game_traits.bridge_move_learning,
     game_traits.dim_ability_traits,

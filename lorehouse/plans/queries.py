@@ -326,6 +326,11 @@ def fact_starship_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_raw(saga_traits.fact_starship_profiles, spark, data_dir)
 
 
+def dim_craft_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each craft's pilots by name, its supplies and its cargo in readable units."""
+    return from_raw(saga_traits.dim_craft_manifests, spark, data_dir)
+
+
 def fact_move_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves' accuracy class, competitive score and rarity."""
     return from_raw(game_traits.fact_move_ratings, spark, data_dir)

@@ -176,7 +176,7 @@ def bridge_craft_pilots(
 ) -> DataFrame:
     """One row per craft and pilot, with their films and how versatile the pilot is."""
     pilot_films = cast.select(F.col("people_id").alias("pilot_id"), "film_id")
-    craft_films = film_craft.select("craft_id", "film_id")
+    craft_films = materialize(film_craft.select("craft_id", "film_id"))
     flown = unnest(craft, "pilot_ids", "pilot_id", "craft_id", "kind", "craft_class")
     persons = people.select(F.col("people_id").alias("pilot_id"), F.col("name").alias("pilot_name"), "homeworld_id")
     pilots = (

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from lorehouse.functions.arithmetic import or_zero, safe_add, safe_divide
 from lorehouse.functions.keys import surrogate_key
 from lorehouse.functions.rules import Contains, RuleList, by_band, by_keyword, by_value, translate
+from lorehouse.functions.text import null_if_placeholder, readable_amount
 from lorehouse.functions.values import decimal_number
 from lorehouse.operators.joins import lookup
+from lorehouse.operators.ordering import ordered_lists
 from lorehouse.operators.reshape import pivot, unnest
 from lorehouse.plans.craft import of_kind
 from lorehouse.plans.labels import curated, is_warship
@@ -297,3 +299,18 @@ def fact_starship_profiles(craft: DataFrame) -> DataFrame:
         "affiliation",
         (F.col("renown") == "Iconic").alias("is_iconic"),
     )
+
+
+@table(stg_craft, stg_people, key=["craft_id"])
+def dim_craft_manifests(craft: DataFrame, people: DataFrame) -> DataFrame:
+    """One row per craft, with its pilots by name and what it carries, in readable form."""
+    pilots = unnest(craft, "pilot_ids", "people_id", "craft_id").join(people.select("people_id", "name"), "people_id")
+    crews = ordered_lists(pilots, "craft_id", "name", name="pilot_names", size="known_pilots")
+    return craft.join(crews, "craft_id", "left").select(
+        "craft_id",
+        "kind",
+        or_zero("known_pilots").alias("pilot_count"),
+        F.coalesce("pilot_names", F.lit("None")).alias("pilot_names"),
+        null_if_placeholder("consumables").alias("consumables"),
+        readable_amount(F.col("exact_cargo"), "kg").alias("cargo_formatted"),
+    )

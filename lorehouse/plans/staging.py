@@ -146,6 +146,7 @@ def stg_craft(raw: DataFrame) -> DataFrame:
             **{name: decimal_number(name) for name in CRAFT_MEASURES},
             **{name: read_list(name) for name in ("pilots", "films")},
             "exact_cost": exact_decimal("cost_in_credits"),
+            "exact_cargo": exact_decimal("cargo_capacity"),
         }
     )
     return parsed.select(
@@ -160,6 +161,7 @@ def stg_craft(raw: DataFrame) -> DataFrame:
         linked_ids("pilots").alias("pilot_ids"),
         linked_ids("films").alias("film_ids"),
         "exact_cost",
+        "exact_cargo",
         "model",
         "manufacturer",
         "craft_class",

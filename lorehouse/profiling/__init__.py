@@ -1 +1 @@
-"""Cheap estimates over large tables, and the fit of weight to height."""
+"""Profiles of raw columns, cheap estimates over large tables, and the fit of weight to height."""

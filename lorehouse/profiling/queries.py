@@ -1,4 +1,4 @@
-"""The estimating jobs over the raw tables in `data_dir`."""
+"""The profiling and estimating jobs over the raw tables in `data_dir`."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from lorehouse.plans.model import Frames, from_raw
 from lorehouse.plans.saga_links import int_film_characters
 from lorehouse.plans.staging import stg_films, stg_species
 from lorehouse.plans.wide import entity_sizes
-from lorehouse.profiling import sketches, weights
+from lorehouse.profiling import readings, sketches, weights
 from lorehouse.reports.definitions import size_values
 from lorehouse.sources.store import scratch_store
-from lorehouse.sources.tables import read_table, text_columns
+from lorehouse.sources.tables import KEYED_RAW_TABLES, read_table, spread, text_columns
 
 CLASS_PERCENTS = (20, 40, 60, 80, 95)
 
@@ -21,6 +21,11 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.column_profile(read_table(spark, data_dir, "raw_people"), text_columns("raw_people"))
 
 
+def suggest_staging_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each column of the raw tables should be staged as, and whether it can be tested for nulls."""
+    return readings.suggested_types({name: spread(read_table(spark, data_dir, name)) for name in KEYED_RAW_TABLES})
+
+
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heights and weights at which each universe's percentile classes begin."""
     sizes = size_values(from_raw(entity_sizes, spark, data_dir))

@@ -27,18 +27,7 @@ from lorehouse.quality.rules import (
 )
 from lorehouse.quality.runner import Check, CheckResult, report, run_checks, write_summary
 from lorehouse.sources.scratch import materialize_measured
-
-KEYED_RAW_TABLES = (
-    "raw_people",
-    "raw_planets",
-    "raw_species",
-    "raw_films",
-    "raw_craft",
-    "raw_creatures",
-    "raw_moves",
-    "raw_cards",
-    "raw_packs",
-)
+from lorehouse.sources.tables import KEYED_RAW_TABLES
 
 # What the marts rely on in the staged tables.
 STAGING_CHECKS = (

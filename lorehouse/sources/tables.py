@@ -65,6 +65,19 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# The raw tables that every warehouse has, with one row per id.
+KEYED_RAW_TABLES = (
+    "raw_people",
+    "raw_planets",
+    "raw_species",
+    "raw_films",
+    "raw_craft",
+    "raw_creatures",
+    "raw_moves",
+    "raw_cards",
+    "raw_packs",
+)
+
 # The text columns of the raw tables that hold JSON.
 JSON_COLUMNS = {
     "raw_species": ("people",),

@@ -52,7 +52,11 @@ def test_triage_export_audit_and_stream(run, awkward_dir, tmp_path):
     shutil.copy(table_path(awkward_dir, "api_responses"), landing)
     assert "bad_json" in run("triage", landing, tmp_path / "triage")[1]
     assert run("export", landing, tmp_path / "csv") == (0, f"{tmp_path}/csv/cards/v00000001\n")
-    assert "root_model" not in run("audit", awkward_dir, tmp_path / "audit")[1]
+    (tmp_path / "audit.json").write_text(json.dumps({"thresholds": {"too_many_joins": 10}}))
+    _, printed = run("audit", awkward_dir, tmp_path / "audit", "--settings", tmp_path / "audit.json")
+    assert "source_fanout" in printed
+    assert "root_model" not in printed
+    assert "too_many_joins" not in printed
     assert run("stream", landing, tmp_path / "live", "character_checks", "--raw", awkward_dir)[0] == 0
     assert (tmp_path / "live" / "quarantined_characters").is_dir()
 

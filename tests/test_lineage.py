@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from lorehouse.lineage import audit, code, conventions, scorecard
 from lorehouse.lineage.graph import active_nodes, read_nodes
+from lorehouse.lineage.settings import Layers, Thresholds
 from tests.awkward_rows import node
 from tests.support import frame, rows_of
 
@@ -12,9 +13,9 @@ def test_thresholds_and_exceptions_shape_the_stored_findings(spark, awkward_dir,
     file = tmp_path / "exceptions.csv"
     file.write_text("rule,column,pattern\nundocumented,package_name,%\nsource_without_freshness,file_path,models/%\n")
     exemptions = audit.read_exemptions(spark, str(file))
-    audit.run_audit(read_nodes(spark, awkward_dir), store, exemptions, audit.Thresholds(too_many_joins=10))
+    audit.run_audit(read_nodes(spark, awkward_dir), store, exemptions, Thresholds(too_many_joins=10))
 
-    rules = audit.node_rules(audit.Thresholds())
+    rules = audit.node_rules(Thresholds())
     assert store.tables() == sorted(["edges", "nodes", *[f"findings_{rule}" for rule in rules]])
     assert rows_of(store.read("findings_too_many_joins")) == rows_of(store.read("findings_undocumented")) == []
     assert rows_of(store.read("findings_source_without_freshness"), "unique_id") == [("source.q.b",)]
@@ -33,6 +34,17 @@ def test_exceptions_apply_to_rules_about_edges_and_code_too(spark, awkward_dir,
     assert ("staging_on_downstream", "model.p.stg_c") in found
 
 
+def test_a_team_can_name_its_layers_differently(spark):
+    resources = [
+        node("model.p.fact_a", file_path="m/bronze/a.sql"),
+        node("model.p.stg_b", file_path="m/gold/bronze/gold/b.sql"),
+        node("model.p.c", file_path="m/marts/c.sql"),
+    ]
+    layers = Layers(prefixes={"fact_": "marts"}, folders={"bronze": "staging", "gold": "marts"})
+    nodes = active_nodes(frame(spark, resources, "lineage_nodes"), layers)
+    assert rows_of(nodes, "name", "layer") == [("c", "other"), ("fact_a", "marts"), ("stg_b", "staging")]
+
+
 def test_coverage_warns_only_below_its_target(spark, awkward_dir, caplog):
     conventions.checked_coverage(read_nodes(spark, awkward_dir), target_pct=1)
     assert "coverage" not in caplog.text
