@@ -19,6 +19,7 @@ from lorehouse.ingest.raw_views import read_source
 from lorehouse.lineage import audit, scorecard
 from lorehouse.lineage.graph import read_nodes
 from lorehouse.lineage.settings import Layers, Thresholds
+from lorehouse.operators.constants import small_result
 from lorehouse.plans import build
 from lorehouse.plans.catalog import MARTS, MODELS, TRAITS, models_named
 from lorehouse.plans.model import Frames
@@ -59,10 +60,15 @@ def _print(results: Iterable) -> None:
         print(json.dumps(asdict(result)))
 
 
+def _print_counts(rows: DataFrame, *labels: str) -> None:
+    for row in sorted(small_result(rows.groupBy(*labels).count())):
+        print(json.dumps(row.asDict()))
+
+
 def run_triage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sort landed responses into accepted and quarantined ones."""
     sorted_out = inspection.triage(read_landing(spark, args.landing, args.layout), TableStore(spark, args.output))
-    sorted_out.groupBy("verdict", "outcome").count().show()
+    _print_counts(sorted_out, "verdict", "outcome")
 
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,7 +133,7 @@ def run_audit(spark: SparkSession, args: argparse.Namespace) -> None:
     exemptions = audit.read_exemptions(spark, args.exceptions)
     apply_rules = scorecard.all_findings if args.all_rules else audit.run_audit
     found = apply_rules(nodes, TableStore(spark, args.output), exemptions, thresholds)
-    found.groupBy("rule_name").count().show(truncate=False)
+    _print_counts(found, "rule_name")
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lorehouse.functions.documents import json_string
 from lorehouse.functions.keys import code_id
 from lorehouse.functions.links import API_ROOTS, shorten_link, shorten_listed_links
+from lorehouse.functions.rules import first_match
 from lorehouse.ingest.ids import with_position_ids
 from lorehouse.ingest.records import is_nested, latest, plain_text, shaped_records, table_name
 from lorehouse.operators.constants import small_result
@@ -21,8 +22,8 @@ from lorehouse.sources.tables import spread
 # The source whose records get generated ids when they lack a numeric one.
 GENERATED_ID_SOURCE = "cards"
 
-# The (source, field) pairs that hold a record's own address, which is kept whole.
-OWN_ADDRESSES = {("saga", "url")}
+# The field in which a source gives a record's own address, which is kept whole.
+OWN_ADDRESS_FIELDS = {"saga": "url"}
 
 # `_id_origin` is null for an id that the source gave. A generated id keeps what it was made from,
 # so that it cannot displace a real id and two colliding codes both stay.
@@ -53,30 +54,31 @@ class Delivery:
     columns: list[RawColumn]
     has_ids: bool
 
-    def keyed_records(self) -> DataFrame:
-        """The records, numbered by position if they came without any id."""
-        if self.has_ids:
-            return self.records
-        return with_position_ids(self.records).withColumn("_id_origin", F.lit("position"))
-
-    def text(self, column: RawColumn) -> Column:
-        """A column's value as text, with links into the source's API shortened to ids."""
-        return self._text(column.field).alias(column.name)
-
-    def stored_value(self, column: RawColumn) -> Column:
-        """`text`, except that a JSON column spells plain values as JSON strings."""
-        text = self._text(column.field)
-        if column.is_json:
-            text = F.when(is_nested(F.col("fields")[column.field]), text).otherwise(json_string(text))
-        return text.alias(column.name)
-
-    def _text(self, field: str) -> Column:
-        value = F.col("fields")[field]
+    def rows(self, columns: Sequence[RawColumn], *extra: Column, quote_json: bool = False) -> DataFrame:
+        """Each record's key, the columns as text with links shortened to ids, and anything `extra`.
+
+        Records that came without any id are numbered by position. With `quote_json`, a JSON column
+        spells a plain value as a JSON string.
+        """
+        quoted_fields = [column.field for column in columns if column.is_json and quote_json]
+
+        def spelled(field: Column, value: Column) -> Column:
+            text = self._with_short_links(field, value)
+            return F.when(~is_nested(value) & field.isin(quoted_fields), json_string(text)).otherwise(text)
+
+        records = self.records
+        if not self.has_ids:
+            records = with_position_ids(records).withColumn("_id_origin", F.lit("position"))
+        values = [F.col("fields")[column.field].alias(column.name) for column in columns]
+        return records.withColumn("fields", F.transform_values("fields", spelled)).select(*ROW_KEY, *values, *extra)
+
+    def _with_short_links(self, field: Column, value: Column) -> Column:
         text = plain_text(value)
-        if self.source not in API_ROOTS or (self.source, field) in OWN_ADDRESSES:
+        if self.source not in API_ROOTS:
             return text
-        listed = F.when(is_nested(value), shorten_listed_links(text, self.source))
-        return listed.otherwise(shorten_link(text, self.source))
+        stays = ~value.contains(API_ROOTS[self.source]) | (field == OWN_ADDRESS_FIELDS.get(self.source))
+        cases = [(stays, text), (is_nested(value), shorten_listed_links(text, self.source))]
+        return first_match(cases, shorten_link(text, self.source))
 
 
 def deliveries(responses: DataFrame, source: str | None = None, per_pull: bool = True) -> list[Delivery]:

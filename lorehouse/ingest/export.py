@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lorehouse.functions.values import named
 from lorehouse.ingest.deliveries import ROW_KEY, Delivery, deliveries
-from lorehouse.ingest.records import latest
+from lorehouse.operators.merge import deduplicate
 from lorehouse.session import run_concurrently
 from lorehouse.sources.files import Folder
 from lorehouse.sources.store import Versions
@@ -40,9 +40,11 @@ def export_source(responses: DataFrame, source: str, export_dir: str) -> str:
 
     def write(delivery: Delivery) -> tuple[str, dict[str, str]]:
         names = {column.field: column.name for column in delivery.columns}
-        # Positions start anew in every pull, so such ids repeat until the latest is chosen.
-        records = delivery.records if delivery.has_ids else latest(delivery.keyed_records(), *ROW_KEY)
-        rows = records.select("id", *map(delivery.text, delivery.columns), "_id_origin")
+        rows = delivery.rows(delivery.columns, F.col("pull_no").alias("_pulls"))
+        if not delivery.has_ids:
+            # Positions start anew in every pull, so the highest pull that has each one is still to be chosen.
+            rows = deduplicate(rows, ROW_KEY, [F.desc("_pulls")])
+        rows = rows.select("id", *map(named, names.values()), "_id_origin")
         rows.write.options(**CSV_OPTIONS).csv(_folder(exports, version, delivery.table))
         return delivery.table, names
 

@@ -109,7 +109,8 @@ def _load(delivery: Delivery, store: TableStore) -> LoadResult:
         return LoadResult(delivery.table, 0, before.row_count, [])
     known = _columns_of(before)
     columns = grown(known, delivery.columns)
-    delivered = _delivered_rows(delivery, columns)
+    history = F.array(F.struct("pull_no", "response_id", "place")).alias("_pulls")
+    delivered = delivery.rows(columns, history, quote_json=True)
     if before is None:
         rows = _merged(delivered, columns)
     else:
@@ -121,12 +122,6 @@ def _load(delivery: Delivery, store: TableStore) -> LoadResult:
     return LoadResult(delivery.table, delivery.record_count, after.row_count, [c.name for c in columns[len(known) :]])
 
 
-def _delivered_rows(delivery: Delivery, columns: list[RawColumn]) -> DataFrame:
-    """The delivery's records in the shape of the stored table."""
-    history = F.array(F.struct("pull_no", "response_id", "place"))
-    return delivery.keyed_records().select(*ROW_KEY, *map(delivery.stored_value, columns), history.alias("_pulls"))
-
-
 def _last_writer(pulls: Iterable[int]) -> Column:
     """The row's latest record among the given pulls."""
     return F.try_element_at(F.filter("_pulls", lambda entry: entry["pull_no"].isin(*pulls)), F.lit(-1))

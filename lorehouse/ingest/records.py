@@ -20,7 +20,7 @@ _FIELDS = "map<string,string>"
 # string values that start with a bracket get a Unicode noncharacter in front before the body is parsed.
 _TAG = chr(0xFDD0)
 _BRACKET_STARTS = ('"[', '"{', r'"\u00')
-_BRACKET_STRING = r'"(?=[\[{]|\\u00[57][bB])(?!(?:[^"\\]++|\\.)*+"\s*:)'
+_BRACKET_STRING = r'(?<!\\)"(?=[\[{]|\\u00[57][bB])(?!(?:[^"\\]++|\\.)*+"\s*:)'
 _TAGGED = rf'(?<=\A|"){_TAG}(?=[\[{{])'
 
 

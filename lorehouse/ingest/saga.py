@@ -47,7 +47,7 @@ def merge_people(stored: DataFrame, responses: DataFrame, store: TableStore, tab
         known = [RawColumn(source, name, False, []) for name, source in fields.items()]
         columns = grown(known, delivery.columns, reserved=["action"])
         written = [column for column in columns if column.pulls or column.field in PERSON_FIELDS]
-        people = delivery.records.select("id", *map(delivery.text, written))
+        people = delivery.rows(written).drop("_id_origin")
         merged = upsert(stored, people, "id", compared=PERSON_FIELDS)
         fields = {column.name: column.field for column in columns}
     draft = store.draft(table, merged)

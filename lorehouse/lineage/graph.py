@@ -42,9 +42,13 @@ def has_text(text: Column | str) -> Column:
 
 def _folder_layer(path: Column, folders: Mapping[str, str]) -> Column:
     """The layer of the folder that first occurs furthest right in the path."""
-    places = {folder: F.nullif(F.instr(path, f"/{folder}/"), F.lit(0)) for folder in folders}
-    deepest = F.array_max(F.array(*places.values()))
-    return first_match((places[folder] == deepest, layer) for folder, layer in folders.items()).cast("string")
+
+    def found(at: Column, layer: str | None) -> Column:
+        return F.struct(at.alias("at"), F.lit(layer).cast("string").alias("layer"))
+
+    # A missing folder is at 0. The entry without a layer beats that, and loses to any folder that is there.
+    places = [found(F.instr(path, f"/{folder}/"), layer) for folder, layer in folders.items()]
+    return F.array_max(F.array(found(F.lit(1), None), *places))["layer"]
 
 
 def active_nodes(resources: DataFrame, layers: Layers | None = None) -> DataFrame:

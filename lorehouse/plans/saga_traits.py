@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_letters
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,7 +186,7 @@ def bridge_pilot_profiles(craft: DataFrame, people: DataFrame) -> DataFrame:
         F.col("people_id").alias("pilot_id"),
         "craft_name",
         F.col("name").alias("pilot_name"),
-        decimal_number(F.regexp_replace("birth_year", r"[A-Za-z]+\z", "")).alias("pilot_age"),
+        decimal_number("birth_year", unit_letters=ascii_letters).alias("pilot_age"),
         "pilot_skill",
         "pilot_experience",
         "affiliation",
