@@ -28,7 +28,7 @@ _NAME = rf"{_WORD}++(?:-{_WORD}++)?"
 _OPENING, _CLOSING = r"""['"`\[]""", r"""['"`\]]"""
 _PART = rf"{_OPENING}?{_NAME}{_CLOSING}?"
 _TABLE = rf"(?:{_PART}(?:\.{_PART}){{1,2}}|{_OPENING}(?!{_WORD}{_CLOSING}){_NAME}{_CLOSING})(?!\S)"
-_ARGUMENT = r"""\s*+(?:'[^'")]++'|"[^'")]++"|[^'"),]++)\s*+"""
+_ARGUMENT = r"""\s*+(?:'[^'")]++'|"[^'")]++"|[^'"(),]++)\s*+"""
 _VARIABLE = rf"\{{\{{\s*var\s*\({_ARGUMENT}(?:,{_ARGUMENT})?\)\s*\}}\}}"
 
 # A table that is named directly after FROM or JOIN, other than in IS DISTINCT FROM.

@@ -22,7 +22,7 @@ named AS (
             ELSE regexp_extract(
                 rest,
                 replace(
-                    '(?i)^{{\s*var\s*\(ARG(,ARG)?\)\s*}}', 'ARG', '\s*(''[^''")]+''|"[^''")]+"|[^''"),]+)\s*'
+                    '(?i)^{{\s*var\s*\(ARG(,ARG)?\)\s*}}', 'ARG', '\s*(''[^''")]+''|"[^''")]+"|[^''"(),]+)\s*'
                 )
             )
         END AS found

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.session import rows_per_task
+from lorehouse.session import rows_per_task, run_concurrently
+from lorehouse.sources.scratch import materialize
 
+# Bounds the table of salted keys, which is broadcast.
 MAX_SALTED_KEYS = 100_000
 
+# Blocks reach tasks by their hash, so a few per task even out. More would only copy rows for nothing.
+BLOCKS_PER_TASK = 4
+
+_BLOCKS = ("_left_block", "_right_block")
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join many facts to the one dimension row with their key.
@@ -29,19 +36,41 @@ def lookup(facts: DataFrame, dimension: DataFrame, *key: str, how: str = "left")
 def join_through(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join in which both sides may repeat the key.
 
-    Such a join can be small going in and huge coming out, which adaptive execution cannot see.
-    So the left rows of each large key are salted into blocks, and the key's right rows go to
-    every block. The `MAX_SALTED_KEYS` largest keys are salted; all others join as they are.
+    Such a join can be small going in and huge coming out. Adaptive execution sees only the former,
+    and would merge it into few tasks. So a key with more pairs than one task should make is salted
+    on both sides: its rows are dealt into blocks, and every pair of blocks is joined apart, over a
+    fixed number of tasks. The `MAX_SALTED_KEYS` largest keys are salted; all others join as they are.
     """
-    block = math.isqrt(rows_per_task(left.sparkSession))
-    sizes = left.groupBy(key).agg(F.ceil(F.count("*") / block).alias("_blocks"))
-    large = F.broadcast(sizes.filter(F.col("_blocks") > 1).orderBy(F.desc("_blocks"), key).limit(MAX_SALTED_KEYS))
-    blocks = F.coalesce("_blocks", F.lit(1))
-    own_block = F.pmod(F.xxhash64(*left.columns), blocks)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    salted = left.join(large, key, "left").select(*left.columns, own_block.alias("_salt"))
-    copied = right.join(large, key, "left").select(*right.columns, every_block.alias("_salt"))
-    return salted.join(copied, [key, "_salt"]).drop("_salt")
+    spark = left.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    left, right = run_concurrently(spark, materialize, [left, right])
+    large = _large_keys(left, right, key, most_blocks=BLOCKS_PER_TASK * tasks)
+    if large.isEmpty():
+        return left.join(right, key)
+
+    def salted(rows: DataFrame, side: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"_{side}_blocks", F.lit(1)))
+        other_blocks = F.sequence(F.lit(0), F.coalesce(f"_{other}_blocks", F.lit(1)) - 1)
+        return (
+            rows.join(F.broadcast(large), key, "left")
+            .select(*rows.columns, own_block.alias(f"_{side}_block"), F.explode(other_blocks).alias(f"_{other}_block"))
+            .repartition(tasks, key, *_BLOCKS)
+        )
+
+    return salted(left, "left", "right").join(salted(right, "right", "left"), [key, *_BLOCKS]).drop(*_BLOCKS)
+
+
+def _large_keys(left: DataFrame, right: DataFrame, key: str, most_blocks: int) -> DataFrame:
+    """The keys with too many pairs for one task, and into how many blocks each side of them is dealt."""
+    most_pairs = rows_per_task(left.sparkSession)
+    keys = left.select(key, F.lit("left").alias("_side")).union(right.select(key, F.lit("right")))
+    sizes = {side: F.count_if(F.col("_side") == side).cast("double") for side in ("left", "right")}
+    blocks = [
+        F.least(F.ceil(size / math.sqrt(most_pairs)), F.lit(most_blocks)).alias(f"_{side}_blocks")
+        for side, size in sizes.items()
+    ]
+    counted = keys.groupBy(key).agg((sizes["left"] * sizes["right"]).alias("_pairs"), *blocks)
+    return counted.filter(F.col("_pairs") > most_pairs).orderBy(F.desc("_pairs"), key).limit(MAX_SALTED_KEYS)
 
 
 def count_partners(groups: DataFrame, members: DataFrame, through: str, member: str, name: str) -> DataFrame:

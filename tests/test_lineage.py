@@ -53,6 +53,12 @@ def test_coverage_warns_only_below_its_target(spark, awkward_dir, caplog):
     assert "documentation_coverage_pct" in caplog.text
 
 
+def test_unclosed_variables_do_not_make_the_search_quadratic(spark):
+    sql = "join {{ var(" * 100_000 + " from raw.last_table"
+    nodes = active_nodes(frame(spark, [node("model.p.unclosed", raw_code=sql)], "lineage_nodes"))
+    assert rows_of(code.hard_coded_references(nodes)) == [("model.p.unclosed", 1, "raw.last_table")]
+
+
 def test_very_long_code_is_read_to_its_end(spark):
     sql = "select " + "a and " * 50_000 + "b from " + "x" * 200_000 + " " * 100_000 + "join raw.last_table"
     nodes = active_nodes(frame(spark, [node("model.p.long", raw_code=sql)], "lineage_nodes"))

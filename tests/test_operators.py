@@ -99,6 +99,16 @@ def test_many_to_many_joins_equal_brute_force(spark, any_task_size):
     assert rows_of(counted) == sorted((team, len(found)) for team, found in met.items())
 
 
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(20_000, 50), (50, 20_000), (1000, 1000)])
+def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, left_rows, right_rows):
+    left = spark.range(left_rows).select(F.lit(0).alias("film"), F.col("id").alias("person"))
+    right = spark.range(right_rows).select(F.lit(0).alias("film"), F.col("id").alias("ship"))
+    pairs = joins.join_through(left, right, "film").withColumn("task", F.spark_partition_id())
+    per_task = [count for _, count in rows_of(pairs.groupBy("task").count())]
+    assert sum(per_task) == left_rows * right_rows
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_a_lookup_in_a_grouped_table_splits_a_hot_key(spark):
     session = spark.newSession()
     for name, value in {
