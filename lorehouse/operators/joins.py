@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.session import rows_per_task, run_concurrently
+from lorehouse.session import rows_per_task, run_concurrently, shuffle_tasks
 from lorehouse.sources.scratch import materialize
 
 # Bounds the table of salted keys, which is broadcast.
@@ -42,7 +42,7 @@ def join_through(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     fixed number of tasks. The `MAX_SALTED_KEYS` largest keys are salted; all others join as they are.
     """
     spark = left.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(spark)
     left, right = run_concurrently(spark, materialize, [left, right])
     large = _large_keys(left, right, key, most_blocks=BLOCKS_PER_TASK * tasks)
     if large.isEmpty():

@@ -19,6 +19,7 @@ from lorehouse.functions.arithmetic import or_zero
 from lorehouse.functions.values import as_column
 from lorehouse.operators.joins import lookup
 from lorehouse.operators.slices import Order, sort_key, split_large_groups
+from lorehouse.session import shuffle_tasks
 from lorehouse.sources.scratch import materialize
 
 LIST_SEPARATOR = ", "
@@ -35,6 +36,11 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def _with_carried(large: DataFrame, carried: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Deal the slices out to all tasks, and give each row what is `carried` into its slice."""
+    return large.repartition(shuffle_tasks(large.sparkSession), *piece).join(F.broadcast(carried), list(piece), "left")
+
+
 def _sum_before(weight: Column | str, window: WindowSpec) -> Column:
     return or_zero(F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
@@ -62,9 +68,11 @@ def totals_before(
             F.sum(F.sum(weight)).over(all_slices).alias("_total"),
         )
         within = _sum_before(weight, Window.partitionBy(*piece).orderBy(*order))
-        summed = summed.drop("_offset", "_total").join(F.broadcast(offsets), piece, "left")
+        summed = _with_carried(summed.drop("_offset", "_total"), offsets, piece)
         summed = summed.withColumn(name, F.col("_offset") + within)
-    return result.unionByName(summed.select(*rows.columns, *orders, *[F.col("_total").alias(total)] if total else []))
+    if total:
+        summed = summed.withColumn(total, F.col("_total"))
+    return result.unionByName(summed.select(*result.columns))
 
 
 def row_numbers(
@@ -92,7 +100,7 @@ def with_neighbour(
     boxed, piece = F.struct(as_column(value).alias("value")), ["_group", "_slice"]
     across = shift(at_edge(boxed, sort_key(order))).over(Window.partitionBy("_group").orderBy("_slice"))
     within = shift(boxed).over(Window.partitionBy(*piece).orderBy(*order))
-    bordered = large.join(F.broadcast(large.groupBy(*piece).agg(across.alias("_across"))), piece, "left")
+    bordered = _with_carried(large, large.groupBy(*piece).agg(across.alias("_across")), piece)
     return result.unionByName(bordered.select(*rows.columns, F.coalesce(within, "_across")["value"].alias(name)))
 
 

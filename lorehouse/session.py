@@ -51,6 +51,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. A repartition that names it is never merged into fewer."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark job per item, several at a time and started in order, and return their results."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
