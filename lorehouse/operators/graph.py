@@ -17,7 +17,7 @@ from lorehouse.sources.scratch import materialize, materialize_measured
 
 
 def _joined_end_to_start(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """Each `head` walk with each `tail` walk that starts where it ends."""
+    """Each `head` walk with each `tail` walk that starts where it ends. Adaptive execution splits a hub's walks."""
     return heads.alias("head").join(tails.alias("tail"), F.col("head.child_id") == F.col("tail.parent_id"))
 
 
