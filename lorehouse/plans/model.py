@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from threading import RLock
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,10 +85,10 @@ class Frames:
         self.raw_dir = raw_dir
         self.store = store
         self._known: dict[Model | str, DataFrame] = {}
-        self._lock = RLock()
+        self._locks: dict[Model | str, Lock] = {}
 
     def __getitem__(self, source: Model | str) -> DataFrame:
-        with self._lock:
+        with self._locks.setdefault(source, Lock()):
             if source not in self._known:
                 self._known[source] = self._declare(source)
             return self._known[source]
