@@ -48,11 +48,15 @@ class Folder:
         return json.loads(self.read_text(name))
 
     def create_json(self, name: str, content: Any) -> None:
+        """Write a new JSON file; see `create`."""
+        self.create(name, json.dumps(content, indent=1, default=str).encode("utf-8"))
+
+    def create(self, name: str, content: bytes) -> None:
         """Write a new file that appears whole or not at all. An existing file is never replaced."""
         unfinished = self._at(f"{name}.{uuid.uuid4().hex}.tmp")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(json.dumps(content, indent=1, default=str).encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(unfinished, self._at(name)):
