@@ -25,6 +25,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def url(self) -> str:
+        """The folder with its scheme and authority, for programs that do not know Spark's default file system."""
+        return self._files.makeQualified(self._location(self.path or "/")).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._at(name))
