@@ -39,13 +39,21 @@ class Sentences:
         self._sentence, self._word = members >> 32, members & 0xFFFFFFFF
         self._bounds = np.append(numbers[np.searchsorted(cuts, words.text_starts[:-1])], numbers[-1:] + 1)
 
-    def best(self, word_scores: np.ndarray) -> list[tuple[float, np.ndarray]]:
-        """Per text, the highest sum of scores over one sentence, and that sentence's words, highest first."""
-        sums = np.bincount(self._sentence, word_scores[self._word])
-        chosen = np.array([first + sums[first:beyond].argmax() for first, beyond in pairwise(self._bounds)], int)
-        spans = zip(*np.searchsorted(self._sentence, [chosen, chosen + 1]), strict=True)
-        words = [self._word[start:end] for start, end in spans]
-        return list(zip(sums[chosen], [own[np.argsort(-word_scores[own], kind="stable")] for own in words], strict=True))
+    def leading(self, word_scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, a row of the `count` highest sums of scores over one sentence, and a row of those sentences.
+
+        A text with fewer sentences has the sum 0 and its first sentence in the remaining places.
+        """
+        sums, firsts = np.bincount(self._sentence, word_scores[self._word]), self._bounds[:-1, None]
+        ranked = np.lexsort([-sums, np.repeat(np.arange(len(firsts)), np.diff(self._bounds))])
+        places = firsts + np.arange(count)
+        exists, chosen = places < self._bounds[1:, None], ranked.take(places, mode="clip")
+        return np.where(exists, sums[chosen], 0), np.where(exists, chosen, firsts)
+
+    def spelled(self, sentence: int, word_scores: np.ndarray) -> tuple[str, ...]:
+        """A sentence's words, the one with the highest score first."""
+        words = self._word[slice(*self._sentence.searchsorted([sentence, sentence + 1]))]
+        return tuple(spelling(self.vocabulary[word]) for word in words[np.argsort(-word_scores[words], kind="stable")])
 
     def words_by_text(self) -> list[np.ndarray]:
         """The distinct words of each text."""

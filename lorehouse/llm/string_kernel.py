@@ -15,12 +15,10 @@ import numpy as np
 GAP_DECAY = 0.7
 MOST_SKIPPED = 2
 
-# The normalized kernel is raised to this power, so that the many loosely alike words of a sentence add up to little.
-SHARPNESS = 3
-
 _STEPS = [(first, both) for both in range(2, MOST_SKIPPED + 3) for first in range(1, both)]
 _FEATURE_BITS = 22
-_WORDS_AT_ONCE = 256
+_WORDS_AT_ONCE = 512
+_WORDS_IN_CACHE = 8
 
 
 class LandmarkKernel:
@@ -33,11 +31,13 @@ class LandmarkKernel:
         """The kernel in blocks of rows: the places of some of the words, and their values for every landmark."""
         rows, profiles = self._profiles
         for places, features, weights in _subsequences(words):
-            known, lengths = rows.take(features), _lengths(features, weights)
-            for start in range(0, len(places), _WORDS_AT_ONCE):
-                block = slice(start, start + _WORDS_AT_ONCE)
-                cosines = weights @ profiles.take(known[block], axis=0) / lengths[block, None]
-                yield places[block], cosines**2 * cosines ** (SHARPNESS - 2)
+            products = [
+                weights @ profiles.take(rows.take(some.T), axis=0).reshape(len(weights), -1)
+                for some in np.split(features, range(_WORDS_IN_CACHE, len(features), _WORDS_IN_CACHE))
+            ]
+            cosines = np.concatenate(products).reshape(len(places), -1) / _lengths(features, weights)[:, None]
+            # Cubed, the many loosely alike words of a sentence add up to little.
+            yield places, cosines * cosines * cosines
 
     def matrix(self, words: Sequence[str]) -> np.ndarray:
         """The kernel with a row per word and a column per landmark."""
@@ -74,16 +74,18 @@ def _subsequences(words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray
     for place, word in enumerate(words):
         by_length[len(word)].append(place)
     by_length.pop(0, None)
-    for length, places in by_length.items():
-        padded = f" {'  '.join([words[place] for place in places])} ".encode("utf-32-le")
-        letters = np.frombuffer(padded, "<u4").reshape(len(places), length + 2)
+    for length, all_places in by_length.items():
         picks = np.array([(at, at + first, at + both) for first, both in _STEPS for at in range(length + 2 - both)])
-        features = np.zeros((len(places), len(picks)), np.uint32)
-        for column in picks.T:
-            features ^= letters.take(column, axis=1)
-            features *= 0x9E3779B1
-        weights = GAP_DECAY ** (picks[:, 2] - picks[:, 0] - 2)
-        yield np.array(places), features >> 32 - _FEATURE_BITS, weights.astype(np.float32)
+        weights = (GAP_DECAY ** (picks[:, 2] - picks[:, 0] - 2)).astype(np.float32)
+        for start in range(0, len(all_places), _WORDS_AT_ONCE):
+            places = all_places[start : start + _WORDS_AT_ONCE]
+            padded = f" {'  '.join([words[place] for place in places])} ".encode("utf-32-le")
+            letters = np.frombuffer(padded, "<u4").reshape(len(places), length + 2)
+            features = np.zeros((len(places), len(picks)), np.uint32)
+            for column in picks.T:
+                features ^= letters.take(column, axis=1)
+                features *= 0x9E3779B1
+            yield np.array(places), features >> 32 - _FEATURE_BITS, weights
 
 
 def _lengths(features: np.ndarray, weights: np.ndarray) -> np.ndarray:

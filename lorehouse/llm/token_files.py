@@ -22,7 +22,6 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lorehouse.llm.packing import GROUP_BYTES, BestFit, count_groups, map_groups, place
 from lorehouse.llm.steps import ship_package

@@ -4,36 +4,38 @@ The machine judges sentences, and a document is as toxic as its worst one. The k
 sentences is the sum of the subsequence kernel over their words. With Nystrom landmarks, a sentence's
 margin is therefore a sum of one score per word, and each distinct word is scored only once.
 
-Labels are given per document, and are turned into labelled sentences: every sentence of a clean
-document is clean, and the most suspect sentence of a toxic one is toxic. Fitting alternates between
-picking each document's most suspect sentence and fitting the machine to those picked so far.
+Labels are given per document, and are turned into labelled sentences. Every sentence of a clean
+document is clean, and those that look worst are taken. The toxic sentences are those of the toxic
+documents that hold a word stem which hardly any clean document has.
 """
 
 from __future__ import annotations
 
-import math
 import random
 import string
 from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lorehouse.llm.sentences import Sentences, spelling
-from lorehouse.llm.steps import spare_name, text_function, with_fields
+from lorehouse.llm.steps import text_function
 from lorehouse.llm.string_kernel import LandmarkKernel, fit_svm
 from lorehouse.llm.words import Memo, or_empty, sorted_distinct
 from lorehouse.operators.reshape import stack
 
-ROUNDS = 3
+# What a mistake costs the machine: on a sentence as it was found, and on one that was disguised for training.
 ERROR_COST = 10.0
 DISGUISE_COST = 1.0
 
-# The first suspects are the words whose beginnings, of these lengths, favour the toxic documents most.
+# A toxic document gives its most suspect sentence, and up to two more if their stems are nearly as telling.
 STEM_BYTES = (4, 6, 8)
+TOXIC_SENTENCES = 3
+CONVINCING_ODDS = 3
 
 _BATCH_BYTES = 2 * 2**20
 _SENTENCES_AT_ONCE = 1000
@@ -51,13 +53,11 @@ class ToxicityModel:
         """What each word adds to the margin of its sentence."""
         return np.array(self._remembered_scores(words))
 
-    def score(self, texts: list[bytes]) -> list[tuple[float, str]]:
-        """Per text, a score from 0 to 1 that passes a half with the margin, and the word that weighs most."""
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """Per text, a score from 0 to 1 that passes a half where its margin passes 0."""
         sentences = Sentences(texts)
-        return [
-            (round((1 + math.tanh(total + self.bias)) / 2, 6), spelling(sentences.vocabulary[words[0]]))
-            for total, words in sentences.best(self.word_scores(sentences.vocabulary))
-        ]
+        sums, _ = sentences.leading(self.word_scores(sentences.vocabulary), 1)
+        return np.round((1 + np.tanh(sums[:, 0] + self.bias)) / 2, 5)
 
     @cached_property
     def _remembered_scores(self) -> Memo[float]:
@@ -76,7 +76,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, landmarks: int = 256, sample_rows: int = 3000, sample_bytes: int = 6 * 2**20
+    docs: DataFrame, labels: DataFrame, landmarks: int = 256, sample_rows: int = 3000, sample_bytes: int = 5 * 2**20
 ) -> ToxicityModel:
     """Fit a model to the documents that `labels` (`doc_id`, `toxic`) marks with 1 or 0.
 
@@ -93,18 +93,21 @@ def fit_texts(texts: list[bytes], toxic: Sequence[bool], landmarks: int) -> Toxi
     if len(set(toxic)) < 2:
         return ToxicityModel([], [], -1.0)
     sentences = Sentences(texts)
-    scores, clean = _stem_scores(sentences, np.array(toxic)), {}
-    for later_rounds in reversed(range(ROUNDS)):
-        picked = [
-            (tuple(spelling(sentences.vocabulary[word]) for word in words), total, is_toxic)
-            for (total, words), is_toxic in zip(sentences.best(scores), toxic, strict=True)
-        ]
-        picked.sort(key=lambda pick: -pick[1])
-        clean = dict.fromkeys(sentence for sentence, _, is_toxic in picked if not is_toxic) | clean
-        model = fit_sentences([sentence for sentence, _, is_toxic in picked if is_toxic], list(clean), landmarks)
-        if later_rounds:
-            scores = model.word_scores(sentences.vocabulary)
-    return model
+    toxic = np.array(toxic)
+    odds = _stem_odds(sentences, toxic)
+    # The power lets one telling word outweigh a sentence of faintly suspect ones.
+    sums, suspects = sentences.leading(odds**4, TOXIC_SENTENCES)
+    convincing = sums >= np.minimum(sums[:, :1], np.maximum(sums[:, :1] / 4**4, CONVINCING_ODDS**4))
+    insults = [sentences.spelled(sentence, odds) for sentence in suspects[toxic][convincing[toxic]]]
+
+    def hardest_clean(scores: np.ndarray) -> list[Sentence]:
+        sums, worst = sentences.leading(scores, 1)
+        return [sentences.spelled(sentence, scores) for sentence in worst[~toxic, 0][np.argsort(-sums[~toxic, 0])]]
+
+    # A first fit shows which clean words the kernel takes for insults.
+    by_stem = hardest_clean(odds)
+    by_kernel = hardest_clean(fit_sentences(insults, by_stem, landmarks).word_scores(sentences.vocabulary))
+    return fit_sentences(insults, list(dict.fromkeys(chain(*zip(by_stem, by_kernel, strict=True)))), landmarks)
 
 
 def fit_sentences(toxic: Sequence[Sentence], clean: Sequence[Sentence], landmarks: int) -> ToxicityModel:
@@ -128,24 +131,22 @@ def fit_sentences(toxic: Sequence[Sentence], clean: Sequence[Sentence], landmark
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each text's `score` from 0 to 1, of which a half or more means toxic, and its `worst_word`.
+    """Add each text's `score` from 0 to 1, of which a half or more means toxic.
 
     Only the text counts, and all of it. An empty or null text gets the low score of the bias alone.
     Each row is scored by itself, without a shuffle.
     """
-    return with_fields(docs, _scored(docs, model))
+    return docs.withColumn("score", _score(docs, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of `docs` that score below `threshold`, with their own columns."""
-    scored = spare_name()
-    return docs.withColumn(scored, _scored(docs, model)).filter(F.col(scored)["score"] < threshold).drop(scored)
+    return docs.filter(_score(docs, model) < threshold)
 
 
-def _scored(docs: DataFrame, model: ToxicityModel) -> Column:
+def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    returns = "score double, worst_word string"
-    return text_function(docs.sparkSession, lambda texts: shared.value.score(texts), returns, _BATCH_BYTES)("text")
+    return text_function(docs.sparkSession, lambda texts: shared.value.score(texts), "double", _BATCH_BYTES)("text")
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
@@ -159,7 +160,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_by
     return labelled.withColumn("so_far", so_far).filter(F.col("so_far") <= most_bytes).orderBy("toxic", "so_far")
 
 
-def _stem_scores(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
+def _stem_odds(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     """A first guess of each word's weight: how much more often the toxic documents have its stem than the others."""
     by_text = sentences.words_by_text()
     texts, words = np.repeat(np.arange(len(by_text)), [len(own) for own in by_text]), np.concatenate(by_text)
@@ -170,8 +171,7 @@ def _stem_scores(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
         held = sorted_distinct(texts << 32 | stems[words])
         in_all, in_toxic = np.bincount(held & 0xFFFFFFFF), np.bincount(held & 0xFFFFFFFF, toxic[held >> 32])
         scores = np.maximum(scores, (in_toxic / (in_all - in_toxic + 1))[stems])
-    # The power lets one telling word outweigh a sentence of faintly suspect ones.
-    return scores**4
+    return scores
 
 
 def _disguiser() -> Callable[[Sentence], Sentence]:
