@@ -7,11 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lorehouse.functions.bitmaps import bit_of, word_of
 from lorehouse.session import rows_per_task, run_concurrently, shuffle_tasks
-from lorehouse.sources.scratch import materialize
-
-# Bounds the table of salted keys, which is broadcast.
-MAX_SALTED_KEYS = 100_000
+from lorehouse.sources.scratch import materialize, materialize_measured
 
 # Blocks reach tasks by their hash, so a few per task even out. More would only copy rows for nothing.
 BLOCKS_PER_TASK = 4
@@ -34,25 +32,28 @@ def lookup(facts: DataFrame, dimension: DataFrame, *key: str, how: str = "left")
 
 
 def join_through(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join in which both sides may repeat the key.
+    """`salted_join` of two sides that are costly to compute, and so are stored first."""
+    return salted_join(*run_concurrently(left.sparkSession, materialize, [left, right]), key)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join in which both sides may repeat the key. Each side is read twice.
 
     Such a join can be small going in and huge coming out. Adaptive execution sees only the former,
-    and would merge it into few tasks. So a key with more pairs than one task should make is salted
-    on both sides: its rows are dealt into blocks, and every pair of blocks is joined apart, over a
-    fixed number of tasks. The `MAX_SALTED_KEYS` largest keys are salted; all others join as they are.
+    and would merge it into few tasks. So it runs over a fixed number of tasks, and every key with
+    more pairs than one task should make is salted on both sides: its rows are dealt into blocks,
+    and every pair of blocks is joined apart.
     """
-    spark = left.sparkSession
-    tasks = shuffle_tasks(spark)
-    left, right = run_concurrently(spark, materialize, [left, right])
-    large = _large_keys(left, right, key, most_blocks=BLOCKS_PER_TASK * tasks)
-    if large.isEmpty():
-        return left.join(right, key)
+    tasks = shuffle_tasks(left.sparkSession)
+    large, seen = materialize_measured(_large_keys(left, right, key, BLOCKS_PER_TASK * tasks), keys=F.count("*"))
+    if not seen["keys"]:
+        return left.repartition(tasks, key).join(right.repartition(tasks, key), key)
 
     def salted(rows: DataFrame, side: str, other: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"_{side}_blocks", F.lit(1)))
         other_blocks = F.sequence(F.lit(0), F.coalesce(f"_{other}_blocks", F.lit(1)) - 1)
         return (
-            rows.join(F.broadcast(large), key, "left")
+            rows.join(large, key, "left")
             .select(*rows.columns, own_block.alias(f"_{side}_block"), F.explode(other_blocks).alias(f"_{other}_block"))
             .repartition(tasks, key, *_BLOCKS)
         )
@@ -70,7 +71,7 @@ def _large_keys(left: DataFrame, right: DataFrame, key: str, most_blocks: int) -
         for side, size in sizes.items()
     ]
     counted = keys.groupBy(key).agg((sizes["left"] * sizes["right"]).alias("_pairs"), *blocks)
-    return counted.filter(F.col("_pairs") > most_pairs).orderBy(F.desc("_pairs"), key).limit(MAX_SALTED_KEYS)
+    return counted.filter(F.col("_pairs") > most_pairs).drop("_pairs")
 
 
 def count_partners(groups: DataFrame, members: DataFrame, through: str, member: str, name: str) -> DataFrame:
@@ -81,7 +82,6 @@ def count_partners(groups: DataFrame, members: DataFrame, through: str, member:
     are merged per group, and their bits are counted. A group's words spread over all tasks.
     """
     by = [column for column in groups.columns if column != through]
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(member, F.lit(64)).cast("int"))
-    words = members.groupBy(through, F.shiftright(member, 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    words = members.groupBy(through, word_of(member).alias("_word")).agg(F.bit_or(bit_of(member)).alias("_bits"))
     merged = join_through(groups, words, through).groupBy(*by, "_word").agg(F.bit_or("_bits").alias("_bits"))
     return merged.groupBy(*by).agg(F.sum(F.bit_count("_bits")).alias(name))

@@ -19,15 +19,11 @@ from pyspark.sql.types import ArrayType
 
 from lorehouse.functions.values import as_column, is_true
 from lorehouse.session import rows_per_task
-from lorehouse.sources.tables import input_bytes
 
 # Slices grow once there would be more than this many, which bounds the sample, the cuts and the summaries.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
-# The stored size assumed for a row, to tell without a job that an input needs no slices.
-BYTES_PER_ROW = 64
-
 Order = Sequence[Column | str]
 
 
@@ -74,8 +70,6 @@ def split_large_groups(
 def _rows_per_slice(rows: DataFrame, by: Sequence[str]) -> int | None:
     """How many rows a slice should hold, or None if no group seems to have more than that."""
     least = rows_per_task(rows.sparkSession)
-    if input_bytes(rows) <= least * BYTES_PER_ROW:
-        return None
     share = min(1.0, SAMPLES_PER_SLICE / least)
     sizes = rows.sample(share, seed=0).groupBy(*by).agg((F.count("*") / share).alias("size"))
     total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()

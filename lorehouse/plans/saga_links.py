@@ -9,7 +9,7 @@ from lorehouse.functions.arithmetic import or_zero, percentage
 from lorehouse.functions.keys import surrogate_key
 from lorehouse.functions.rules import Contains, RuleList
 from lorehouse.operators.constants import row_total
-from lorehouse.operators.joins import join_through, lookup
+from lorehouse.operators.joins import join_through, lookup, salted_join
 from lorehouse.operators.ordering import nulls_last, ordered_lists, row_numbers
 from lorehouse.operators.reshape import stack, unnest
 from lorehouse.plans.model import table, view
@@ -162,7 +162,7 @@ def _shared_films(pairs: DataFrame, pilot_films: DataFrame, craft_films: DataFra
     craft_is_rarer = F.col("craft_film_count") <= F.col("pilot_film_count")
 
     def common(chosen: Column, walked: DataFrame, walked_id: str, probed: DataFrame, probed_id: str) -> DataFrame:
-        candidates = pairs.filter(chosen).select("craft_id", "pilot_id").join(walked, walked_id)
+        candidates = salted_join(pairs.filter(chosen).select("craft_id", "pilot_id"), walked, walked_id)
         return candidates.join(probed, [probed_id, "film_id"], "left_semi")
 
     from_craft = common(craft_is_rarer, craft_films, "craft_id", pilot_films, "pilot_id")
@@ -175,7 +175,7 @@ def bridge_craft_pilots(
     craft: DataFrame, people: DataFrame, planets: DataFrame, cast: DataFrame, film_craft: DataFrame
 ) -> DataFrame:
     """One row per craft and pilot, with their films and how versatile the pilot is."""
-    pilot_films = cast.select(F.col("people_id").alias("pilot_id"), "film_id")
+    pilot_films = materialize(cast.select(F.col("people_id").alias("pilot_id"), "film_id"))
     craft_films = materialize(film_craft.select("craft_id", "film_id"))
     flown = unnest(craft, "pilot_ids", "pilot_id", "craft_id", "kind", "craft_class")
     persons = people.select(F.col("people_id").alias("pilot_id"), F.col("name").alias("pilot_name"), "homeworld_id")

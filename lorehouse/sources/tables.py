@@ -105,21 +105,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of all that a plan reads. Spark knows it from the file listing, so no job runs."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(at).computeStats().sizeInBytes()) for at in range(inputs.size()))
-
-
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle, ahead of costly work on each row.
+    """Deal out a table of one row group, which a single task would read, ahead of costly work on each row.
 
-    A Parquet row group is read by one task. A table with enough files or bytes to fill the cluster
-    is returned as it is, so this never shuffles a large one.
+    A table that is larger, or has enough files for the cores, is returned as it is.
     """
-    size = input_bytes(rows)
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(at).computeStats().sizeInBytes()) for at in range(inputs.size()))
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // LEAST_BYTES_PER_TASK)
-    if tasks < 2 * max(size / ROW_GROUP_BYTES, 1) or tasks < 2 * len(rows.inputFiles()):
+    if size > ROW_GROUP_BYTES or tasks < 2 * max(len(rows.inputFiles()), 1):
         return rows
     return rows.repartition(tasks)
 

@@ -109,6 +109,12 @@ def test_the_pairs_of_one_key_are_made_by_many_tasks(spark, left_rows, right_row
     assert max(per_task) < sum(per_task) / 3
 
 
+def test_rows_that_an_explode_made_of_a_tiny_input_are_numbered_by_many_tasks(spark):
+    rows = spark.range(1).select(F.explode(F.sequence(F.lit(1), F.lit(400_000))).alias("value"))
+    numbered = ordering.row_numbers(rows, {"place": ["value"]}).withColumn("task", F.spark_partition_id())
+    assert numbered.agg(F.every(F.col("place") == F.col("value")), F.countDistinct("task") > 2).first() == (True, True)
+
+
 def test_a_lookup_in_a_grouped_table_splits_a_hot_key(spark):
     session = spark.newSession()
     for name, value in {

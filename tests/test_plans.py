@@ -42,8 +42,8 @@ def test_only_the_needed_columns_are_read(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", WITHOUT_SHUFFLE)
-def test_work_within_a_row_needs_no_shuffle(spark, small_dir, name):
-    assert "Exchange" not in plan_of(QUERIES[name](spark, small_dir))
+def test_work_within_a_row_needs_no_shuffle(spark, large_dir, name):
+    assert "Exchange" not in plan_of(QUERIES[name](spark, large_dir))
 
 
 def test_the_choice_of_responses_reaches_the_scan(spark, small_dir):
