@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.arithmetic import percentage, rounded_ratio
 from lorehouse.functions.values import is_true
+from lorehouse.lineage.dependencies import upstream_sources
 from lorehouse.lineage.graph import has_text, is_a
 from lorehouse.lineage.settings import MAX_DISTANCE
-from lorehouse.operators.graph import marked_ancestors
 from lorehouse.operators.ordering import ordered_lists
 from lorehouse.operators.reshape import findings, stack, union_tables, unnest
-from lorehouse.sources.scratch import materialize, materialize_measured
+from lorehouse.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -130,13 +130,8 @@ def misplaced_files(nodes: DataFrame, edges: DataFrame, max_distance: int = MAX_
         path = F.concat_ws("/", F.lit("models/staging"), "source_name", "file_name")
         return suggest(rows.filter(~directory.contains(F.col("source_name"))), path)
 
-    edges = materialize(edges.select("parent_id", "child_id", "parent_type", "child_layer"))
-    fed_by = (
-        marked_ancestors(edges, F.col("child_layer") == "staging", F.col("parent_type") == "source", max_distance)
-        .join(nodes.filter(is_a("source")).select(F.col("unique_id").alias("parent_id"), "source_name"), "parent_id")
-        .select(F.col("child_id").alias("unique_id"), "source_name")
-        .distinct()
-    )
+    feeding = upstream_sources(nodes, edges, layer == "staging", max_distance)
+    fed_by = feeding.select(F.col("origin").alias("unique_id"), "source_name").distinct()
     homes = filed.filter(is_a("model")).select(F.col("unique_id").alias("subject_id"), directory.alias("home"))
     tests = filed.filter(is_a("test") & F.isnotnull("test_kind")).join(homes, "subject_id")
     layer_path = F.when(layer != "other", F.concat_ws("/.../", F.lit("models"), layer, "file_name"))

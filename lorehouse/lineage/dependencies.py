@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.functions.arithmetic import or_zero
+from lorehouse.functions.bitmaps import bit_of, word_of
+from lorehouse.functions.rules import first_match
 from lorehouse.functions.values import is_true
 from lorehouse.lineage.graph import STORED, UNSTORED, is_a, numbered_graph
 from lorehouse.lineage.settings import MAX_DISTANCE, Thresholds
-from lorehouse.operators.graph import build_levels, shortest_distances, simple_paths
+from lorehouse.operators.graph import build_levels, descendant_sets, distances_from, reversed_edges, simple_paths
 from lorehouse.operators.joins import lookup
 from lorehouse.operators.ordering import ordered_lists
-from lorehouse.operators.reshape import findings, stack
+from lorehouse.operators.reshape import findings, stack, unnest
 from lorehouse.sources.scratch import materialize
 
 
@@ -54,24 +58,70 @@ def build_order(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def impact(nodes: DataFrame) -> DataFrame:
     """How many nodes, models and exposures lie downstream of each source and model, and how far.
 
-    There are far more pairs than nodes, so the walk runs on node numbers instead of the long ids.
+    There are far more pairs than nodes, so none are listed: descendants are counted as bits.
     """
     numbered, edges = numbered_graph(nodes)
-    types = numbered.select(F.col("node_no").alias("child_id"), "resource_type")
+    counted_types = ("model", "exposure")
+    masks = numbered.groupBy(word_of("node_no").alias("word")).agg(
+        *[F.bit_or(F.when(is_a(kind), bit_of("node_no"))).alias(kind) for kind in counted_types]
+    )
+    by_type = {f"{kind}_count": F.col("bits").bitwiseAND(F.col(kind)) for kind in counted_types}
+    counts = [F.sum(F.bit_count(bits)).alias(name) for name, bits in {"descendant_count": "bits", **by_type}.items()]
     downstream = (
-        lookup(shortest_distances(edges), types, "child_id", how="inner")
+        lookup(descendant_sets(edges), masks, "word")
         .groupBy(F.col("parent_id").alias("node_no"))
-        .agg(
-            F.count("*").alias("descendant_count"),
-            F.count_if(is_a("model")).alias("model_count"),
-            F.count_if(is_a("exposure")).alias("exposure_count"),
-            F.max("distance").alias("farthest"),
-        )
+        .agg(*counts, F.max("distance").alias("farthest"))
     )
     origins = numbered.filter(is_a("source", "model")).select("unique_id", "node_no")
     return origins.join(downstream, "node_no", "left").drop("node_no").fillna(0)
 
 
+def upstream_sources(nodes: DataFrame, edges: DataFrame, readers: Column, max_distance: int | None = None) -> DataFrame:
+    """Each node that `readers` picks, as `origin`, with all columns of each source above it and its `distance`."""
+    starts = nodes.filter(readers).select(F.col("unique_id").alias("origin"), F.col("unique_id").alias("node"))
+    above = distances_from(starts, reversed_edges(edges), max_distance).withColumnRenamed("node", "unique_id")
+    return lookup(above, nodes.filter(is_a("source")), "unique_id", how="inner")
+
+
+def consumer_sources(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The sources that feed each dashboard and metric at any depth, and whether their freshness is watched."""
+    is_consumer = is_a("exposure", "metric")
+    types = nodes.filter(is_consumer).select("unique_id", "resource_type").toDF("origin", "consumer_type")
+    return lookup(upstream_sources(nodes, edges, is_consumer), types, "origin").select(
+        F.col("origin").alias("consumer_id"),
+        F.col("unique_id").alias("source_id"),
+        "consumer_type",
+        "distance",
+        is_true("has_freshness").alias("has_freshness"),
+    )
+
+
+def change_plan(nodes: DataFrame, edges: DataFrame, changed_folders: Sequence[str]) -> DataFrame:
+    """What checking a change to some folders involves, with the first `reason` that applies to each node.
+
+    Nodes in those folders are `changed`, and those below them `downstream`, at their least `distance`.
+    A `test` runs if it changed or reads any of these. Whatever else they all read is `reused` as it is.
+    """
+    folders = F.lit(list(changed_folders)).cast("array<string>")
+    touched, is_test = F.exists(folders, lambda folder: F.col("file_path").startswith(folder)), is_a("test")
+    changed = nodes.filter(touched & ~is_test).select(F.lit(0).alias("origin"), F.col("unique_id").alias("node"))
+    rebuilt = distances_from(changed, edges).select(F.col("node").alias("unique_id"), "distance")
+    placed = nodes.select("unique_id", "resource_type", "depends_on", touched.alias("touched"))
+    placed = materialize(placed.join(rebuilt, "unique_id", "left"))
+
+    def reads(readers: DataFrame) -> DataFrame:
+        return unnest(readers, "depends_on", "parent_id", "unique_id")
+
+    rebuilt, tests = placed.filter(F.isnotnull("distance")), placed.filter(is_test)
+    concerned = reads(tests).join(rebuilt.select(F.col("unique_id").alias("parent_id")), "parent_id")
+    tests = tests.join(stack([concerned, tests.filter("touched")]).select("unique_id"), "unique_id", "left_semi")
+    needed = reads(stack([rebuilt, tests])).select(F.col("parent_id").alias("unique_id")).distinct()
+    reused = placed.filter(F.isnull("distance") & ~is_test).join(needed, "unique_id", "left_semi")
+    distance = F.col("distance")
+    reason = first_match([(distance == 0, "changed"), (distance > 0, "downstream"), (is_test, "test")], "reused")
+    return stack([rebuilt, tests, reused]).select("unique_id", reason.alias("reason"), "distance")
+
+
 def leaf_fanout(edges: DataFrame, threshold: int = Thresholds.leaf_fanout) -> DataFrame:
     """The nodes that feed at least `threshold` models which nothing reads, and those models."""
     parents = edges.select(F.col("parent_id").alias("child_id")).distinct()

@@ -106,9 +106,11 @@ def keyed_edges(nodes: DataFrame) -> DataFrame:
 def numbered_graph(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The nodes other than tests, each with a `node_no`, and their edges as pairs of such numbers.
 
-    The numbers are stored before they are used, as computing them again could give other ones.
+    A package's nodes get close numbers. These are stored before they are used, as computing them
+    again could give other ones.
     """
-    buildable = nodes.filter(~is_a("test")).select("unique_id", "resource_type", "depends_on")
+    by_package = nodes.filter(~is_a("test")).sortWithinPartitions("package_name")
+    buildable = by_package.select("unique_id", "resource_type", "depends_on")
     numbered = materialize(buildable.withColumn("node_no", F.monotonically_increasing_id()))
     edges = direct_edges(numbered, {"unique_id": "id", "node_no": "no"})
     return numbered, edges.select(F.col("parent_no").alias("parent_id"), F.col("child_no").alias("child_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lorehouse.lineage import audit, code, conventions, dependencies, scorecard
@@ -41,6 +43,18 @@ def lineage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.impact(read_nodes(spark, data_dir))
 
 
+def lineage_exposure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source tables behind each dashboard and metric."""
+    return dependencies.consumer_sources(*read_graph(spark, data_dir))
+
+
+def lineage_select_changed(
+    spark: SparkSession, data_dir: str, changed_folders: Sequence[str] = ("seeds/", "models/intermediate/")
+) -> DataFrame:
+    """The nodes to build, test and reuse when the files in some folders have changed."""
+    return dependencies.change_plan(*read_graph(spark, data_dir), changed_folders)
+
+
 def lineage_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes that feed many leaf models."""
     return dependencies.leaf_fanout(direct_edges(read_nodes(spark, data_dir)))

@@ -6,19 +6,23 @@ and a lost executor costs one pass at most. Cycles are allowed everywhere.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lorehouse.functions.arithmetic import or_zero
+from lorehouse.functions.bitmaps import bit_of, numbers_in, word_of
+from lorehouse.operators.joins import lookup, salted_join
 from lorehouse.operators.reshape import stack
-from lorehouse.session import rows_per_task
 from lorehouse.sources.scratch import materialize, materialize_measured
 
+# A breadth-first walk that is this many of its strides deep doubles the stride.
+PASSES_PER_STRIDE = 12
+
 
 def _joined_end_to_start(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    """Each `head` walk with each `tail` walk that starts where it ends. Adaptive execution splits a hub's walks."""
-    return heads.alias("head").join(tails.alias("tail"), F.col("head.child_id") == F.col("tail.parent_id"))
+    """Each stored `head` walk with each `tail` that starts where it ends. A hub's walks spread over all tasks."""
+    ending = heads.select(F.col("child_id").alias("via"), F.struct("*").alias("head"))
+    return salted_join(ending, tails.select(F.col("parent_id").alias("via"), F.struct("*").alias("tail")), "via")
 
 
 def simple_paths(edges: DataFrame, max_distance: int) -> DataFrame:
@@ -56,61 +60,132 @@ def simple_paths(edges: DataFrame, max_distance: int) -> DataFrame:
     return stack([*known, found]).filter(F.col("distance") <= max_distance)
 
 
-def shortest_distances(edges: DataFrame, max_distance: int | None = None) -> DataFrame:
-    """Each pair of a node and another that it reaches, with the least `distance` between them.
+def descendant_sets(edges: DataFrame) -> DataFrame:
+    """For each `parent_id` and least `distance`, the other nodes that it reaches, as the `bits` of a `word`.
 
-    Pairs are reduced to their shortest distance in every pass, so the work follows the number of
-    pairs and not the number of paths. The distance covered doubles with each pass.
+    Nodes must be numbers, and those with close numbers share a row. The distance covered doubles
+    with each pass, and a pass writes only the nodes that it is the first to reach.
     """
-    farthest = F.max("distance")
-    direct = edges.select("parent_id", "child_id", F.lit(1).alias("distance"))
-    pairs, seen = materialize_measured(direct, reach=farthest)
-    covered = 1
-    while seen["reach"] == covered and (max_distance is None or covered < max_distance):
-        tails = pairs if max_distance is None else pairs.filter(F.col("distance") <= max_distance - covered)
-        longer = (
-            _joined_end_to_start(pairs.filter(F.col("distance") == covered), tails)
-            .select("head.parent_id", "tail.child_id", (F.col("tail.distance") + covered).alias("distance"))
-            .filter(F.col("parent_id") != F.col("child_id"))
+    child, distance = F.col("child_id"), F.col("distance")
+    fresh = edges.groupBy("parent_id", word_of(child).alias("word"), F.lit(1).alias("distance")).agg(
+        F.bit_or(bit_of(child)).alias("bits")
+    )
+    nearer = Window.partitionBy("parent_id", "word").orderBy("distance").rowsBetween(Window.unboundedPreceding, -1)
+    itself = F.when(word_of("parent_id") == F.col("word"), bit_of("parent_id"))
+    taken = or_zero(F.bit_or("bits").over(nearer)).bitwiseOR(or_zero(itself))
+    passes, covered = [], 1
+    while True:
+        fresh, seen = materialize_measured(fresh, farthest=F.max(distance))
+        passes.append(fresh)
+        known = stack(passes)
+        if seen["farthest"] != covered:
+            return known
+        ends = F.explode(numbers_in("word", "bits")).alias("child_id")
+        longer = _joined_end_to_start(fresh.filter(distance == covered).select("parent_id", ends), known).select(
+            "head.parent_id", "tail.word", "tail.bits", (F.col("tail.distance") + covered).alias("distance")
         )
-        nearest = pairs.unionByName(longer).groupBy("parent_id", "child_id").agg(F.min("distance").alias("distance"))
-        pairs, seen = materialize_measured(nearest, reach=farthest)
-        covered *= 2
-    return pairs
+        merged = stack([known, longer]).groupBy("parent_id", "word", "distance").agg(F.bit_or("bits").alias("bits"))
+        untaken = merged.withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not(taken)))
+        fresh, covered = untaken.filter((distance > covered) & (F.col("bits") != 0)), 2 * covered
 
 
-def marked_ancestors(edges: DataFrame, starts: Column, marked: Column, max_distance: int) -> DataFrame:
-    """Each `child_id` that `starts` picks, with each `marked` ancestor at most `max_distance` edges up.
+def distances_from(starts: DataFrame, edges: DataFrame, max_distance: int | None = None) -> DataFrame:
+    """Walk breadth first from `starts` (`origin`, `node`): each origin's nodes, with their least `distance`.
 
-    Both conditions are over the edges: `starts` about the child, `marked` about the parent. The walk
-    goes up from the picked nodes only, and carries along the marked nodes that it has found.
+    An origin may start at many nodes, which are at distance 0. Only newly reached nodes walk on, and
+    the walk ends when there are none. In a deep graph it takes ever longer strides.
     """
-    upward = F.struct("parent_id", marked.alias("marked")).alias("next")
-    steps = edges.select(F.col("child_id").alias("parent_id"), upward)
-    reached = edges.filter(starts).select("child_id", "parent_id", marked.alias("marked"))
-    for _ in range(max_distance - 1):
-        onward = F.array_compact(F.array(F.when(F.col("marked"), F.struct("parent_id", "marked")), "next"))
-        reached = reached.join(steps, "parent_id", "left").select("child_id", F.inline(onward)).distinct()
-    return reached.filter("marked").select("parent_id", "child_id")
+    steps = materialize(edges.select("parent_id", "child_id", F.lit(1).alias("distance")))
+    fresh = starts.select("origin", F.col("node").alias("child_id"), F.lit(0).alias("distance")).distinct()
+    passes, covered, stride = [], 0, 1
+    while True:
+        fresh, seen = materialize_measured(fresh, farthest=F.max("distance"))
+        passes.append(fresh)
+        if seen["farthest"] != covered or (max_distance is not None and covered >= max_distance):
+            reached = stack(passes).withColumnRenamed("child_id", "node")
+            return reached if max_distance is None else reached.filter(F.col("distance") <= max_distance)
+        if covered >= PASSES_PER_STRIDE * stride:
+            steps, stride = materialize(_extended(steps, steps, "parent_id", stride, steps)), 2 * stride
+        fresh = _extended(stack(passes), fresh, "origin", covered, steps).filter(F.col("distance") > covered)
+        covered += stride
+
+
+def _extended(known: DataFrame, latest: DataFrame, start: str, covered: int, steps: DataFrame) -> DataFrame:
+    """The least distances when those of the `latest` walks that are `covered` long go on by one of the steps."""
+    longer = _joined_end_to_start(latest.filter(F.col("distance") == covered), steps).select(
+        f"head.{start}", "tail.child_id", (F.col("tail.distance") + covered).alias("distance")
+    )
+    return stack([known, longer]).groupBy(start, "child_id").agg(F.min("distance").alias("distance"))
+
+
+def reversed_edges(edges: DataFrame) -> DataFrame:
+    """The edges turned round, for walking upstream."""
+    return edges.select(F.col("child_id").alias("parent_id"), F.col("parent_id").alias("child_id"))
 
 
 def build_levels(edges: DataFrame) -> DataFrame:
-    """The `level` of each `child_id`: the most edges on any path that ends there.
+    """The `level` of each `child_id`: the most edges on any path that ends there; null on or behind a cycle.
 
-    Each pass peels off the edges whose parent has no edge left coming in, so the work shrinks with
-    every level. A node's level is the last pass that it enters with an edge. Edges that no pass can
-    remove lie on or behind a cycle, and their children's level is null.
+    A node with one parent just hangs below the top of its chain. So chains are shortened to weighted
+    edges first, and only the nodes with several parents are settled in waves.
     """
-    remaining, seen = materialize_measured(edges.select("parent_id", "child_id"), edges=F.count("*"))
-    passes: list[DataFrame] = []
-    edges_before = None
-    while seen["edges"] not in (0, edges_before):
-        edges_before = seen["edges"]
-        passes.append(remaining.select("child_id", F.lit(len(passes) + 1).alias("level")))
-        waiting = remaining.select(F.col("child_id").alias("parent_id"))
-        tasks = math.ceil(edges_before / rows_per_task(edges.sparkSession))
-        peeled = remaining.join(waiting, "parent_id", "left_semi").coalesce(tasks)
-        remaining, seen = materialize_measured(peeled, edges=F.count("*"))
-    blocked = remaining.select("child_id", F.lit(None).cast("int").alias("level"))
-    last_pass = F.when(F.every(F.isnotnull("level")), F.max("level"))
-    return stack([*passes, blocked]).groupBy("child_id").agg(last_pass.alias("level"))
+    edges = edges.select("parent_id", "child_id")
+    edges = materialize(lookup(edges, edges.groupBy("child_id").agg(F.count("*").alias("parents")), "child_id"))
+    chains = _chain_tops(edges.filter(F.col("parents") == 1))
+    joining = lookup(edges.filter(F.col("parents") > 1), chains.withColumnRenamed("child_id", "parent_id"), "parent_id")
+    shortened = joining.select(
+        F.coalesce("top", "parent_id").alias("top"), "child_id", "parents", (or_zero("length") + 1).alias("length")
+    )
+    roots = edges.select(F.col("parent_id").alias("child_id")).subtract(edges.select("child_id"))
+    settled = _settled_in_waves(roots, materialize(shortened))
+    hanging = lookup(chains, settled.withColumnRenamed("child_id", "top"), "top")
+    return stack(
+        [
+            hanging.select("child_id", (F.col("level") + F.col("length")).alias("level")),
+            edges.filter(F.col("parents") > 1).select("child_id").distinct().join(settled, "child_id", "left"),
+        ]
+    )
+
+
+def _chain_tops(only_edges: DataFrame) -> DataFrame:
+    """For each node with one parent, the nearest node above it that has not exactly one, and the `length` to it.
+
+    Every pass makes each node point where its `top` points, which doubles the length. Nodes whose
+    chain runs in a circle never arrive, and keep a top on that circle.
+    """
+    chains = only_edges.select("child_id", F.col("parent_id").alias("top"), F.lit(1).alias("length"))
+    moved_before = None
+    while True:
+        jumped = lookup(chains, chains.toDF("top", "higher", "further"), "top").select(
+            "child_id",
+            F.coalesce("higher", "top").alias("top"),
+            (F.col("length") + or_zero("further")).alias("length"),
+            F.isnotnull("higher").alias("moved"),
+        )
+        jumped, seen = materialize_measured(jumped, moved=F.count_if("moved"))
+        chains = jumped.drop("moved")
+        if seen["moved"] in (0, moved_before):
+            return chains
+        moved_before = seen["moved"]
+
+
+def _settled_in_waves(roots: DataFrame, edges: DataFrame) -> DataFrame:
+    """The `level` of the roots and of each node that hears from all its `parents`.
+
+    A pass writes only the nodes that have heard from some parent and were not settled before.
+    """
+    is_settled = F.col("heard") == F.col("parents")
+    hearing, waves = roots.withColumns(dict.fromkeys(["parents", "heard", "level"], F.lit(0))), []
+    while True:
+        hearing, seen = materialize_measured(hearing, settled=F.count_if(is_settled))
+        waves.append(hearing.filter(is_settled).select("child_id", "level"))
+        if not seen["settled"]:
+            return stack(waves)
+        told = edges.join(waves[-1].toDF("top", "level"), "top").select(
+            "child_id", "parents", F.lit(1).alias("heard"), (F.col("level") + F.col("length")).alias("level")
+        )
+        hearing = (
+            stack([hearing.filter(~is_settled), told])
+            .groupBy("child_id", "parents")
+            .agg(F.sum("heard").alias("heard"), F.max("level").alias("level"))
+        )

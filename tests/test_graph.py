@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from lorehouse.functions.bitmaps import numbers_in
 from lorehouse.operators import graph
 from tests.support import frame, rows_of
 
@@ -22,6 +24,7 @@ def tangle(seed: int) -> list[tuple[int, int]]:
 GRAPHS = {
     "tangle": tangle(3),
     "long_chain": list(pairwise(range(17))),
+    "closed_circle_with_tails": [(0, 1), (1, 2), (2, 0), (2, 3), (3, 4), (5, 4), (5, 6), (4, 7)],
     "long_cycle_behind_a_chain": [*pairwise(range(22)), (20, 9)],
 }
 
@@ -51,19 +54,45 @@ def test_paths_and_their_flags(edges, links, limit):
     assert rows_of(found, "nodes", "distance", "low") == sorted(expected)
 
 
-@pytest.mark.parametrize("limit", [None, 3])
-def test_shortest_distances(edges, links, limit):
+def least_lengths(walks) -> list[tuple]:
     lengths = defaultdict(list)
-    for path in walk(edges):
-        lengths[path[0], path[-1]].append(len(path) - 1)
-    expected = [(*ends, min(found)) for ends, found in lengths.items() if limit is None or min(found) <= limit]
-    assert rows_of(graph.shortest_distances(links, limit)) == sorted(expected)
+    for start, end, length in walks:
+        lengths[start, end].append(length)
+    return sorted((*ends, min(found)) for ends, found in lengths.items())
+
 
+def test_descendants_and_their_distances(edges, links):
+    scattered = links.select(*[(F.col(end) * 9 - 100).alias(end) for end in links.columns])
+    found = graph.descendant_sets(scattered).select("parent_id", F.explode(numbers_in("word", "bits")), "distance")
+    paths = [[node * 9 - 100 for node in path] for path in walk(edges)]
+    assert rows_of(found) == least_lengths((path[0], path[-1], len(path) - 1) for path in paths)
 
-def test_marked_ancestors(edges, links):
-    found = graph.marked_ancestors(links, F.col("child_id") % 2 == 0, F.col("parent_id") % 3 == 0, max_distance=4)
-    expected = {(path[0], path[-1]) for path in walk(edges) if len(path) <= 5 and path[0] % 3 == path[-1] % 2 == 0}
-    assert rows_of(found) == sorted(expected)
+
+@pytest.mark.parametrize("limit", [None, 3])
+def test_distances_from_several_starts(spark, edges, links, limit, monkeypatch):
+    monkeypatch.setattr(graph, "PASSES_PER_STRIDE", 2)
+    starts = [("a", 0), ("b", 3), ("b", 19), ("b", 19)]
+    paths = [*walk(edges), [0], [3], [19]]
+    expected = least_lengths((name, path[-1], len(path) - 1) for name, at in starts for path in paths if path[0] == at)
+    found = graph.distances_from(frame(spark, starts, "origin string, node int"), links, limit)
+    assert rows_of(found) == [row for row in expected if limit is None or row[2] <= limit]
+
+
+def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+    measured = Mock(wraps=graph.materialize_measured)
+    monkeypatch.setattr(graph, "materialize_measured", measured)
+    chain = frame(spark, [*pairwise(range(300)), (0, 299)], "parent_id int, child_id int")
+    assert rows_of(graph.build_levels(chain)) == [(node, node) for node in range(1, 300)]
+    assert measured.call_count < 15
+
+
+def test_the_paths_through_a_hub_that_is_wide_on_both_sides_are_made_by_many_tasks(spark):
+    spokes = [edge for node in range(1, 700) for edge in ((-node, 0), (0, node))]
+    hub = frame(spark, spokes, "parent_id int, child_id int")
+    through = graph.simple_paths(hub, 2).withColumn("task", F.spark_partition_id()).filter("distance = 2")
+    per_task = [count for _, count in rows_of(through.groupBy("task").count())]
+    assert sum(per_task) == 699**2
+    assert max(per_task) < sum(per_task) / 3
 
 
 def test_levels_and_nodes_blocked_by_cycles(edges, links):
