@@ -13,7 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.llm.steps import spare_name, store
+from lorehouse.functions.values import named
+from lorehouse.llm.steps import store
 from lorehouse.operators.ordering import row_numbers
 
 Weights = Mapping[int, float]
@@ -43,10 +44,15 @@ def assign_shards(records: DataFrame, key: str, weights: Weights) -> DataFrame:
     the same key, null included, take neighbouring slots. The records are stored once, and large
     shards are numbered in slices, so pass only the columns that are needed.
     """
-    row = spare_name()
-    placed = store(records.withColumns({"shard": shard_of(key, weights), row: F.monotonically_increasing_id()}))
-    numbered = row_numbers(placed, {"slot": [F.xxhash64(key), row]}, by=["shard"])
-    return numbered.withColumn("slot", F.col("slot") - 1).drop(row)
+    placed = records.select(
+        F.struct(*map(named, records.columns)).alias("record"),
+        shard_of(key, weights).alias("shard"),
+        F.xxhash64(key).alias("order"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    numbered = row_numbers(store(placed), {"slot": ["order", "row"]}, by=["shard"])
+    own = [F.col("record")[name].alias(name) for name in records.drop("shard", "slot").columns]
+    return numbered.select(*own, "shard", (F.col("slot") - 1).alias("slot"))
 
 
 def moved_records(records: DataFrame, key: str, before: Weights, after: Weights) -> DataFrame:
