@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lorehouse.functions.values import quoted, whole_number
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+}
+
+# The last key of the frame around a text. No text can know it, and so none can close the frame itself.
+_FRAME_END = uuid.uuid4().hex
+
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 # JSON text up to the end of its next fraction that is outside of a string and has no exponent.
-_UP_TO_FRACTION = r'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.\d++[eE])*+\.\d++'
+_UP_TO_FRACTION = rf'\G(?:[^".]++|{JSON_STRING}|\.\d++[eE])*+\.\d++'
+
+# JSON text up to its next number that is no plain integer, and that number.
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_UP_TO_ODD_NUMBER = rf'\G((?:[^"\d-]++|{JSON_STRING}|(?:0|-?[1-9]\d*+)(?![.eE]))*+)({_NUMBER})(?=\s*+[,\]}}])'
+
+# A Unicode noncharacter, which marks the strings that stand for numbers.
+_NUMBER_TAG = chr(0xFDD1)
 
 
 def _with_parsed(parse: str, result: str) -> str:
@@ -24,17 +43,40 @@ def read_json(column: str, schema: str) -> Column:
     Declare leaves as `string` to get a string's content or the spelling of any other value, and
     flags as `variant` for `json_flag`. A part of the wrong shape is null and spares its neighbours.
     """
-    # `from_json` ignores text after the value and takes an object for a list of one. In a frame, both show.
-    framed = f"""concat('{{"values":[', {quoted(column)}, '],"complete":true}}')"""
-    frame = f"struct<values:array<{schema}>,complete:boolean,misfit:string>"
-    only_value = "IF(parsed.complete AND size(parsed.values) = 1, get(parsed.values, 0), NULL)"
+    # `from_json` ignores text after the value and takes an object for a list of one. In a frame, both show,
+    # and so does a text that breaks out of its list: the frame then has other keys than its own two.
+    framed = f"""concat('{{"frame":{{"values":[', {quoted(column)}, '],"{_FRAME_END}":[]}}}}')"""
+    frame = f"struct<frame:map<string,array<{schema}>>,misfit:string>"
+    is_whole = f"size(parsed.frame) = 2 AND map_contains_key(parsed.frame, '{_FRAME_END}')"
+    only_value = f"IF({is_whole} AND size(parsed.frame['values']) = 1, get(parsed.frame['values'], 0), NULL)"
 
     # It also gives up a whole list over one element of the wrong shape. Those few documents are read again as
     # variants, which are cast element by element. An exponent keeps a variant from spelling 3.0 as 3.
     variant = f"try_parse_json(regexp_replace({framed}, r'{_UP_TO_FRACTION}', '$0e0'))"
     as_variant = _with_parsed(f"try_variant_get({variant}, '$', '{frame}')", only_value)
     value = f"IF(parsed.misfit IS NULL, {only_value}, {as_variant})"
-    return F.expr(_with_parsed(f"from_json({framed}, '{frame}', {_STRICT})", value))
+    options = ", ".join(f"'{name}', '{setting}'" for name, setting in _OPTIONS.items())
+    return F.expr(_with_parsed(f"from_json({framed}, '{frame}', map({options}))", value))
+
+
+def shield_numbers(json_text: Column) -> Column:
+    """JSON text in which the numbers that a parser would respell, like `1.50` or `0.0001`, are marked strings.
+
+    `unshield_numbers` gives any text that is read from it its source spelling back.
+    """
+    return F.regexp_replace(json_text, _UP_TO_ODD_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+
+
+def has_shielded_numbers(text: Column) -> Column:
+    """Whether `unshield_numbers` would change the text."""
+    return text.contains(_NUMBER_TAG)
+
+
+def unshield_numbers(text: Column) -> Column:
+    """A value that was read from `shield_numbers`, with its numbers as the source spelled them."""
+    marked = f"{_NUMBER_TAG}({_NUMBER})"
+    restored = F.regexp_replace(text, rf'\A{marked}\z|"{marked}"', "$1$2")
+    return F.when(has_shielded_numbers(text), restored).otherwise(text)
 
 
 def read_list(column: str, element: str = "string") -> Column:

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lorehouse.functions.documents import JSON_STRING, string_elements
+
 # What the links of each source that has any start with.
 API_ROOTS = {"saga": "https://saga.example/api/", "creatures": "https://creatures.example/api/"}
 
@@ -22,8 +24,26 @@ def shorten_link(text: Column, source: str) -> Column:
     return F.when(is_link & ~text.endswith("/"), F.substring_index(text, "/", -1)).otherwise(text)
 
 
-def shorten_listed_links(json_text: Column, source: str) -> Column:
-    """Compact JSON text with every array element that is a link shortened."""
-    ending = "/*" if source in SLASH_ENDED else ""
-    link = rf'"(?={re.escape(API_ROOTS[source])})[^"\\]*/([^"\\/]+){ending}"'
-    return F.regexp_replace(json_text, rf"(?<=[\[,]){link}(?=[\],])", '"$1"')
+def short_links(column: str, source: str) -> Column:
+    """The strings of a JSON array, in order and with their links shortened; empty if there is no array."""
+    return F.transform(string_elements(column), lambda text: shorten_link(text, source))
+
+
+def shorten_listed_links(json_array: Column, source: str) -> Column:
+    """A compact JSON array with every element that is a link shortened. Links that lie deeper stay."""
+    segment, ending = r'(?:[^"\\/]++|\\.)', "/*" if source in SLASH_ENDED else ""
+    link = rf'(?<=[\[,])"(?={re.escape(API_ROOTS[source])})(?:{segment}*+/(?!/*"))*+({segment}++){ending}"(?=[\],])'
+
+    def shortened(text: Column) -> Column:
+        return F.regexp_replace(text, link, '"$1"')
+
+    def append(done: Column, stretch: Column) -> Column:
+        text = F.concat(done["text"], F.when(done["depth"] == 1, shortened(stretch)).otherwise(stretch))
+        depth = done["depth"] + F.when(stretch.endswith("["), 1).otherwise(-1)
+        return F.struct(F.left(text, F.length(text) - 1).alias("text"), depth.alias("depth"))
+
+    # Only an array with arrays inside is walked, in stretches from one bracket to the next, both included.
+    stretches = F.regexp_extract_all(json_array, F.lit(rf'(?=(.((?:[^"\[\]]++|{JSON_STRING})*+).)).\2'), 1)
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("depth"))
+    walked = F.concat(F.aggregate(stretches, start, append)["text"], F.lit("]"))
+    return F.when(F.locate("[", json_array, 2) > 0, walked).otherwise(shortened(json_array))

@@ -3,34 +3,40 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lorehouse.functions.documents import json_string
-from lorehouse.functions.keys import code_id
-from lorehouse.functions.links import API_ROOTS, shorten_link, shorten_listed_links
+from lorehouse.functions.links import API_ROOTS, short_links, shorten_link, shorten_listed_links
 from lorehouse.functions.rules import first_match
-from lorehouse.ingest.ids import with_position_ids
+from lorehouse.ingest.ids import with_generated_ids
 from lorehouse.ingest.records import is_nested, latest, plain_text, shaped_records, table_name
-from lorehouse.operators.constants import small_result
+from lorehouse.operators.reshape import stack
 from lorehouse.sources.scratch import materialize
-from lorehouse.sources.tables import spread
+from lorehouse.sources.tables import JSON_COLUMNS, spread
 
-# The source whose records get generated ids when they lack a numeric one.
+# The source whose records get generated ids in a pull that has no numeric ones.
 GENERATED_ID_SOURCE = "cards"
 
-# The field in which a source gives a record's own address, which is kept whole.
-OWN_ADDRESS_FIELDS = {"saga": "url"}
+# The fields in which a source gives a record's own address, which is kept whole.
+OWN_ADDRESS_FIELDS = {"saga": ("url",)}
+
+# The fields that every record of a table has as a list of ids, be it an empty one.
+LINK_LISTS = {"saga_films": JSON_COLUMNS["raw_films"]}
 
 # `_id_origin` is null for an id that the source gave. A generated id keeps what it was made from,
 # so that it cannot displace a real id and two colliding codes both stay.
 ROW_KEY = ("id", "_id_origin")
 
-# A load whose tables have more fields than this together is refused: its field names must be data.
-MOST_FIELDS = 100_000
+# A table that would have more fields than this is refused: its field names must be data.
+MOST_FIELDS = 10_000
+
+
+class TooManyFields(ValueError):
+    """A table's records have more fields than can be columns."""
 
 
 @dataclass(frozen=True)
@@ -45,38 +51,63 @@ class RawColumn:
 
 @dataclass(frozen=True)
 class Delivery:
-    """The records that one load holds for one table, and the columns that they need."""
+    """What one load holds for one table.
+
+    `records` have ids, stem from `pulls` and need `columns`. The `unnumbered` records, from
+    `unnumbered_pulls`, count only in a pull that turns out to have no numeric id at all.
+    """
 
     source: str
     table: str
     records: DataFrame
     record_count: int
     columns: list[RawColumn]
-    has_ids: bool
+    pulls: frozenset[int]
+    unnumbered: DataFrame
+    unnumbered_pulls: frozenset[int]
+
+    def with_generated(self, unnumbered: DataFrame) -> Delivery:
+        """Add the given records with generated ids. They must be all that their pulls have, each once."""
+        generated = materialize(with_generated_ids(unnumbered))
+        usage = _field_usage(generated)
+        return replace(
+            self,
+            records=stack([self.records, generated]),
+            record_count=self.record_count + sum(row.leads_records for row in usage),
+            columns=grown(self.columns, _columns(self.table, usage)),
+        )
 
-    def rows(self, columns: Sequence[RawColumn], *extra: Column, quote_json: bool = False) -> DataFrame:
-        """Each record's key, the columns as text with links shortened to ids, and anything `extra`.
+    def rows(
+        self, columns: Sequence[RawColumn], *extra: Column, quote_json: bool = False, whole_fields: Collection[str] = ()
+    ) -> DataFrame:
+        """Each record's key, the columns as text, and anything `extra`.
 
-        Records that came without any id are numbered by position. With `quote_json`, a JSON column
-        spells a plain value as a JSON string.
+        Links are shortened to ids, except in `whole_fields`. With `quote_json`, a JSON column spells
+        a plain value as a JSON string.
         """
+        if len(columns) > MOST_FIELDS:
+            raise TooManyFields(f"{self.table} would have more than {MOST_FIELDS} fields")
         quoted_fields = [column.field for column in columns if column.is_json and quote_json]
 
         def spelled(field: Column, value: Column) -> Column:
-            text = self._with_short_links(field, value)
+            text = self._with_short_links(field, value, whole_fields)
             return F.when(~is_nested(value) & field.isin(quoted_fields), json_string(text)).otherwise(text)
 
-        records = self.records
-        if not self.has_ids:
-            records = with_position_ids(records).withColumn("_id_origin", F.lit("position"))
-        values = [F.col("fields")[column.field].alias(column.name) for column in columns]
-        return records.withColumn("fields", F.transform_values("fields", spelled)).select(*ROW_KEY, *values, *extra)
+        fields, lists = F.col("fields"), LINK_LISTS.get(self.table, ())
+
+        def value_of(field: str) -> Column:
+            return F.to_json(short_links(field, self.source)) if field in lists else fields[field]
+
+        listed = {name: F.when(is_nested(fields[name]), plain_text(fields[name])) for name in lists}
+        records = self.records.withColumns({**listed, "fields": F.transform_values(fields, spelled)})
+        return records.select(*ROW_KEY, *[value_of(column.field).alias(column.name) for column in columns], *extra)
 
-    def _with_short_links(self, field: Column, value: Column) -> Column:
+    def _with_short_links(self, field: Column, value: Column, whole_fields: Collection[str]) -> Column:
         text = plain_text(value)
         if self.source not in API_ROOTS:
             return text
-        stays = ~value.contains(API_ROOTS[self.source]) | (field == OWN_ADDRESS_FIELDS.get(self.source))
+        left_alone = [*whole_fields, *OWN_ADDRESS_FIELDS.get(self.source, ()), *LINK_LISTS.get(self.table, ())]
+        stays = ~value.contains(API_ROOTS[self.source]) | field.isin(left_alone) | value.startswith("{")
         cases = [(stays, text), (is_nested(value), shorten_listed_links(text, self.source))]
         return first_match(cases, shorten_link(text, self.source))
 
@@ -84,23 +115,27 @@ class Delivery:
 def deliveries(responses: DataFrame, source: str | None = None, per_pull: bool = True) -> list[Delivery]:
     """One delivery per table that has records, holding the first record of each id and pull.
 
-    Without `per_pull`, only an id's highest pull is kept. Records without any id count only if no
-    record of their table has an id.
+    Without `per_pull`, only an id's highest pull is kept.
     """
     staged = materialize(_standing_records(responses, source, per_pull), partition_by="table_name")
-    tables = defaultdict(list)
-    for row in small_result(_field_usage(staged), MOST_FIELDS):
-        tables[row.api_source, row.table_name, row.has_ids].append(row)
+    tables: dict[tuple[str, str], dict[bool, list[Row]]] = defaultdict(lambda: {True: [], False: []})
+    for row in _field_usage(staged):
+        tables[row.api_source, row.table_name][row.has_ids].append(row)
+
+    def delivery(origin: str, table: str) -> Delivery:
+        usage, records = tables[origin, table], staged.filter(F.col("table_name") == table)
+        return Delivery(
+            origin,
+            table,
+            records=records.filter(F.isnotnull("id")),
+            record_count=sum(row.leads_records for row in usage[True]),
+            columns=_columns(table, usage[True]),
+            pulls=_pulls(usage[True]),
+            unnumbered=records.filter(F.isnull("id")),
+            unnumbered_pulls=_pulls(usage[False]),
+        )
 
-    found = []
-    for (origin, table, has_ids), fields in sorted(tables.items()):
-        if not has_ids and (origin, table, True) in tables:
-            continue
-        named_fields = sorted((row for row in fields if row.field not in (None, "id")), key=lambda row: row.field)
-        columns = grown([], [RawColumn(row.field, row.field, row.is_json, row.pulls) for row in named_fields])
-        records = staged.filter((F.col("table_name") == table) & (F.isnotnull("id") == has_ids))
-        found.append(Delivery(origin, table, records, sum(row.leads_records for row in fields), columns, has_ids))
-    return found
+    return [delivery(origin, table) for origin, table in sorted(tables)]
 
 
 def grown(stored: Iterable[RawColumn], delivered: Iterable[RawColumn], reserved: Iterable[str] = ()) -> list[RawColumn]:
@@ -122,45 +157,54 @@ def grown(stored: Iterable[RawColumn], delivered: Iterable[RawColumn], reserved:
     return list(columns.values())
 
 
+def _pulls(usage: Iterable[Row]) -> frozenset[int]:
+    return frozenset(pull for row in usage for pull in row.pulls)
+
+
+def _columns(table: str, usage: list[Row]) -> list[RawColumn]:
+    lists = [RawColumn(name, name, True, sorted(_pulls(usage))) for name in LINK_LISTS.get(table, ())]
+    seen = [RawColumn(row.field, row.field, row.is_json, row.pulls) for row in usage if row.field not in (None, "id")]
+    return grown([], sorted(lists + seen, key=lambda column: column.field))
+
+
 def _standing_records(responses: DataFrame, source: str | None, per_pull: bool) -> DataFrame:
-    """The record that stands for each table and id, and one copy of each record that awaits a position."""
-    generated = F.isnull("id") & (F.col("api_source") == GENERATED_ID_SOURCE)
-    word_code = F.when(generated, F.col("id_text"))
-    keyed = (
-        shaped_records(spread(responses), source)
-        .filter(F.isnotnull("id") | generated)
-        .select(
-            "api_source",
-            table_name(),
-            F.when(word_code.isNotNull(), code_id(word_code)).otherwise(F.col("id")).alias("id"),
-            F.concat(F.lit("code:"), word_code).alias("_id_origin"),
-            "pull_no",
-            "response_id",
-            "place",
-            "fields",
-        )
+    """The record that stands for each table and id, and one copy of each record that may get a generated id."""
+    found = shaped_records(spread(responses), source)
+    keyed = found.filter(F.isnotnull("id") | (F.col("api_source") == GENERATED_ID_SOURCE)).select(
+        "api_source",
+        table_name(),
+        "id",
+        F.lit(None).cast("string").alias("_id_origin"),
+        "pull_no",
+        "response_id",
+        "place",
+        "fields",
     )
     position = [F.when(F.isnull("id"), F.col(part)) for part in ("response_id", "place")]
     pull = ["pull_no"] if per_pull else []
-    return latest(keyed, *ROW_KEY, "table_name", *pull, *position)
+    return latest(keyed, "id", "table_name", *pull, *position)
 
 
-def _field_usage(records: DataFrame) -> DataFrame:
+def _field_usage(records: DataFrame) -> list[Row]:
     """Per table and field: the pulls that have it, and whether it is nested in the first of them.
 
-    `leads_records` counts the records that start with the field, so a table's counts add up to its records.
+    `leads_records` counts the records that start with the field, so a table's counts add up to its
+    records. Of a table with too many fields, just enough are listed to tell that.
     """
     fields = records.select("*", F.posexplode_outer("fields").alias("field_no", "field", "value"))
     first_nested = F.min(F.when(is_nested(F.col("value")), F.col("pull_no")))
-    key = ["api_source", "table_name", "has_ids", "field"]
+    table = ["api_source", "table_name", "has_ids"]
     return (
         fields.withColumn("has_ids", F.isnotnull("id"))
-        .groupBy(*key, "pull_no")
+        .groupBy(*table, "field", "pull_no")
         .agg(first_nested.alias("first_nested"), F.count_if(F.coalesce("field_no", F.lit(0)) == 0).alias("leads"))
-        .groupBy(*key)
+        .groupBy(*table, "field")
         .agg(
             F.sort_array(F.collect_list("pull_no")).alias("pulls"),
             F.min("first_nested").eqNullSafe(F.min("pull_no")).alias("is_json"),
             F.sum("leads").alias("leads_records"),
         )
+        .withColumn("field_rank", F.row_number().over(Window.partitionBy(*table).orderBy("field")))
+        .filter(F.col("field_rank") <= 2 * MOST_FIELDS)
+        .collect()
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lorehouse.functions.values import named
 from lorehouse.ingest.deliveries import ROW_KEY, Delivery, deliveries
-from lorehouse.operators.merge import deduplicate
+from lorehouse.ingest.records import latest
 from lorehouse.session import run_concurrently
 from lorehouse.sources.files import Folder
 from lorehouse.sources.store import Versions
@@ -39,16 +40,15 @@ def export_source(responses: DataFrame, source: str, export_dir: str) -> str:
     version = exports.unused()
 
     def write(delivery: Delivery) -> tuple[str, dict[str, str]]:
+        if awaiting := delivery.unnumbered_pulls - delivery.pulls:
+            delivery = delivery.with_generated(delivery.unnumbered.filter(F.col("pull_no").isin(*awaiting)))
         names = {column.field: column.name for column in delivery.columns}
-        rows = delivery.rows(delivery.columns, F.col("pull_no").alias("_pulls"))
-        if not delivery.has_ids:
-            # Positions start anew in every pull, so the highest pull that has each one is still to be chosen.
-            rows = deduplicate(rows, ROW_KEY, [F.desc("_pulls")])
+        rows = replace(delivery, records=latest(delivery.records, *ROW_KEY)).rows(delivery.columns)
         rows = rows.select("id", *map(named, names.values()), "_id_origin")
         rows.write.options(**CSV_OPTIONS).csv(_folder(exports, version, delivery.table))
         return delivery.table, names
 
-    tables = dict(run_concurrently(spark, write, deliveries(responses, source, per_pull=False)))
+    tables = dict(run_concurrently(spark, write, deliveries(responses, source)))
     exports.finish(version, {"version": version, "tables": tables})
     return exports.path(version)
 

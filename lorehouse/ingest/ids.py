@@ -7,15 +7,34 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.keys import code_id
 from lorehouse.functions.values import whole_number
+from lorehouse.ingest.records import latest, plain_text
+from lorehouse.operators.constants import small_result
 from lorehouse.operators.ordering import totals_before
+from lorehouse.operators.reshape import stack
 from lorehouse.sources.scratch import materialize
 
+CODE_ORIGIN = "code:"
+
 
 def with_position_ids(distinct_records: DataFrame) -> DataFrame:
     """Give each record, as `id`, its position from 0 in its pull."""
     return totals_before(distinct_records.drop("id"), F.lit(1), {"id": ["response_id", "place"]}, by=["pull_no"])
 
 
+def with_generated_ids(distinct_records: DataFrame) -> DataFrame:
+    """Give ids to the records of pulls without numeric ones: by their code, or by position if the pull has none.
+
+    `_id_origin` is `code:<code>` or `position`. Of a pull's records with one code the first stands,
+    and those without a code are dropped if others have one.
+    """
+    code = plain_text(F.col("fields")["code"])
+    coded = distinct_records.filter(code.isNotNull())
+    coded_pulls = [row.pull_no for row in small_result(coded.select("pull_no").distinct())]
+    by_code = coded.withColumns({"id": code_id(code), "_id_origin": F.concat(F.lit(CODE_ORIGIN), code)})
+    by_position = with_position_ids(distinct_records.filter(~F.col("pull_no").isin(coded_pulls)))
+    return stack([latest(by_code, "pull_no", "_id_origin"), by_position.withColumn("_id_origin", F.lit("position"))])
+
+
 def code_ids(distinct_records: DataFrame) -> DataFrame:
     """One row per `code` with its id and whether another code has the same.
 

@@ -10,7 +10,9 @@ from lorehouse.functions.documents import read_json
 from lorehouse.functions.rules import first_match
 from lorehouse.functions.values import whole_number
 from lorehouse.ingest.records import answered, envelope_entries, is_nested, records, shaped_records, table_name
-from lorehouse.operators.reshape import unnest
+from lorehouse.operators.merge import deduplicate
+from lorehouse.operators.reshape import stack, unnest
+from lorehouse.sources.scratch import materialize
 from lorehouse.sources.store import TableStore
 from lorehouse.sources.tables import spread
 
@@ -41,8 +43,15 @@ def with_outcomes(responses: DataFrame) -> DataFrame:
         ],
         "no_records",
     )
-    once = responses.groupBy(*responses.columns).agg(F.count("*").alias("copies"))
-    return once.select("*", F.inline(F.array(bind(found, counts)))).withColumn("outcome", outcome)
+    return _once_each(responses).select("*", F.inline(F.array(bind(found, counts)))).withColumn("outcome", outcome)
+
+
+def _once_each(responses: DataFrame) -> DataFrame:
+    """Each response with its number of `copies`. Only those that came more than once are grouped."""
+    counted = responses.groupBy("response_id").agg(F.count("*").alias("copies"))
+    repeated = materialize(counted.filter(F.col("copies") > 1))
+    single = responses.join(repeated, "response_id", "left_anti").withColumn("copies", F.lit(1))
+    return stack([single, deduplicate(responses.join(repeated, "response_id"), ["response_id"], ["landed_at"])])
 
 
 def triage(responses: DataFrame, store: TableStore, table: str = "responses") -> DataFrame:

@@ -3,15 +3,19 @@
 For each id that it holds, a pull overwrites exactly the columns that occur in that pull. Columns are
 added as they appear and are never dropped or retyped. Every row remembers which record stood for it
 in each pull, and the table's notes say which pulls had which column. With those two facts a load
-needs one pass however many pulls it carries, and pulls may arrive together, late or twice.
+needs one pass however many pulls it carries, and pulls may arrive together, in parts, late or twice.
+Files hold ranges of ids, and a load rewrites only those that it touches.
+
+A generated id depends on all records of its pull. So records without numeric ids are also kept as
+they came, beside the table, and are numbered again whenever more of them arrive.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +23,14 @@ from pyspark.sql import functions as F
 from lorehouse.functions.arrays import bind, first_of_each
 from lorehouse.functions.documents import read_json
 from lorehouse.functions.values import named
-from lorehouse.ingest.deliveries import ROW_KEY, Delivery, RawColumn, deliveries, grown
+from lorehouse.ingest.deliveries import ROW_KEY, Delivery, RawColumn, TooManyFields, deliveries, grown
+from lorehouse.ingest.ids import CODE_ORIGIN
 from lorehouse.ingest.landing import read_landing
+from lorehouse.operators.merge import deduplicate
 from lorehouse.operators.reshape import stack
 from lorehouse.session import run_concurrently
 from lorehouse.sources.store import Snapshot, TableStore, Versions
+from lorehouse.sources.tables import inline_table
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +40,13 @@ LOAD_LOG = "_loads"
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What a load did to one table."""
+    """What a load did to one table, or why it left the table as it was."""
 
     table: str
     records_loaded: int
     row_count: int
     added_columns: list[str]
+    refusal: str | None = None
 
 
 def load_landing(
@@ -48,11 +56,25 @@ def load_landing(
     return load_responses(read_landing(spark, landing_dir, layout), TableStore(spark, warehouse_dir))
 
 
-def load_responses(responses: DataFrame, store: TableStore, source: str | None = None) -> list[LoadResult]:
-    """Upsert the responses' records and log how many. Each table changes wholly or not at all."""
-    results = run_concurrently(store.spark, lambda delivery: _load(delivery, store), deliveries(responses, source))
-    for result in results:
+def load_responses(
+    responses: DataFrame, store: TableStore, source: str | None = None, whole_fields: Collection[str] = ()
+) -> list[LoadResult]:
+    """Upsert the responses' records and log how many. Each table changes wholly or not at all.
+
+    Links are shortened to ids, except in `whole_fields`. A table that is refused does not stop the others.
+    """
+
+    def load(delivery: Delivery) -> LoadResult:
+        before = store.current(delivery.table)
+        try:
+            result = _load(delivery, before, store, whole_fields)
+        except TooManyFields as refusal:
+            log.error("%s", refusal)
+            return LoadResult(delivery.table, 0, before.row_count if before else 0, [], str(refusal))
         log.info("loaded %d records into %s, now %d rows", result.records_loaded, result.table, result.row_count)
+        return result
+
+    results = run_concurrently(store.spark, load, deliveries(responses, source))
     loads = Versions(store.folder, LOAD_LOG)
     loads.finish(loads.unused(), {"tables": list(map(asdict, results))})
     return results
@@ -80,7 +102,7 @@ def read_raw(
         if field not in stored:
             return F.lit(None).cast("string")
         column = stored[field]
-        value = read_json(column.name, "string") if column.is_json and field not in documents else named(column.name)
+        value = named(column.name) if field in documents else _text_of(column)
         return value if keep_retired else F.when(standing["pull_no"].isin(column.pulls), value)
 
     return rows.select(
@@ -98,30 +120,99 @@ def standing_records(store: TableStore) -> DataFrame:
     return stack(read_raw(store, table).select(F.lit(table).alias("table_name"), "*") for table in tables)
 
 
+def stored_cells(store: TableStore) -> DataFrame:
+    """Every stored value that is not null, as text, by table, record and field.
+
+    A record is named by its id, or by the code that its id was made from. Where the pulls of a table
+    differ in their kind of id, a name can have two rows, and the later pull's value counts.
+    """
+    code = F.when(F.col("_id_origin").startswith(CODE_ORIGIN), F.substr("_id_origin", F.lit(len(CODE_ORIGIN) + 1)))
+    record = F.coalesce(code, F.col("id").cast("string")).alias("record_id")
+    cell_type = "array<struct<column_name:string,stored_value:string,pull_no:int>>"
+
+    def cells_of(table: str) -> DataFrame:
+        snapshot = store.current(table)
+        listed = [
+            F.struct(F.lit(column.field), _text_of(column), _last_writer(column.pulls)["pull_no"])
+            for column in _columns_of(snapshot)
+        ]
+        cells = F.concat(F.array().cast(cell_type), *[F.array(cell).cast(cell_type) for cell in listed])
+        rows = store.read(snapshot).select(F.lit(table).alias("table_name"), record, F.inline(cells))
+        if snapshot.notes.get("unnumbered"):
+            rows = deduplicate(rows, ["record_id", "column_name"], [F.desc("pull_no")])
+        return rows.drop("pull_no").filter(F.isnotnull("stored_value"))
+
+    none = inline_table(store.spark, [], "table_name string, record_id string, column_name string, stored_value string")
+    return stack([none, *map(cells_of, store.tables())])
+
+
 def _columns_of(snapshot: Snapshot | None) -> list[RawColumn]:
     return [RawColumn(**column) for column in snapshot.notes["columns"]] if snapshot else []
 
 
-def _load(delivery: Delivery, store: TableStore) -> LoadResult:
-    """Upsert one delivery. Records without ids are dropped if the table is keyed by the source's ids."""
-    before = store.current(delivery.table)
-    if before and before.notes["has_ids"] and not delivery.has_ids:
+def _text_of(column: RawColumn) -> Column:
+    """A stored value as text. A JSON column spells its plain values as JSON strings."""
+    value = named(column.name)
+    return F.when(value.startswith('"'), read_json(column.name, "string")).otherwise(value) if column.is_json else value
+
+
+def _load(delivery: Delivery, before: Snapshot | None, store: TableStore, whole_fields: Collection[str]) -> LoadResult:
+    """Upsert one delivery."""
+    notes = before.notes if before else {}
+    numbered_pulls = delivery.pulls.union(notes.get("numbered_pulls", ()))
+    generated_before = frozenset(notes.get("generated_pulls", ()))
+    generated_pulls = (generated_before | delivery.unnumbered_pulls) - numbered_pulls
+    renumber = generated_pulls != generated_before or bool(generated_pulls & delivery.unnumbered_pulls)
+    if not delivery.pulls and not renumber:
         return LoadResult(delivery.table, 0, before.row_count, [])
-    known = _columns_of(before)
+
+    known, unnumbered = _columns_of(before), notes.get("unnumbered")
+    if renumber:
+        known = [replace(column, pulls=sorted({*column.pulls} - generated_before)) for column in known]
+        arrived = stack([delivery.unnumbered, *([store.read(Snapshot(**unnumbered))] if unnumbered else [])])
+        each_once = arrived.filter(F.col("pull_no").isin(*generated_pulls)).dropDuplicates(["response_id", "place"])
+        kept_aside = store.draft(f"_unnumbered_{delivery.table}", each_once)
+        delivery, unnumbered = delivery.with_generated(store.read(kept_aside)), asdict(kept_aside)
+
     columns = grown(known, delivery.columns)
     history = F.array(F.struct("pull_no", "response_id", "place")).alias("_pulls")
-    delivered = delivery.rows(columns, history, quote_json=True)
+    delivered = delivery.rows(columns, history, quote_json=True, whole_fields=whole_fields)
     if before is None:
-        rows = _merged(delivered, columns)
+        draft = store.draft(delivery.table, _merged(delivered, columns))
     else:
-        # Only the stored rows that the delivery names are merged, so a small load shuffles little.
-        stored, ids = _stored_rows(store.read(before), known, columns), delivered.select("id")
-        touched, untouched = (stored.join(ids, "id", how) for how in ("left_semi", "left_anti"))
-        rows = stack([_merged(stack([delivered, touched]), columns), untouched])
-    after = store.write(delivery.table, rows, columns=list(map(asdict, columns)), has_ids=delivery.has_ids)
+        draft = _upserted(store, before, delivered, known, columns, F.isnotnull("_id_origin") & F.lit(renumber))
+    after = store.publish(
+        draft,
+        columns=list(map(asdict, columns)),
+        numbered_pulls=sorted(numbered_pulls),
+        generated_pulls=sorted(generated_pulls),
+        unnumbered=unnumbered,
+    )
     return LoadResult(delivery.table, delivery.record_count, after.row_count, [c.name for c in columns[len(known) :]])
 
 
+def _upserted(
+    store: TableStore,
+    before: Snapshot,
+    delivered: DataFrame,
+    known: list[RawColumn],
+    columns: list[RawColumn],
+    is_withdrawn: Column,
+) -> Snapshot:
+    """A draft of the table with the delivered rows merged in. The files in which no row changes are shared."""
+    widened_pulls = {pull for was, now in zip(known, columns, strict=False) for pull in {*now.pulls} - {*was.pulls}}
+    may_lose_values = F.exists("_pulls", lambda entry: entry["pull_no"].isin(*widened_pulls))
+
+    def changing(rows: DataFrame) -> DataFrame:
+        delivered_again = rows.join(delivered.select("id"), "id", "left_semi")
+        return stack([delivered_again, rows.filter(is_withdrawn | may_lose_values)])
+
+    rewritten, kept = store.split(before, changing)
+    stored = [_stored_rows(store.read(rewritten).filter(~is_withdrawn), known, columns)] if rewritten.parts else []
+    draft = store.draft(before.table, _merged(stack([delivered, *stored]), columns))
+    return replace(draft, parts=kept.parts | draft.parts)
+
+
 def _last_writer(pulls: Iterable[int]) -> Column:
     """The row's latest record among the given pulls."""
     return F.try_element_at(F.filter("_pulls", lambda entry: entry["pull_no"].isin(*pulls)), F.lit(-1))
@@ -155,5 +246,5 @@ def _merged(candidates: DataFrame, columns: list[RawColumn]) -> DataFrame:
     # An id has at most one candidate per pull, and one from the stored table.
     history = first_of_each(F.sort_array(F.flatten(F.collect_list("_pulls"))), lambda entry: entry["pull_no"])
     values = [winners[tuple(column.pulls)][column.name].alias(column.name) for column in columns]
-    merged = candidates.groupBy(*ROW_KEY).agg(*values, history.alias("_pulls"))
+    merged = candidates.repartitionByRange(*ROW_KEY).groupBy(*ROW_KEY).agg(*values, history.alias("_pulls"))
     return merged.select("id", *[named(column.name) for column in columns], "_id_origin", "_pulls")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lorehouse.functions.documents import json_field
 from lorehouse.ingest import export, ids, inspection, loader, saga
 from lorehouse.ingest.records import field, records
+from lorehouse.operators.constants import small_result
 from lorehouse.sources.scratch import materialize, scratch_folder
 from lorehouse.sources.store import scratch_store
 from lorehouse.sources.tables import read_table, table_path
@@ -20,14 +21,23 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.standing_records(store)
 
 
+def load_pulls_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load one pull at a time, the even ones before the odd ones, and list every stored value."""
+    store, responses = scratch_store(spark, "raw"), read_table(spark, data_dir, "api_responses")
+    pulls = [row.pull_no for row in small_result(responses.select("pull_no").distinct())]
+    for pull in sorted(pulls, key=lambda number: (number % 2, number)):
+        loader.load_responses(responses.filter(F.col("pull_no") == pull), store)
+    return loader.stored_cells(store)
+
+
 def load_items_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the creature game's items, whose fields come and go between pulls."""
     store = scratch_store(spark, "raw")
     items = read_table(spark, data_dir, "api_responses").filter(F.col("endpoint") == "items")
-    loader.load_responses(items, store, "creatures")
-    texts = ["name", "cost", "fling_power", "rarity", "shop"]
-    return loader.read_raw(store, "creatures_items", *texts, documents=["category"]).select(
-        "id", *texts, json_field("category", "name").alias("category_name"), F.col("pull_no").alias("last_pull")
+    texts = ["name", "cost", "fling_power", "rarity"]
+    loader.load_responses(items, store, "creatures", whole_fields=texts)
+    return loader.read_raw(store, "creatures_items", *texts, "shop", documents=["category"]).select(
+        "id", *texts, "shop", json_field("category", "name").alias("category_name"), F.col("pull_no").alias("last_pull")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.functions.arrays import bind
-from lorehouse.functions.documents import read_json
+from lorehouse.functions.documents import has_shielded_numbers, read_json, shield_numbers, unshield_numbers
 from lorehouse.functions.rules import contains_any, translate
 from lorehouse.functions.values import whole_number
 from lorehouse.operators.merge import deduplicate
@@ -70,11 +70,20 @@ def records(responses: DataFrame, source: str | None = None, endpoint: str | Non
     for column, wanted in (("api_source", source), ("endpoint", endpoint)):
         if wanted:
             chosen = chosen.filter(F.col(column) == wanted)
-    entries = chosen.select("*", F.posexplode_outer(envelope_entries(source)).alias("place", "entry"))
+    body = F.col("body")
+    shielded = chosen.withColumn("body", shield_numbers(body)).withColumn("shielded", has_shielded_numbers(body))
+    entries = shielded.select("*", F.posexplode_outer(envelope_entries(source)).alias("place", "entry"))
+    respelled = F.transform_values("entry.fields", lambda _, value: unshield_numbers(value))
     return (
-        entries.select("*", "entry.*", whole_number("entry.id_text").alias("id"))
-        .filter(F.isnotnull("fields"))
-        .drop("body", "entry")
+        entries.filter(F.isnotnull("entry.fields"))
+        .withColumns(
+            {
+                "id_text": unshield_numbers(F.col("entry.id_text")),
+                "fields": F.when(F.col("shielded"), respelled).otherwise(F.col("entry.fields")),
+                "id": whole_number("entry.id_text"),
+            }
+        )
+        .drop("body", "shielded", "entry")
     )
 
 

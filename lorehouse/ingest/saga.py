@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.functions.documents import string_elements
-from lorehouse.functions.links import shorten_link
+from lorehouse.functions.links import short_links, shorten_link
 from lorehouse.ingest.deliveries import RawColumn, deliveries, grown
 from lorehouse.ingest.records import field, is_nested, latest, plain_text, shaped_records, versions
 from lorehouse.operators.merge import upsert
@@ -16,14 +15,14 @@ from lorehouse.sources.store import TableStore
 FILM_TEXTS = ("title", "episode_id", "release_date", "url")
 FILM_LISTS = ("characters", "planets", "starships", "vehicles", "species")
 
-# The fields by which a person counts as changed.
-PERSON_FIELDS = ("name", "height", "mass", "gender", "homeworld")
+# The fields by which a person counts as changed: those that are text even if they look like links, and one link.
+PERSON_TEXTS = ("name", "height", "mass", "gender")
+PERSON_FIELDS = (*PERSON_TEXTS, "homeworld")
 
 
 def person_fields() -> list[Column]:
     """The `PERSON_FIELDS` of a record as text, with the link to the homeworld shortened."""
-    homeworld = shorten_link(field("homeworld"), "saga").alias("homeworld")
-    return [homeworld if name == "homeworld" else field(name) for name in PERSON_FIELDS]
+    return [*map(field, PERSON_TEXTS), shorten_link(field("homeworld"), "saga").alias("homeworld")]
 
 
 def load_film_table(responses: DataFrame, store: TableStore, table: str = "films") -> DataFrame:
@@ -31,7 +30,7 @@ def load_film_table(responses: DataFrame, store: TableStore, table: str = "films
     films = latest(versions(shaped_records(responses, "saga", "films"), "fields"), "id")
     texts = {name: plain_text(field(name)) for name in FILM_TEXTS}
     lists = {name: F.when(is_nested(field(name)), plain_text(field(name))) for name in FILM_LISTS}
-    ids = {name: F.transform(string_elements(name), lambda link: shorten_link(link, "saga")) for name in FILM_LISTS}
+    ids = {name: short_links(name, "saga") for name in FILM_LISTS}
     return store.save(table, films.withColumns(texts | lists).withColumns(ids).select("id", *texts, *ids))
 
 
@@ -47,7 +46,7 @@ def merge_people(stored: DataFrame, responses: DataFrame, store: TableStore, tab
         known = [RawColumn(source, name, False, []) for name, source in fields.items()]
         columns = grown(known, delivery.columns, reserved=["action"])
         written = [column for column in columns if column.pulls or column.field in PERSON_FIELDS]
-        people = delivery.rows(written).drop("_id_origin")
+        people = delivery.rows(written, whole_fields=PERSON_TEXTS).drop("_id_origin")
         merged = upsert(stored, people, "id", compared=PERSON_FIELDS)
         fields = {column.name: column.field for column in columns}
     draft = store.draft(table, merged)

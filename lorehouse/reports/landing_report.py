@@ -10,6 +10,7 @@ from lorehouse.functions.keys import surrogate_key
 from lorehouse.functions.rules import by_band
 from lorehouse.ingest.landing import read_landing
 from lorehouse.ingest.loader import load_responses, read_raw
+from lorehouse.ingest.saga import PERSON_TEXTS
 from lorehouse.plans.build import publish_checked
 from lorehouse.plans.saga_links import with_homeworld
 from lorehouse.plans.staging import stg_people, stg_planets
@@ -56,6 +57,7 @@ def height_report(characters: DataFrame) -> DataFrame:
 def load_and_report(spark: SparkSession, landing_dir: str, warehouse_dir: str) -> DataFrame:
     """Run all stages and return the extract. If the dimension's key test fails, no report is published."""
     store = TableStore(spark, warehouse_dir)
-    load_responses(read_landing(spark, landing_dir).filter(F.col("endpoint").isin("people", "planets")), store, "saga")
+    responses = read_landing(spark, landing_dir).filter(F.col("endpoint").isin("people", "planets"))
+    load_responses(responses, store, "saga", whole_fields=PERSON_TEXTS)
     characters = store.read(publish_checked(store, DIMENSION, landed_characters(store), KEY_CHECKS))
     return store.save(EXTRACT, height_report(characters))

@@ -8,7 +8,8 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import quote, unquote
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lorehouse.session import rows_per_task
 from lorehouse.sources.files import Folder
 from lorehouse.sources.scratch import scratch_folder
 
@@ -59,7 +61,7 @@ class Versions:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: the version folders that hold it, each with its row count, and its writer's notes."""
+    """One state of a table: the version folders or files that hold it, with their row counts, and its notes."""
 
     table: str
     parts: dict[str, int]
@@ -111,6 +113,21 @@ class TableStore:
         counted.write.parquet(versions.path(version), partitionBy=partition_by)
         return Snapshot(table, {version: written.get["rows"]}, rows.schema.jsonValue())
 
+    def split(self, snapshot: Snapshot, rewritten: Callable[[DataFrame], DataFrame]) -> tuple[Snapshot, Snapshot]:
+        """Tell the files that an update must rewrite from those that it can keep.
+
+        `rewritten` picks the rows that change. Tiny files are rewritten too, so that they do not pile up.
+        """
+        rows = self.read(snapshot)
+        file = f"_file_{uuid.uuid4().hex}"
+        rows = rows.withColumn(file, F.substring_index(rows.metadataColumn("_metadata")["file_path"], "/", -2))
+        seen = rows.select(file, F.lit(False).alias("changes")).union(rewritten(rows).select(file, F.lit(True)))
+        files = seen.groupBy(file).agg(F.count_if(~F.col("changes")), F.bool_or("changes")).collect()
+        tiny = rows_per_task(self.spark) // 10
+        kept = {name: size for name, size, changes in files if size > tiny and not changes}
+        others = {name: size for name, size, _ in files if name not in kept}
+        return replace(snapshot, parts=others), replace(snapshot, parts=kept)
+
     def publish(self, draft: Snapshot, **notes: Any) -> Snapshot:
         """Make a draft the table's current state."""
         snapshot = replace(draft, notes=notes)
@@ -132,7 +149,8 @@ class TableStore:
             return []
         versions = Versions(self.folder, table)
         older = [version for version in versions.all() if version < max(snapshot.parts)]
-        return [versions.path(version) for version in older if version not in snapshot.parts]
+        used = {part.partition("/")[0] for part in snapshot.parts}
+        return [versions.path(version) for version in older if version not in used]
 
 
 def scratch_store(spark: SparkSession, purpose: str) -> TableStore:

@@ -1,8 +1,9 @@
 """Keeping tables current from the landing stream.
 
 A response may come twice or days late, and must count exactly once whenever it comes. So the jobs
-set no watermark: those that drop copies keep one narrow row per response in Spark's state store,
-which the session puts on disk (RocksDB). A batch that is replayed after a crash changes no table.
+set no watermark. Three of them tell a copy by what they have stored. The monitor stores only counts,
+and keeps one narrow row per response in Spark's state store, which the session puts on disk
+(RocksDB). A batch that is replayed after a crash changes no table.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from lorehouse.streaming.copies import first_sightings
 from lorehouse.streaming.rolling import RollingTable
 
 LATE_AFTER = "INTERVAL 1 HOUR"
+RECORD_KEY = ["response_id", "place"]
 
 
 class LandingJob(ABC):
@@ -66,7 +68,7 @@ class LandingJob(ABC):
 
 
 class RawLoad(LandingJob):
-    """The batch loader, run on each batch. It rewrites every table that a batch touches, so use large batches."""
+    """The batch loader, run on each batch."""
 
     name = "raw_load"
 
@@ -135,7 +137,10 @@ class LandingMonitor(LandingJob):
 
 
 class CharacterChecks(LandingJob):
-    """Each landed person record, once, in the table of valid records or in quarantine."""
+    """Each landed person record, once, in the table of valid records or in quarantine.
+
+    The job keeps no state of its own: a record is a copy if one of the two tables has its response and place.
+    """
 
     name = "character_checks"
 
@@ -146,20 +151,17 @@ class CharacterChecks(LandingJob):
         self.quarantine = RollingTable(store, "quarantined_characters")
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        return first_sightings(
+        return (
             records(responses, "saga", "people")
-            .select("response_id", "place", "pull_no", "fetched_at", "id", *person_fields())
+            .select(*RECORD_KEY, "pull_no", "fetched_at", "id", *person_fields())
             .withColumns({name: whole_number(name) for name in ("height", "mass", "homeworld")})
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # A stateful stream runs without adaptive execution, which the join needs to split a hot homeworld.
-        # So the batch is stored and read back in the store's own session.
-        arrived = materialize(rows, session=self.store.spark)
         unknown_homeworld = F.isnotnull("homeworld") & F.isnull("homeworld_exists")
         faults = [(F.isnull("id"), "Missing id"), *character_faults(), (unknown_homeworld, "Unknown homeworld")]
-        checked = (
-            lookup(arrived, self.homeworlds, "homeworld")
+        checked = materialize(
+            lookup(self._unseen(rows), self.homeworlds, "homeworld")
             .withColumn("validation_status", first_match(faults, "Valid"))
             .drop("homeworld_exists")
         )
@@ -170,3 +172,14 @@ class CharacterChecks(LandingJob):
     def result(self) -> DataFrame:
         checked = stack([self.valid.read(), self.quarantine.read()])
         return checked.groupBy("pull_no", "validation_status").agg(F.count("*").alias("record_count"))
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """The batch's new records, each once. Only the stored ids within the batch's range are read."""
+        # A stream's own session may run without adaptive execution, which the joins need to split a hot key.
+        arrived = materialize(rows.dropDuplicates(RECORD_KEY), session=self.store.spark)
+        lowest, highest = arrived.agg(F.min("response_id"), F.max("response_id")).first()
+        for table in (self.valid, self.quarantine):
+            if self.store.current(table.name):
+                seen = table.read().filter(F.col("response_id").between(lowest, highest))
+                arrived = arrived.join(seen, RECORD_KEY, "left_anti")
+        return arrived

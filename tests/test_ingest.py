@@ -10,13 +10,14 @@ from pathlib import Path
 import pytest
 
 from lorehouse.functions.keys import CODE_ID_RANGE
-from lorehouse.ingest import export, ids, inspection, loader, queries, saga
+from lorehouse.ingest import deliveries, export, ids, inspection, loader, queries, saga
 from lorehouse.ingest.landing import read_landing, stream_landing
+from lorehouse.reports.queries import load_build_report
 from lorehouse.sources.store import TableStore
 from lorehouse.sources.tables import read_table
 from lorehouse.streaming.jobs import RawLoad
-from tests.awkward_rows import SAGA, TABLES, person, response, saga_entry
-from tests.support import frame, rows_of
+from tests.awkward_rows import CREATURES, SAGA, TABLES, person, response, saga_entry
+from tests.support import frame, rows_of, write_tables
 
 FIELDS = ["always", "early", "late", "rare"]
 
@@ -92,11 +93,107 @@ def test_a_retired_value_stays_stored_but_can_be_left_out(spark, store):
 def test_card_endpoints_without_numeric_ids_get_generated_ones(spark, store):
     results = loader.load_responses(landed(spark, TABLES["api_responses"]), store, "cards")
     row_counts = {result.table: result.row_count for result in results}
-    assert row_counts == {"cards_cards": 8, "cards_cycles": 2, "cards_rulings": 3}
+    assert row_counts == {"cards_cards": 7, "cards_cycles": 2, "cards_rulings": 3}
     assert rows_of(store.read("cards_rulings"), "id", "title") == [(0, None), (1, "same"), (2, "same")]
 
-    without_id = response(99, "cards_cards", {"data": [{"title": "stray"}]}, 3)
-    assert loader.load_responses(landed(spark, [without_id]), store) == [loader.LoadResult("cards_cards", 0, 8, [])]
+    in_a_numbered_pull = landed(spark, [response(99, "cards_cards", {"data": [{"code": "stray"}]})])
+    assert loader.load_responses(in_a_numbered_pull, store) == [loader.LoadResult("cards_cards", 0, 7, [])]
+
+
+def ruling_responses() -> list[dict]:
+    """Pull 1 has neither ids nor codes, pull 2 one id, pull 3 codes, and pull 4 again neither."""
+    bodies = [
+        (1, [{"title": "a", "old": 1}, {"title": "b"}]),
+        (1, [{"title": "c", "old": 3}]),
+        (2, [{"title": "dropped"}]),
+        (2, [{"id": 1, "title": "numbered"}]),
+        (3, [{"title": "dropped too"}, {"code": "x", "title": "coded"}]),
+        (3, [{"code": "x", "title": "shadowed"}]),
+        (4, [{"title": "newer"}]),
+    ]
+    return [response(at, "cards_rulings", {"data": data}, pull) for at, (pull, data) in enumerate(bodies)]
+
+
+@pytest.mark.parametrize(
+    "loads", [[range(7)], [[6], [4, 5, 2, 3], [0, 1]], [[1, 2, 5], [0, 3, 4, 6, 1]]], ids=["once", "reversed", "split"]
+)
+def test_generated_ids_do_not_depend_on_how_the_responses_arrive(spark, store, loads):
+    for chosen in loads:
+        loader.load_responses(landed(spark, [ruling_responses()[at] for at in chosen]), store)
+    stored = store.read("cards_rulings")
+    assert rows_of(stored.filter("_id_origin IS DISTINCT FROM 'code:x'"), "id", "_id_origin", "title", "old") == [
+        (0, "position", "newer", "1"),
+        (1, None, "numbered", None),
+        (1, "position", "b", None),
+        (2, "position", "c", "3"),
+    ]
+    titles = loader.stored_cells(store).filter("column_name = 'title'")
+    assert dict(rows_of(titles, "record_id", "stored_value")) == {"0": "newer", "1": "numbered", "2": "c", "x": "coded"}
+
+
+def test_a_stream_stores_the_same_rows_and_columns_as_one_load(spark, store, small_dir, tmp_path):
+    responses = read_table(spark, small_dir, "api_responses").filter("api_source = 'cards'")
+    responses.repartition(3).write.parquet(str(tmp_path / "landing"))
+    loader.load_responses(responses, store)
+    streamed = RawLoad(TableStore(spark, str(tmp_path / "streamed")))
+    streamed.catch_up(stream_landing(spark, str(tmp_path / "landing"), files_per_batch=1))
+    assert streamed.store.tables() == store.tables()
+    for table in store.tables():
+        assert rows_of(streamed.store.read(table), *store.read(table).columns) == rows_of(store.read(table))
+
+
+@pytest.mark.parametrize("any_task_size", [50], indirect=True)
+def test_a_small_load_leaves_most_files_alone(spark, store, any_task_size):
+    for first in (0, 10, 20, 30):
+        loader.load_responses(landed(spark, [person(at, at, name="old") for at in range(first, first + 10)]), store)
+    files_before = set(store.read("saga_people").inputFiles())
+    loader.load_responses(landed(spark, [person(99, 12, 2, name="new", guild="g")]), store)
+    assert len(files_before - set(store.read("saga_people").inputFiles())) == 1 < len(files_before) - 2
+    expected = [(at, "new", "g") if at == 12 else (at, "old", None) for at in range(40)]
+    assert rows_of(store.read("saga_people"), "id", "name", "guild") == expected
+    assert store.current("saga_people").row_count == 40
+    assert [Path(folder).name for folder in store.superseded("saga_people")] == ["v00000002"]
+
+
+def test_a_table_with_too_many_fields_does_not_stop_the_others(spark, store, monkeypatch):
+    monkeypatch.setattr(deliveries, "MOST_FIELDS", 3)
+    wide = response(2, "creatures_items", {"id": 1, **dict.fromkeys("abcdefghij", 0)})
+    refused, loaded = loader.load_responses(landed(spark, [person(1, "1", name="Ada"), wide]), store)
+    assert "more than 3 fields" in refused.refusal
+    assert (loaded.row_count, store.tables()) == (1, ["saga_people"])
+
+
+def test_values_are_stored_whole_and_as_they_were_spelled(spark, store):
+    link = f"{CREATURES}shop/7/"
+    spellings = ["12345678.5", "0.0001", "1.50", "-0", "1E+2", "9" * 1200, '[1.50,{"a":0.0001,"b":"2.50, 1"}]']
+    spellings.append("[" * 1000 + "]" * 1000)
+    fields = {f"f{at}": (spelling, spelling) for at, spelling in enumerate(spellings)}
+    fields["long"] = json.dumps("x" * 21_000_000), "x" * 21_000_000
+    deeper = f'"]",["{link}"],{{"a":["{link}"]}}'
+    fields["links"] = f'["{link}",{deeper},"{link}"]', f'["7",{deeper},"7"]'
+    body = '{"id": 1, ' + ", ".join(f'"{name}": {sent}' for name, (sent, _) in fields.items()) + "}"
+    loader.load_responses(landed(spark, [response(1, "creatures_items", body)]), store)
+    cells = dict(rows_of(loader.stored_cells(store), "column_name", "stored_value"))
+    assert [name for name, (_, stored) in fields.items() if cells.get(name) != stored] == []
+
+
+def test_a_body_that_breaks_out_of_its_value_is_malformed(spark):
+    bodies = ['{"id":2}],"z":[1', '{"id":2}]},"z":{"q":[1', '{"id":2}]}} x', '{"id":2},{"id":3}', '{"id":1.}']
+    responses = landed(spark, [response(at, "creatures_items", body) for at, body in enumerate(bodies)])
+    assert rows_of(inspection.with_outcomes(responses), "outcome") == [("bad_json",)] * len(bodies)
+
+
+def test_text_fields_stay_whole_even_if_they_look_like_links(spark, tmp_path):
+    saga_link, shop_link = f"{SAGA}people/5", f"{CREATURES}shop/5/"
+    responses = [
+        person(1, "1", name=saga_link, height=saga_link, homeworld=saga_link),
+        response(2, "creatures_items", {"id": 1, "cost": shop_link, "shop": shop_link}),
+    ]
+    tables = write_tables(tmp_path, {"api_responses": responses})
+    merged = queries.merge_people_into_raw(spark, tables)
+    assert rows_of(merged, "name", "height", "homeworld") == [(saga_link, saga_link, "5")]
+    assert rows_of(queries.load_items_evolving(spark, tables), "cost", "shop") == [(shop_link, "5")]
+    assert rows_of(load_build_report(spark, tables), "height_category") == [("Unknown",)]
 
 
 def test_a_failed_load_leaves_the_table_as_it_was(spark, store, monkeypatch):

@@ -43,9 +43,11 @@ WITH_STEPS_THAT_LOOK_AT_THE_DATA = [
     "export_cards_csv",
     "lineage_build_order",
     "lineage_coverage",
+    "lineage_exposure_sources",
     "lineage_impact",
     "lineage_scorecard",
     "load_build_report",
+    "load_pulls_incrementally",
     "load_raw_tables",
     "merge_people_into_raw",
     "report_headline_counts",
