@@ -14,13 +14,14 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lorehouse.ingest import export, inspection, loader
+from lorehouse.ingest.deliveries import TooManyFields
 from lorehouse.ingest.landing import LAYOUTS, read_landing, stream_landing
 from lorehouse.ingest.raw_views import read_source
 from lorehouse.lineage import audit, scorecard
 from lorehouse.lineage.graph import read_nodes
 from lorehouse.lineage.settings import Layers, Thresholds
 from lorehouse.operators.constants import small_result
-from lorehouse.plans import build
+from lorehouse.plans import build, refresh
 from lorehouse.plans.catalog import MARTS, MODELS, TRAITS, models_named
 from lorehouse.plans.model import Frames
 from lorehouse.quality import suite
@@ -73,7 +74,10 @@ def run_triage(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert landed responses into the raw tables."""
-    _print(loader.load_landing(spark, args.landing, args.raw, args.layout))
+    results = loader.load_landing(spark, args.landing, args.raw, args.layout)
+    _print(results)
+    if refusals := [result.refusal for result in results if result.refusal]:
+        raise TooManyFields("; ".join(refusals))
 
 
 def run_export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,7 +88,18 @@ def run_export(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build all models, or the chosen ones with what they depend on."""
     start = build.build_missing if args.only_missing else build.build
-    _print(start(spark, args.raw, args.warehouse, models_named(args.model) or MARTS + TRAITS))
+    models = models_named(args.model) or MARTS + TRAITS
+    if args.adopt_raw:
+        needed = {name for model in models for name in model.raw_inputs()}
+        refresh.adopt_raw_tables(TableStore(spark, args.warehouse), args.raw, needed)
+    _print(start(spark, args.warehouse if args.adopt_raw else args.raw, args.warehouse, models))
+
+
+def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert landed responses into a warehouse's own raw tables, and rebuild only the models behind them."""
+    changes = refresh.refresh(read_landing(spark, args.landing, args.layout), TableStore(spark, args.warehouse))
+    for row in sorted(small_result(changes)):
+        print(json.dumps(row.asDict()))
 
 
 def run_models(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -187,6 +202,8 @@ def parser() -> argparse.ArgumentParser:
     options = command(run_build, "raw", "warehouse")
     repeatable(options, "--model", "a model to build")
     options.add_argument("--only-missing", action="store_true", help="keep the tables that exist")
+    options.add_argument("--adopt-raw", action="store_true", help="keep copies of the raw tables, for refresh")
+    command(run_refresh, "landing", "warehouse")
     command(run_resume, "warehouse")
     command(run_models, "warehouse")
 
@@ -228,7 +245,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         args.run(get_session(args.master), args)
-    except (build.BuildFailed, ChecksFailed, LookupError) as failure:
+    except (build.BuildFailed, ChecksFailed, LookupError, TooManyFields) as failure:
         log.error("%s", failure)
         return 1
     return 0

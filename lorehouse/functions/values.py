@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # `\z` rather than `$`, which would also accept a trailing line break.
 _WHOLE = r"\A[0-9]{1,18}\z"
+_SIGNED = r"\A-?[0-9]{1,18}\z"
 _DECIMAL = r"\A[0-9]{1,18}(?:\.[0-9]+)?\z"
 _DECIMAL_TO_18_PLACES = r"\A([0-9]{1,18}(?:\.[0-9]{1,18}|\z))[0-9]*\z"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -40,6 +41,12 @@ def whole_number(text: Column | str) -> Column:
     return F.when(text.rlike(_WHOLE), text).cast("bigint")
 
 
+def signed_number(text: Column | str) -> Column:
+    """A whole number that may have a minus sign, as a bigint."""
+    text = as_column(text)
+    return F.when(text.rlike(_SIGNED), text).cast("bigint")
+
+
 def decimal_number(text: Column | str, unit_letters: str = "") -> Column:
     """Digits with an optional fraction as a double.
 

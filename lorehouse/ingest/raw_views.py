@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lorehouse.ingest.deliveries import RawColumn, deliveries
 from lorehouse.ingest.loader import LOAD_LOG, read_raw
+from lorehouse.ingest.records import table_name
 from lorehouse.operators.reshape import stack
-from lorehouse.sources.files import Folder
 from lorehouse.sources.store import TableStore
 from lorehouse.sources.tables import JSON_COLUMNS, read_table, text_columns
 
@@ -50,13 +54,26 @@ def loaded_table(store: TableStore, name: str) -> DataFrame:
 
 def has_source(spark: SparkSession, raw_dir: str, name: str) -> bool:
     """Whether `read_source` can find a raw table in the folder."""
-    folder = Folder(spark, raw_dir)
-    return folder.exists(f"{name}.parquet") or (name in ORIGINS and folder.exists(LOAD_LOG))
+    store = TableStore(spark, raw_dir)
+    is_loaded = name in ORIGINS and store.folder.exists(LOAD_LOG)
+    return store.folder.exists(f"{name}.parquet") or store.current(name) is not None or is_loaded
 
 
 def read_source(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """A raw table from a folder that holds either `<name>.parquet` or the loader's tables."""
+    """A raw table from a folder that holds `<name>.parquet`, a stored table of that name, or the loader's tables."""
     store = TableStore(spark, raw_dir)
-    if name in ORIGINS and store.folder.exists(LOAD_LOG) and not store.folder.exists(f"{name}.parquet"):
-        return loaded_table(store, name)
-    return read_table(spark, raw_dir, name)
+    if store.folder.exists(f"{name}.parquet") or not has_source(spark, raw_dir, name):
+        return read_table(spark, raw_dir, name)
+    return store.read(name) if store.current(name) else loaded_table(store, name)
+
+
+def landed_rows(responses: DataFrame, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The latest landed record of each id as a whole row, for those of the named raw tables that have any."""
+    wanted = {table: (name, tags) for name in names for table, tags in ORIGINS[name].items()}
+    parts = defaultdict(list)
+    for delivery in deliveries(responses.filter(table_name().isin(*wanted)), per_pull=False):
+        name, tags = wanted[delivery.table]
+        columns = [RawColumn(FIELD_NAMES.get(column, column), column, False, []) for column in text_columns(name)]
+        rows = delivery.rows(columns).drop("_id_origin")
+        parts[name].append(rows.withColumns({column: F.lit(tag) for column, tag in tags.items()}))
+    return {name: stack(rows) for name, rows in parts.items()}

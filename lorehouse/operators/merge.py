@@ -11,6 +11,8 @@ from lorehouse.functions.rules import first_match
 from lorehouse.functions.values import named
 from lorehouse.operators.reshape import stack
 
+_EXACT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+
 
 def deduplicate(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the first whole row of each key by any Spark sort order.
@@ -22,6 +24,18 @@ def deduplicate(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Co
     return rows.withColumn("_place", place).filter(F.col("_place") == 1).drop("_place")
 
 
+def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key of two states of a table, its `change`: inserted, deleted, updated or unchanged.
+
+    Two nulls are equal, in keys too. Only the keys and a digest of each row are shuffled.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct(*map(named, after.columns)), {"timestampFormat": _EXACT_TIME})))
+    both = stack([before.select(*key, digest.alias("_was")), after.select(*key, digest.alias("_is"))])
+    was, now = F.max("_was"), F.max("_is")
+    change = first_match([(was.isNull(), "inserted"), (now.isNull(), "deleted"), (was != now, "updated")], "unchanged")
+    return both.groupBy(*key).agg(change.alias("change"))
+
+
 def upsert(target: DataFrame, source: DataFrame, key: str, compared: Sequence[str] | None = None) -> DataFrame:
     """Merge `source` into `target`, both unique by `key`, and say what happened to each row.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -100,8 +100,20 @@ def resume(spark: SparkSession, warehouse_dir: str) -> list[Outcome]:
     return _run(store, last["raw_dir"], models_named(last["models"]), last["keep_from"])
 
 
-def _run(store: TableStore, raw_dir: str, wanted: Iterable[Model], keep_from: int | None) -> list[Outcome]:
-    """One numbered run. Tables completed in run `keep_from` or later stay as they are."""
+def rebuild(store: TableStore, raw_dir: str, models: Sequence[Model]) -> list[Outcome]:
+    """Build just these models again. The other tables that they read are kept if they exist."""
+    return _run(store, raw_dir, models, keep_from=None, spared={*with_dependencies(models)} - {*models})
+
+
+def last_run(store: TableStore) -> int:
+    """The number of the warehouse's latest run; 0 before the first."""
+    return int(Versions(store.folder, RUN_LOG).unused()[1:]) - 1
+
+
+def _run(
+    store: TableStore, raw_dir: str, wanted: Iterable[Model], keep_from: int | None, spared: Collection[Model] = ()
+) -> list[Outcome]:
+    """One numbered run. The `spared` tables, and those completed in run `keep_from` or later, stay as they are."""
     models = with_dependencies(wanted)
     runs = Versions(store.folder, RUN_LOG)
     entry = runs.unused()
@@ -114,7 +126,7 @@ def _run(store: TableStore, raw_dir: str, wanted: Iterable[Model], keep_from: in
 
     def attempt(model: Model) -> Outcome:
         existing = store.current(model.name)
-        if existing and existing.notes.get("run", 0) >= keep_from:
+        if existing and (model in spared or existing.notes.get("run", 0) >= keep_from):
             return Outcome(model.name, "kept", existing.row_count)
         if broken := [source.name for source in model.stored_inputs() if not outcomes[source].usable]:
             return Outcome(model.name, "skipped", reason=f"needs {', '.join(broken)}")
@@ -165,7 +177,7 @@ def register_views(spark: SparkSession, raw_dir: str, warehouse_dir: str) -> Non
     store = TableStore(spark, warehouse_dir)
     frames = Frames(spark, raw_dir)
     for model in STAGING_VIEWS:
-        if all(has_source(spark, raw_dir, name) for name in model.inputs):
+        if all(has_source(spark, raw_dir, name) for name in model.raw_inputs()):
             frames[model].createOrReplaceTempView(model.name)
     for name in store.tables():
         store.read(name).createOrReplaceTempView(f"`{name}`")

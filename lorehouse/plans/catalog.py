@@ -16,6 +16,7 @@ from lorehouse.plans import (
     saga,
     saga_links,
     saga_traits,
+    type_ratings,
     wide,
 )
 from lorehouse.plans.model import Model, with_dependencies
@@ -58,6 +59,8 @@ MARTS = (
 # Companions of the marts: editorial classes, curated labels and the card game's smaller dimensions.
 TRAITS = (
     labels.dim_entity_labels,
+    saga_links.bridge_planet_settings,
+    type_ratings.dim_type_ratings,
     saga_traits.fact_saga_characters,
     saga_traits.bridge_character_roles,
     saga_traits.bridge_pilot_profiles,

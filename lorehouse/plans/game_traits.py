@@ -62,6 +62,9 @@ LIST_COUNTS = {
 }
 RELEVANCE_BY_MULTIPLIER = {2.0: "Moderate", 0.0: "Situational"}
 
+# The popularity of the cards that editors list as staples, whatever their pack.
+STAPLE_POPULARITY = 95
+
 # Classes of a card by its popularity score, and by its type.
 POPULARITY_TIERS = [(">=", 80, "Meta Defining"), (">=", 60, "Staple"), (">=", 40, "Playable")]
 DECK_IMPACTS = [(">=", 75, "High Impact"), (">=", 50, "Medium Impact")]
@@ -111,7 +114,7 @@ def dim_ability_traits(holders: DataFrame) -> DataFrame:
         F.count_if("is_hidden").alias("hidden_count"),
         (2 * F.count_if("is_hidden") > F.count("*")).alias("is_mostly_hidden"),
     )
-    return curated(abilities, "ability", "tier", "effect_type", "battle_style")
+    return curated(abilities, "ability", "tier", "effect_type", "battle_style", "primary_stat")
 
 
 @table(dim_creature_types, key=["type_name"])
@@ -151,7 +154,9 @@ def fact_type_coverage(matchups: DataFrame, creatures: DataFrame) -> DataFrame:
 def fact_card_standing(cards: DataFrame, packs: DataFrame) -> DataFrame:
     """One row per card, with the keys of its dimensions, its standing among players and its rotation."""
     pool = [(F.col("rotation") != "Current", "Rotated"), (F.isnull("cycle_code"), "Unknown")]
-    return curated(with_pack(cards, packs), "card", "rotation").select(
+    score = F.when(F.col("renown") == "Staple", STAPLE_POPULARITY).otherwise(popularity())
+    always_played = F.when(F.col("inclusion") == "Auto-include", F.col("inclusion"))
+    return curated(with_pack(cards, packs), "card", "rotation", "renown", "inclusion").select(
         "card_id",
         surrogate_key("faction_code").alias("faction_key"),
         surrogate_key("pack_code").alias("pack_key"),
@@ -159,8 +164,8 @@ def fact_card_standing(cards: DataFrame, packs: DataFrame) -> DataFrame:
         "cycle_code",
         by_value("type_code", CARD_TIMINGS, "Other").alias("card_timing"),
         F.when(is_type("identity"), "High").otherwise("Standard").alias("power_level"),
-        by_band(popularity(), POPULARITY_TIERS, "Niche").alias("popularity_tier"),
-        by_band(popularity(), DECK_IMPACTS, "Low Impact").alias("deck_impact"),
+        by_band(score, POPULARITY_TIERS, "Niche").alias("popularity_tier"),
+        F.coalesce(always_played, by_band(score, DECK_IMPACTS, "Low Impact")).alias("deck_impact"),
         "rotation",
         first_match(pool, "Standard").alias("pool_status"),
     )
@@ -169,13 +174,13 @@ def fact_card_standing(cards: DataFrame, packs: DataFrame) -> DataFrame:
 @table(stg_lookups, key=["faction_code"])
 def dim_faction_profiles(lookups: DataFrame) -> DataFrame:
     """One row per faction, with its side, its style of play and how dashboards show it."""
-    return curated(code_table(lookups, "factions"), "faction", "play_style", "meta_position").select(
+    labels = ["play_style", "meta_position", "iconic_identity", "release_class"]
+    return curated(code_table(lookups, "factions"), "faction", *labels).select(
         F.col("code").alias("faction_code"),
         F.col("name").alias("faction_name"),
         translate("side_code", SIDE_NAMES, "Unknown").alias("side_name"),
         "is_mini",
-        "play_style",
-        "meta_position",
+        *labels,
         F.regexp_replace(F.coalesce("color", F.lit("000000")), r"\A#?", "#").alias("color_hex"),
         F.concat(F.lit("faction-"), "code").alias("css_class"),
         F.substring("name", 1, 1).alias("abbreviation"),

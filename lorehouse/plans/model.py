@@ -54,6 +54,10 @@ class Model:
                 found += [source] if source.stored else source.stored_inputs()
         return list(dict.fromkeys(found))
 
+    def raw_inputs(self) -> set[str]:
+        """The raw tables that this model reads, directly or through other models."""
+        return set().union(*[{source} if isinstance(source, str) else source.raw_inputs() for source in self.inputs])
+
 
 def view(*inputs: Model | str) -> Callable[[Transform], Model]:
     """Declare a function as a view over the inputs."""

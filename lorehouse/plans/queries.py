@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lorehouse.ingest.loader import load_responses
+from lorehouse.operators.reshape import union_tables
 from lorehouse.plans import (
     build,
     card_sets,
@@ -19,13 +20,15 @@ from lorehouse.plans import (
     creatures,
     game_traits,
     labels,
+    refresh,
     saga,
     saga_links,
     saga_traits,
     staging,
+    type_ratings,
     wide,
 )
-from lorehouse.plans.catalog import MARTS
+from lorehouse.plans.catalog import MARTS, models_named
 from lorehouse.plans.model import LOADED_AT, Frames, Model, from_raw
 from lorehouse.sources.store import scratch_store
 from lorehouse.sources.tables import read_table
@@ -52,6 +55,21 @@ def build_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(wide.obt_saga.name).drop(LOADED_AT)
 
 
+def refresh_changed_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build five marts in a warehouse of their own, refresh it from the landed saga records, and count the changes."""
+    marts = models_named(["dim_saga_characters", "dim_planets", "obt_saga", "obt_all_universes", "fact_creatures"])
+    store = scratch_store(spark, "warehouse")
+    refresh.adopt_raw_tables(store, data_dir, {name for mart in marts for name in mart.raw_inputs()})
+    build.build(spark, store.folder.path, store.folder.path, marts)
+    responses = read_table(spark, data_dir, "api_responses").filter(F.col("api_source") == "saga")
+    return refresh.refresh(responses, store).filter(F.col("table_name").isin([mart.name for mart in marts]))
+
+
+def stage_code_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factions, card types and creature types, as they were loaded."""
+    return from_raw(staging.stg_code_tables, spark, data_dir)
+
+
 def stage_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed attributes of the saga's people."""
     return from_raw(staging.stg_people, spark, data_dir).drop("url", "raw_gender")
@@ -91,7 +109,7 @@ def stage_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves' typed numbers, without defaults, and the names from their JSON."""
-    return from_raw(staging.stg_moves, spark, data_dir)
+    return from_raw(staging.stg_moves, spark, data_dir).drop("signed_priority")
 
 
 def stage_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,6 +309,35 @@ def curated_entity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_raw(labels.dim_entity_labels, spark, data_dir)
 
 
+def curated_mart_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the marts say on editors' word: cards' standing, factions' identities, story eras and abilities' stats."""
+    frames = Frames(spark, data_dir)
+    attributes = {
+        game_traits.fact_card_standing: ["popularity_tier", "deck_impact"],
+        game_traits.dim_faction_profiles: ["iconic_identity", "release_class"],
+        game_traits.dim_ability_traits: ["primary_stat"],
+        saga_traits.bridge_pilot_profiles: ["story_era"],
+        saga_traits.fact_starship_profiles: ["story_era"],
+    }
+    return union_tables(
+        {
+            mart.name: frames[mart].unpivot(F.concat_ws("-", *mart.key).alias("row_key"), names, "attribute", "value")
+            for mart, names in attributes.items()
+        },
+        source_column="table_name",
+    )
+
+
+def bridge_planet_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planets' appearances, with the first in story and in release order marked."""
+    return from_raw(saga_links.bridge_planet_settings, spark, data_dir)
+
+
+def dim_type_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The creature types' hand-kept ratings, partners and colours."""
+    return from_raw(type_ratings.dim_type_ratings, spark, data_dir)
+
+
 def fact_saga_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people's species, numbers of films and craft, and tier."""
     return from_raw(saga_traits.fact_saga_characters, spark, data_dir)

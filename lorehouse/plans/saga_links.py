@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ FILM_FACTS = ("film_id", "title", "episode_id", "release_date")
 # (character_id, species_id) pairs that the species' member lists leave out.
 HAND_KEPT_SPECIES = ((1, 1), (2, 2), (3, 2), (4, 1))
 
+# The planets on which the story mainly plays.
+MAJOR_SETTINGS = range(1, 14)
+
 # Where a film without an episode number stands in story order.
 UNNUMBERED_EPISODE = 999
 
@@ -222,12 +227,17 @@ def character_starship_pairs(cast: DataFrame, film_craft: DataFrame, craft: Data
     )
 
 
+def _film_orders() -> dict[str, list[Column | str]]:
+    """The sort keys of the films in story order and in release order."""
+    return {
+        "chronological": [F.coalesce("episode_id", F.lit(UNNUMBERED_EPISODE)), "film_id"],
+        "release": [*nulls_last("release_date"), "film_id"],
+    }
+
+
 def _ranked_appearances(links: DataFrame, entity_id: str) -> DataFrame:
     """Number each entity's films in story and in release order, and add their `film_count`."""
-    orders = {
-        "chronological_number": [F.coalesce("episode_id", F.lit(UNNUMBERED_EPISODE)), "film_id"],
-        "release_number": [*nulls_last("release_date"), "film_id"],
-    }
+    orders = {f"{name}_number": order for name, order in _film_orders().items()}
     appearances = links.select(entity_id, "film_id", "episode_id", "release_date")
     return row_numbers(appearances, orders, by=[entity_id], size="film_count")
 
@@ -262,3 +272,22 @@ def bridge_film_planets(films: DataFrame, planets: DataFrame) -> DataFrame:
         (100 * F.col("film_count") / row_total(films)).alias("saga_percentage"),
         "scene_type",
     )
+
+
+@table(int_film_lists, stg_planets, key=["film_id", "planet_id"])
+def bridge_planet_settings(
+    films: DataFrame, planets: DataFrame, major_settings: Collection[int] = MAJOR_SETTINGS
+) -> DataFrame:
+    """One row per appearance of a planet, with whether it is the planet's first, and the planet's weight."""
+    appearances = unnest(films, "planet_ids", "planet_id", *FILM_FACTS)
+    firsts = [F.min_by("film_id", F.struct(*order)).alias(name) for name, order in _film_orders().items()]
+    debuts = appearances.groupBy("planet_id").agg(*firsts).join(planets.select("planet_id", "planet_name"), "planet_id")
+    is_major = F.col("planet_id").isin(*major_settings)
+    return lookup(appearances, debuts, "planet_id", how="inner").select(
+        "film_id",
+        "planet_id",
+        F.col("title").alias("film_title"),
+        "planet_name",
+        *[(F.col("film_id") == F.col(name)).alias(f"is_first_{name}") for name in _film_orders()],
+        F.when(is_major, "Major Setting").otherwise("Minor Setting").alias("planet_significance"),
+    )

@@ -22,9 +22,11 @@ from lorehouse.plans.saga import IMPORTANCE_BY_FILMS
 from lorehouse.plans.saga_links import (
     bridge_character_species,
     int_film_characters,
+    int_film_craft,
     int_film_lists,
     listed_cast,
     with_film_count,
+    with_films,
 )
 from lorehouse.plans.staging import (
     CRAFT_KINDS,
@@ -36,6 +38,7 @@ from lorehouse.plans.staging import (
     stg_planets,
     stg_species,
 )
+from lorehouse.sources.scratch import materialize
 
 # From how many films on a planet or species is notable without being named so.
 NOTABLE_FILM_COUNT = 3
@@ -172,14 +175,16 @@ def bridge_character_roles(cast: DataFrame) -> DataFrame:
     )
 
 
-@table(stg_craft, stg_people, key=["craft_id", "pilot_id"])
-def bridge_pilot_profiles(craft: DataFrame, people: DataFrame) -> DataFrame:
-    """One row per craft and pilot, with the pilot's skill and side and what the craft is flown for."""
-    flown = unnest(craft, "pilot_ids", "people_id", "craft_id", "craft_name", "craft_class")
-    pairs = flown.join(people.select("people_id", "name", "birth_year"), "people_id").withColumns(
+@table(stg_craft, stg_people, listed_cast, int_film_craft, key=["craft_id", "pilot_id"])
+def bridge_pilot_profiles(craft: DataFrame, people: DataFrame, cast: DataFrame, film_craft: DataFrame) -> DataFrame:
+    """One row per craft and pilot, with the pilot's skill, side and era, the craft's duty, and the films of both."""
+    craft = with_films(craft, materialize(film_craft), "craft_id").withColumnRenamed("film_appearances", "craft_films")
+    people = with_films(people, cast, "people_id").withColumnRenamed("film_appearances", "pilot_films")
+    flown = unnest(craft, "pilot_ids", "people_id", "craft_id", "craft_name", "craft_class", "craft_films")
+    pairs = flown.join(people.select("people_id", "name", "birth_year", "pilot_films"), "people_id").withColumns(
         {"flies_warship": is_warship(), "pilot_and_craft": F.concat_ws("-", "people_id", "craft_id")}
     )
-    pairs = curated(pairs, "pilot", "pilot_skill", "pilot_experience")
+    pairs = curated(pairs, "pilot", "pilot_skill", "pilot_experience", "story_era")
     pairs = curated(pairs, "character", "affiliation", "gift")
     return curated(pairs, "pairing", "renown").select(
         "craft_id",
@@ -193,6 +198,9 @@ def bridge_pilot_profiles(craft: DataFrame, people: DataFrame) -> DataFrame:
         (F.col("gift") != "None").alias("is_gifted"),
         by_value(F.lower("craft_class"), CRAFT_DUTIES, "Utility").alias("craft_duty"),
         (F.col("renown") == "Iconic").alias("is_iconic_pairing"),
+        "story_era",
+        "pilot_films",
+        "craft_films",
     )
 
 
@@ -287,9 +295,10 @@ def fact_starship_profiles(craft: DataFrame) -> DataFrame:
     def ratio(numerator: Column | str, denominator: str) -> Column:
         return or_zero(safe_divide(numerator, denominator))
 
-    return curated(of_kind(craft, "starship"), "craft", "renown", "affiliation").select(
+    return curated(of_kind(craft, "starship"), "craft", "renown", "affiliation", "story_era").select(
         F.col("craft_id").alias("starship_id"),
         "model",
+        "story_era",
         by_keyword(F.lower("craft_class"), STARSHIP_ROLES, "Multi-purpose").alias("starship_role"),
         by_band("length_m", STARSHIP_SIZES, "Unknown").alias("size_class"),
         by_band("hyperdrive_rating", DRIVE_CLASSES, "Unknown").alias("drive_class"),

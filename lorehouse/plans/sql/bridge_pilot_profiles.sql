@@ -1,4 +1,4 @@
--- needs: listed_pilots, character_labels
+-- needs: listed_pilots, character_labels, entity_films
 SELECT
     craft_id,
     pilot_id,
@@ -29,8 +29,18 @@ SELECT
         WHEN lower(c.craft_class) IN ('battlecruiser', 'cruiser', 'dreadnought') THEN 'Capital Ship'
         ELSE 'Utility'
     END AS craft_duty,
-    (pilot_id, craft_id) IN ((1, 10), (3, 6), (5, 3), (9, 1), (13, 10)) AS is_iconic_pairing
+    (pilot_id, craft_id) IN ((1, 10), (3, 6), (5, 3), (9, 1), (13, 10)) AS is_iconic_pairing,
+    CASE
+        WHEN pilot_id IN (10, 11) THEN 'Prequel Era'
+        WHEN pilot_id IN (1, 4, 5, 13, 14) THEN 'Original Trilogy Era'
+        WHEN pilot_id IN (3, 9) THEN 'Sequel Era'
+        ELSE 'Unknown Era'
+    END AS story_era,
+    coalesce(pf.titles, 'None') AS pilot_films,
+    coalesce(cf.titles, 'None') AS craft_films
 FROM listed_pilots
 JOIN raw_craft c ON c.id = craft_id
 JOIN raw_people p ON p.id = pilot_id
 JOIN character_labels ON people_id = pilot_id
+LEFT JOIN entity_films pf ON pf.link_type = 'character' AND pf.entity_id = pilot_id
+LEFT JOIN entity_films cf ON cf.link_type = c.kind AND cf.entity_id = craft_id

@@ -19,6 +19,7 @@ tiers(tier, names) AS (
 ),
 families(place, word, effect, style) AS (
     VALUES
+        (0, '-sense', 'Stat Modifier', NULL),
         (1, '-pulse', 'Damage Boost', 'Offensive'),
         (2, '-hide', 'Defensive', 'Defensive'),
         (3, '-grip', 'Contact Effect', 'Support'),
@@ -33,5 +34,13 @@ SELECT
     ) AS effect_type,
     coalesce(
         (SELECT arg_min(style, place) FROM families WHERE contains(ability_name, word)), 'Balanced'
-    ) AS battle_style
+    ) AS battle_style,
+    CASE
+        WHEN ability_name = 'belelm-sense' THEN 'Attack'
+        WHEN ability_name = 'cavkov-sense' THEN 'Special Attack'
+        WHEN ability_name = 'drathu-sense' THEN 'Speed'
+        WHEN ability_name = 'fenisk-sense' THEN 'Defense'
+        WHEN ability_name = 'hovxor-sense' THEN 'HP/Recovery'
+        WHEN contains(ability_name, '-sense') THEN 'Mixed'
+    END AS primary_stat
 FROM abilities

@@ -6,9 +6,17 @@ SELECT
     director,
     producer,
     release_date,
-    coalesce(['Republic Era', 'Imperial Era', 'New Republic Era'][(episode_id + 2) // 3], 'Various') AS era,
-    coalesce(
-        ['Main Saga', 'Foundational', 'Main Saga'][(episode_id + 2) // 3], 'Extended Universe'
-    ) AS film_importance,
+    CASE
+        WHEN episode_id BETWEEN 1 AND 3 THEN 'Republic Era'
+        WHEN episode_id BETWEEN 4 AND 6 THEN 'Imperial Era'
+        WHEN episode_id BETWEEN 7 AND 9 THEN 'New Republic Era'
+        ELSE 'Various'
+    END AS era,
+    CASE
+        WHEN episode_id BETWEEN 1 AND 3 THEN 'Main Saga'
+        WHEN episode_id BETWEEN 4 AND 6 THEN 'Foundational'
+        WHEN episode_id BETWEEN 7 AND 9 THEN 'Main Saga'
+        ELSE 'Extended Universe'
+    END AS film_importance,
     opening_crawl
 FROM typed_films

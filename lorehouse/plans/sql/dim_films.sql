@@ -11,9 +11,12 @@ SELECT
     count(*) FILTER (link_type = 'starship') AS starship_count,
     count(*) FILTER (link_type = 'vehicle') AS vehicle_count,
     count(link_type) AS total_entity_count,
-    coalesce(
-        ['Prequel Trilogy', 'Original Trilogy', 'Sequel Trilogy'][(f.episode_id + 2) // 3], 'Anthology Films'
-    ) AS film_saga,
+    CASE
+        WHEN f.episode_id BETWEEN 1 AND 3 THEN 'Prequel Trilogy'
+        WHEN f.episode_id BETWEEN 4 AND 6 THEN 'Original Trilogy'
+        WHEN f.episode_id BETWEEN 7 AND 9 THEN 'Sequel Trilogy'
+        ELSE 'Anthology Films'
+    END AS film_saga,
     CASE
         WHEN character_count > 25 THEN 'Large'
         WHEN character_count > 10 THEN 'Medium'

@@ -18,7 +18,7 @@ SELECT
         ELSE 'Multipurpose'
     END AS vehicle_purpose,
     CASE vehicle_purpose
-        WHEN 'Military' THEN 4 + list_position(['Small', 'Medium', 'Large', 'Very Large'], vehicle_size)
+        WHEN 'Military' THEN CASE vehicle_size WHEN 'Very Large' THEN 8 WHEN 'Large' THEN 7 WHEN 'Medium' THEN 6 ELSE 5 END
         WHEN 'Transport' THEN 5
         ELSE 3
     END AS effectiveness_rating

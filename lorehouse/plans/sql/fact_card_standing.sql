@@ -15,8 +15,18 @@ SELECT
         ELSE 'Other'
     END AS card_timing,
     if(type_code = 'identity', 'High', 'Standard') AS power_level,
-    ['Niche', 'Playable', 'Staple', 'Meta Defining'][popularity_score // 20] AS popularity_tier,
-    ['Low', 'Low', 'Medium', 'High'][popularity_score // 25 + 1] || ' Impact' AS deck_impact,
+    CASE
+        WHEN is_staple THEN 'Meta Defining'
+        WHEN popularity_score >= 60 THEN 'Staple'
+        WHEN popularity_score >= 40 THEN 'Playable'
+        ELSE 'Niche'
+    END AS popularity_tier,
+    CASE
+        WHEN card_id IN (SELECT id FROM raw_cards WHERE code IN ('00006', '00012')) THEN 'Auto-include'
+        WHEN is_staple THEN 'High Impact'
+        WHEN popularity_score >= 50 THEN 'Medium Impact'
+        ELSE 'Low Impact'
+    END AS deck_impact,
     CASE
         WHEN lower(cycle_code) IN ('baxbel-arc', 'belelm-arc') THEN 'First Rotation'
         WHEN lower(cycle_code) IN ('bruhal-arc', 'cavkov-arc') THEN 'Second Rotation'
@@ -25,4 +35,5 @@ SELECT
     if(rotation = 'Current', if(cycle_code IS NULL, 'Unknown', 'Standard'), 'Rotated') AS pool_status
 FROM typed_cards
 JOIN fact_cards USING (card_id)
+JOIN (SELECT id AS card_id, code IN ('00002', '00005', '00006', '00007') AS is_staple FROM raw_cards) USING (card_id)
 LEFT JOIN linked_packs USING (pack_code)

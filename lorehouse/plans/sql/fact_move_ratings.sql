@@ -12,24 +12,27 @@ SELECT
     name AS move_name,
     coalesce(pp, 0) AS pp,
     coalesce(effect_chance, 0) AS effect_chance,
-    [
-        'Always Hits', 'Very Inaccurate', 'Inaccurate', 'Moderate', 'Accurate', 'Very Accurate', 'Perfect',
-        'Unknown'
-    ] [1 + len([b FOR b IN [0, 50, 70, 85, 95, 100, 101] IF accuracy >= b])] AS accuracy_class,
-    10 - list_position(
-        [
-            power > 100 AND accuracy >= 90,
-            power >= 80 AND accuracy >= 85,
-            power >= 70 AND accuracy >= 80,
-            power >= 60 AND accuracy >= 90,
-            is_status,
-            power < 60 AND accuracy > 90,
-            power > 0 AND accuracy < 80,
-            power < 40,
-            true
-        ],
-        true
-    ) AS competitive_score,
+    CASE
+        WHEN accuracy IS NULL THEN 'Always Hits'
+        WHEN accuracy < 50 THEN 'Very Inaccurate'
+        WHEN accuracy < 70 THEN 'Inaccurate'
+        WHEN accuracy < 85 THEN 'Moderate'
+        WHEN accuracy < 95 THEN 'Accurate'
+        WHEN accuracy < 100 THEN 'Very Accurate'
+        WHEN accuracy = 100 THEN 'Perfect'
+        ELSE 'Unknown'
+    END AS accuracy_class,
+    CASE
+        WHEN power > 100 AND accuracy >= 90 THEN 9
+        WHEN power >= 80 AND accuracy >= 85 THEN 8
+        WHEN power >= 70 AND accuracy >= 80 THEN 7
+        WHEN power >= 60 AND accuracy >= 90 THEN 6
+        WHEN is_status THEN 5
+        WHEN power < 60 AND accuracy > 90 THEN 4
+        WHEN power > 0 AND accuracy < 80 THEN 3
+        WHEN power < 40 THEN 2
+        ELSE 1
+    END AS competitive_score,
     CASE
         WHEN lower(name) IN ('baxbel-spiral', 'belelm-spiral') THEN 'Signature'
         WHEN lower(name) IN ('baxbel-bloom', 'belelm-bloom') THEN 'Very Rare'

@@ -16,6 +16,19 @@ SELECT
     coalesce(is_mini, '') IN ('true', 't', '1') AS is_mini,
     coalesce(style, 'Specialized') AS play_style,
     'Tier ' || coalesce(tier, 3) AS meta_position,
+    CASE
+        WHEN code = 'orvex-combine' THEN 'Belmyr Orvcre'
+        WHEN code = 'halcrest' THEN 'Cavorv Jorcav'
+        WHEN code = 'sparkrats' THEN 'Creilm Zorwex'
+        WHEN code = 'veilers' THEN 'Eskorv Ilmpra'
+        WHEN code = 'nulkin' THEN 'Froxor Xorzun'
+        ELSE 'Various'
+    END AS iconic_identity,
+    CASE
+        WHEN style IS NOT NULL THEN 'Core Set'
+        WHEN code IN ('oddwire', 'nulkin') THEN 'Deluxe Box'
+        ELSE 'Expansion'
+    END AS release_class,
     '#' || regexp_replace(coalesce(color, '000000'), '^#', '') AS color_hex,
     'faction-' || code AS css_class,
     name[:1] AS abbreviation,

@@ -17,11 +17,12 @@ from lorehouse.functions.values import (
     instant,
     is_true,
     iso_date,
+    signed_number,
     text_flag,
     whole_number,
 )
 from lorehouse.operators.merge import deduplicate
-from lorehouse.plans.model import view
+from lorehouse.plans.model import LOADED_AT, view
 
 # The episodes of each trilogy.
 TRILOGIES = {"Prequel Trilogy": (1, 2, 3), "Original Trilogy": (4, 5, 6), "Sequel Trilogy": (7, 8, 9)}
@@ -239,7 +240,7 @@ def stg_creatures(raw: DataFrame) -> DataFrame:
 
 @view("raw_moves")
 def stg_moves(raw: DataFrame) -> DataFrame:
-    """Moves, with their first English effect text."""
+    """Moves, with their first English effect text. Only `signed_priority` keeps a negative priority."""
     effects = read_list("effect_entries", "struct<effect:string,language:struct<name:string>>")
     generation = F.regexp_extract(json_field("generation", "url"), r"(?s)\A.*generation/([0-9]+)/", 1)
     return raw.withColumn("generation", generation).select(
@@ -250,6 +251,7 @@ def stg_moves(raw: DataFrame) -> DataFrame:
         json_field("damage_class", "name").alias("damage_class"),
         whole_number("generation").alias("generation_id"),
         first_where(effects, lambda entry: entry["language"]["name"] == "en")["effect"].alias("effect_text"),
+        signed_number("priority").alias("signed_priority"),
     )
 
 
@@ -316,6 +318,32 @@ def stg_lookups(raw: DataFrame) -> DataFrame:
     )
 
 
+@view("raw_lookups")
+def stg_code_tables(raw: DataFrame) -> DataFrame:
+    """The code tables as they were loaded, less the factions that have no code."""
+    coded = raw.filter((F.col("endpoint") != "factions") | F.isnotnull("code"))
+    return coded.withColumnsRenamed({"id": "lookup_id", "name": "lookup_name"}).select(
+        "endpoint", "lookup_id", "code", "lookup_name", "side_code", "is_mini", "color", "damage_relations"
+    )
+
+
+def _one_code_table(codes: DataFrame, endpoint: str, *columns: str) -> DataFrame:
+    rows = codes.filter(F.col("endpoint") == endpoint)
+    return rows.select("lookup_id", "code", "lookup_name", *columns, F.current_timestamp().alias(LOADED_AT))
+
+
+@view(stg_code_tables)
+def stg_factions(codes: DataFrame) -> DataFrame:
+    """The card game's factions, with the load time."""
+    return _one_code_table(codes, "factions", "side_code", "is_mini", "color")
+
+
+@view(stg_code_tables)
+def stg_creature_types(codes: DataFrame) -> DataFrame:
+    """The creature types with their damage relations as JSON, and the load time."""
+    return _one_code_table(codes, "creature_types", "damage_relations")
+
+
 def packs_by_code(packs: DataFrame) -> DataFrame:
     """The pack that each code links to: of several, the one with the lowest id."""
     return deduplicate(packs.filter(F.isnotnull("pack_code")), ["pack_code"], ["pack_id"])
@@ -338,4 +366,7 @@ STAGING_VIEWS = (
     stg_cards,
     stg_packs,
     stg_lookups,
+    stg_code_tables,
+    stg_factions,
+    stg_creature_types,
 )

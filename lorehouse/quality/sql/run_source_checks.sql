@@ -1,6 +1,9 @@
 -- needs: typed_cards
 WITH move_numbers AS (
-    SELECT name, try_cast(regexp_extract(COLUMNS(['effect_chance', 'priority']), '^\d{1,18}$') AS BIGINT)
+    SELECT
+        name,
+        try_cast(regexp_extract(effect_chance, '^\d{1,18}$') AS BIGINT) AS effect_chance,
+        try_cast(regexp_extract(priority, '^-?\d{1,18}$') AS BIGINT) AS priority
     FROM raw_moves
 ),
 ids(origin, id) AS (
@@ -63,7 +66,7 @@ counted(check_name, severity, failures) AS (
     UNION ALL
     SELECT 'move_priority', 'warn', count(*)
     FROM move_numbers
-    WHERE priority > 5
+    WHERE priority NOT BETWEEN -7 AND 5
     UNION ALL
     SELECT 'card_type', 'error', count(*) - count(type_code)
     FROM typed_cards

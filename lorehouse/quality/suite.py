@@ -71,7 +71,7 @@ SOURCE_CHECKS = (
     Check("film_title", "stg_films", NotNull("title"), tags=["saga"]),
     Check("move_name", "stg_moves", NotNull("move_name"), tags=["creatures"]),
     Check("move_effect_chance", "stg_moves", InRange("effect_chance", 0, 100), "warn", tags=["creatures"]),
-    Check("move_priority", "stg_moves", InRange("priority", -7, 5), "warn", tags=["creatures"]),
+    Check("move_priority", "stg_moves", InRange("signed_priority", -7, 5), "warn", tags=["creatures"]),
     Check("card_type", "stg_cards", NotNull("type_code"), tags=["cards"]),
     Check("agenda_range", "stg_cards", InRange("agenda_points", 0, 3), "warn", tags=["cards"]),
     Check("pack_name", "stg_packs", NotNull("pack_name"), tags=["cards"]),

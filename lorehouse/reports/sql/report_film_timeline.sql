@@ -6,7 +6,12 @@ SELECT
     director,
     producer,
     release_date,
-    coalesce(['Republic Era', 'Imperial Era', 'New Republic Era'][(episode_id + 2) // 3], 'Various') AS era,
+    CASE
+        WHEN episode_id BETWEEN 1 AND 3 THEN 'Republic Era'
+        WHEN episode_id BETWEEN 4 AND 6 THEN 'Imperial Era'
+        WHEN episode_id BETWEEN 7 AND 9 THEN 'New Republic Era'
+        ELSE 'Various'
+    END AS era,
     count(character_id) AS character_count,
     count(*) FILTER (film_significance = 'Crucial') AS crucial_characters,
     count(*) FILTER (film_significance = 'Significant') AS significant_characters,
