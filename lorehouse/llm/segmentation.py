@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property, lru_cache
 
 import regex
@@ -27,7 +27,7 @@ class Segmenter:
         return [word for run in runs for word in (self._remembered if len(run) < 64 else self._viterbi)(run)]
 
     @cached_property
-    def _remembered(self):
+    def _remembered(self) -> Callable[[str], list[str]]:
         return lru_cache(maxsize=2**16)(self._viterbi)
 
     def _viterbi(self, run: str) -> list[str]:
@@ -46,4 +46,5 @@ class Segmenter:
         return self._log_chance.get(word, self._unseen - len(word) * math.log(10))
 
     def __getstate__(self) -> dict:
+        """The memo does not travel; each worker builds its own."""
         return {name: value for name, value in vars(self).items() if name != "_remembered"}

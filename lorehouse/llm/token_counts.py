@@ -64,7 +64,7 @@ class TokenCounter:
     """Counts the tokens of batches of texts, merging each distinct chunk once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = Vocabulary(vocabulary.definition)
+        self._vocabulary = vocabulary
 
     def count(self, texts: list[bytes]) -> np.ndarray:
         """The number of tokens of each text."""

@@ -12,7 +12,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -107,6 +106,10 @@ class Vocabulary:
 
         return Memo(encode)
 
+    def __reduce__(self):
+        """Only the definition travels; each worker builds its own tokenizer and memo."""
+        return Vocabulary, (self.definition,)
+
 
 def _is_plain_byte_level_bpe(spec: dict) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
@@ -137,7 +140,7 @@ def token_pieces(
     """
     if max_length < 1:
         raise ValueError("a piece needs room for at least one id")
-    shared: Broadcast[Vocabulary] = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary.definition))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def pieces_of(ids: np.ndarray) -> list[tuple[int, int, int, bytes]]:
         ids = np.append(ids, end_id).astype(id_type)

@@ -72,6 +72,7 @@ class ToxicityModel:
         return Memo(scores_of)
 
     def __reduce__(self):
+        """The memo does not travel; each worker builds its own."""
         return ToxicityModel, (self.landmarks, self.weights, self.bias)
 
 
@@ -84,8 +85,8 @@ def fit_toxicity(
     of text from each class. Rows with a null id or label are left out, a document with both labels
     is toxic, and equal texts count once. Without examples of both classes, nothing is found toxic.
     """
-    sample = _labelled_sample(docs, labels, sample_rows, sample_bytes).collect()
-    return fit_texts([bytes(row.text) for row in sample], [row.toxic for row in sample], landmarks)
+    sample = _labelled_sample(docs, labels, sample_rows, sample_bytes)
+    return fit_texts([text for text, _ in sample], [toxic for _, toxic in sample], landmarks)
 
 
 def fit_texts(texts: list[bytes], toxic: Sequence[bool], landmarks: int) -> ToxicityModel:
@@ -149,15 +150,20 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return text_function(docs.sparkSession, lambda texts: shared.value.score(texts), "double", _BATCH_BYTES)("text")
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
+def _labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> list[tuple]:
     """Texts with their class, within both bounds per class. Short texts go first: they pin an insult down best."""
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     classes = known.filter("toxic"), known.filter("NOT toxic")
     drawn = stack(members.orderBy(F.xxhash64("doc_id")).limit(most_rows) for members in classes)
     texts = docs.select("doc_id", or_empty("text").cast("binary").alias("text"))
-    labelled = texts.join(F.broadcast(drawn), "doc_id").select("toxic", "text").distinct()
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(F.length("text"), "text"))
-    return labelled.withColumn("so_far", so_far).filter(F.col("so_far") <= most_bytes).orderBy("toxic", "so_far")
+    labelled = store(texts.join(F.broadcast(drawn), "doc_id").select("text", "toxic").distinct())
+    size, filled, too_long = F.length("text"), Counter(), dict.fromkeys([True, False], most_bytes + 1)
+    for length, toxic, count in sorted(labelled.groupBy(size, "toxic").count().collect()):
+        filled[toxic] += length * count
+        if filled[toxic] > most_bytes:
+            too_long[toxic] = min(too_long[toxic], length)
+    fitting = labelled.filter(size < F.when(F.col("toxic"), too_long[True]).otherwise(too_long[False]))
+    return sorted((bytes(text), toxic) for text, toxic in fitting.collect())
 
 
 def _stem_odds(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
