@@ -10,6 +10,8 @@ written to the shared folder and read back for the next, so a lost executor cost
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from lorehouse.llm.steps import store
 from lorehouse.llm.substrings import drop_repeated_passages
 from lorehouse.llm.tables import read_table
 from lorehouse.llm.toxicity import drop_toxic
+from lorehouse.session import get_session
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,3 +66,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline as a job: `spark-submit corpus_pipeline.py <tables> <output>`."""
+    options = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    options.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    options.add_argument("output", help="new folder for the packed pieces")
+    args = options.parse_args()
+    run(get_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
