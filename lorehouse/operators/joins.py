@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lorehouse.functions.bitmaps import bit_of, word_of
 from lorehouse.session import rows_per_task, run_concurrently, shuffle_tasks
-from lorehouse.sources.scratch import materialize, materialize_measured
+from lorehouse.sources.scratch import materialize
 
 # Blocks reach tasks by their hash, so a few per task even out. More would only copy rows for nothing.
 BLOCKS_PER_TASK = 4
@@ -45,9 +45,11 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     and every pair of blocks is joined apart.
     """
     tasks = shuffle_tasks(left.sparkSession)
-    large, seen = materialize_measured(_large_keys(left, right, key, BLOCKS_PER_TASK * tasks), keys=F.count("*"))
-    if not seen["keys"]:
+    large = _large_keys(left, right, key, most_blocks=BLOCKS_PER_TASK * tasks)
+    if large.isEmpty():
         return left.repartition(tasks, key).join(right.repartition(tasks, key), key)
+    # Stored, the keys have a known size, and the planner broadcasts them only if they are few.
+    large = materialize(large)
 
     def salted(rows: DataFrame, side: str, other: str) -> DataFrame:
         own_block = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"_{side}_blocks", F.lit(1)))

@@ -61,6 +61,7 @@ def least_lengths(walks) -> list[tuple]:
     return sorted((*ends, min(found)) for ends, found in lengths.items())
 
 
+@pytest.mark.parametrize("edges", ["tangle", "long_cycle_behind_a_chain"], indirect=True)
 def test_descendants_and_their_distances(edges, links):
     scattered = links.select(*[(F.col(end) * 9 - 100).alias(end) for end in links.columns])
     found = graph.descendant_sets(scattered).select("parent_id", F.explode(numbers_in("word", "bits")), "distance")
@@ -68,7 +69,7 @@ def test_descendants_and_their_distances(edges, links):
     assert rows_of(found) == least_lengths((path[0], path[-1], len(path) - 1) for path in paths)
 
 
-@pytest.mark.parametrize("limit", [None, 3])
+@pytest.mark.parametrize(("edges", "limit"), [("long_cycle_behind_a_chain", None), ("tangle", 3)], indirect=["edges"])
 def test_distances_from_several_starts(spark, edges, links, limit, monkeypatch):
     monkeypatch.setattr(graph, "PASSES_PER_STRIDE", 2)
     starts = [("a", 0), ("b", 3), ("b", 19), ("b", 19)]
