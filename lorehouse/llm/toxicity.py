@@ -19,11 +19,11 @@ from functools import cached_property
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.llm.sentences import Sentences, spelling
-from lorehouse.llm.steps import text_function
+from lorehouse.llm.steps import store, text_function
 from lorehouse.llm.string_kernel import LandmarkKernel, fit_svm
 from lorehouse.llm.words import Memo, or_empty, sorted_distinct
 from lorehouse.operators.reshape import stack
