@@ -38,7 +38,9 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
 
 def _with_carried(large: DataFrame, carried: DataFrame, piece: Sequence[str]) -> DataFrame:
     """Deal the slices out to all tasks, and give each row what is `carried` into its slice."""
-    return large.repartition(shuffle_tasks(large.sparkSession), *piece).join(F.broadcast(carried), list(piece), "left")
+    # Slices are numbered through all groups, so their number alone spreads them.
+    dealt = large.repartition(shuffle_tasks(large.sparkSession), piece[-1])
+    return dealt.join(F.broadcast(carried), list(piece), "left")
 
 
 def _sum_before(weight: Column | str, window: WindowSpec) -> Column:

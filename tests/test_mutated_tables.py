@@ -10,6 +10,7 @@ import pytest
 
 from lorehouse.cli import named_queries
 from lorehouse.expected import expected_sql
+from lorehouse.ingest.loader import load_landing, stored_cells
 from lorehouse.sources.tables import JSON_COLUMNS, table_path
 from tests.support import assert_matches_sql, write_tables
 
@@ -65,3 +66,8 @@ def mutated_dir(spark, small_dir, tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", QUERIES)
 def test_parts_of_the_wrong_shape_spoil_nothing_else(spark, mutated_dir, name):
     assert_matches_sql(named_queries()[name](spark, mutated_dir), expected_sql(name), mutated_dir)
+
+
+def test_one_load_stores_the_same_cells_as_pull_after_pull(spark, store, mutated_dir):
+    load_landing(spark, table_path(mutated_dir, "api_responses"), store.folder.path)
+    assert_matches_sql(stored_cells(store), expected_sql("load_pulls_incrementally"), mutated_dir)

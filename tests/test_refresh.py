@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from lorehouse.expected import expected_sql
 from lorehouse.operators.merge import row_changes
-from lorehouse.plans import build, refresh
+from lorehouse.plans import build, queries, refresh
 from lorehouse.plans.catalog import models_named
 from lorehouse.plans.model import LOADED_AT, from_raw
 from tests.awkward_rows import SAGA, person, response, saga_entry
-from tests.support import frame, rows_of, write_tables
+from tests.support import frame, rows_of, run_sql, write_tables
 
 MARTS = models_named(["obt_saga", "fact_creatures"])
 RAW = {
@@ -61,6 +62,15 @@ def test_a_refresh_that_stopped_after_the_raw_tables_is_finished_by_the_next(war
     assert refreshed(warehouse)["obt_saga"] == (2, 1, 1, 1)
 
 
+def test_the_sample_marts_gain_a_row_for_each_new_person(spark, small_dir):
+    counts = {row.table_name: row for row in queries.refresh_changed_marts(spark, small_dir).collect()}
+    actions = run_sql(expected_sql("merge_people_into_raw"), small_dir)["action"].to_pylist()
+    assert len(counts) == 5
+    assert counts["dim_saga_characters"].inserted == counts["obt_all_universes"].inserted == actions.count("inserted")
+    assert sum(counts["dim_saga_characters"][1:]) == len(actions)
+    assert counts["fact_creatures"][1:4] == (0, 0, 0)
+
+
 def test_changes_are_told_apart_with_nulls_in_keys_and_values(spark):
     before = frame(spark, [(None, "a", None), (1, "a", None), (2, None, None)], "key int, one string, two string")
     after = frame(spark, [(None, "a", None), (1, None, "a"), (3, None, None)], "key int, one string, two string")
