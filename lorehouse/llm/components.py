@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lorehouse.llm.steps import store, store_counting
+from lorehouse.llm.steps import store_counting
 from lorehouse.operators.joins import lookup
 
 
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         return [F.greatest(one, other).alias("node"), F.least(one, other).alias("root")]
 
     node, root, parent = F.col("node"), F.col("root"), F.col("parent")
-    edges, moving = store(links.select(*downward(node, root)).filter(node != root).distinct()), True
+    edges, moving = store_counting(links.filter(node != root).select(*downward(node, root)), F.lit(True))
     while moving:
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         both = lookup(lookup(edges, parents, "node"), parents.toDF("root", "grandparent"), "root")

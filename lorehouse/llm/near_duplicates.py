@@ -23,6 +23,7 @@ from lorehouse.llm.steps import arrow_function, spare_name, store, store_countin
 from lorehouse.llm.words import text_key
 from lorehouse.operators.joins import lookup
 from lorehouse.operators.merge import deduplicate
+from lorehouse.operators.reshape import stack
 
 # Texts are compared in full in tiles of two blocks, each of about this much text at most.
 BLOCK_BYTES = 4 * 2**20
@@ -80,30 +81,25 @@ def _components(sets: DataFrame, texts: DataFrame, method: ChosenPath) -> DataFr
     roots = F.sequence(F.lit(1), F.lit(method.trees).cast("bigint"))
     growing = sets.select("set_id", "signature", roots.alias("nodes"))
     components = sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
-    texts = texts.join(sets.select("key", "set_id"), "key").drop("key")
     for level in range(0, method.max_depth, LEVELS_PER_PASS):
         members = _members_of_mixed_nodes(growing, components, method, level)
-        members, n_crowded = store_counting(members, F.col("size") > method.leaf_size)
-        leaves = members.filter(F.col("size") <= method.leaf_size).select(F.col("node").alias("leaf"), "set_id")
-        unfinished, n_unfinished = members.limit(0), 0
-        if n_crowded:
-            last_pass = level + LEVELS_PER_PASS >= method.max_depth
-            crowded = _with_strays(members.filter(F.col("size") > method.leaf_size), method.leaf_size, last_pass)
-            crowded, n_unfinished = store_counting(crowded, ~F.col("finished"))
-            unfinished = crowded.filter(~F.col("finished"))
-            leaves = leaves.union(_strays_against_all(crowded.filter("finished"), method.leaf_size))
-            leaves = leaves.union(_random_blocks(unfinished, method.leaf_size))
-
-        tiles = store(_tiles(leaves, sets, method))
-        texts = store(texts.join(tiles.select("set_id").union(unfinished.select("set_id")), "set_id", "left_semi"))
-        components = connected_components(components.union(_confirmed_links(tiles, texts, method)))
-        if not n_unfinished:
-            break
-        onward = unfinished.groupBy("set_id").agg(F.collect_list("node").alias("nodes")).join(texts, "set_id")
-        growing = _sketched(onward, method, level + LEVELS_PER_PASS)
+        leaves, unfinished = _leaves(members, method.leaf_size, last_pass=level + LEVELS_PER_PASS >= method.max_depth)
+        wanted = _tiles(leaves, sets, method)
+        if unfinished is None:
+            return connected_components(components.union(_confirmed_links(_with_texts(wanted, texts), method)))
+
+        texts = store(_with_texts(stack([wanted, unfinished.join(sets.select("set_id", "key"), "set_id")]), texts))
+        components = connected_components(components.union(_confirmed_links(texts, method)))
+        growing = _sketched(texts.filter(F.size("nodes") > 0), method, level + LEVELS_PER_PASS)
     return components
 
 
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row per wanted set, with its text and the lists of its `tiles` and, if there are any, its `nodes`."""
+    lists = [F.collect_list(name).alias(f"{name}s") for name in ("tile", "node") if name in wanted.columns]
+    return wanted.groupBy("key").agg(F.min("set_id").alias("set_id"), *lists).join(texts.select("key", "text"), "key")
+
+
 def _sketched(texts: DataFrame, method: ChosenPath, level: int) -> DataFrame:
     returns = "set_key binary, n_shingles bigint, signature binary"
     sketch = text_function(texts.sparkSession, partial(method.sketch, level=level), returns)
@@ -125,19 +121,23 @@ def _members_of_mixed_nodes(growing: DataFrame, components: DataFrame, method: C
     return lookup(members, nodes.drop("mixed"), "node", how="inner")
 
 
-def _with_strays(members: DataFrame, leaf_size: int, last_pass: bool) -> DataFrame:
-    """Tell the members outside their node's largest component, and whether they are few enough to finish the node."""
-    parts = members.groupBy("node", "component").count()
-    largest = parts.groupBy("node").agg(F.max(F.struct("count", "component")).alias("main"))
-    strays = F.col("size") - F.col("main.count")
-    return lookup(members, largest, "node").select(
-        "node",
-        "set_id",
-        "size",
-        strays.alias("strays"),
-        (F.col("component") != F.col("main.component")).alias("is_stray"),
-        ((strays <= leaf_size) | F.lit(last_pass)).alias("finished"),
-    )
+def _leaves(members: DataFrame, leaf_size: int, last_pass: bool) -> tuple[DataFrame, DataFrame | None]:
+    """The members of the leaves that are compared now, and those of the nodes that branch further, if any do."""
+    members, n_crowded = store_counting(members, F.col("size") > leaf_size)
+    leaves = members.filter(F.col("size") <= leaf_size).select(F.col("node").alias("leaf"), "set_id")
+    if not n_crowded:
+        return leaves, None
+
+    crowded = members.filter(F.col("size") > leaf_size)
+    strays = F.sum("count") - F.max("count")
+    nodes = crowded.groupBy("node", "component").count().groupBy("node")
+    nodes = nodes.agg(F.max(F.struct("count", "component"))["component"].alias("main"), strays.alias("strays"))
+    goes_on = (F.col("strays") > leaf_size) & F.lit(not last_pass)
+    nodes, n_unfinished = store_counting(nodes, goes_on)
+    crowded = lookup(crowded, nodes, "node").withColumn("is_stray", F.col("component") != F.col("main"))
+    finished, unfinished = crowded.filter(~goes_on), crowded.filter(goes_on)
+    leaves = stack([leaves, _strays_against_all(finished, leaf_size), _random_blocks(unfinished, leaf_size)])
+    return leaves, unfinished.select("node", "set_id") if n_unfinished else None
 
 
 def _block_pairs(group: str, own: Column, partners: Column) -> Column:
@@ -165,33 +165,33 @@ def _random_blocks(members: DataFrame, leaf_size: int) -> DataFrame:
 
 
 def _tiles(leaves: DataFrame, sets: DataFrame, method: ChosenPath) -> DataFrame:
-    """Compare each leaf by signatures, and list for each likely set the `tiles` in which it is compared in full."""
+    """Compare each leaf by signatures, and give each likely set a row for every `tile` that compares it in full."""
     compare = arrow_function(sets.sparkSession, method.has_likely_partner, "array<boolean>")
     listed = leaves.groupBy("set_id").agg(F.collect_list("leaf").alias("leaves")).join(sets, "set_id")
+    member = F.struct("set_id", "key", "n_bytes", "signature")
     likely = (
-        listed.select(F.explode("leaves").alias("leaf"), F.struct("set_id", "n_bytes", "signature").alias("member"))
+        listed.select(F.explode("leaves").alias("leaf"), member.alias("member"))
         .groupBy("leaf")
         .agg(F.collect_list("member").alias("members"))
         .withColumn("likely", compare("members.signature"))
         .withColumn("members", F.filter("members", lambda _, place: F.col("likely")[place]))
     )
     pool = F.when(F.size("members") <= POOLED_LEAF_SIZE, F.array_min("members.set_id")).otherwise(F.col("leaf"))
-    pooled = likely.withColumn("pool", pool).select("pool", F.inline("members")).drop("signature").distinct()
+    pooled = likely.withColumn("pool", pool).select("pool", F.inline("members")).drop("signature")
 
     whole = Window.partitionBy("pool")
     needed = F.greatest(F.sum("n_bytes").over(whole) / BLOCK_BYTES, F.count("*").over(whole) / method.leaf_size)
-    sized = pooled.withColumn("blocks", F.greatest(F.ceil(needed), F.lit(2)))
+    sized = pooled.repartition("pool").distinct().withColumn("blocks", F.greatest(F.ceil(needed), F.lit(2)))
     own = F.pmod(F.xxhash64("set_id"), "blocks")
     tiles = _block_pairs("pool", own, F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own))
-    return sized.groupBy("set_id").agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
+    return sized.select("set_id", "key", F.explode(tiles).alias("tile"))
 
 
-def _confirmed_links(tiles: DataFrame, texts: DataFrame, method: ChosenPath) -> DataFrame:
+def _confirmed_links(texts: DataFrame, method: ChosenPath) -> DataFrame:
     """Compare the full sets of each tile, and link each to the first one that it reaches there."""
     compare = arrow_function(texts.sparkSession, method.link_exactly, "array<int>")
     compared = (
-        tiles.join(texts, "set_id")
-        .select(F.explode("tiles").alias("tile"), F.struct("set_id", "text").alias("member"))
+        texts.select(F.explode("tiles").alias("tile"), F.struct("set_id", "text").alias("member"))
         .groupBy("tile")
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
         .select(F.col("members.set_id").alias("ids"), compare("members.text").alias("firsts"))

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 import lorehouse
+from lorehouse.session import rows_per_task
 from lorehouse.sources.files import Folder
 from lorehouse.sources.scratch import materialize, materialize_measured, scratch_folder
 
@@ -49,10 +50,13 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 def store_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """`store`, and the number of stored rows that meet the condition."""
+    """`store` for narrow rows, and the number of them that meet the condition.
+
+    They are read back by no more tasks than they fill, so a loop gets cheaper as its steps shrink.
+    """
     with _releasing_shuffles(rows.sparkSession):
-        stored, seen = materialize_measured(rows, met=F.count_if(condition))
-    return stored, seen["met"]
+        stored, seen = materialize_measured(rows, met=F.count_if(condition), all=F.count("*"))
+    return stored.coalesce(seen["all"] // rows_per_task(rows.sparkSession) + 1), seen["met"]
 
 
 def ship_package(spark: SparkSession) -> None:
