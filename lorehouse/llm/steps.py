@@ -98,7 +98,7 @@ def text_function(
     """A column function whose first argument is a text.
 
     `compute` gets about `batch_bytes` of whole texts at a time, as a list of UTF-8 bytes with nulls
-    made empty, and a list for each further argument. It returns one value per text.
+    made empty, and an Arrow array for each further argument. It returns one value per text.
     """
     kind = arrow_type(returns)
 
@@ -106,8 +106,8 @@ def text_function(
         texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
         filled = np.cumsum(pc.binary_length(texts).to_numpy()) // batch_bytes
         cuts = [0, *np.flatnonzero(np.diff(filled)) + 1, len(texts)]
-        batches = ([column[start:end].to_pylist() for column in (texts, *others)] for start, end in pairwise(cuts))
-        return pa.concat_arrays([pa.array(compute(*batch), kind) for batch in batches])
+        batches = ([column[start:end] for column in (texts, *others)] for start, end in pairwise(cuts))
+        return pa.concat_arrays([pa.array(compute(some.to_pylist(), *rest), kind) for some, *rest in batches])
 
     return arrow_function(spark, in_batches, returns)
 

@@ -28,6 +28,7 @@ from lorehouse.operators.joins import lookup
 from lorehouse.operators.reshape import stack
 
 _ANCHOR = "seed bigint, start int, at int, end int"
+_ANCHOR_FIELDS = ["seed", "start", "at", "end"]
 _END_OF_TEXT = 2**31 - 1
 
 
@@ -90,7 +91,7 @@ def _seed_occurrences(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     place = F.xxhash64("key", "at")
     seeds = anchors.groupBy("seed").agg((F.min(place) < F.max(place)).alias("shared")).filter("shared")
     wanted = lookup(anchors, seeds.select("seed"), "seed", how="inner")
-    per_text = wanted.groupBy("key").agg(F.collect_set(F.array("seed", "start", "at", "end")).alias("anchors"))
+    per_text = wanted.groupBy("key").agg(F.collect_set(F.array(*_ANCHOR_FIELDS)).alias("anchors"))
     cut_out = text_function(texts.sparkSession, _surroundings, f"array<struct<{_ANCHOR}, before string, after string>>")
     seeded = texts.dropDuplicates(["key"]).join(per_text, "key")
     return store(seeded.select("key", F.inline(cut_out("text", "anchors"))))
@@ -150,35 +151,44 @@ def _winnow(texts: list[bytes], min_words: int, anchor_words: int) -> pa.Array:
     places = np.array([windows[first], chosen[first], windows[last] + min_words]) - words.bounds[owners[first]]
     fields = [hashes[chosen[first]].view(np.int64), *places.astype(np.int32)]
     offsets = np.searchsorted(owners[first], np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["seed", "start", "at", "end"]))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, _ANCHOR_FIELDS))
 
 
-def _surroundings(texts: list[bytes], anchors: list[list[list[int]]]) -> list[list[tuple]]:
-    def around(words: list[bytes], seed: int, start: int, at: int, end: int) -> tuple:
-        return seed, start, at, end, b" ".join(reversed(words[start:at])), b" ".join(words[at:end])
+def _surroundings(texts: list[bytes], anchors: pa.ListArray) -> pa.ListArray:
+    """Each text's anchors, with the words on either side."""
+    offsets, rows = _unnested(anchors, 4)
+    before, after = [], []
+    for words, own in zip(map(bytes.split, texts), np.split(rows[:, 1:], offsets[1:-1]), strict=True):
+        for start, at, end in own.tolist():
+            before.append(b" ".join(words[start:at][::-1]))
+            after.append(b" ".join(words[at:end]))
+    sides = [pa.array(side, pa.binary()).view(pa.string()) for side in (before, after)]
+    fields, names = [rows[:, 0], *rows[:, 1:].T.astype(np.int32), *sides], [*_ANCHOR_FIELDS, "before", "after"]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names))
 
-    split = zip(map(bytes.split, texts), anchors, strict=True)
-    return [[around(words, *anchor) for anchor in own] for words, own in split]
 
-
-def _cut(texts: list[bytes], spans: list[list[list[int]] | None]) -> list[tuple]:
+def _cut(texts: list[bytes], spans: pa.ListArray) -> list[tuple]:
     """Per text: what is left of it (None if all is), its words, its removed words and its maximal repeats."""
-    words, results = Words(texts), []
-    for number, text in enumerate(texts):
+    words, (offsets, rows), results = Words(texts), _unnested(spans, 2), []
+    for number, (text, own) in enumerate(zip(texts, np.split(rows, offsets[1:-1]), strict=True)):
         starts = words.starts[words.bounds[number] : words.bounds[number + 1]]
-        repeats, left = _merged(spans[number] or [], len(starts)), None
-        if repeats:
-            edges = np.append(starts - words.text_starts[number], len(text))[np.ravel(repeats)]
-            left = b"".join(text[start:end] for start, end in np.r_[0, edges, len(text)].reshape(-1, 2)).strip()
+        repeats, left = [], None
+        if len(own):
+            repeats = _merged(np.minimum(own, len(starts)))
+            edges = [0, *np.append(starts - words.text_starts[number], len(text))[np.ravel(repeats)], len(text)]
+            left = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)).strip()
         results.append((left, len(starts), sum(end - start for start, end in repeats), repeats))
     return results
 
 
-def _merged(spans: list[list[int]], n_words: int) -> list[tuple[int, int]]:
+def _merged(spans: np.ndarray) -> list[tuple[int, int]]:
     """The spans in order, with those that overlap or touch joined."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            start, end = merged[-1][0], max(merged.pop()[1], end)
-        merged.append((start, min(end, n_words)))
-    return merged
+    starts, ends = np.sort(spans, axis=0).T
+    gaps = starts[1:] > ends[:-1]
+    return list(zip([starts[0], *starts[1:][gaps]], [*ends[:-1][gaps], ends[-1]], strict=True))
+
+
+def _unnested(lists: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of rows of `width` numbers as one matrix, and where each list's rows begin. Null is an empty list."""
+    offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+    return offsets, lists.flatten().flatten().to_numpy().reshape(-1, width)
