@@ -6,7 +6,7 @@ import io
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
@@ -80,16 +80,8 @@ def arrow_type(returns: str) -> pa.DataType:
 
 
 def arrow_function(spark: SparkSession, compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that runs `compute` on Arrow arrays.
-
-    It is marked as nondeterministic only so that the planner does not run it again for a filter on its result.
-    """
-    ship_package(spark)
-
-    def on_arrays(*columns: pa.Array) -> pa.Array:
-        return compute(*columns)
-
-    return F.arrow_udf(on_arrays, returns).asNondeterministic()
+    """A column function that runs `compute` on Arrow arrays."""
+    return _column_function(spark, lambda *columns: [compute(*columns)], returns)
 
 
 def text_function(
@@ -102,14 +94,29 @@ def text_function(
     """
     kind = arrow_type(returns)
 
-    def in_batches(texts: pa.Array, *others: pa.Array) -> pa.Array:
+    def in_batches(texts: pa.Array, *others: pa.Array) -> Iterator[pa.Array]:
         texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
         filled = np.cumsum(pc.binary_length(texts).to_numpy()) // batch_bytes
-        cuts = [0, *np.flatnonzero(np.diff(filled)) + 1, len(texts)]
-        batches = ([column[start:end] for column in (texts, *others)] for start, end in pairwise(cuts))
-        return pa.concat_arrays([pa.array(compute(some.to_pylist(), *rest), kind) for some, *rest in batches])
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(filled)) + 1, len(texts)]):
+            yield pa.array(compute(texts[start:end].to_pylist(), *[other[start:end] for other in others]), kind)
+
+    return _column_function(spark, in_batches, returns)
+
+
+def _column_function(
+    spark: SparkSession, compute: Callable[..., Iterable[pa.Array]], returns: str
+) -> Callable[..., Column]:
+    """A column function whose results go back to Spark part by part, as `compute` yields them.
+
+    It is marked as nondeterministic only so that the planner does not run it again for a filter on its result.
+    """
+    ship_package(spark)
+
+    def on_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from compute(*batch) if isinstance(batch, tuple) else compute(batch)
 
-    return arrow_function(spark, in_batches, returns)
+    return F.arrow_udf(on_batches, returns).asNondeterministic()
 
 
 def spare_name() -> str:
