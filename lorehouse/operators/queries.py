@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lorehouse.functions.arithmetic import safe_add, safe_divide, safe_subtract, width_bucket
+from lorehouse.functions.arithmetic import or_zero, safe_add, safe_divide, safe_subtract, width_bucket
 from lorehouse.functions.keys import surrogate_key
 from lorehouse.functions.text import digits_only, null_if_placeholder, slug
 from lorehouse.functions.urls import url_host, url_parameter, url_path
@@ -96,6 +97,17 @@ def daily_spine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hourly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries of every hour of the delivery days, so that outages show as zeros even if nothing ever landed."""
+    hours = replace(DELIVERY_DAYS, step="hour")
+    landed = read_table(spark, data_dir, "api_responses").groupBy(hours.period_of("landed_at").alias("period_number"))
+    return (
+        hours.periods(spark)
+        .join(landed.count(), "period_number", "left")
+        .select(F.col("period_start").alias("hour_start"), or_zero("count").alias("deliveries"))
+    )
+
+
 def height_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people's heights in buckets of 25 cm from 50 to 250, with one bucket on either side."""
     heights = read_table(spark, data_dir, "raw_people").select(whole_number("height").alias("height"))
