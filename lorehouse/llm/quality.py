@@ -8,7 +8,6 @@ is compared with it by the Jensen-Shannon distance. Everything here is Spark's o
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -16,6 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lorehouse.functions.arrays import bind
 from lorehouse.functions.values import is_true
 from lorehouse.llm.steps import spare_name, store, with_fields
 from lorehouse.llm.words import WORD_PATTERN, or_empty, words_of
@@ -52,31 +52,30 @@ class QualityRules:
 def language_references(docs: DataFrame, common_words: int = 20, most_languages: int = 200) -> DataFrame:
     """Per `lang`, over all its documents: its most common `words`, their `word_shares`, and its `char_shares`.
 
-    The last word share is that of all other words. Null is a language of its own. Only the
-    `most_languages` with the most text get a reference, which bounds the result.
+    The last shares are those of all other words and of white space. Null is a language of its own.
+    Only the `most_languages` with the most text get a reference, which bounds the result.
     """
-    texts, text = docs.select("lang", or_empty("text").alias("text")), F.col("text")
-    classes = _char_counts(text, F.col("rare"), F.col("blanks"))
-    chars = (
-        texts.withColumns({"rare": _rare_chars(text), "blanks": _blanks(text)})
-        .groupBy("lang")
-        .agg(F.array(*map(F.sum, classes)).alias("chars"), F.sum(F.length(text)).alias("n_chars"))
-    )
-    words = texts.select("lang", F.explode(words_of(text)).alias("word")).groupBy("lang", "word").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    word, count = F.col("word"), F.col("count")
+    words = store(docs.select("lang", F.explode(words_of("text")).alias("word")).groupBy("lang", "word").count())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(count.desc(), word))
     common = words.withColumn("rank", rank).filter(F.col("rank") <= common_words)
+
+    # Characters are classed once per distinct word. What the texts have beyond their words is white space.
+    classes = [F.sum(count * in_word) for in_word in _char_counts(F.length(word), F.col("rare"))]
+    in_words = words.withColumn("rare", _rare_chars(word)).groupBy("lang")
+    sizes = docs.groupBy("lang").agg(F.sum(F.length("text")).alias("n_chars"))
     parts = [
-        chars.orderBy(F.desc("n_chars"), "lang").limit(most_languages),
+        sizes.orderBy(F.desc("n_chars"), "lang").limit(most_languages),
         common.select("lang", F.struct("rank", "word", "count").alias("top")),
-        words.groupBy("lang").agg(F.sum("count").alias("n_words")),
+        in_words.agg(F.sum(count).alias("n_words"), F.array(*classes).alias("chars")),
     ]
     totals = [F.max(name).alias(name) for name in ("chars", "n_chars", "n_words")]
     gathered = store(stack(parts).groupBy("lang").agg(F.sort_array(F.collect_list("top")).alias("top"), *totals))
-    return gathered.filter(F.isnotnull("chars") & F.isnotnull("n_words")).select(
+    return gathered.dropna(subset=["n_chars", "n_words"]).select(
         "lang",
         "n_words",
         F.col("top.word").alias("words"),
-        _shares(_with_rest(F.col("top.count"), F.col("n_words")), F.col("n_words")).alias("word_shares"),
+        _shares(F.col("top.count"), F.col("n_words")).alias("word_shares"),
         _shares(F.col("chars"), F.col("n_chars")).alias("char_shares"),
     )
 
@@ -92,10 +91,10 @@ def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
     has the most common words; in a tie, with the larger one. `char_distance` and `word_distance` are
     null without words or references, and then do not count. Each row is judged by itself.
     """
-    words, rare, text, n_words = spare_name(), spare_name(), or_empty("text"), F.col("n_words")
-    split = docs.withColumns({words: words_of(text), rare: _rare_chars(text)})
-    counted = split.withColumns(_counts(text, F.col(words), F.col(rare)))
-    compared = with_fields(counted, _distances(text, F.col(words), F.col(rare), references)).drop(words, rare)
+    text, working = or_empty("text"), [spare_name() for _ in range(3)]
+    words, rare, n_chars, n_words = map(F.col, [*working, "n_words"])
+    split = docs.withColumns(dict(zip(working, [words_of(text), _rare_chars(text), F.length(text)], strict=True)))
+    compared = with_fields(split.withColumns(_counts(text, words, rare)), _distances(words, rare, n_chars, references))
     word_bins = single_value(references.select(F.max(F.size("word_shares")))) or 1
 
     def too_far(distance: str, limit: float, bins: int, size: Column, least_size: int) -> Column:
@@ -104,29 +103,29 @@ def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
 
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
-    odd_chars = too_far("char_distance", rules.max_char_distance, _CHAR_BINS, F.length(text), rules.min_chars_compared)
+    odd_chars = too_far("char_distance", rules.max_char_distance, _CHAR_BINS, n_chars, rules.min_chars_compared)
     odd_words = too_far("word_distance", rules.max_word_distance, word_bins, n_words, rules.min_words_compared)
-    return compared.withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_chars | odd_words)})
+    verdicts = {"base_failed": base_failed, "kept": ~(base_failed | odd_chars | odd_words)}
+    return compared.withColumns(verdicts).drop(*working)
 
 
 def _counts(text: Column, words: Column, rare: Column) -> dict[str, Column]:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(text) - _blanks(text),
+        "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(rare, F.lit(SYMBOLS)),
-        "n_dup_lines": _let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+        "n_dup_lines": bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": _repeated_words(words),
     }
     return {name: count.cast("bigint") for name, count in counts.items()}
 
 
-def _distances(text: Column, words: Column, rare: Column, references: DataFrame) -> Column:
+def _distances(words: Column, rare: Column, n_chars: Column, references: DataFrame) -> Column:
     """A struct of the nearest language and both distances from it, for rows that have their counts."""
     known = as_constant(references)
     vocabulary = sorted({word for row in references.select("words").collect() for word in row.words})
-    n_words, n_chars = F.col("n_words"), F.length(text)
-    char_counts = F.array(*_char_counts(text, rare, n_chars - F.col("word_chars")))
+    char_counts = F.array(*_char_counts(F.col("word_chars"), rare))
 
     def nearest(held: Column) -> Column:
         def closeness(one: Column) -> Column:
@@ -136,39 +135,39 @@ def _distances(text: Column, words: Column, rare: Column, references: DataFrame)
 
     def compared(common: Column, reference: Column) -> Column:
         found = F.transform(reference["words"], lambda word: F.size(common) - F.size(F.array_remove(common, word)))
-        word_counts = _with_rest(found.cast("array<bigint>"), n_words)
         return F.struct(
             reference["lang"].alias("reference_lang"),
             _distance(_shares(char_counts, n_chars), reference["char_shares"]).alias("char_distance"),
-            _distance(_shares(word_counts, n_words), reference["word_shares"]).alias("word_distance"),
+            _distance(_shares(found, F.col("n_words")), reference["word_shares"]).alias("word_distance"),
         )
 
     def with_nearest(common: Column) -> Column:
-        return _let(_let(F.array_distinct(common), nearest), lambda reference: compared(common, reference))
-
-    return _let(F.filter(words, lambda word: word.isin(vocabulary)), with_nearest)
+        return bind(bind(F.array_distinct(common), nearest), lambda reference: compared(common, reference))
 
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once, however often `use` refers to it."""
-    return F.transform(F.array(value), use)[0]
+    return bind(F.filter(words, lambda word: word.isin(vocabulary)), with_nearest)
 
 
 def _rare_chars(text: Column) -> Column:
     return F.regexp_replace(text, _PLAIN_TEXT, "")
 
 
-def _blanks(text: Column) -> Column:
-    """The number of ASCII white space characters."""
-    without = reduce(lambda rest, blank: F.replace(rest, F.lit(blank)), " \t\n\v\f\r", text)
-    return F.octet_length(text) - F.octet_length(without)
+def _char_counts(word_chars: Column, rare: Column) -> list[Column]:
+    """The numbers of lower-case letters, of the characters of each rare class, and of other symbols."""
+    named = [F.regexp_count(rare, F.lit(pattern)) for pattern in _RARE_CLASSES.values()]
+    return [word_chars - F.length(rare), *named, F.length(rare) - reduce(add, named)]
 
 
-def _char_counts(text: Column, rare: Column, blanks: Column) -> list[Column]:
-    """The numbers of lower-case letters, blanks, characters of each rare class, and other symbols."""
-    named = [F.regexp_count(rare, F.lit(pattern)) for pattern in _RARE_CLASSES.values()]
-    counts = [F.length(text) - F.length(rare) - blanks, blanks, *named, F.length(rare) - reduce(add, named)]
-    return [count.cast("bigint") for count in counts]
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window at each word, or null near the end. Each step joins two runs of half the length."""
+
+    def doubled(hashes: Column, length: int) -> Column:
+        def joined(runs: Column) -> Column:
+            later = F.slice(runs, length + 1, F.size(runs))
+            return F.zip_with(runs, later, lambda one, other: one.bitwiseXOR(F.shiftrightunsigned(other, length)))
+
+        return bind(hashes, joined)
+
+    return reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.xxhash64(word)))
 
 
 def _repeated_words(words: Column) -> Column:
@@ -178,7 +177,6 @@ def _repeated_words(words: Column) -> Column:
     sorting the windows themselves, which puts equal ones side by side.
     """
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, REPEAT_WINDOW)))
     windows = F.transform(
         starts, lambda at: F.struct(F.array_join(F.slice(words, at, REPEAT_WINDOW), " ").alias("words"), at.alias("at"))
     )
@@ -194,8 +192,8 @@ def _repeated_words(words: Column) -> Column:
 
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(_let(_let(F.sort_array(windows), repeated_starts), covered))
+        .when(F.size(F.array_distinct(_window_hashes(words))) > F.size(words) - REPEAT_WINDOW + 1, 0)
+        .otherwise(bind(bind(F.sort_array(windows), repeated_starts), covered))
     )
 
 
@@ -203,12 +201,10 @@ def _total(values: Column, kind: str = "bigint") -> Column:
     return F.aggregate(values, F.lit(0).cast(kind), lambda total, value: total + value)
 
 
-def _with_rest(counts: Column, total: Column) -> Column:
-    return _let(counts, lambda known: F.array_append(known, total - _total(known)))
-
-
 def _shares(counts: Column, total: Column) -> Column:
-    return _let(total, lambda whole: F.transform(counts, lambda count: F.try_divide(count, whole)))
+    """Each count's share of the total, and last the share of the rest."""
+    with_rest = bind(counts.cast("array<bigint>"), lambda known: F.array_append(known, total - _total(known)))
+    return F.transform(with_rest, lambda count: F.try_divide(count, total))
 
 
 def _distance(shares: Column, others: Column) -> Column:
