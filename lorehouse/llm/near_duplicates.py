@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lorehouse.llm.components import connected_components
@@ -28,6 +28,9 @@ from lorehouse.operators.reshape import stack
 # Texts are compared in full in tiles of two blocks, each of about this much text at most.
 BLOCK_BYTES = 4 * 2**20
 
+# A large node is finished in blocks if its strays fill at most this many. That copies it no more than branching would.
+MOST_STRAY_BLOCKS = 3
+
 # The trees find a small cluster over and over. Leaves up to this size that share their first set are compared as one.
 POOLED_LEAF_SIZE = 64
 
@@ -132,7 +135,7 @@ def _leaves(members: DataFrame, leaf_size: int, last_pass: bool) -> tuple[DataFr
     strays = F.sum("count") - F.max("count")
     nodes = crowded.groupBy("node", "component").count().groupBy("node")
     nodes = nodes.agg(F.max(F.struct("count", "component"))["component"].alias("main"), strays.alias("strays"))
-    goes_on = (F.col("strays") > leaf_size) & F.lit(not last_pass)
+    goes_on = (F.col("strays") > MOST_STRAY_BLOCKS * leaf_size) & F.lit(not last_pass)
     nodes, n_unfinished = store_counting(nodes, goes_on)
     crowded = lookup(crowded, nodes, "node").withColumn("is_stray", F.col("component") != F.col("main"))
     finished, unfinished = crowded.filter(~goes_on), crowded.filter(goes_on)
@@ -177,11 +180,15 @@ def _tiles(leaves: DataFrame, sets: DataFrame, method: ChosenPath) -> DataFrame:
         .withColumn("members", F.filter("members", lambda _, place: F.col("likely")[place]))
     )
     pool = F.when(F.size("members") <= POOLED_LEAF_SIZE, F.array_min("members.set_id")).otherwise(F.col("leaf"))
-    pooled = likely.withColumn("pool", pool).select("pool", F.inline("members")).drop("signature")
-
-    whole = Window.partitionBy("pool")
-    needed = F.greatest(F.sum("n_bytes").over(whole) / BLOCK_BYTES, F.count("*").over(whole) / method.leaf_size)
-    sized = pooled.repartition("pool").distinct().withColumn("blocks", F.greatest(F.ceil(needed), F.lit(2)))
+    pools = (
+        likely.withColumn("pool", pool)
+        .select("pool", F.inline("members"))
+        .groupBy("pool")
+        .agg(F.collect_set(F.struct("set_id", "key", "n_bytes")).alias("members"))
+    )
+    n_bytes = F.aggregate("members.n_bytes", F.lit(0.0), lambda total, size: total + size)
+    needed = F.ceil(F.greatest(n_bytes / BLOCK_BYTES, F.size("members") / method.leaf_size, F.lit(2)))
+    sized = pools.withColumn("blocks", needed).select("pool", "blocks", F.inline("members"))
     own = F.pmod(F.xxhash64("set_id"), "blocks")
     tiles = _block_pairs("pool", own, F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own))
     return sized.select("set_id", "key", F.explode(tiles).alias("tile"))
