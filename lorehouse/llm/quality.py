@@ -49,11 +49,14 @@ class QualityRules:
     min_words_compared: int = 50
 
 
-def language_references(docs: DataFrame, common_words: int = 20, most_languages: int = 200) -> DataFrame:
+def language_references(
+    docs: DataFrame, common_words: int = 20, least_words: int = 2000, most_languages: int = 200
+) -> DataFrame:
     """Per `lang`, over all its documents: its most common `words`, their `word_shares`, and its `char_shares`.
 
     The last shares are those of all other words and of white space. Null is a language of its own.
-    Only the `most_languages` with the most text get a reference, which bounds the result.
+    One with fewer than `least_words` gets no reference, or a stray label would let junk be its own
+    measure. Of the others only the `most_languages` with the most text do, which bounds the result.
     """
     word, count = F.col("word"), F.col("count")
     words = store(docs.select("lang", F.explode(words_of("text")).alias("word")).groupBy("lang", "word").count())
@@ -71,7 +74,7 @@ def language_references(docs: DataFrame, common_words: int = 20, most_languages:
     ]
     totals = [F.max(name).alias(name) for name in ("chars", "n_chars", "n_words")]
     gathered = store(stack(parts).groupBy("lang").agg(F.sort_array(F.collect_list("top")).alias("top"), *totals))
-    return gathered.dropna(subset=["n_chars", "n_words"]).select(
+    return gathered.filter(F.isnotnull("n_chars") & (F.col("n_words") >= least_words)).select(
         "lang",
         "n_words",
         F.col("top.word").alias("words"),

@@ -27,7 +27,8 @@ CORPUS = [(at, text_of(foreign(prose(at, 300)) if at % 2 else prose(at, 400))) f
 
 @pytest.fixture(scope="module")
 def references(spark):
-    docs = documents(spark, CORPUS).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en"))
+    lang = F.when(F.col("doc_id") == 99, "stray").when(F.col("doc_id") % 2 == 0, "en")
+    docs = documents(spark, [*CORPUS, (99, text_of(prose("new", 200)).upper())]).withColumn("lang", lang)
     return language_references(docs, common_words=4)
 
 
