@@ -115,6 +115,8 @@ def _column_function(
     def on_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from compute(*batch) if isinstance(batch, tuple) else compute(batch)
+            # Workers outlive their tasks, and Arrow would otherwise keep the memory of their largest batch.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(on_batches, returns).asNondeterministic()
 

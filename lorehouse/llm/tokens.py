@@ -23,7 +23,7 @@ from lorehouse.sources.files import read_text
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Each distinct chunk of a batch is looked up once, so larger batches pay.
-TOKEN_BATCH_BYTES = 4 * 2**20
+TOKEN_BATCH_BYTES = 2 * 2**20
 
 # How an apostrophe or white space is split off depends on what follows it. So no cut lies in the three
 # bytes after an apostrophe, or after a byte that starts any white space beyond ASCII.
