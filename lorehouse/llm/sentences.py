@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import string
+import unicodedata
 from itertools import pairwise
 
 import numpy as np
+import regex
 
 from lorehouse.llm.words import Words, byte_table, distinct_pieces, folded, places_in_runs, sorted_distinct
 
@@ -18,6 +21,11 @@ _SEPARATORS = ' \t\v\f\r,;:/\\"()[]{}<>'
 _DROPPED = bytes(mark for mark in string.punctuation.encode() if chr(mark) not in _SEPARATORS)
 _TABLE = byte_table(_SEPARATORS)
 
+# Disguises within a word: invisible or decorative fillers, digits for the letters they resemble, stretched letters.
+_FILLERS = regex.compile(r"[^\p{L}\p{M}\p{N}]+")
+_LOOKALIKES = str.maketrans("013457", "oieast")
+_STRETCHED = re.compile(r"(.)\1\1+")
+
 
 class Sentences:
     """Each sentence is the set of its words, and `vocabulary` lists the batch's distinct words."""
@@ -62,8 +70,14 @@ class Sentences:
 
 
 def spelling(word: bytes) -> str:
-    """An entry of a vocabulary as plain text; empty for a sentence break."""
-    return word.translate(None, b" \n").decode(errors="ignore")
+    """An entry of a vocabulary as plain text without its disguises; empty for a sentence break.
+
+    `1d10t`, `idiooot` and `i·d·i·o·t` all read `idiot`. Numbers keep their digits, and emoji stay.
+    """
+    plain = unicodedata.normalize("NFKC", word.translate(None, b" \n").decode(errors="ignore")).lower()
+    if not plain.isalpha() and any(map(str.isalpha, plain)):
+        plain = _FILLERS.sub("", plain).translate(_LOOKALIKES)
+    return _STRETCHED.sub(r"\1", plain)
 
 
 def _with_breaks(text: bytes) -> bytes:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lorehouse.llm import queries
+from lorehouse.llm.sentences import spelling
 from lorehouse.llm.string_kernel import GAP_DECAY, MOST_SKIPPED, LandmarkKernel
 from lorehouse.llm.tables import read_table
 from lorehouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -62,6 +63,18 @@ def test_gapped_and_padded_insults_are_found(model, insult):
     assert model.score([story("new", insult).encode()])[0] >= 0.5
 
 
+@pytest.mark.parametrize("insult", ["d1mw17", "diiiimwiiiit", "d·i·m·w·i·t", "\u200b".join("dimwit"), "ＤＩＭＷＩＴ"])
+def test_stretched_and_respelled_insults_score_like_the_plain_one(model, insult):
+    plain, disguised = model.score([story("new", word).encode() for word in ("dimwit", insult)])
+    assert plain >= 0.5
+    assert disguised == pytest.approx(plain, abs=1e-4)
+
+
+@pytest.mark.parametrize("word", ["1057", "🚀", "letter", "straße", "किताब", "星"])
+def test_numbers_emoji_and_ordinary_words_keep_their_spelling(word):
+    assert spelling(word.encode()) == word
+
+
 def test_clean_and_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_does_not(spark, model):
     long_text = text_of(prose("long", 60_000))
     clean = [*ODD_ROWS, *[(at, story(-at)) for at in range(1, 50)], (50, long_text), (51, "x" * 100_000)]
