@@ -11,7 +11,7 @@ from lorehouse.llm.packing import count_groups, pack_sequences
 from lorehouse.llm.quality import judge_quality, language_references
 from lorehouse.llm.sharding import assign_shards, equal_shards, shard_of
 from lorehouse.llm.substrings import cut_repeated_passages
-from lorehouse.llm.tables import read_table
+from lorehouse.llm.tables import read_documents, read_table
 from lorehouse.llm.token_counts import count_tokens
 from lorehouse.llm.token_files import read_sequences, write_token_shards
 from lorehouse.llm.tokens import Vocabulary, token_pieces
@@ -66,7 +66,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a short context."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.load(spark))
+    counted = count_tokens(read_documents(spark, data_dir), Vocabulary.load(spark))
     return counted.select(
         "doc_id", _text_bytes().alias("n_bytes"), "n_tokens", (F.col("n_tokens") > SHORT_CONTEXT).alias("over_limit")
     )
@@ -74,7 +74,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes when the corpus is packed into training sequences."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return pack_sequences(training_pieces(docs).drop("ids"), SEQUENCE_LENGTH, count_groups(docs))
 
 
@@ -90,7 +90,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the held-out labels."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scored = score_toxicity(docs, toxicity_model(docs, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
@@ -98,7 +98,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds benchmark items, how many, and which one most closely."""
-    found = find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_benchmark_items(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     closest = F.array_min(F.arrays_zip(F.col("matches.n_edits").alias("edits"), F.col("matches.item_id").alias("item")))
     return found.select(
         "doc_id",
@@ -111,7 +111,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as packed token files to the shared folder, and read every sequence back from them."""
-    docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
+    docs, folder = read_documents(spark, data_dir), scratch_folder(spark, "tokens")
     write_token_shards(docs, folder, Vocabulary.load(spark), END_OF_TEXT_ID, SEQUENCE_LENGTH)
     return read_sequences(spark, folder)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lorehouse.sources.tables import table_path
+from lorehouse.sources.tables import spread, table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -17,3 +17,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus's tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, ahead of costly work on each text. A corpus that one task would read is dealt to all cores."""
+    return spread(read_table(spark, data_dir, "documents"))

@@ -11,10 +11,10 @@ import pytest
 import corpus_pipeline
 from lorehouse.llm import queries
 from lorehouse.llm.steps import store
-from lorehouse.llm.tables import SCHEMAS
+from lorehouse.llm.tables import SCHEMAS, read_documents, read_table
 from lorehouse.sources.tables import table_path
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, text_of
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 JOBS = [
     job
@@ -39,6 +39,17 @@ def test_empty_tables_give_empty_results(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
 
 
+def test_a_corpus_in_one_file_is_dealt_out_and_stays_whole(spark, medium_dir):
+    dealt = read_documents(spark, medium_dir)
+    assert "Exchange" in plan_of(dealt)
+    assert rows_of(dealt) == rows_of(read_table(spark, medium_dir, "documents"))
+
+
+def test_a_corpus_in_many_files_is_read_without_a_shuffle(spark, medium_dir, tmp_path):
+    read_documents(spark, medium_dir).write.parquet(table_path(tmp_path, "documents"))
+    assert "Exchange" not in plan_of(read_documents(spark, str(tmp_path)))
+
+
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path, library_ids):
     passage, item = prose("passage", 50), prose("item", 20)
     texts = {at: prose(at, 100) for at in range(100)}
